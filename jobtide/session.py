@@ -1,0 +1,20 @@
+"""The Spark session of the command line. Library functions work in any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(name: str = "jobtide", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with `DEFAULT_SETTINGS`, each of which `settings` may override."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
