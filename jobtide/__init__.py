@@ -1,3 +1,3 @@
-"""Job-market analytics on Apache Spark: from a job board's export and feed to reports and models."""
+"""Job-market analytics on Spark: from a job board's export and feed to reports and models."""
 
 __version__ = "0.1.0"

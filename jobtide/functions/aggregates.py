@@ -1,4 +1,4 @@
-"""Aggregates that give null where the statistic is undefined, and never fail or give noise there."""
+"""Aggregates that neither fail nor give noise where a statistic is undefined."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

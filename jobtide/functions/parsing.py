@@ -12,6 +12,11 @@ DATE_TEXT = r"\A *+(?:19[7-9]\d|[2-9]\d{3})-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\dZ?+)?+
 MILLIS_BEFORE_YEAR_10000 = 253_402_300_800_000
 
 
+def may_be_number(text: Column) -> Column:
+    """A test of the first character that spares prose the patterns for numbers and dates."""
+    return text < ":"
+
+
 def to_double(text: Column) -> Column:
     """A finite decimal numeral such as `85000.0`, ` 42 ` or `1.2E5`."""
     value = text.try_cast("double")
@@ -25,7 +30,9 @@ def to_int(text: Column) -> Column:
 
 def to_whole_number(text: Column, data_type: IntegralType) -> Column:
     """An id or count, read without loss. `4217.0` is accepted, since exports float their ids."""
-    return F.when(text.rlike(WHOLE_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast(data_type))
+    return F.when(
+        text.rlike(WHOLE_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast(data_type)
+    )
 
 
 def date_to_timestamp(text: Column) -> Column:
@@ -37,7 +44,9 @@ def date_to_timestamp(text: Column) -> Column:
 def to_timestamp(text: Column) -> Column:
     """A time in the years 1970 to 9999, spelled as epoch milliseconds or as a date."""
     millis = text.try_cast("double").try_cast("bigint")
-    from_millis = F.when(millis.between(0, MILLIS_BEFORE_YEAR_10000 - 1), F.timestamp_millis(millis))
+    from_millis = F.when(
+        millis.between(0, MILLIS_BEFORE_YEAR_10000 - 1), F.timestamp_millis(millis)
+    )
     return F.when(text.rlike(NUMBER_TEXT), from_millis).otherwise(date_to_timestamp(text))
 
 

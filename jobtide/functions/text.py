@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from jobtide.schemas import UNKNOWN
 
+PLAIN_PHRASE = r"\p{Alnum}+(?: \p{Alnum}+)*+"
+
 
 def scrub(text: Column) -> Column:
     """Keep ASCII letters and digits, with one space for every run of anything else."""
-    # The JVM matches this named class about three times as fast as the same class spelled out.
-    return F.trim(F.regexp_replace(text, r"\P{Alnum}+", " "))
+    # Taking whole phrases needs far fewer matches than replacing each gap between two words.
+    return F.array_join(F.regexp_extract_all(text, F.lit(PLAIN_PHRASE), 0), " ")
 
 
 def underscores_to_spaces(code: Column) -> Column:

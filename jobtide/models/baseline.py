@@ -1,14 +1,54 @@
-"""The simplest predictor worth beating: the mean label of a row's group."""
+"""The simplest predictor worth beating: the mean label of a row's group.
+
+All rows of a group get the same prediction, so it is judged from per-group sums, and the
+predictions are never joined back to the rows.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import JoinKey, look_up
+from jobtide.functions.aggregates import total
+from jobtide.operators.joins import look_up
+from jobtide.workspace import stage
+
+
+def metrics(rows: DataFrame, group: Sequence[str], label: str) -> DataFrame:
+    """One row: `row_count`, `rmse` and `r2`, with nulls where `regression_metrics` has them."""
+    groups = rows.groupBy(*group).agg(
+        F.count("*").alias("row_count"),
+        F.avg(label).alias("mean"),
+        F.var_pop(label).alias("variance"),
+        F.min(label).alias("low"),
+        F.max(label).alias("high"),
+    )
+    within = _over_rows(F.col("variance"))
+    between = F.greatest(
+        _over_rows(F.col("mean") ** 2) - _over_rows(F.col("mean")) ** 2, F.lit(0.0)
+    )
+    return groups.agg(
+        total("row_count").alias("row_count"),
+        F.sqrt(within).alias("rmse"),
+        F.when(F.min("low") < F.max("high"), F.try_divide(between, within + between)).alias("r2"),
+    )
+
+
+def mean_predictions(rows: DataFrame, group: Sequence[str], label: str, by: str) -> DataFrame:
+    """Per value of `by`: `row_count` and `avg_prediction`. The group's columns must not be null."""
+    summary = F.count("*").alias("row_count"), F.avg(label).alias("mean")
+    cells = stage(rows.groupBy(*group, by).agg(*summary), "baseline-cells")
+    predictions = cells.groupBy(*group).agg(_over_rows(F.col("mean")).alias("prediction"))
+    return (
+        look_up(cells, predictions, group, "inner")
+        .groupBy(by)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            _over_rows(F.col("prediction")).alias("avg_prediction"),
+        )
+    )
 
 
-def predict_group_mean(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """Add `prediction`. `rows` is read twice, and its columns in `by` must not be null."""
-    means = rows.groupBy(*by).agg(F.avg(label).alias("prediction"))
-    return look_up(rows, means, JoinKey(rows, *by), "inner")
+def _over_rows(value: Column) -> Column:
+    """The mean of a per-group value, with each group weighing as much as its rows."""
+    return F.sum(value * F.col("row_count")) / F.sum("row_count")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.copies import tally
-from jobtide.operators.joins import JoinKey, look_up
+from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import number_rows
 from jobtide.workspace import stage
 
@@ -23,14 +23,16 @@ def number_categories(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return number_rows(counts, order, "category_index", start=0, by=["column_name"])
 
 
-def with_category_indices(rows: DataFrame, numbered: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+def with_category_indices(
+    rows: DataFrame, numbered: DataFrame, sizes: Mapping[str, int]
+) -> DataFrame:
     """Add `<column>_indexed` for each column in `sizes`. Unseen values get the next free index."""
     indexed = rows
     for name, size in sizes.items():
         indices = numbered.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("category_index").alias(f"{name}_indexed")
         )
-        indexed = look_up(indexed, indices, JoinKey(rows, name)).fillna({f"{name}_indexed": size})
+        indexed = look_up(indexed, indices, name, like=rows).fillna({f"{name}_indexed": size})
     return indexed.select(*rows.columns, *[f"{name}_indexed" for name in sizes])
 
 

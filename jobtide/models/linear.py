@@ -53,7 +53,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class LinearSalaryModel:
-    """A fitted regression. Without two different salaries to learn from it predicts `mean_salary`."""
+    """A fitted regression. Without two different salaries to learn, it predicts `mean_salary`."""
 
     inputs: Inputs
     mean_salary: float

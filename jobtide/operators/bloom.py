@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import md5_modulo
-from jobtide.operators.joins import broadcast_if_small, look_up
+from jobtide.operators.joins import look_up
+from jobtide.operators.sizing import broadcast_if_small
 from jobtide.workspace import stage
 
 WORD_BITS = 64
@@ -59,7 +60,8 @@ class BlockedLayout:
     def cells(self, value: Column) -> list[Cell]:
         """A single cell."""
         bits = [_single_bit(F.xxhash64(F.lit(index), value)) for index in range(self.hashes)]
-        return [Cell(F.pmod(F.xxhash64(value), self.words), reduce(lambda a, b: a.bitwiseOR(b), bits))]
+        word = F.pmod(F.xxhash64(value), self.words)
+        return [Cell(word, reduce(lambda a, b: a.bitwiseOR(b), bits))]
 
 
 Layout = PortableLayout | BlockedLayout
@@ -68,7 +70,9 @@ Layout = PortableLayout | BlockedLayout
 def build(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
     """The filter of a column's non-null values: `word` and `bits`, for each word with a set bit."""
     cells = [
-        F.struct(word.alias("word"), mask.alias("bits")) for word, mask in layout.cells(F.col(column))
+        F.struct(
+            word.alias("word"), mask.alias("bits")
+        ) for word, mask in layout.cells(F.col(column))
     ]
     marks = rows.where(F.col(column).isNotNull()).select(F.inline(F.array(*cells)))
     return merge(marks)
@@ -91,7 +95,9 @@ def passing_values(rows: DataFrame, column: str, words: DataFrame, layout: Layou
     cells = layout.cells(F.col(column))
     values = rows.select(column).dropna().distinct()
     probes = [F.struct(word.alias("word"), mask.alias("_mask")) for word, mask in cells]
-    found = values.select(column, F.inline(F.array(*probes))).join(broadcast_if_small(words), "word")
+    found = values.select(
+        column, F.inline(F.array(*probes))
+    ).join(broadcast_if_small(words), "word")
     hits = found.where(F.col("bits").bitwiseAND(F.col("_mask")) == F.col("_mask")).select(column)
     if len(cells) == 1:
         return hits

@@ -133,5 +133,7 @@ def clean_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     if name in DEFAULTS:
         rows = rows.fillna(DEFAULTS[name])
     if name == "salaries":
-        rows = rows.withColumns({amount: F.col(amount).try_cast("int") for amount in AMOUNT_COLUMNS})
+        rows = rows.withColumns(
+            {amount: F.col(amount).try_cast("int") for amount in AMOUNT_COLUMNS}
+        )
     return rows

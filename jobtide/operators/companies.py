@@ -46,7 +46,9 @@ def company_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         .join(industry_lists(tables), "company_id", "left")
         .join(speciality_lists(tables), "company_id", "left")
         .join(latest_headcounts(tables["employee_counts"]), "company_id", "left")
-        .withColumns({name: or_empty(name) for name in ("company_industries", "company_specialties")})
+        .withColumns(
+            {name: or_empty(name) for name in ("company_industries", "company_specialties")}
+        )
         .fillna(DEFAULTS["employee_counts"])
     )
 

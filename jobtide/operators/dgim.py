@@ -5,9 +5,9 @@ Statistics over Sliding Windows" (2002): events are grouped, newest first, into
 each of size 1, 2, 4 and so on, and a bucket remembers only its size and its newest time.
 
 The paper adds events one by one. Here the buckets are computed in parallel, because their sizes
-follow from the number of events alone: `n` events have one bucket of size `2**j` for each bit `j` of
-`n + 1` below its highest, and a second one where that bit is set. What remains is to look up the time
-of the event at which each bucket starts, which a running total does.
+follow from the number of events alone: `n` events have one bucket of size `2**j` for each bit `j`
+of `n + 1` below its highest, and a second one where that bit is set. What remains is to look up the
+time of the event at which each bucket starts, which a running total does.
 
 Buckets have the same columns as events, `time` and `size`, so a summary is brought up to date by
 summarising its buckets together with the newer events.

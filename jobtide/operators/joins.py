@@ -2,115 +2,94 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never
 splits the right side of a left join. Joining to a per-job or per-company aggregate is therefore not
-covered, and that is the usual case here. `balanced_join` picks one of three plans:
+covered, and that is the usual case here. Each join below takes one of three plans:
 
 * The other side is read from inputs small enough to broadcast: the rows are not shuffled at all.
-* No key is hot: a plain join, so that joins on the same key share one shuffle.
+* No key is hot: a plain join.
 * Otherwise each hot key is cut into shards in proportion to its rows, and only the rows that match
   it are copied to every shard.
 
 The choice affects how work is spread, never the result.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from jobtide.operators.sizing import fits_broadcast, hot_values
 from jobtide.schemas import INT, columns
 from jobtide.sources.inline import inline_table
 
-# Key frequencies are estimated from about this much input; smaller inputs are counted in full.
-ESTIMATE_FROM_BYTES = 2**30
+Key = str | Sequence[str]
+How = Literal["left", "inner"]
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` is computed from; huge where Spark can't tell."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+class JoinChain:
+    """Joins of one table to several others on the same key. The table is shuffled once for all.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the inputs of `rows` are within `spark.sql.autoBroadcastJoinThreshold`.
-
-    That bounds `rows` itself as long as it filters, reduces or labels its inputs.
+    Args:
+        like: A cheaper table whose keys are spread as those of `rows`, such as the raw table that
+            `rows` was cleaned from. It is only scanned if some join is too large to broadcast.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if it passes `fits_broadcast`."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
+    def __init__(self, rows: DataFrame, key: Key, like: DataFrame | None = None):
+        self._rows = rows
+        self._key = [key] if isinstance(key, str) else list(key)
+        self._like = rows if like is None else like
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def look_up(self, table: DataFrame, how: How = "left") -> Self:
+        """Join a table with one or a few rows per key, such as a dimension or an aggregate."""
+        return self._join(table, how, None)
 
+    def join(self, table: DataFrame, how: How = "left", like: DataFrame | None = None) -> Self:
+        """Join a table that may have hot keys too. `like` must hold no key that `table` lacks."""
+        return self._join(table, how, table if like is None else like)
 
-class JoinKey:
-    """Join columns, and which of their values are hot in a table.
-
-    The table is only scanned if a join needs to know, and at most once. Measure a raw table to
-    spare recomputing the costly frames that derive from it.
-    """
-
-    def __init__(self, measured: DataFrame, *names: str):
-        self.names = list(names)
-        self._values = measured.select(*names)
+    def rows(self) -> DataFrame:
+        """The joined rows."""
+        return self._rows.drop("_shard")
 
     @cached_property
-    def shards(self) -> dict[tuple, int]:
-        """For each value with more than half a task's share of the rows, how many tasks it needs.
-
-        There are fewer such values than twice the shuffle partitions, whatever the data size.
-        """
-        slots = 2 * shuffle_partitions(self._values.sparkSession)
-        fraction = max(ESTIMATE_FROM_BYTES / max(input_bytes(self._values), 1), 1e-4)
-        values = self._values if fraction >= 1 else self._values.sample(fraction, seed=0)
-        counts = values.groupBy(*self.names).agg(F.count("*").alias("_rows"))
-        load = F.col("_rows") * slots / values.agg(F.count("*")).scalar()
-        hot = counts.select(*self.names, load.alias("_load")).where(F.col("_load") > 1)
-        return {tuple(row[:-1]): math.ceil(row[-1]) for row in hot.collect()}
-
-    def inherit(self, shards: dict[tuple, int]) -> None:
-        """Treat the hot values of a joined table as hot in the joins that follow."""
-        self.shards = self.shards | {
-            value: max(count, self.shards.get(value, 1)) for value, count in shards.items()
-        }
-
-
-def balanced_join(
-    rows: DataFrame, other: DataFrame, key: JoinKey | str, how: str = "left", unique: bool = False
+    def _shards(self) -> dict[tuple, int]:
+        return hot_values(self._like, self._key)
+
+    def _join(self, table: DataFrame, how: How, measured: DataFrame | None) -> Self:
+        key = self._key
+        if fits_broadcast(table):
+            self._rows = self._rows.join(F.broadcast(table), key, how)
+            return self
+
+        table, cell = table.dropna(subset=key), key
+        if self._shards:
+            if "_shard" not in self._rows.columns:
+                self._rows = _dealt(self._rows, key, self._shards, "_shard")
+            table, cell = _copied(table, key, self._shards, "_shard"), [*key, "_shard"]
+
+        parts = {} if measured is None else hot_values(measured.dropna(subset=key), key)
+        if parts:
+            self._rows = _join_in_parts(self._rows, table, key, cell, parts, how).drop("_shard")
+            # What was hot in the table is now hot in the rows.
+            self._shards |= {
+                value: max(n, self._shards.get(value, 1)) for value, n in parts.items()
+            }
+        else:
+            self._rows = self._rows.join(table, cell, how)
+        return self
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Key, how: How = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """The result of `rows.join(other, key, how)`, without a task that holds all of a hot key.
-
-    Args:
-        key: The join column, or a `JoinKey` measured on a table whose keys are spread as in `rows`.
-        how: `left` or `inner`.
-        unique: Set if `other` has only one or a few rows per key, which saves measuring it.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    key = JoinKey(rows, key) if isinstance(key, str) else key
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), key.names, how)
-    other = other.dropna(subset=key.names)
-    other_shards = {} if unique else JoinKey(other, *key.names).shards
-    if not key.shards and not other_shards:
-        return rows.join(other, key.names, how)
-    joined = _sharded_join(rows, other, key.names, how, key.shards, other_shards)
-    key.inherit(other_shards)
-    return joined
+    """`rows.join(table, key, how)` for a table with one or a few rows per key."""
+    return JoinChain(rows, key, like).look_up(table, how).rows()
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: JoinKey | str, how: str = "left") -> DataFrame:
-    """`balanced_join` to a table with one row per key, such as a dimension or an aggregate."""
-    return balanced_join(rows, table, key, how, unique=True)
+def balanced_join(rows: DataFrame, table: DataFrame, key: Key, how: How = "left") -> DataFrame:
+    """`rows.join(table, key, how)` where either side may have hot keys."""
+    return JoinChain(rows, key).join(table, how).rows()
 
 
 def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
@@ -119,47 +98,48 @@ def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, pairs)
 
 
-def _sharded_join(
+def _join_in_parts(
     rows: DataFrame,
-    other: DataFrame,
-    names: list[str],
-    how: str,
-    row_shards: dict[tuple, int],
-    other_shards: dict[tuple, int],
+    table: DataFrame,
+    key: list[str],
+    cell: list[str],
+    parts: dict[tuple, int],
+    how: How,
 ) -> DataFrame:
-    """Lay each hot key out as a grid in which every pair of its rows meets in exactly one cell.
+    """Also cut the table's hot keys, so that every pair of rows meets in one cell of a grid."""
+    left = _copied(rows, key, parts, "_part", count="_parts")
+    right = _dealt(table, key, parts, "_part").withColumn("_matched", F.lit(True))
+    joined = left.join(right, [*cell, "_part"], how)
+    # A key that is hot in the table has matches, so an empty part of it is not a miss.
+    return joined.where("_matched OR _parts = 1").drop("_part", "_parts", "_matched")
+
 
-    A row's own shard follows from its input partition. That spreads even exact copies, which a hash
-    of the values would keep together, and a retried task assigns it again in the same way.
+def _dealt(rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str) -> DataFrame:
+    """Give each row one of its key's shards, by the partition that the row is in.
+
+    That spreads even exact copies, which a hash of the values would keep together, and a retried
+    task deals its rows in the same way again.
     """
-    grid = _grid_table(rows.select(*names).schema, rows.sparkSession, row_shards, other_shards)
-
-    def place(side: DataFrame, own_axis: str, copied_axis: str) -> DataFrame:
-        sized = side.join(F.broadcast(grid), same_values(names, grid.columns[:-2]), "left")
-        sized = sized.drop(*grid.columns[:-2]).fillna({"_left": 1, "_right": 1})
-        own = F.spark_partition_id() % F.col(own_axis)
-        copies = F.explode(F.sequence(F.lit(0), F.col(copied_axis) - 1))
-        return sized.withColumn(f"{own_axis}_shard", own).withColumn(f"{copied_axis}_shard", copies)
-
-    left = place(rows, "_left", "_right")
-    right = place(other, "_right", "_left").drop("_left", "_right")
-    cell = [*names, "_left_shard", "_right_shard"]
-    joined = left.join(right.withColumn("_matched", F.lit(True)), cell, how)
-    # A key that is hot on the right has matches, so an empty cell of its grid is not a miss.
-    joined = joined.where(F.col("_matched").isNotNull() | (F.col("_right") == 1))
-    return joined.drop("_left", "_right", "_left_shard", "_right_shard", "_matched")
-
-
-def _grid_table(
-    key_schema: StructType,
-    spark: SparkSession,
-    row_shards: dict[tuple, int],
-    other_shards: dict[tuple, int],
+    counted = _with_shard_count(rows, key, shards, "_count")
+    return counted.withColumn(name, F.spark_partition_id() % F.col("_count")).drop("_count")
+
+
+def _copied(
+    rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str, count: str = "_count"
+) -> DataFrame:
+    """Copy each row to all of its key's shards. Their number is kept if `count` names a column."""
+    counted = _with_shard_count(rows, key, shards, count)
+    return counted.withColumn(
+        name, F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    ).drop("_count")
+
+
+def _with_shard_count(
+    rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str
 ) -> DataFrame:
-    """Each hot key with its number of shards on either side."""
-    keys = {f"_hot_{field.name}": field.dataType for field in key_schema}
-    sizes = [
-        (*key, row_shards.get(key, 1), other_shards.get(key, 1))
-        for key in row_shards | other_shards
-    ]
-    return inline_table(spark, sizes, columns(**keys, _left=INT, _right=INT))
+    hot_key = {f"_hot_{column}": rows.schema[column].dataType for column in key}
+    counts = [(*value, count) for value, count in shards.items()]
+    hot = inline_table(rows.sparkSession, counts, columns(**hot_key, **{name: INT}))
+    # `hot_values` is bounded by the number of shuffle partitions, so this is always small.
+    counted = rows.join(F.broadcast(hot), same_values(key, list(hot_key)), "left")
+    return counted.drop(*hot_key).fillna({name: 1})

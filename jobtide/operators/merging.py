@@ -25,8 +25,8 @@ from jobtide.operators.cleaning import (
     standardize_postings,
 )
 from jobtide.operators.copies import distinct_rows, least_per_key, sorted_lists, sorted_sets
-from jobtide.operators.joins import JoinKey, balanced_join, look_up
-from jobtide.schemas import UNKNOWN
+from jobtide.operators.joins import JoinChain, look_up
+from jobtide.schemas import TABLES, UNKNOWN
 
 Tables = Mapping[str, DataFrame]
 
@@ -90,37 +90,40 @@ FEATURE_TABLE_COLUMNS = ("job_id", LABEL, *CATEGORY_FEATURES, *COUNT_FEATURES)
 
 def wide_postings(tables: Tables) -> DataFrame:
     """Every standardized posting with all that the other ten tables say about it."""
-    by_job, by_company = _posting_keys(tables)
-    skill_names = look_up(
-        clean_table(tables, "job_skills"), clean_table(tables, "skills"), "skill_abr", "inner"
+    postings = tables["postings"]
+    links, names = clean_table(tables, "job_skills"), clean_table(tables, "skills")
+    named_links = look_up(links, names, "skill_abr", "inner")
+    with_job = (
+        JoinChain(standardize_postings(postings), "job_id", like=postings)
+        .look_up(sorted_lists(named_links, "job_id", "skill_name", "skills"))
+        .look_up(sorted_lists(clean_table(tables, "benefits"), "job_id", "type", "benefits"))
+        .join(_cleaned_industries(tables), like=tables["job_industries"])
+        .join(_cleaned_offers(tables), like=tables["salaries"])
+    )
+    with_company = (
+        JoinChain(with_job.rows(), "company_id", like=postings)
+        .look_up(clean_table(tables, "companies").withColumnsRenamed(PROFILE_NAMES))
+        .look_up(companies.industry_lists(tables))
+        .look_up(companies.speciality_lists(tables))
+        .join(_cleaned_snapshots(tables), like=tables["employee_counts"])
     )
-    benefits = clean_table(tables, "benefits")
-    profiles = clean_table(tables, "companies").withColumnsRenamed(PROFILE_NAMES)
-
-    wide = standardize_postings(tables["postings"])
-    wide = look_up(wide, sorted_lists(skill_names, "job_id", "skill_name", "skills"), by_job)
-    wide = look_up(wide, sorted_lists(benefits, "job_id", "type", "benefits"), by_job)
-    wide = balanced_join(wide, _cleaned_offers(tables), by_job)
-    wide = balanced_join(wide, _cleaned_industries(tables), by_job)
-    wide = look_up(wide, profiles, by_company)
-    wide = look_up(wide, companies.industry_lists(tables), by_company)
-    wide = look_up(wide, companies.speciality_lists(tables), by_company)
-    wide = balanced_join(wide, _cleaned_snapshots(tables), by_company)
-    wide = wide.fillna(WIDE_DEFAULTS).withColumns({name: or_empty(name) for name in LIST_COLUMNS})
-    return wide.select(*WIDE_COLUMNS)
+    wide = with_company.rows().fillna(WIDE_DEFAULTS)
+    return wide.withColumns({name: or_empty(name) for name in LIST_COLUMNS}).select(*WIDE_COLUMNS)
 
 
 def wide_measures(tables: Tables) -> DataFrame:
-    """`job_id` and `MEASURE_COLUMNS` for exactly the rows of `wide_postings`.
+    """The two ids and `MEASURE_COLUMNS` for exactly the rows of `wide_postings`.
 
     Leaves out the text, and the joins that neither add a measure nor multiply rows.
     """
-    by_job, by_company = _posting_keys(tables)
-    rows = standardize_postings(tables["postings"], ["job_id", "company_id", *AMOUNT_COLUMNS])
-    rows = balanced_join(rows, _cleaned_offers(tables), by_job)
-    rows = balanced_join(rows, clean_table(tables, "job_industries"), by_job)
-    rows = balanced_join(rows, _cleaned_snapshots(tables), by_company)
-    return rows.select("job_id", *MEASURE_COLUMNS).fillna(0, subset=MEASURE_COLUMNS)
+    rows = _combinations(
+        tables,
+        standardize_postings(tables["postings"], ["job_id", "company_id", *AMOUNT_COLUMNS]),
+        industries=clean_table(tables, "job_industries"),
+        offers=_cleaned_offers(tables),
+        snapshots=_cleaned_snapshots(tables),
+    )
+    return rows.select("job_id", "company_id", *MEASURE_COLUMNS).fillna(0, subset=MEASURE_COLUMNS)
 
 
 def feature_table(tables: Tables) -> DataFrame:
@@ -128,20 +131,34 @@ def feature_table(tables: Tables) -> DataFrame:
 
     Only postings lose their exact repeats. Missing numbers are 0 and missing categories `Unknown`.
     """
-    by_job, by_company = _posting_keys(tables)
-    offers = tables["salaries"].select("job_id", F.col("med_salary").alias(LABEL))
-    industries = look_up(tables["job_industries"], tables["industries"], "industry_id")
-    snapshots = tables["employee_counts"].withColumnsRenamed(COUNT_NAMES)
-
     own_columns = ["job_id", "company_id", "location", "work_type", "remote_allowed"]
-    rows = distinct_rows(tables["postings"], own_columns)
-    rows = balanced_join(rows, offers, by_job)
-    rows = balanced_join(rows, industries.withColumnsRenamed(INDUSTRY_NAMES), by_job)
-    rows = balanced_join(rows, snapshots, by_company)
+    industries = look_up(tables["job_industries"], tables["industries"], "industry_id")
+    rows = _combinations(
+        tables,
+        distinct_rows(tables["postings"], own_columns),
+        industries=industries.withColumnsRenamed(INDUSTRY_NAMES),
+        offers=tables["salaries"].select("job_id", F.col("med_salary").alias(LABEL)),
+        snapshots=tables["employee_counts"].withColumnsRenamed(COUNT_NAMES),
+    )
     rows = rows.fillna(0, subset=[LABEL, *COUNT_FEATURES]).fillna(UNKNOWN, subset=CATEGORY_FEATURES)
     return rows.select(*FEATURE_TABLE_COLUMNS)
 
 
+def narrowed(tables: Tables, ids: DataFrame) -> dict[str, DataFrame]:
+    """The tables, cut down to what concerns a few pairs of `job_id` and `company_id`.
+
+    The ids become filters on the scans, so `ids` must be small. A null id selects the null rows.
+    """
+    pairs = ids.select("job_id", "company_id").collect()
+    kept = dict(tables)
+    for name, table in TABLES.items():
+        if key := table.distributed_by:
+            values = {pair[key] for pair in pairs}
+            wanted = F.col(key).isin(values - {None}) | (F.isnull(key) & (None in values))
+            kept[name] = kept[name].where(wanted)
+    return kept
+
+
 def first_offers(salaries: DataFrame) -> DataFrame:
     """Each job's salary offer with the lowest `salary_id`."""
     offers = salaries.dropna(subset="job_id").select("job_id", "salary_id", *PAY_COLUMNS)
@@ -157,7 +174,7 @@ def jobs_with_offer_and_industry(tables: Tables, keep: Sequence[str]) -> DataFra
     """Each cleaned job once, with its first salary offer and its lowest-numbered industry."""
     lowest = lowest_industries(tables["job_industries"])
     names = tables["industries"].distinct().withColumnsRenamed(INDUSTRY_NAMES)
-    industries = look_up(lowest, names, JoinKey(tables["job_industries"], "industry_id"))
+    industries = look_up(lowest, names, "industry_id", like=tables["job_industries"])
     return (
         clean_postings(tables["postings"], keep)
         .join(first_offers(tables["salaries"]).withColumnsRenamed(OFFER_NAMES), "job_id", "left")
@@ -171,10 +188,9 @@ def one_row_per_job(tables: Tables) -> DataFrame:
     benefits = sorted_sets(tables["benefits"], "job_id", "type", "benefits")
     sizes = companies.latest_headcounts(tables["employee_counts"]).withColumnsRenamed(COUNT_NAMES)
     jobs = jobs_with_offer_and_industry(tables, ["title", "company_id", "location"])
-    merged = look_up(
-        jobs.join(benefits, "job_id", "left"), sizes, JoinKey(tables["postings"], "company_id")
-    )
-    merged = merged.withColumns({"location": or_unknown("location"), "benefits": or_empty("benefits")})
+    merged = jobs.join(benefits, "job_id", "left")
+    merged = look_up(merged, sizes, "company_id", like=tables["postings"])
+    merged = merged.fillna({"location": UNKNOWN}).withColumn("benefits", or_empty("benefits"))
     return merged.select(*jobs.columns, "benefits", *COUNT_FEATURES)
 
 
@@ -209,10 +225,12 @@ def dashboard_extract(tables: Tables) -> DataFrame:
         F.col("name").alias("company_profile_name"),
         to_int(F.col("company_size")).alias("company_size"),
     )
-    by_company = JoinKey(tables["postings"], "company_id")
-    jobs = look_up(jobs, profiles.distinct(), by_company)
-    jobs = look_up(jobs, companies.latest_headcounts(tables["employee_counts"]), by_company)
-    return jobs.select(
+    with_company = (
+        JoinChain(jobs, "company_id", like=tables["postings"])
+        .look_up(profiles.distinct())
+        .look_up(companies.latest_headcounts(tables["employee_counts"]))
+    )
+    return with_company.rows().select(
         "job_id",
         "title",
         or_unknown("location"),
@@ -231,9 +249,21 @@ def dashboard_extract(tables: Tables) -> DataFrame:
     )
 
 
-def _posting_keys(tables: Tables) -> tuple[JoinKey, JoinKey]:
-    postings = tables["postings"]
-    return JoinKey(postings, "job_id"), JoinKey(postings, "company_id")
+def _combinations(
+    tables: Tables,
+    postings: DataFrame,
+    industries: DataFrame,
+    offers: DataFrame,
+    snapshots: DataFrame,
+) -> DataFrame:
+    """Left-join the three kinds of rows that multiply a posting, cleaned or raw."""
+    with_job = (
+        JoinChain(postings, "job_id", like=tables["postings"])
+        .join(industries, like=tables["job_industries"])
+        .join(offers, like=tables["salaries"])
+    )
+    with_company = JoinChain(with_job.rows(), "company_id", like=tables["postings"])
+    return with_company.join(snapshots, like=tables["employee_counts"]).rows()
 
 
 def _industry_links(tables: Tables) -> DataFrame:

@@ -3,15 +3,16 @@
 Skills come from a small vocabulary, so any hash bucket of popular skills holds a large share of all
 jobs, and pairing the members of a bucket is out of the question. Instead:
 
-1. Jobs with equal skills are one set, represented by its few lowest job ids.
-2. Each set is filed under those of its subsets that it could share with a near enough set.
-3. Of the sets filed under a subset, the smallest are the most similar to anything that shares just
-   that subset with them. So only `count + 1` leaders per subset are ever needed as partners: a set
-   that is not a leader is no nearer than `count` others that are.
+1. Jobs with equal skills are one set, which its few lowest job ids stand for.
+2. Each set is filed under every subset that it could share with a near enough set.
+3. Of the sets filed under a subset, the smallest are the nearest to anything that shares just that
+   subset with them. So `count + 1` leaders per subset are all the partners needed, and nothing is
+   lost: a set that is not a leader is no nearer than `count` others that are.
 
 This is exact between sets of up to `exact_size` skills. A larger set has too many subsets, and is
-filed under the leading members of several MinHash orders instead, as in Bawa, Condie and Ganesan,
-"LSH Forest" (2005). Its neighbours are then found with high probability. Distances are always exact.
+filed under every prefix of its members in each of several MinHash orders, so that a crowded bucket
+is split further by the longer prefixes (Bawa, Condie and Ganesan, "LSH Forest", 2005). That part
+of the search is approximate. The distances that are returned are always exact.
 """
 
 from functools import reduce
@@ -20,15 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import priority
-from jobtide.operators.joins import look_up, shuffle_partitions
+from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.operators.similarity import jaccard_distance
-from jobtide.workspace import checkpoint
+from jobtide.operators.sizing import shuffle_partitions
+from jobtide.workspace import checkpoint, stage
 
 EXACT_SIZE = 10
 MINHASH_ORDERS = 64
 
+# A set's entry under one subset, which is named by the XOR of its members. The lowest ranks lead.
+ENTRY = ("subset", "rank", "set_id", "own_jobs")
+
 
 def nearest_for_all(
     job_sets: DataFrame,
@@ -48,44 +53,39 @@ def nearest_for_all(
         raise ValueError("max_distance must be at least 0 and below 1")
     # One more than `count`, because a job may find itself among the nearest to its own set.
     needed = count + 1
-    job_sets = checkpoint(job_sets)
-    sets = checkpoint(_distinct_sets(job_sets, needed))
+    members = F.transform("skills", lambda name: F.xxhash64(name))
+    jobs = checkpoint(job_sets.select("job_id", members.alias("members")))
+    sets = stage(_distinct_sets(jobs, needed), "distinct-sets")
 
+    # A set becomes many rows next, so its few bytes say little about the tasks that it needs.
+    dealt = sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
     small = F.size("members") <= exact_size
-    filed = _under_all_subsets(sets.where(small), exact_size, max_distance).unionByName(
-        _under_minhash_prefixes(sets.where(~small), orders, seed)
+    filed = _under_all_subsets(dealt.where(small), exact_size, max_distance).unionByName(
+        _under_minhash_prefixes(dealt.where(~small), orders, seed)
     )
     nearest = _nearest_jobs(_candidate_pairs(filed, needed), sets, needed, max_distance)
 
     others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
     return (
-        look_up(job_sets, nearest, "skills", "inner")
+        look_up(jobs, stage(nearest, "nearest-jobs"), "members", "inner")
         .select("job_id", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
-        .select("job_id", (F.col("index") + 1).alias("position"), "found.similar_job_id", "found.distance")
+        .withColumn("position", F.col("index") + 1)
+        .select("job_id", "position", "found.similar_job_id", "found.distance")
     )
 
 
-def _distinct_sets(job_sets: DataFrame, needed: int) -> DataFrame:
-    """Per distinct set: its lowest `job_ids`, the first of them as `set_id`, and hashed `members`."""
-    lowest = top_rows_per_group(job_sets, ["skills"], ["job_id"], needed)
-    sets = lowest.groupBy("skills").agg(F.sort_array(F.collect_list("job_id")).alias("job_ids"))
-    members = F.transform("skills", lambda name: F.xxhash64(name))
-    sets = sets.withColumns({"set_id": F.col("job_ids")[0], "members": members})
-    # A set becomes many rows next, so its few bytes say little about the tasks it needs.
-    return sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
-
-
-def _filing(subset: Column) -> list[Column | str]:
-    """A set's entry under a subset, which is named by the XOR of its members' hashes."""
-    return [
-        subset.alias("subset"),
-        "set_id",
-        F.size("members").alias("set_size"),
-        F.size("job_ids").alias("own_jobs"),
-    ]
+def _distinct_sets(jobs: DataFrame, needed: int) -> DataFrame:
+    """Per distinct set of `members`: its lowest `job_ids`, and the first of them as `set_id`."""
+    lowest = top_rows_per_group(jobs, ["members"], ["job_id"], needed)
+    return lowest.groupBy("members").agg(
+        F.min("job_id").alias("set_id"),
+        F.collect_list("job_id").alias("job_ids"),
+        F.count("*").alias("own_jobs"),
+    )
 
 
 def _under_all_subsets(sets: DataFrame, max_size: int, max_distance: float) -> DataFrame:
+    """The entries of small sets, ranked by the size of the set."""
     size = F.size("members")
     masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), size) - 1)
     chosen = [
@@ -95,29 +95,34 @@ def _under_all_subsets(sets: DataFrame, max_size: int, max_distance: float) -> D
     return (
         sets.withColumn("_mask", F.explode(masks))
         .where(1 - F.bit_count("_mask") / size <= max_distance)
-        .select(*_filing(reduce(lambda a, b: a.bitwiseXOR(b), chosen)))
+        .withColumns({"subset": reduce(lambda a, b: a.bitwiseXOR(b), chosen), "rank": size})
+        .select(*ENTRY)
     )
 
 
 def _under_minhash_prefixes(sets: DataFrame, orders: int, seed: int) -> DataFrame:
-    def ranked(member: Column) -> Column:
+    """The entries of large sets, which rank after the small ones and take turns as leaders."""
+
+    def numbered(member: Column) -> Column:
         return F.struct(priority("order", seed, "_order", member), member.alias("member"))
 
     def extend(prefixes: Column, entry: Column) -> Column:
         return F.array_append(prefixes, F.element_at(prefixes, -1).bitwiseXOR(entry["member"]))
 
-    in_order = F.sort_array(F.transform("members", ranked))
+    in_order = F.sort_array(F.transform("members", numbered))
     prefixes = F.aggregate(in_order, F.array(F.lit(0)).cast("array<bigint>"), extend)
     return (
         sets.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .select(*_filing(F.explode(F.slice(prefixes, 2, F.size("members")))))
+        .withColumn("subset", F.explode(F.slice(prefixes, 2, F.size("members"))))
+        .withColumn("rank", F.shiftrightunsigned(priority("turn", seed, "subset", "set_id"), 1))
+        .select(*ENTRY)
         .distinct()
     )
 
 
 def _candidate_pairs(filed: DataFrame, needed: int) -> DataFrame:
     """Each set that has too few jobs of its own, with the leaders of each of its subsets."""
-    leaders = top_rows_per_group(filed.drop("own_jobs"), ["subset"], ["set_size", "set_id"], needed)
+    leaders = top_rows_per_group(filed.drop("own_jobs"), ["subset"], ["rank", "set_id"], needed)
     leaders = leaders.groupBy("subset").agg(F.collect_list("set_id").alias("leaders"))
     seeking = filed.where(F.col("own_jobs") < needed).select("subset", "set_id")
     pairs = look_up(seeking, leaders, "subset", "inner")
@@ -125,21 +130,24 @@ def _candidate_pairs(filed: DataFrame, needed: int) -> DataFrame:
 
 
 def _nearest_jobs(pairs: DataFrame, sets: DataFrame, needed: int, max_distance: float) -> DataFrame:
-    """Per set, by its `skills`: the `nearest` jobs in order, its own included."""
+    """Per set of `members`: the `nearest` jobs in order, its own included."""
     own = sets.select("set_id", F.col("set_id").alias("partner_id"))
-    partners = sets.select(
-        F.col("set_id").alias("partner_id"), F.col("members").alias("partner_members"), "job_ids"
-    )
+    partners = sets.withColumnsRenamed({"set_id": "partner_id", "members": "partner_members"})
     distance = jaccard_distance(F.col("members"), F.col("partner_members"))
+    # A popular leader is a hot key, in a join of two plain shuffles that adaptive execution splits.
     measured = (
         pairs.unionByName(own)
         .distinct()
         .join(partners, "partner_id")
         .join(sets.select("set_id", "members"), "set_id")
         .select("set_id", distance.alias("distance"), F.explode("job_ids").alias("similar_job_id"))
-        .where(F.col("distance") <= max_distance)
     )
-    best = top_rows_per_group(measured, ["set_id"], ["distance", "similar_job_id"], needed, shards=1)
-    found = F.sort_array(F.collect_list(F.struct("distance", "similar_job_id")))
-    nearest = best.groupBy("set_id").agg(found.alias("nearest"))
-    return nearest.join(sets, "set_id").select("skills", "nearest")
+    order = ["distance", "similar_job_id"]
+    best = top_rows_per_group(measured, ["set_id"], order, needed, shards=1)
+    return (
+        best.where(F.col("distance") <= max_distance)
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
+        .join(sets, "set_id")
+        .select("members", "nearest")
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import laplace
-from jobtide.operators.joins import JoinKey, look_up
+from jobtide.operators.joins import look_up
+from jobtide.workspace import stage
 
 
 def group_sizes(rows: DataFrame, quasi_identifiers: Sequence[str], sensitive: str) -> DataFrame:
@@ -18,11 +19,16 @@ def group_sizes(rows: DataFrame, quasi_identifiers: Sequence[str], sensitive: st
 
 
 def audit_groups(
-    rows: DataFrame, quasi_identifiers: Sequence[str], sensitive: str, min_rows: int, min_values: int
+    rows: DataFrame, quasi_identifiers: Sequence[
+        str
+    ], sensitive: str, min_rows: int, min_values: int
 ) -> DataFrame:
     """`group_sizes` with the two independent verdicts `k_anonymous` and `l_diverse`."""
     return group_sizes(rows, quasi_identifiers, sensitive).withColumns(
-        {"k_anonymous": F.col("row_count") >= min_rows, "l_diverse": F.col("diversity") >= min_values}
+        {
+            "k_anonymous": F.col("row_count") >= min_rows,
+            "l_diverse": F.col("diversity") >= min_values,
+        }
     )
 
 
@@ -49,7 +55,9 @@ def diverse_groups(
 
 
 def suppress_unsafe(
-    rows: DataFrame, quasi_identifiers: Sequence[str], sensitive: str, min_rows: int, min_values: int
+    rows: DataFrame, quasi_identifiers: Sequence[
+        str
+    ], sensitive: str, min_rows: int, min_values: int
 ) -> DataFrame:
     """Every row's sensitive value, with its quasi-identifiers only if its group passes both tests.
 
@@ -59,7 +67,7 @@ def suppress_unsafe(
     audited = audit_groups(records, quasi_identifiers, sensitive, min_rows, min_values)
     safe = audited.where("k_anonymous AND l_diverse").select(*quasi_identifiers, "k_anonymous")
     suppressed = F.isnull("k_anonymous")
-    return look_up(records, safe, JoinKey(records, *quasi_identifiers)).select(
+    return look_up(records, stage(safe, "safe-groups"), quasi_identifiers).select(
         *[F.when(~suppressed, F.col(name)).alias(name) for name in quasi_identifiers],
         sensitive,
         suppressed.alias("suppressed"),
@@ -105,8 +113,10 @@ def private_means(
     )
 
 
-def _noise(sensitivity: Column, epsilon: float, secret: str | None, by: Sequence[str] = ()) -> Column:
-    """One draw per group. It is fixed by the secret, so a retried task can't reveal a second one."""
+def _noise(
+    sensitivity: Column, epsilon: float, secret: str | None, by: Sequence[str] = ()
+) -> Column:
+    """One draw per group, fixed by the secret so that a retried task can't reveal a second."""
     if epsilon <= 0:
         raise ValueError("epsilon must be positive")
     return laplace(sensitivity / epsilon, secret or secrets.token_hex(32), *by)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from jobtide.functions.aggregates import total
-from jobtide.functions.parsing import to_double
+from jobtide.functions.parsing import may_be_number, to_double
 from jobtide.functions.pay import AMOUNT_COLUMNS
 
 
@@ -21,12 +21,14 @@ def profile(rows: DataFrame, names: Sequence[str], extremes_as: str = "bigint")
 
     The mean and deviation of a text column are over those of its values that are numerals.
     """
-    numbers = {
-        f"_number_{name}": to_double(F.col(name))
-        if isinstance(rows.schema[name].dataType, StringType)
-        else F.col(name).cast("double")
-        for name in names
-    }
+    text = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    if text:
+        # One expression for all columns keeps the generated code small enough to be compiled.
+        parsed = F.transform(
+            F.array(*text), lambda value: F.when(may_be_number(value), to_double(value))
+        )
+        rows = rows.withColumn("_numbers", parsed)
+    numbers = [F.get("_numbers", text.index(name)) if name in text else name for name in names]
     statistics = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -38,7 +40,7 @@ def profile(rows: DataFrame, names: Sequence[str], extremes_as: str = "bigint")
         )
         for name, number in zip(names, numbers, strict=True)
     ]
-    return aggregate_to_rows(rows.withColumns(numbers), statistics)
+    return aggregate_to_rows(rows, statistics)
 
 
 def describe(rows: DataFrame) -> DataFrame:

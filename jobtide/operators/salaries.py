@@ -15,7 +15,7 @@ from jobtide.functions.dates import DAY_SECONDS, epoch_seconds, utc_month
 from jobtide.functions.pay import annual_salary
 from jobtide.functions.text import or_unknown
 from jobtide.operators.copies import tally
-from jobtide.operators.joins import JoinKey, balanced_join, look_up
+from jobtide.operators.joins import balanced_join, look_up
 from jobtide.operators.merging import first_offers
 from jobtide.operators.ranking import exact_spread
 from jobtide.workspace import checkpoint, stage
@@ -49,7 +49,7 @@ def company_pay_ranges(postings: DataFrame, salaries: DataFrame) -> DataFrame:
         F.max("max_salary").alias("max_salary"),
     )
     return (
-        look_up(sightings, offers, JoinKey(postings.dropna(subset="job_id"), "job_id"), "inner")
+        look_up(sightings, offers, "job_id", "inner", like=postings.dropna(subset="job_id"))
         .groupBy("company_name")
         .agg(
             F.sum(F.col("_postings") * F.col("_offers")).alias("pair_count"),
@@ -106,7 +106,7 @@ def monthly_means(jobs: DataFrame, dimensions: Mapping[str, Column]) -> DataFram
 
 
 def trend_lines(jobs: DataFrame, by: Sequence[str], as_of: datetime, days_ahead: int) -> DataFrame:
-    """Per group, the least-squares line of pay over listing time, at `as_of` and `days_ahead` later.
+    """Per group, the least-squares line of pay over time, at `as_of` and `days_ahead` later.
 
     The line is null for a group whose jobs were all listed at the same moment.
     """
@@ -132,7 +132,7 @@ def skill_premiums(job_skills: DataFrame, salaries: DataFrame) -> DataFrame:
     A job's pay is that of its first offer. `demand_salary_corr` is the same on every row.
     """
     pay = stage(first_offers(salaries).select("job_id", annual_salary()).dropna(), "job-pay")
-    links = look_up(job_skills.dropna().distinct(), pay, JoinKey(job_skills, "job_id"))
+    links = look_up(job_skills.dropna().distinct(), pay, "job_id", like=job_skills)
     per_skill = checkpoint(
         links.groupBy("skill_abr").agg(
             F.count("*").alias("demand"),

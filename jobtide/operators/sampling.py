@@ -4,14 +4,14 @@ A fixed-size sample keeps the rows with the lowest pseudo-random priorities. Tha
 which merges: the sample of a union is the sample of its parts' samples, however uneven they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import priority, row_hash, uniform
 from jobtide.operators.copies import COPY_NUMBER, greatest_per_key, tally, untally
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import same_values
 from jobtide.operators.ranking import top_rows_per_group
 from jobtide.workspace import stage
 
@@ -33,17 +33,32 @@ def split_side(key: str, train_share: float = 0.8, seed: int = DEFAULT_SEED) ->
 
 
 def reservoir(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`size` rows, or all if fewer, uniformly and without replacement. Needs no key.
+    """`size` rows, or all if fewer, uniformly and without replacement. Needs no key."""
+    return _with_tickets(rows, "reservoir", seed).orderBy("_ticket").limit(size).drop("_ticket")
 
-    The draw is made among the rows' hashes, and a second pass fetches the winners, so whole rows are
-    never shuffled.
+
+def reservoir_by_outline(
+    outline: DataFrame,
+    complete: Callable[[DataFrame], DataFrame],
+    size: int,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """`reservoir` of a table that is costly to build, building only the groups that are drawn.
+
+    A first draw settles how many rows each group gives, and a second picks them within the group.
+    Together they give every row the same chance.
+
+    Args:
+        outline: The table's rows, reduced to the columns that name their group.
+        complete: Given at most `size` groups, the whole rows of at least those.
     """
-    hashed = rows.withColumn("_hash", row_hash(*rows.columns))
-    tickets = untally(tally(hashed.select("_hash")))
-    drawn = tickets.orderBy(priority("reservoir", seed, "_hash", COPY_NUMBER)).limit(size)
-    drawn = broadcast_if_small(stage(drawn.select("_hash"), "drawn-rows"))
-    winners = hashed.join(drawn, "_hash", "semi").dropDuplicates(["_hash"])
-    return winners.join(drawn, "_hash").drop("_hash")
+    group = outline.columns
+    quotas = stage(tally(reservoir(outline, size, seed), "_quota"), "drawn-groups")
+    members = _with_tickets(complete(quotas), "member", seed)
+    ranked = top_rows_per_group(members, group, ["_ticket"], size)
+    drawn = quotas.withColumnsRenamed({name: f"_drawn_{name}" for name in group})
+    within_quota = same_values(group, drawn.columns[:-1]) & (F.col("position") <= F.col("_quota"))
+    return ranked.join(drawn, within_quota, "semi").drop("position", "_ticket")
 
 
 def key_priority(key: str, seed: int = DEFAULT_SEED) -> Column:
@@ -52,7 +67,7 @@ def key_priority(key: str, seed: int = DEFAULT_SEED) -> Column:
 
 
 def reservoir_of_keys(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row each of `size` different keys. A key's chance doesn't depend on its number of rows."""
+    """One row each of `size` different keys. A key with many rows has no better chance."""
     one_per_key = greatest_per_key(rows.dropna(subset=key), [key], by=())
     return one_per_key.orderBy(key_priority(key, seed), key).limit(size)
 
@@ -75,3 +90,9 @@ def reservoir_per_group(
 ) -> DataFrame:
     """`size` rows of each group, or all of a smaller one. `key` must be unique."""
     return top_rows_per_group(rows, by, [key_priority(key, seed), key], size).drop("position")
+
+
+def _with_tickets(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
+    """Add `_ticket`, a priority that differs even between the copies of one row."""
+    ticket = priority(purpose, seed, row_hash(*rows.columns), COPY_NUMBER)
+    return untally(tally(rows)).withColumn("_ticket", ticket).drop(COPY_NUMBER)

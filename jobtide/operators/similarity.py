@@ -30,7 +30,7 @@ def minhash(members: Column, index: int, seed: int) -> Column:
 def with_signatures(
     sets: DataFrame, length: int = SIGNATURE_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `hash_1`, `hash_2`, ... Two jobs agree in each with a chance equal to their similarity."""
+    """Add `hash_1`, `hash_2`, ... The chance that two jobs agree in one is their similarity."""
     return sets.withColumns(
         {f"hash_{index}": minhash(F.col("skills"), index, seed) for index in range(1, length + 1)}
     )
@@ -52,7 +52,9 @@ def search_signatures(
         signed: The result of `with_signatures` for the same seed.
     """
     length = sum(name.startswith("hash_") for name in signed.columns)
-    query = signed.sparkSession.range(1, numPartitions=1).select(_skill_array(wanted).alias("skills"))
+    query = signed.sparkSession.range(1, numPartitions=1).select(
+        _skill_array(wanted).alias("skills")
+    )
     # As plain numbers, the wanted values reach the scan of a stored index as filters.
     signature = with_signatures(query, length, seed).drop("skills").first().asDict()
     agrees = reduce(lambda a, b: a | b, [F.col(name) == value for name, value in signature.items()])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.aggregates import total
 from jobtide.operators.copies import sorted_sets, tally
-from jobtide.operators.joins import JoinKey, balanced_join, look_up
+from jobtide.operators.joins import JoinChain, look_up
 from jobtide.operators.ranking import number_rows
 
 
 def demand(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
-    """`skill_abr`, `skill_name` and `mention_count` for each listed skill that some job asks for."""
+    """`skill_abr`, `skill_name` and `mention_count` for each listed skill that is asked for."""
     links = tally(job_skills.select("skill_abr"), "_links")
     matched = links.join(tally(skills, "_listings"), "skill_abr")
     mentions = F.col("_links") * F.col("_listings")
@@ -25,10 +25,12 @@ def demand_by_title(job_skills: DataFrame, postings: DataFrame, skills: DataFram
     """`title`, `skill_name` and `mention_count`, over uncleaned postings."""
     titles = tally(postings.select("job_id", "title"), "_postings")
     links = tally(job_skills, "_links")
-    links = look_up(links, tally(skills, "_listings"), JoinKey(job_skills, "skill_abr"), "inner")
+    links = look_up(links, tally(skills, "_listings"), "skill_abr", "inner", like=job_skills)
     mentions = F.sum(F.col("_postings") * F.col("_links") * F.col("_listings"))
     return (
-        balanced_join(links, titles, JoinKey(job_skills, "job_id"), "inner")
+        JoinChain(links, "job_id", like=job_skills)
+        .join(titles, "inner", like=postings)
+        .rows()
         .groupBy("title", "skill_name")
         .agg(mentions.alias("mention_count"))
     )

@@ -1,5 +1,5 @@
 """Batch queries and jobs. Each takes a session and the export's folder, and returns a DataFrame.
 
-Jobs that also write something take an `output_dir`. Beside each module, `<module>_sql.py` states the
-exact results once more in DuckDB's SQL, and the tests compare the two.
+Jobs that also write something take an `output_dir`. Beside each module, `<module>_sql.py` states
+the exact results once more in DuckDB's SQL, and the tests compare the two.
 """

@@ -64,7 +64,9 @@ def skill_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_hiring_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's jobs per month, and the change on the month before."""
     jobs = clean_postings(Export(spark, data_dir)["postings"], ["company_id", "listed_time"])
-    monthly = hiring.with_previous_count(hiring.monthly_counts(jobs, ["company_id"]), ["company_id"])
+    monthly = hiring.with_previous_count(
+        hiring.monthly_counts(jobs, ["company_id"]), ["company_id"]
+    )
     return monthly.withColumn("count_change", F.col("job_count") - F.col("previous_count"))
 
 
@@ -81,7 +83,9 @@ def industry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_job_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's remote, full-time, contract and other jobs."""
     keep = ["company_id", "work_type", "remote_allowed"]
-    return hiring.job_types(clean_postings(Export(spark, data_dir)["postings"], keep), ["company_id"])
+    return hiring.job_types(
+        clean_postings(Export(spark, data_dir)["postings"], keep), ["company_id"]
+    )
 
 
 def company_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files and records, and saying what they hold and what is wrong with them."""
+"""Reading delivered CSV files and records, and saying what they hold and what is wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -22,13 +22,19 @@ UNLISTED_CODE = "NONEXISTENT_SKILL"
 LAYOUT_SCHEMA = columns(words=BIGINT, hashes=INT)
 
 
-def bloom_build(spark: SparkSession, data_dir: str, size: int = 10_000, hashes: int = 5) -> DataFrame:
+def bloom_build(
+    spark: SparkSession, data_dir: str, size: int = 10_000, hashes: int = 5
+) -> DataFrame:
     """The set bits of the filter of known skill codes, in a layout that other systems can probe."""
-    words = bloom.build(Export(spark, data_dir)["skills"], "skill_abr", PortableLayout(size, hashes))
+    words = bloom.build(
+        Export(spark, data_dir)["skills"], "skill_abr", PortableLayout(size, hashes)
+    )
     return bloom.set_positions(words).select(F.col("bit_position").cast("int"))
 
 
-def bloom_probe(spark: SparkSession, data_dir: str, size: int = 10_000, hashes: int = 5) -> DataFrame:
+def bloom_probe(
+    spark: SparkSession, data_dir: str, size: int = 10_000, hashes: int = 5
+) -> DataFrame:
     """Each job's skill links, flagged as known or unknown by the filter of skill codes.
 
     The flag is the filter's answer: true for every listed code, and rarely for an unlisted one.
@@ -46,24 +52,27 @@ def bloom_probe(spark: SparkSession, data_dir: str, size: int = 10_000, hashes:
 def bloom_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exactly the feed's posting records whose job is not stored yet.
 
-    Writes the table `job_filter`, the Bloom filter of the stored job ids, and its `job_filter_layout`.
+    Writes the Bloom filter of the stored job ids as `job_filter`, with its `job_filter_layout`.
     """
     export, output = Export(spark, data_dir), Output(spark, output_dir, "new-jobs")
     stored = export["postings"].select("job_id")
     layout = BlockedLayout.for_values(stored.count())
     words = output.table("job_filter", bloom.build(stored, "job_id", layout))
     output.report("job_filter_layout", inline_table(spark, [astuple(layout)], LAYOUT_SCHEMA))
-    delivered = feed.records_of(export.feed, "postings")
-    delivered = stage(delivered.select("record_id", "job_id", "company_id", "title").distinct(), "delivered")
+    shown = ("record_id", "job_id", "company_id", "title")
+    records = feed.records_of(export.feed, "postings").select(*shown)
+    delivered = stage(records.distinct(), "delivered")
     return bloom.unseen(delivered, stored, "job_id", words, layout)
 
 
 def _check_filter(skills: DataFrame, words: DataFrame, layout: PortableLayout) -> None:
-    """Try the filter on a known code, an unknown one and null, and fail if it breaks its promises."""
+    """Try the filter on a known code, an unknown one and null, and fail on a wrong answer."""
     known = [row.skill_abr for row in skills.select("skill_abr").dropna().take(1)]
     codes = [(code,) for code in (*known, UNLISTED_CODE, None)]
     trial = inline_table(skills.sparkSession, codes, columns(skill_abr=TEXT))
-    passing = {row.skill_abr for row in bloom.passing_values(trial, "skill_abr", words, layout).collect()}
+    passing = {
+        row.skill_abr for row in bloom.passing_values(trial, "skill_abr", words, layout).collect()
+    }
     if None in passing or not passing.issuperset(known):
         raise RuntimeError("the skill filter gives wrong answers")
     if UNLISTED_CODE in passing:

@@ -42,14 +42,16 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = checkpoint(_features(spark, data_dir))
     encoder = encoding.FeatureEncoder.fit(features, CATEGORY_FEATURES, COUNT_FEATURES)
     scaled = [
-        F.col(f"{name}_scaled").alias(f"{short}_scaled") for name, short in SHORT_FEATURE_NAMES.items()
+        F.col(f"{name}_scaled").alias(
+            f"{short}_scaled"
+        ) for name, short in SHORT_FEATURE_NAMES.items()
     ]
     return encoder.transform(features).select("job_id", LABEL, *scaled)
 
 
 def baseline_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of predicting the mean salary of a row's industry and work type."""
-    return regression_metrics(_baseline_predictions(spark, data_dir), LABEL)
+    return baseline.metrics(_features(spark, data_dir), BASELINE_GROUP, LABEL)
 
 
 def baseline_disparate_impact(
@@ -59,8 +61,8 @@ def baseline_disparate_impact(
 
     This is the yardstick for `fairness_audit`: the part of a gap that the mix of jobs explains.
     """
-    means = fairness.group_means(_baseline_predictions(spark, data_dir), "location", LABEL)
-    return fairness.with_disparate_impact(checkpoint(means.drop("avg_actual")), "location", privileged)
+    means = baseline.mean_predictions(_features(spark, data_dir), BASELINE_GROUP, LABEL, "location")
+    return fairness.with_disparate_impact(checkpoint(means), "location", privileged)
 
 
 def salary_forest(
@@ -142,11 +144,6 @@ def _side(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = checkpoint(_features(spark, data_dir).select(*BASELINE_GROUP, "location", LABEL))
-    return baseline.predict_group_mean(rows, BASELINE_GROUP, LABEL)
-
-
 def _train_and_test_forest(features: DataFrame, output: Output, seed: int) -> DataFrame:
     rows = checkpoint(features.withColumn("split", sampling.split_side("job_id", seed=seed)))
     forest = SalaryForest.fit(_side(rows, TRAIN), seed)
@@ -156,4 +153,6 @@ def _train_and_test_forest(features: DataFrame, output: Output, seed: int) -> Da
         lambda: forest.save(output.path("model")),
     )
     metrics = output.report("metrics", regression_metrics(_side(predictions, TEST), LABEL)).first()
-    return predictions.withColumns({name: F.lit(metrics[name]).cast("double") for name in ("rmse", "r2")})
+    return predictions.withColumns(
+        {name: F.lit(metrics[name]).cast("double") for name in ("rmse", "r2")}
+    )

@@ -54,6 +54,6 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the table `dashboard_extract`: one row per job, for salary, skill and company views."""
+    """Refresh the table `dashboard_extract`: one row per job, for all the dashboards."""
     extract = merging.dashboard_extract(Export(spark, data_dir))
     return Output(spark, output_dir, "dashboard-extract").table("dashboard_extract", extract)

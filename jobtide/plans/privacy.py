@@ -48,7 +48,9 @@ def k_anonymous_groups(spark: SparkSession, data_dir: str, min_rows: int = 5) ->
 
 def l_diverse_groups(spark: SparkSession, data_dir: str, min_salaries: int = 3) -> DataFrame:
     """The locations and industries that have at least `min_salaries` different salaries."""
-    return privacy.diverse_groups(_features(spark, data_dir), QUASI_IDENTIFIERS, LABEL, min_salaries)
+    return privacy.diverse_groups(
+        _features(spark, data_dir), QUASI_IDENTIFIERS, LABEL, min_salaries
+    )
 
 
 def l_diverse_groups_approx(spark: SparkSession, data_dir: str, min_salaries: int = 3) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Repeatable samples and splits for quick experiments. The same data and seed give the same rows."""
+"""Samples and splits for quick experiments. The same data and seed give the same rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import cleaning, merging, sampling
 from jobtide.operators.sampling import DEFAULT_SEED
+from jobtide.operators.sizing import broadcast_if_small
 from jobtide.sources.export import Export
+from jobtide.workspace import stage
 
 
 def sample_fraction(
@@ -26,7 +28,13 @@ def reservoir_sample(
     spark: SparkSession, data_dir: str, size: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A few whole rows of the wide table, each with the same chance."""
-    return sampling.reservoir(merging.wide_postings(Export(spark, data_dir)), size, seed)
+    export = Export(spark, data_dir)
+    outline = merging.wide_measures(export).select("job_id", "company_id")
+
+    def wide_rows_of(ids: DataFrame) -> DataFrame:
+        return merging.wide_postings(merging.narrowed(export, ids))
+
+    return sampling.reservoir_by_outline(outline, wide_rows_of, size, seed)
 
 
 def reservoir_per_group(
@@ -37,5 +45,9 @@ def reservoir_per_group(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Up to `size` cleaned postings of each work type, so that rare types are seen too."""
-    jobs = cleaning.clean_postings(Export(spark, data_dir)["postings"])
-    return sampling.reservoir_per_group(jobs, [by], "job_id", size, seed)
+    postings = Export(spark, data_dir)["postings"]
+    groups = cleaning.clean_postings(postings, [by])
+    drawn = sampling.reservoir_per_group(groups, [by], "job_id", size, seed).select("job_id")
+    # Only the drawn jobs' descriptions are scrubbed and shuffled.
+    drawn = broadcast_if_small(stage(drawn, "drawn-jobs"))
+    return cleaning.clean_postings(postings.join(drawn, "job_id", "semi"))

@@ -77,7 +77,7 @@ def skill_clusters(
     count: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each job's k-means cluster by skill profile. Reports the size and top skills of `clusters`."""
+    """Each job's k-means cluster by skills. Reports the size and top skills of the `clusters`."""
     job_sets = checkpoint(_skill_sets(spark, data_dir))
     names = Export(spark, data_dir)["skills"]
     clustered = stage(clusters.cluster_sets(job_sets, names, count, seed), "clustered-sets")

@@ -49,7 +49,9 @@ def skill_reports_export(
     by_title = skills.demand_by_title(links, postings, names)
     exported, *_ = side_by_side(
         spark,
-        lambda: output.csv("skills_by_title", by_title.orderBy(_by_mentions("title", "skill_name"))),
+        lambda: output.csv(
+            "skills_by_title", by_title.orderBy(_by_mentions("title", "skill_name"))
+        ),
         lambda: output.csv("skill_demand", _ranked_demand(links, names).orderBy("position")),
         lambda: output.report("input_counts", audits.load_report(inputs)),
         lambda: output.report("skill_summary", skills.summary(links, names)),

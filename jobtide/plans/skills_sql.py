@@ -24,3 +24,5 @@ SELECT (SELECT count(*) FROM skills) AS skill_rows, count(*) AS job_skill_rows,
     count(*) / nullif(count(DISTINCT job_id), 0) AS avg_skills_per_job
 FROM job_skills
 """
+
+SKILL_REPORTS_EXPORT_SQL = SKILLS_BY_TITLE_SQL

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from jobtide.operators import audits, salaries
 from jobtide.operators.cleaning import clean_table
 from jobtide.operators.copies import union_all
-from jobtide.operators.joins import JoinKey, input_bytes
+from jobtide.operators.sizing import hot_values, input_bytes
 from jobtide.schemas import BIGINT, TABLES, TEXT, columns, with_types
 from jobtide.sources import csv_files, feed
 from jobtide.sources.export import Export
 from jobtide.sources.inline import inline_table
 from jobtide.sources.outputs import Output
-from jobtide.sources.warehouse import Warehouse, bucket_count
+from jobtide.sources.warehouse import Load, Warehouse, bucket_count
 from jobtide.workspace import concurrently
 
 EXPORT_REPORT = columns(table_name=TEXT, rows_read=BIGINT, rows_written=BIGINT, null_cells=BIGINT)
@@ -56,22 +56,17 @@ def warehouse_load(
     export, output = Export(spark, data_dir), Output(spark, output_dir, "warehouse-load")
     warehouse = _open_warehouse(output, export["postings"], database)
 
-    def load(name: str) -> tuple[tuple, DataFrame]:
+    def load(name: str) -> Load:
         cleaned, written = clean_table(export, name), Observation()
         path = _cleaned_files(output, name)
         csv_files.write_csv(cleaned.observe(written, F.count("*").alias("rows")), path)
         warehouse.create(name, cleaned.schema, drop_first)
-        refused = warehouse.load_csv(name, path)
-        loaded, rejected = warehouse.read(name).count(), refused.count()
-        if loaded + rejected != written.get["rows"]:
-            raise RuntimeError(
-                f"{name}: wrote {written.get['rows']} rows, loaded {loaded}, rejected {rejected}"
-            )
-        return (name, loaded, rejected), refused
+        return warehouse.load_csv(name, path, records_sent=written.get["rows"])
 
-    counts, refused = zip(*concurrently(spark, load, TABLES).values(), strict=True)
-    output.table("rejected_records", union_all(refused))
-    return inline_table(spark, sorted(counts), LOAD_REPORT)
+    loads = concurrently(spark, load, sorted(TABLES))
+    output.table("rejected_records", union_all(done.rejected for done in loads.values()))
+    counts = [(name, done.row_count, done.rejected_rows) for name, done in loads.items()]
+    return inline_table(spark, counts, LOAD_REPORT)
 
 
 def salaries_bulk_append(
@@ -102,14 +97,14 @@ def salaries_bulk_append(
 def colocated_salary_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store postings and salaries bucketed by job, and report each company's pay range from them."""
+    """Store postings and salaries bucketed by job, and read each company's pay range off them."""
     export, output = Export(spark, data_dir), Output(spark, output_dir, "colocated-join")
     warehouse = _open_warehouse(output, export["postings"], database)
 
     def store(name: str) -> DataFrame:
         stored = warehouse.store(name, export[name]).where(F.col("job_id").isNotNull())
         # One task reads a whole bucket, so a table with a hot job is read in even splits instead.
-        return warehouse.read_files(name) if JoinKey(stored, "job_id").shards else stored
+        return warehouse.read_files(name) if hot_values(stored, ["job_id"]) else stored
 
     stored = concurrently(spark, store, ["postings", "salaries"])
     return salaries.company_pay_ranges(stored["postings"], stored["salaries"])

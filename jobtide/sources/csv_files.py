@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.functions.parsing import date_to_timestamp, to_double
+from jobtide.functions.parsing import date_to_timestamp, may_be_number, to_double
 from jobtide.schemas import TEXT, with_types
 
 RAW_RECORD = "raw_record"
@@ -36,10 +36,10 @@ READ_OPTIONS = DIALECT | {"multiLine": "true", "nullValue": "\0null\0"}
 LINE_ENDING = "\n"
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
-    """Write `rows` as a folder of CSV files, in place of what an earlier run wrote there."""
+def write_csv(rows: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
+    """Write `rows` as a folder of CSV files, by default in place of an earlier run's."""
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=header, lineSep=LINE_ENDING)
+    writer.csv(path, mode=mode, header=header, lineSep=LINE_ENDING)
 
 
 def read_as_text(spark: SparkSession, path: str) -> DataFrame:
@@ -91,10 +91,9 @@ def infer_kinds(fields: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("index"), F.lit("").alias("value")
     )
     value = F.col("value")
-    fitting = [
-        F.when(F.bool_and(F.when(value != "", kind.read(value).isNotNull())), kind.name)
-        for kind in KINDS
-    ]
+    worth_trying = may_be_number(value) | (F.octet_length(value) <= len("false"))
+    fits = [F.when(value != "", worth_trying & kind.read(value).isNotNull()) for kind in KINDS]
+    fitting = [F.when(F.bool_and(fit), kind.name) for kind, fit in zip(KINDS, fits, strict=True)]
     return (
         cells.where(value != "")
         .unionByName(blanks)

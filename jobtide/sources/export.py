@@ -1,6 +1,8 @@
 """A job board's export: a folder with one Parquet or header CSV input per table."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ class Export(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)
@@ -30,7 +33,10 @@ class Export(Mapping[str, DataFrame]):
         return len(TABLES)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.with_raw_records(name).drop(RAW_RECORD)
+        # A table's files are listed once, so that all steps of a job see the same rows.
+        if name not in self._opened:
+            self._opened[name] = self.with_raw_records(name).drop(RAW_RECORD)
+        return self._opened[name]
 
     @property
     def feed(self) -> DataFrame:
@@ -67,10 +73,8 @@ class Export(Mapping[str, DataFrame]):
         reader = self.spark.read.schema(as_text).options(**csv_files.READ_OPTIONS)
         fields = reader.csv(path, header=True, columnNameOfCorruptRecord=RAW_RECORD)
         typed = {
-            field.name: to_declared_type(F.col(field.name), field.dataType)
-            for field in schema
-            if field.dataType != TEXT
+            field.name: to_declared_type(F.col(field.name), field.dataType) for field in schema
         }
-        respelled = F.to_csv(F.struct(*schema.names), csv_files.DIALECT)
-        unfit = [F.when((F.col(name) != "") & typed[name].isNull(), respelled) for name in typed]
-        return fields.withColumns(typed | {RAW_RECORD: F.coalesce(RAW_RECORD, *unfit)})
+        lost = [(F.col(name) != "") & value.isNull() for name, value in typed.items()]
+        respelled = F.when(reduce(or_, lost), F.to_csv(F.struct(*schema.names), csv_files.DIALECT))
+        return fields.withColumns(typed | {RAW_RECORD: F.coalesce(RAW_RECORD, respelled)})

@@ -4,21 +4,30 @@ A message's `body` is one CSV record with the columns of the table that its `top
 well-formed if it has exactly that table's number of fields and every numeric field fits its type.
 """
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.functions.parsing import to_declared_type
-from jobtide.schemas import BIGINT, FEED_SCHEMA, TABLES, TEXT, columns
+from jobtide.schemas import BIGINT, DOUBLE, FEED_SCHEMA, INT, TABLES, TEXT, columns
 from jobtide.sources.csv_files import RAW_RECORD
 
 # A quoted field runs to its closing quote or, in a record that was cut short, to the end.
 # `from_csv` is of no use here: it hides the number of fields and ends a record at a line break.
-QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-FIELD_AFTER_COMMA = rf',((?:"{QUOTED_CONTENT}"?+)?+[^,]*+)'
-QUOTED_START = rf'\A"({QUOTED_CONTENT})"?+'
+FIELD_AFTER_COMMA = r',(?:"((?:[^"]+|"")*+)"?)?([^,]*)'
+
+WIDTHS = {name: len(table.schema) for name, table in TABLES.items()}
+NUMERIC_COLUMNS = {
+    name: [
+        {"name": field.name, "index": index, "type": field.dataType.simpleString()}
+        for index, field in enumerate(table.schema)
+        if field.dataType != TEXT
+    ]
+    for name, table in TABLES.items()
+}
 
 ENVELOPE = ("record_id", "received_at")
 REJECT_SCHEMA = columns(record_id=BIGINT, topic=TEXT, reason=TEXT, column_name=TEXT, body=TEXT)
@@ -31,40 +40,41 @@ def record_schema(topic: str) -> StructType:
 
 def split_record(body: Column) -> Column:
     """The fields of one CSV record, unquoted, with null for an empty field."""
-
-    def unquote(field: Column) -> Column:
-        content = F.replace(F.regexp_replace(field, QUOTED_START, "$1"), F.lit('""'), F.lit('"'))
-        filled = F.when(field.startswith('"'), content).otherwise(field)
-        return F.when(~field.isin("", '"', '""'), filled)
-
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD_AFTER_COMMA), 1)
-    return F.transform(F.when(body.contains('"'), quoted).otherwise(F.split(body, ",")), unquote)
+    quoted, bare = (
+        F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD_AFTER_COMMA), group)
+        for group in (1, 2)
+    )
+    joined = F.zip_with(
+        quoted, bare, lambda a, b: F.concat(F.replace(a, F.lit('""'), F.lit('"')), b)
+    )
+    fields = F.when(body.contains('"'), joined).otherwise(F.split(body, ","))
+    return F.transform(fields, lambda field: F.when(field != "", field))
 
 
-def check_records(feed: DataFrame, topics: Collection[str] = TABLES) -> DataFrame:
-    """Add each message's `fields`, the `reason` to reject it, if any, and the `column_name` at fault.
+def check_records(feed: DataFrame) -> DataFrame:
+    """Add each message's `fields`, any `reason` to reject it, and the `column_name` at fault.
 
-    The reason is the first that applies of `unknown_table` (not one of `topics`), `empty`,
-    `field_count` and `bad_number`. Only the last has a column: the first one that doesn't fit.
+    The reason is the first that applies of `unknown_table`, `empty`, `field_count` and
+    `bad_number`. Only the last has a column: the first one that doesn't fit.
     """
-    topic, body = F.col("topic"), F.col("body")
-    width = F.coalesce(*[F.when(topic == name, len(TABLES[name].schema)) for name in topics])
-    unfit = F.coalesce(*[F.when(topic == name, _first_unfit_column(name)) for name in topics])
+    width = _by_topic(WIDTHS, "int")
     right_width = F.array_size("fields") == width
+    numeric = _by_topic(NUMERIC_COLUMNS, "array<struct<name: string, index: int, type: string>>")
+    first_unfit = F.get(F.filter(numeric, _does_not_fit), 0)["name"]
     reason = (
         F.when(width.isNull(), "unknown_table")
-        .when(body.isNull() | (body == ""), "empty")
+        .when(F.coalesce("body", F.lit("")) == "", "empty")
         .when(~right_width, "field_count")
-        .when(F.col("column_name").isNotNull(), "bad_number")
+        .when(F.isnotnull("column_name"), "bad_number")
     )
-    split = _computed_once(feed, split_record(body).alias("fields"))
-    checked = _computed_once(split, F.when(right_width, unfit).alias("column_name"))
+    split = _computed_once(feed, split_record(F.col("body")).alias("fields"))
+    checked = _computed_once(split, F.when(right_width, first_unfit).alias("column_name"))
     return checked.withColumn("reason", reason)
 
 
 def check_topic(feed: DataFrame, topic: str) -> DataFrame:
     """`check_records` for the messages of one topic. The others are not parsed."""
-    return check_records(feed.where(F.col("topic") == topic), [topic])
+    return check_records(feed.where(F.col("topic") == topic))
 
 
 def accepted(checked: DataFrame, topic: str, envelope: Sequence[str] = ENVELOPE) -> DataFrame:
@@ -100,14 +110,21 @@ def _typed_columns(topic: str) -> list[Column]:
     ]
 
 
-def _first_unfit_column(topic: str) -> Column:
-    unfit = [F.lit(None).cast(TEXT)]
-    for index, field in enumerate(TABLES[topic].schema):
-        if field.dataType != TEXT:
-            text = F.get("fields", index)
-            lost = text.isNotNull() & to_declared_type(text, field.dataType).isNull()
-            unfit.append(F.when(lost, field.name))
-    return F.coalesce(*unfit)
+def _by_topic(values: dict, data_type: str) -> Column:
+    """The entry of `values` for a message's topic, or null. Spark folds the map into a constant."""
+    entries = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
+    return F.try_element_at(entries, "topic")
+
+
+def _does_not_fit(column: Column) -> Column:
+    text = F.get("fields", column["index"])
+    lost = [
+        F.when(
+            column["type"] == data_type.simpleString(), F.isnull(to_declared_type(text, data_type))
+        )
+        for data_type in (BIGINT, INT, DOUBLE)
+    ]
+    return text.isNotNull() & F.coalesce(*lost)
 
 
 def _computed_once(rows: DataFrame, column: Column) -> DataFrame:

@@ -36,7 +36,8 @@ WITH split AS (
             regexp_extract_all(',' || body, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
             lambda field: nullif(
                 CASE WHEN starts_with(field, '"')
-                    THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
+                    THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                        || regexp_replace(field, '^"(?:[^"]|"")*"?', '')
                     ELSE field END, '')) AS fields
     FROM feed_records
 ), blamed AS (

@@ -1,5 +1,7 @@
 """Looking at paths on any file system that Spark can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,7 +18,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """`path` with its file system and from the root. The catalog resolves other paths its own way."""
+    """`path` with its file system and from the root, so that it means the same everywhere."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
@@ -38,3 +40,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def remember(spark: SparkSession, path: str, value: str) -> str:
+    """The short text in the file at `path`, which is made from `value` if it doesn't exist yet."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(value.encode())
+    return value

@@ -2,8 +2,9 @@
 
 import hashlib
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,18 +24,28 @@ def bucket_count(table_bytes: int) -> int:
     return min(MAX_BUCKETS, 1 << (needed - 1).bit_length())
 
 
+class Load(NamedTuple):
+    """What came of a bulk load. `rejected` has `table_name`, `source_file` and `raw_record`."""
+
+    row_count: int
+    rejected_rows: int
+    rejected: DataFrame
+
+
 class Warehouse:
     """A database in the session's catalog, with its tables' files under `folder`.
 
     The tables are external: dropping one leaves its files, and a session with a catalog of its own
-    finds the data again by creating the table anew.
+    finds the data again by creating the table anew. The folder therefore keeps the number of
+    `buckets` that it was first opened with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int, database: str | None = None):
         self.spark = spark
         self.folder = files.absolute(spark, folder)
-        self.buckets = buckets
-        self.database = database or f"jobtide_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        self.buckets = int(files.remember(spark, f"{self.folder}/_buckets", str(buckets)))
+        folder_digest = hashlib.sha256(self.folder.encode()).hexdigest()
+        self.database = database or f"jobtide_{folder_digest[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a database name: {self.database!r}")
         location = _quoted(self.folder)
@@ -81,21 +92,28 @@ class Warehouse:
         self.insert(name, rows, replace=True)
         return self.read(name)
 
-    def load_csv(self, name: str, path: str) -> DataFrame:
+    def load_csv(self, name: str, path: str, records_sent: int) -> Load:
         """Make the headerless CSV files at `path` a table's rows, so that no rerun adds them twice.
 
-        Returns:
-            The refused records: `table_name`, `source_file` and `raw_record`.
+        Raises:
+            RuntimeError: If the loaded and the rejected records don't add up to `records_sent`.
         """
         schema = self.read(name).schema
         records = csv_files.read_by_position(self.spark, path, schema)
-        load = Observation()
-        observed = records.observe(load, F.count(RAW_RECORD).alias("refused"))
-        self.insert(name, observed.where(F.isnull(RAW_RECORD)).select(*schema.names), replace=True)
+        self.insert(name, records.where(F.isnull(RAW_RECORD)).select(*schema.names), replace=True)
+        loaded = self.read(name).count()
+
         # The files are only parsed again if there is something to find.
-        refused = records.where(F.col(RAW_RECORD).isNotNull())
-        refused = checkpoint(refused) if load.get["refused"] else refused.limit(0)
-        return refused.select(F.lit(name).alias("table_name"), SOURCE_FILE, RAW_RECORD)
+        rejected = records.where(F.isnotnull(RAW_RECORD))
+        rejected = rejected.limit(0) if loaded == records_sent else checkpoint(rejected)
+        listed = rejected.select(F.lit(name).alias("table_name"), SOURCE_FILE, RAW_RECORD)
+        load = Load(loaded, rejected.count(), listed)
+        if load.row_count + load.rejected_rows != records_sent:
+            raise RuntimeError(
+                f"{name}: of {records_sent} records, {load.row_count} were loaded and "
+                f"{load.rejected_rows} rejected"
+            )
+        return load
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

@@ -1,11 +1,14 @@
 """Landing the broker's feed in storage, each message once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import digest
 from jobtide.schemas import FEED
 from jobtide.sources import feed
+from jobtide.sources.outputs import Output
 from jobtide.streaming.repeats import once_per_key
 from jobtide.streaming.runner import CATCH_UP, Pace, StreamRun
 from jobtide.streaming.tables import StreamTable
@@ -33,19 +36,8 @@ def stream_ingest(
     with its raw body and the reason. Nothing is dropped for being late.
     """
     run = StreamRun(spark, "ingest", data_dir, output_dir, checkpoint_dir, pace)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as checked:
-
-            def append(name: str) -> None:
-                rows = feed.rejected(checked) if name == QUARANTINE else feed.accepted(checked, name)
-                landed_table(spark, run.output.folder, name).append(rows, batch_id)
-
-            # At most the eleven tables and the quarantine.
-            target = F.when(F.isnull("reason"), F.col("topic")).otherwise(QUARANTINE)
-            concurrently(spark, append, [row[0] for row in checked.select(target).distinct().collect()])
-
-    run.for_each_batch(feed.check_records(once_per_key(run.source(FEED), "record_id")), land)
+    checked = feed.check_records(once_per_key(run.source(FEED), "record_id"))
+    run.for_each_batch(checked, partial(_land, run.output))
     return landed_table(spark, run.output.folder, "postings").read()
 
 
@@ -64,3 +56,15 @@ def stream_dedup(
     messages = run.source(FEED).where(F.col("body").isNotNull())
     new = once_per_key(messages.withColumn("_digest", digest("topic", "body")), "_digest")
     return run.append_to("messages", new.select("topic", "body", "record_id", "received_at"))
+
+
+def _land(output: Output, batch: DataFrame, batch_id: int) -> None:
+    """Append a batch of checked records to those of the twelve tables that it has rows for."""
+
+    def append(name: str) -> None:
+        rows = feed.rejected(batch) if name == QUARANTINE else feed.accepted(batch, name)
+        landed_table(output.spark, output.folder, name).append(rows, batch_id)
+
+    with cached(batch):
+        targets = batch.select(F.when(F.isnull("reason"), F.col("topic")).otherwise(QUARANTINE))
+        concurrently(output.spark, append, [name for (name,) in targets.distinct().collect()])

@@ -1,12 +1,7 @@
 """The final results of `live_views`, stated in DuckDB's SQL."""
 
 from jobtide.functions.parsing_sql import ANNUAL_SALARY
-from jobtide.sources.feed_sql import records
-from jobtide.streaming.upserts_sql import (
-    FEED_POSTINGS_SQL,
-    IS_LATEST_CHANGE,
-    STREAM_POSTINGS_UPSERT_SQL,
-)
+from jobtide.streaming.upserts_sql import FEED_POSTINGS_SQL, IS_LATEST_CHANGE
 
 STREAM_DAILY_LISTINGS_SQL = f"""
 SELECT CAST(listed_time AS DATE) AS listed_day, work_type, count(*) AS listing_count,
@@ -22,12 +17,3 @@ SELECT coalesce(location, 'Unknown') AS location, count(*) AS job_count,
 FROM (SELECT * FROM ({FEED_POSTINGS_SQL}) WHERE job_id IS NOT NULL QUALIFY {IS_LATEST_CHANGE})
 GROUP BY 1
 """
-
-FEED_TO_DASHBOARD_SQL = f"""
-SELECT skill_abr, count(*) AS job_count, count(*) FILTER (remote_allowed) AS remote_jobs,
-    count({ANNUAL_SALARY}) AS salaried_jobs, avg({ANNUAL_SALARY}) AS mean_salary
-FROM ({STREAM_POSTINGS_UPSERT_SQL})
-JOIN (SELECT * FROM job_skills UNION SELECT job_id, skill_abr FROM ({records("job_skills")}))
-    USING (job_id)
-WHERE skill_abr IS NOT NULL GROUP BY skill_abr
-"""

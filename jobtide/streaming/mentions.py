@@ -37,7 +37,7 @@ def stream_clean_enrich(
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Clean postings as they arrive, and append one row per skill of each to the table `mentions`."""
+    """Clean postings as they arrive, and append a row per skill to the table `mentions`."""
     run = StreamRun(spark, "clean-enrich", data_dir, output_dir, checkpoint_dir, pace)
     job_skills = Export(spark, data_dir)["job_skills"]
     # Both sides reach this join straight from a shuffle, so adaptive execution splits a hot job.
@@ -60,13 +60,17 @@ def stream_skill_trends(
     it comes.
     """
     run = StreamRun(spark, "skill-windows", data_dir, output_dir, checkpoint_dir, pace)
-    counts = Totals(spark, run.output.path("window_counts"), WINDOW_COUNTS, WINDOW_COUNTS.names[:-1])
+    counts = Totals(
+        spark, run.output.path("window_counts"), WINDOW_COUNTS, WINDOW_COUNTS.names[:-1]
+    )
 
     def add(postings: DataFrame, batch_id: int) -> None:
         job_skills = Export(spark, data_dir)["job_skills"]
         counts.merge(window_counts(postings, job_skills, window_days), batch_id)
 
-    run.for_each_batch(dated_postings(run.source("postings")).select("job_id", "listed_seconds"), add)
+    run.for_each_batch(
+        dated_postings(run.source("postings")).select("job_id", "listed_seconds"), add
+    )
     return counts.read()
 
 
@@ -93,7 +97,7 @@ def stream_posting_skill_join(
     max_gap_seconds: int = 3600,
     max_disorder: str = MAX_DISORDER,
 ) -> DataFrame:
-    """Append to the table `pairs` each posting and skill record of one job that arrive close in time.
+    """Append to the table `pairs` a job's posting and skill records that arrive close in time.
 
     Either may come first. Records are held only until the watermark has passed their last chance.
     """

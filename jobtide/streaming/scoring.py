@@ -34,7 +34,9 @@ def stream_salary_scoring(
     model = LinearSalaryModel.load(spark, model_dir)
 
     records = feed.records_of(run.source(FEED), "postings")
-    typed = cleaning.type_postings(records.select("record_id", "job_id", *POSTING_CATEGORIES, *PAY_COLUMNS))
+    typed = cleaning.type_postings(
+        records.select("record_id", "job_id", *POSTING_CATEGORIES, *PAY_COLUMNS)
+    )
     scores = model.predict(typed).select("record_id", "job_id", annual_salary(), "prediction")
     return run.append_to("scores", once_per_key(scores, "record_id"))
 

@@ -48,7 +48,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, keeping its partitions and cutting its lineage."""
+    """Compute `rows` once into the shared folder, with its partitions and without its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
