@@ -1,17 +1,27 @@
 """Comparing Spark's results with DuckDB's: same columns, same types, same rows in any order."""
 
 import math
+from importlib import import_module, util
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jobtide.cli import Job
 from jobtide.schemas import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
 
 
+def statement_of(job: Job) -> str | None:
+    """The constant `<JOB>_SQL` in the module `<module>_sql` beside the job, if there is one."""
+    module = f"{job.__module__}_sql"
+    if util.find_spec(module) is None:
+        return None
+    return getattr(import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run `sql` in DuckDB over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
