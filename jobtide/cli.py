@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import plans, streaming
 from jobtide.sources import csv_files
-from jobtide.streaming.runner import Pace
+from jobtide.streaming.runner import Intake
 
 Job = Callable[..., DataFrame]
 
 LEADING_PARAMETERS = ["spark", "data_dir"]
 ROWS_SHOWN = 20
 
-# Library functions work in any session. These only make times print in UTC and plans build faster.
+# Library functions work in any session; no result depends on these.
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -63,8 +64,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that was asked for, and save its result or show the first rows."""
     job = jobs()[arguments.job]
     values = {
-        parameter.name: Pace(arguments.files_per_batch, arguments.every)
-        if isinstance(parameter.default, Pace)
+        parameter.name: Intake(arguments.files_per_batch, arguments.every, arguments.brokers)
+        if isinstance(parameter.default, Intake)
         else getattr(arguments, parameter.name)
         for parameter in _options(job)
     }
@@ -95,13 +96,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     described = {"default": default, "help": "default: %(default)s"}
     match default:
-        case Pace():
+        case Intake():
             command.add_argument(
                 "--files-per-batch", type=int, help="default: all that have arrived"
             )
             command.add_argument(
                 "--every", help="keep running at this interval, such as '1 minute'"
             )
+            command.add_argument("--brokers", help="read the feed from these Kafka servers")
         case None:
             command.add_argument(flag)
         case bool():

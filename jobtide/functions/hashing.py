@@ -38,6 +38,15 @@ def row_hash(*values: Column | str) -> Column:
     return F.xxhash64(*values, *[F.isnull(value) for value in values])
 
 
+def fingerprint(name: str, *values: Column | str) -> dict[str, Column]:
+    """Two independent `row_hash` columns, for telling apart the rows that share a key.
+
+    With 128 bits, a chance collision is out of the question even among trillions of rows, and they
+    cost a fraction of a `digest`.
+    """
+    return {f"{name}_{half}": row_hash(F.lit(half), *values) for half in (1, 2)}
+
+
 def priority(purpose: str, seed: int, *values: Column | str) -> Column:
     """A pseudo-random 64-bit number. Draws for different purposes are independent at one seed."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)

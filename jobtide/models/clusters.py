@@ -1,6 +1,6 @@
 """Grouping jobs by their skill profile with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from jobtide.workspace import checkpoint, spread
 # Every task holds all centres, each with one number per skill name.
 MAX_VOCABULARY = 2**18
 MAX_ITERATIONS = 100
+MAX_STARTS = 10
 
 
 def cluster_sets(
@@ -33,9 +34,7 @@ def cluster_sets(
     )
     # In a fixed order, so that the seed picks the same first centres in every run.
     points = checkpoint(encoder.transform(spread(sets, set_count).sortWithinPartitions("skills")))
-    learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3)
-    model = learner.setWeightCol("job_count").setPredictionCol("cluster").fit(points)
-    return model.transform(points).drop("features")
+    return _fit(points, clusters, seed).transform(points).drop("features")
 
 
 def describe_clusters(clustered_sets: DataFrame, top: int = 5) -> DataFrame:
@@ -57,6 +56,18 @@ def label_jobs(job_sets: DataFrame, clustered_sets: DataFrame, described: DataFr
     return look_up(job_sets, labels, "skills").select("job_id", "skills", "cluster", "top_skills")
 
 
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Run k-means. Among few points it may leave a cluster empty, and is then started anew."""
+    learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3)
+    learner.setWeightCol("job_count").setPredictionCol("cluster")
+    for start in range(1, MAX_STARTS + 1):
+        model = learner.fit(points)
+        if all(model.summary.clusterSizes):
+            break
+        learner.setInitMode("random").setSeed(seed + start)
+    return model
+
+
 def _vocabulary(skills: DataFrame) -> list[str]:
     names = skills.select("skill_name").dropna().distinct().take(MAX_VOCABULARY + 1)
     if len(names) > MAX_VOCABULARY:

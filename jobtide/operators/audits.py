@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.aggregates import total
-from jobtide.functions.hashing import digest
-from jobtide.operators.copies import COPIES, tally, union_all
+from jobtide.operators.copies import COPIES, tally, union_all, without_text
 from jobtide.operators.profiling import aggregate_to_rows
-from jobtide.schemas import TABLES, TEXT
+from jobtide.schemas import TABLES
 from jobtide.sources.csv_files import RAW_RECORD
 
 # (target table, column): the tables whose column of the same name points to it.
@@ -67,10 +66,8 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _key_violations(name: str, rows: DataFrame) -> DataFrame:
     key = TABLES[name].key
-    text = [field.name for field in rows.schema if field.name not in key and field.dataType == TEXT]
-    compact = rows.withColumn("_digest", digest(*text)).drop(*text) if text else rows
     per_key = (
-        tally(compact)
+        tally(without_text(rows, keep=key))
         .groupBy(*key)
         .agg(F.sum(COPIES).alias("_rows"), F.count("*").alias("_versions"))
     )

@@ -5,9 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from jobtide.functions.hashing import digest
+from jobtide.functions.hashing import fingerprint
 
 COPIES = "copies"
 COPY_NUMBER = "copy_number"
@@ -42,17 +41,15 @@ def untally(tallied: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame
     return chunks.withColumn(COPY_NUMBER, F.explode(numbers)).drop("_start", COPIES)
 
 
-def distinct_rows(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """`rows.distinct().select(keep)`, with a digest shuffled in place of the text not kept."""
-    keep = list(keep or rows.columns)
-    dropped_text = [
-        field.name
-        for field in rows.schema
-        if field.name not in keep and isinstance(field.dataType, StringType)
-    ]
-    if dropped_text:
-        rows = rows.withColumn("_digest", digest(*dropped_text)).drop(*dropped_text)
-    return rows.distinct().select(*keep)
+def without_text(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Replace the text columns outside `keep` by a fingerprint, which compares as they would."""
+    text = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
+    return rows.withColumns(fingerprint("_text", *text)).drop(*text) if text else rows
+
+
+def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`rows.distinct().select(keep)`, without shuffling the text that is not kept."""
+    return without_text(rows, keep).distinct().select(*keep)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:

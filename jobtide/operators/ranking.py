@@ -109,12 +109,16 @@ def _with_offsets(local: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _with_group_offsets(local: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Offsets per group and range. A group has one total per shuffle partition at most."""
-    piece = [*by, "_range"]
+    """Offsets for the groups that span several ranges. The others are complete as they are."""
+    piece, group = [*by, "_range"], Window.partitionBy(*by)
     renamed = [f"_of_{name}" for name in piece]
-    offsets = totals.select(
+    spanning = totals.select(
         *[F.col(name).alias(alias) for name, alias in zip(piece, renamed, strict=True)],
         _weight_before(by, ["_range"]).alias("_offset"),
-        F.sum("_weight").over(Window.partitionBy(*by)).alias(GROUP_TOTAL),
-    )
-    return local.join(offsets, same_values(piece, renamed))
+        F.sum("_weight").over(group).alias("_total"),
+        F.count("*").over(group).alias("_pieces"),
+    ).where(F.col("_pieces") > 1)
+    summed = local.withColumn(GROUP_TOTAL, F.sum("_weight").over(Window.partitionBy(*piece)))
+    # Only a range's first and last group can span, which is two rows per shuffle partition.
+    joined = summed.join(F.broadcast(spanning), same_values(piece, renamed), "left")
+    return joined.fillna({"_offset": 0}).withColumn(GROUP_TOTAL, F.coalesce("_total", GROUP_TOTAL))

@@ -1,10 +1,9 @@
-"""Finding jobs with similar skills, by the Jaccard distance between their skill sets.
+"""Finding jobs with similar skills, by the Jaccard distance between their skill sets."""
 
-Every function takes `skill_sets` rows: a `job_id` and its non-empty, sorted, distinct `skills`.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,44 +21,76 @@ def jaccard_distance(a: Column, b: Column) -> Column:
     return 1 - shared / (F.size(a) + F.size(b) - shared)
 
 
-def minhash(members: Column, index: int, seed: int) -> Column:
-    """The least number of a set's members in the `index`-th pseudo-random numbering."""
-    return F.array_min(F.transform(members, lambda name: priority(f"minhash-{index}", seed, name)))
-
-
 def with_signatures(
-    sets: DataFrame, length: int = SIGNATURE_LENGTH, seed: int = DEFAULT_SEED
+    sets: DataFrame, members: str, length: int = SIGNATURE_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add `hash_1`, `hash_2`, ... The chance that two jobs agree in one is their similarity."""
-    return sets.withColumns(
-        {f"hash_{index}": minhash(F.col("skills"), index, seed) for index in range(1, length + 1)}
-    )
+    """Add `hash_1`, `hash_2`, ...: the least number of the `members` in as many numberings.
 
+    The chance that two sets agree in one of these MinHash values is their Jaccard similarity.
+    """
+    numberings = _numberings(F.col(members), length, seed)
+    return sets.withColumns({name: F.array_min(numbers) for name, numbers in numberings.items()})
 
-def nearest(sets: DataFrame, wanted: Sequence[str], count: int) -> DataFrame:
-    """Exactly the `count` jobs nearest to the wanted skills, with `position` and `distance`."""
-    distance = jaccard_distance(F.col("skills"), _skill_array(wanted))
-    measured = sets.select("job_id", "skills", distance.alias("distance"))
+
+def nearest(sets: DataFrame, members: str, wanted: Collection, count: int) -> DataFrame:
+    """Exactly the `count` jobs nearest to the wanted members, with `position` and `distance`."""
+    if not wanted:
+        raise ValueError("name at least one skill to search for")
+    distance = jaccard_distance(F.col(members), F.lit(sorted(set(wanted))))
+    measured = sets.select("job_id", members, distance.alias("distance"))
     return top_rows(measured, ["distance", "job_id"], count)
 
 
-def search_signatures(
-    signed: DataFrame, wanted: Sequence[str], count: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """`nearest`, among the jobs that agree with the wanted skills in some MinHash value.
+@dataclass(frozen=True)
+class SkillIndex:
+    """Every job's skills, encoded and signed, for searches that measure only promising jobs.
 
-    Args:
-        signed: The result of `with_signatures` for the same seed.
+    Attributes:
+        vocabulary: `skill_name` and `skill_index`.
+        signatures: The result of `sign` for that vocabulary and the same `seed`.
     """
-    length = sum(name.startswith("hash_") for name in signed.columns)
-    query = signed.sparkSession.range(1, numPartitions=1).select(
-        _skill_array(wanted).alias("skills")
-    )
-    # As plain numbers, the wanted values reach the scan of a stored index as filters.
-    signature = with_signatures(query, length, seed).drop("skills").first().asDict()
-    agrees = reduce(lambda a, b: a | b, [F.col(name) == value for name, value in signature.items()])
-    return nearest(signed.where(agrees), wanted, count)
-
-
-def _skill_array(names: Sequence[str]) -> Column:
-    return F.lit(sorted(set(names))).cast("array<string>")
+
+    vocabulary: DataFrame
+    signatures: DataFrame
+    seed: int = DEFAULT_SEED
+
+    @staticmethod
+    def sign(vectors: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+        """`job_id`, `skill_indices` and the MinHash values of each vector that has a skill."""
+        encoded = vectors.where(F.size("skill_indices") > 0).select("job_id", "skill_indices")
+        return with_signatures(encoded, "skill_indices", seed=seed)
+
+    def search(self, wanted: Collection[str], count: int) -> DataFrame:
+        """`job_id`, `skills` and exact `distance` of about the `count` nearest jobs.
+
+        A job is a candidate if one of its MinHash values stems from a wanted skill. That includes
+        every job that agrees with the wanted set's own signature, and all subsets of that set.
+        """
+        listed = self.vocabulary.where(F.col("skill_name").isin(set(wanted)))
+        encoded = listed.agg(F.collect_list("skill_index").alias("indices"))
+        numberings = _numberings(F.col("indices"), SIGNATURE_LENGTH, self.seed)
+        query = encoded.withColumns(numberings).first()
+        # As plain numbers, the wanted values reach the scan of a stored index as filters.
+        promising = reduce(or_, [F.col(name).isin(query[name]) for name in numberings])
+        # A name outside the vocabulary matches no job, but still adds to every distance.
+        unlisted = range(len(query.indices) - len(set(wanted)), 0)
+        candidates = self.signatures.where(promising)
+        return self._named(nearest(candidates, "skill_indices", [*query.indices, *unlisted], count))
+
+    def _named(self, found: DataFrame) -> DataFrame:
+        return (
+            found.withColumn("skill_index", F.explode("skill_indices"))
+            .join(self.vocabulary, "skill_index")
+            .groupBy("job_id", "distance")
+            .agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+            .select("job_id", "skills", "distance")
+        )
+
+
+def _numberings(members: Column, length: int, seed: int) -> dict[str, Column]:
+    """Per signature column, the pseudo-random number of each member."""
+
+    def numbers(name: str) -> Column:
+        return F.transform(members, lambda member: priority(name, seed, member))
+
+    return {name: numbers(name) for name in (f"hash_{index + 1}" for index in range(length))}

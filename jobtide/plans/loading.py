@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import audits, profiling
 from jobtide.operators.copies import union_all
-from jobtide.schemas import TABLES, TEXT
+from jobtide.schemas import INT, TABLES, TEXT, columns
 from jobtide.sources import csv_files, feed
 from jobtide.sources.export import Export
+from jobtide.sources.inline import inline_table
 from jobtide.sources.outputs import Output
 from jobtide.workspace import concurrently
 
+KINDS_REPORT = columns(table_name=TEXT, column_name=TEXT, position=INT, kind=TEXT)
+KIND_NAMES = {
+    "bigint": "integer",
+    "double": "number",
+    "timestamp": "timestamp",
+    "boolean": "boolean",
+    "string": "text",
+}
+
 
 def csv_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the eleven `<table>.csv` inputs as text, and measure what each column holds.
@@ -22,19 +32,22 @@ def csv_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def measure(name: str) -> DataFrame:
         fields = csv_files.read_as_text(spark, f"{data_dir}/{name}.csv")
         text = [field.name for field in TABLES[name].schema if field.dataType == TEXT]
-        return _of_table(name, profiling.text_volume(fields, text))
+        return profiling.text_volume(fields, text).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(spark, measure, TABLES).values())
 
 
 def csv_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the eleven `<table>.csv` inputs without a schema, and infer each column's kind."""
-
-    def infer(name: str) -> DataFrame:
-        fields = csv_files.read_as_text(spark, f"{data_dir}/{name}.csv")
-        return _of_table(name, csv_files.infer_kinds(fields))
-
-    return union_all(concurrently(spark, infer, TABLES).values())
+    """Read the eleven `<table>.csv` inputs without a schema, and report each column's kind."""
+    tables = concurrently(
+        spark, lambda name: csv_files.read_inferred(spark, f"{data_dir}/{name}.csv"), TABLES
+    )
+    kinds = [
+        (name, column, position, KIND_NAMES[data_type])
+        for name, typed in tables.items()
+        for position, (column, data_type) in enumerate(typed.dtypes, start=1)
+    ]
+    return inline_table(spark, kinds, KINDS_REPORT)
 
 
 def csv_load_tolerant(
@@ -58,7 +71,3 @@ def load_errors(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write the table `load_errors`: each feed record that a typed load rejects, once, and why."""
     errors = feed.rejected(feed.check_records(Export(spark, data_dir).feed)).distinct()
     return Output(spark, output_dir, "load-errors").table("load_errors", errors)
-
-
-def _of_table(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(name).alias("table_name"), "*")

@@ -70,10 +70,9 @@ def _check_filter(skills: DataFrame, words: DataFrame, layout: PortableLayout) -
     known = [row.skill_abr for row in skills.select("skill_abr").dropna().take(1)]
     codes = [(code,) for code in (*known, UNLISTED_CODE, None)]
     trial = inline_table(skills.sparkSession, codes, columns(skill_abr=TEXT))
-    passing = {
-        row.skill_abr for row in bloom.passing_values(trial, "skill_abr", words, layout).collect()
-    }
-    if None in passing or not passing.issuperset(known):
-        raise RuntimeError("the skill filter gives wrong answers")
-    if UNLISTED_CODE in passing:
+    answers = dict(bloom.probe(trial, "skill_abr", words, layout, KNOWN_FLAG).collect())
+    log.info("self-check of the skill filter: %s", answers)
+    if answers[None] or not all(answers[code] for code in known):
+        raise RuntimeError(f"the skill filter gives wrong answers: {answers}")
+    if answers[UNLISTED_CODE]:
         log.warning("the skill filter passes %s; it may be too small", UNLISTED_CODE)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.models import clusters
 from jobtide.operators import neighbours, similarity, skills
 from jobtide.operators.sampling import DEFAULT_SEED
+from jobtide.operators.similarity import SkillIndex
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
-from jobtide.workspace import checkpoint, side_by_side, stage
+from jobtide.workspace import checkpoint, stage
 
 DEFAULT_WANTED = ("Python", "SQL")
 
@@ -25,20 +26,20 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each job's skills as a sparse 0/1 vector. Writes the table `vocabulary` that explains it."""
     export, output = Export(spark, data_dir), Output(spark, output_dir, "skill-vectors")
-    vocabulary = output.table("vocabulary", skill_vocabulary(spark, data_dir))
+    vocabulary = output.table("vocabulary", skills.vocabulary(export["skills"]))
     return skills.sparse_vectors(export["job_skills"], export["skills"], vocabulary)
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each job's skill set with three MinHash values, for similarity lookups."""
-    return similarity.with_signatures(_skill_sets(spark, data_dir), seed=seed)
+    return similarity.with_signatures(_skill_sets(spark, data_dir), "skills", seed=seed)
 
 
 def similar_jobs_exact(
     spark: SparkSession, data_dir: str, wanted: Sequence[str] = DEFAULT_WANTED, count: int = 5
 ) -> DataFrame:
     """Exactly the jobs whose skills are nearest to the wanted ones, from a scan of all jobs."""
-    return similarity.nearest(_skill_sets(spark, data_dir), wanted, count)
+    return similarity.nearest(_skill_sets(spark, data_dir), "skills", wanted, count)
 
 
 def similar_jobs_search(
@@ -51,16 +52,14 @@ def similar_jobs_search(
 ) -> DataFrame:
     """Index all jobs by MinHash, and find about the nearest ones to the wanted skills.
 
-    Writes the tables `vocabulary` and `signatures`. Further searches can pass the latter to
-    `jobtide.operators.similarity.search_signatures` without building it again.
+    Writes the tables `vocabulary` and `signatures`, from which a `SkillIndex` can answer further
+    searches without building anything again.
     """
-    output = Output(spark, output_dir, "similar-jobs")
-    signed, _ = side_by_side(
-        spark,
-        lambda: output.table("signatures", minhash_signatures(spark, data_dir, seed)),
-        lambda: output.table("vocabulary", skill_vocabulary(spark, data_dir)),
-    )
-    return similarity.search_signatures(signed, wanted, count, seed).drop("position")
+    export, output = Export(spark, data_dir), Output(spark, output_dir, "similar-jobs")
+    vocabulary = output.table("vocabulary", skills.vocabulary(export["skills"]))
+    vectors = skills.sparse_vectors(export["job_skills"], export["skills"], vocabulary)
+    signatures = output.table("signatures", SkillIndex.sign(vectors, seed))
+    return SkillIndex(vocabulary, signatures, seed).search(wanted, count)
 
 
 def similar_jobs_for_all(

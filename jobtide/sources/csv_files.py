@@ -4,9 +4,6 @@ A file with multi-line records cannot be split, so it is read by one task. Large
 delivered as a folder of files, which is also how they are written here.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,60 +55,37 @@ def read_by_position(spark: SparkSession, path: str, schema: StructType) -> Data
     return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
-class Kind(NamedTuple):
-    """A kind of value, and how to read it from text; `read` gives null for other text."""
+def _to_integer(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[+-]?+\d++\z"), text.try_cast("bigint"))
 
-    name: str
-    read: Callable[[Column], Column]
 
+def _to_boolean(text: Column) -> Column:
+    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
 
-# From the narrowest to the widest.
-KINDS = (
-    Kind("integer", lambda text: F.when(text.rlike(r"\A[+-]?+\d++\z"), text.try_cast("bigint"))),
-    Kind("number", to_double),
-    Kind("timestamp", date_to_timestamp),
-    Kind(
-        "boolean",
-        lambda text: F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean")),
-    ),
-)
-PLAIN_TEXT = Kind("text", lambda text: text)
 
+# The readers that inference tries, from the narrowest on. Each gives null for text it can't read.
+READERS = (_to_integer, to_double, date_to_timestamp, _to_boolean)
 
-def infer_kinds(fields: DataFrame) -> DataFrame:
-    """The narrowest kind that fits every non-empty field, for each column of an all-text table.
 
-    Every record counts, so one junk value makes a column `text`, as does having no value at all.
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header, giving each column the narrowest type that all its values fit.
 
-    Returns:
-        `column_name`, `position` (from 1) and `kind`.
+    Every record counts, which takes an extra pass: one junk value leaves a column text, as does
+    having no value at all. Spark's own inference would also take `NaN` or `1d` for a number.
     """
-    cells = fields.select(F.posexplode(F.array("*")).alias("index", "value"))
-    blanks = fields.sparkSession.range(len(fields.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("index"), F.lit("").alias("value")
-    )
+    fields = read_as_text(spark, path)
     value = F.col("value")
+    cells = fields.select(F.posexplode(F.array("*")).alias("index", "value")).where(value != "")
     worth_trying = may_be_number(value) | (F.octet_length(value) <= len("false"))
-    fits = [F.when(value != "", worth_trying & kind.read(value).isNotNull()) for kind in KINDS]
-    fitting = [F.when(F.bool_and(fit), kind.name) for kind, fit in zip(KINDS, fits, strict=True)]
-    return (
-        cells.where(value != "")
-        .unionByName(blanks)
-        .groupBy("index")
-        .agg(F.coalesce(*fitting, F.lit(PLAIN_TEXT.name)).alias("kind"))
-        .select(
-            F.lit(fields.columns)[F.col("index")].alias("column_name"),
-            (F.col("index") + 1).alias("position"),
-            "kind",
-        )
-    )
-
-
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, typing each column by `infer_kinds`. Takes an extra pass."""
-    fields = read_as_text(spark, path)
-    readers = dict((*KINDS, PLAIN_TEXT))
-    kinds = {row.column_name: row.kind for row in infer_kinds(fields).collect()}
-    return fields.select(
-        *[readers[kinds[name]](fields[f"`{name}`"]).alias(name) for name in fields.columns]
+    fitting = [
+        F.when(F.bool_and(worth_trying & read(value).isNotNull()), choice)
+        for choice, read in enumerate(READERS)
+    ]
+    chosen = dict(
+        cells.groupBy("index").agg(F.coalesce(*fitting).alias("choice")).dropna().collect()
     )
+    typed = [
+        READERS[chosen[index]](fields[index]) if index in chosen else fields[index]
+        for index in range(len(fields.columns))
+    ]
+    return fields.select(*typed).toDF(*fields.columns)

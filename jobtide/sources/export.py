@@ -4,8 +4,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from jobtide.functions.parsing import to_declared_type
@@ -14,6 +15,8 @@ from jobtide.sources import csv_files, files
 from jobtide.sources.csv_files import RAW_RECORD
 from jobtide.sources.inline import inline_table
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class Export(Mapping[str, DataFrame]):
     """The eleven tables under `folder`, by name, each read with its declared schema.
@@ -48,13 +51,14 @@ class Export(Mapping[str, DataFrame]):
 
         A malformed row is kept, with null for each field that is missing or doesn't fit.
         """
-        schema, stem = SCHEMAS[name], f"{self.folder}/{name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            table = self.spark.read.schema(schema).parquet(f"{stem}.parquet")
-            return table.withColumn(RAW_RECORD, F.lit(None).cast(TEXT))
-        if files.exists(self.spark, f"{stem}.csv"):
-            return self._read_csv(f"{stem}.csv", schema)
-        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+        return self._read(name, self.spark.read)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of a table, or of the feed, as its files arrive."""
+        reader = self.spark.readStream
+        if files_per_batch:
+            reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._read(name, reader).drop(RAW_RECORD)
 
     def load_tolerantly(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         """`with_raw_records` for each name. A missing input is an empty table, not an error."""
@@ -67,14 +71,26 @@ class Export(Mapping[str, DataFrame]):
                 tables[name] = empty.withColumn(RAW_RECORD, F.lit(None).cast(TEXT))
         return tables
 
-    def _read_csv(self, path: str, schema: StructType) -> DataFrame:
-        # Fields are read as text and typed here, because Spark's reader refuses ids like `4217.0`.
-        as_text = columns(**dict.fromkeys([*schema.names, RAW_RECORD], TEXT))
-        reader = self.spark.read.schema(as_text).options(**csv_files.READ_OPTIONS)
-        fields = reader.csv(path, header=True, columnNameOfCorruptRecord=RAW_RECORD)
-        typed = {
-            field.name: to_declared_type(F.col(field.name), field.dataType) for field in schema
-        }
-        lost = [(F.col(name) != "") & value.isNull() for name, value in typed.items()]
-        respelled = F.when(reduce(or_, lost), F.to_csv(F.struct(*schema.names), csv_files.DIALECT))
-        return fields.withColumns(typed | {RAW_RECORD: F.coalesce(RAW_RECORD, respelled)})
+    def _read(self, name: str, reader: Reader) -> DataFrame:
+        schema, stem = SCHEMAS[name], f"{self.folder}/{name}"
+        # A stream takes a plain path for a folder, whereas a glob may also match a single file.
+        pattern = f"{self.folder}/{{{name}}}" if isinstance(reader, DataStreamReader) else stem
+        if files.exists(self.spark, f"{stem}.parquet"):
+            table = reader.schema(schema).parquet(f"{pattern}.parquet")
+            return table.withColumn(RAW_RECORD, F.lit(None).cast(TEXT))
+        if files.exists(self.spark, f"{stem}.csv"):
+            return _read_csv(reader, f"{pattern}.csv", schema)
+        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+
+
+def _read_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
+    # Fields are read as text and typed here, because Spark's reader refuses ids like `4217.0`.
+    as_text = columns(**dict.fromkeys([*schema.names, RAW_RECORD], TEXT))
+    reader.schema(as_text).options(**csv_files.READ_OPTIONS)
+    fields = reader.csv(path, header=True, columnNameOfCorruptRecord=RAW_RECORD)
+    typed = {
+        field.name: to_declared_type(F.col(field.name), field.dataType) for field in schema
+    }
+    lost = [(F.col(name) != "") & value.isNull() for name, value in typed.items()]
+    respelled = F.when(reduce(or_, lost), F.to_csv(F.struct(*schema.names), csv_files.DIALECT))
+    return fields.withColumns(typed | {RAW_RECORD: F.coalesce(RAW_RECORD, respelled)})

@@ -38,6 +38,18 @@ def record_schema(topic: str) -> StructType:
     return StructType([*[FEED_SCHEMA[name] for name in ENVELOPE], *TABLES[topic].schema])
 
 
+def from_kafka(messages: DataFrame) -> DataFrame:
+    """Kafka messages as feed records. The sender puts the record's number in the message key.
+
+    A message without one is numbered by its place in the log, below 0 and so apart from the others.
+    """
+    by_place = F.xxhash64("topic", "partition", "offset").bitwiseOR(-(2**63))
+    record_id = F.coalesce(F.col("key").cast(TEXT).try_cast(BIGINT), by_place)
+    return messages.select(record_id, "topic", "timestamp", F.col("value").cast(TEXT)).toDF(
+        *FEED_SCHEMA.names
+    )
+
+
 def split_record(body: Column) -> Column:
     """The fields of one CSV record, unquoted, with null for an empty field."""
     quoted, bare = (

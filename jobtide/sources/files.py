@@ -11,7 +11,7 @@ COMMIT_MARKER = "_SUCCESS"
 MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -19,13 +19,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its file system and from the root, so that it means the same everywhere."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -36,7 +36,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies directly in a folder; none if there is no such folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -44,7 +44,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def remember(spark: SparkSession, path: str, value: str) -> str:
     """The short text in the file at `path`, which is made from `value` if it doesn't exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         with closing(file_system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each takes a session, the folder whose `<table>.parquet` files arrive, and optionally an output
-folder, a checkpoint folder and a `Pace`. By default a job takes in what has arrived, stops, and
+folder, a checkpoint folder and a `Intake`. By default a job takes in what has arrived, stops, and
 returns its result table. Run again with the same folders, it goes on from where it stopped.
 """

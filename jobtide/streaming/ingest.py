@@ -10,7 +10,7 @@ from jobtide.schemas import FEED
 from jobtide.sources import feed
 from jobtide.sources.outputs import Output
 from jobtide.streaming.repeats import once_per_key
-from jobtide.streaming.runner import CATCH_UP, Pace, StreamRun
+from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.streaming.tables import StreamTable
 from jobtide.workspace import cached, concurrently
 
@@ -28,14 +28,14 @@ def stream_ingest(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Land each feed record exactly once, and return the landed postings.
 
     A well-formed record is appended to the typed table of its topic, and any other to `quarantine`
     with its raw body and the reason. Nothing is dropped for being late.
     """
-    run = StreamRun(spark, "ingest", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "ingest", data_dir, output_dir, checkpoint_dir, intake)
     checked = feed.check_records(once_per_key(run.source(FEED), "record_id"))
     run.for_each_batch(checked, partial(_land, run.output))
     return landed_table(spark, run.output.folder, "postings").read()
@@ -46,13 +46,13 @@ def stream_dedup(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Append each distinct topic and body to the table `messages`, however often it is sent.
 
     The stream remembers a 32-byte digest of every message, so a copy is dropped at any distance.
     """
-    run = StreamRun(spark, "dedup", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "dedup", data_dir, output_dir, checkpoint_dir, intake)
     messages = run.source(FEED).where(F.col("body").isNotNull())
     new = once_per_key(messages.withColumn("_digest", digest("topic", "body")), "_digest")
     return run.append_to("messages", new.select("topic", "body", "record_id", "received_at"))

@@ -13,7 +13,7 @@ from jobtide.schemas import BIGINT, FEED, TEXT, TIMESTAMP, columns
 from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.streaming.repeats import MAX_DISORDER, once_per_delivery
-from jobtide.streaming.runner import CATCH_UP, Pace, StreamRun
+from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.streaming.tables import Totals
 from jobtide.workspace import stage
 
@@ -35,10 +35,10 @@ def stream_clean_enrich(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Clean postings as they arrive, and append a row per skill to the table `mentions`."""
-    run = StreamRun(spark, "clean-enrich", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "clean-enrich", data_dir, output_dir, checkpoint_dir, intake)
     job_skills = Export(spark, data_dir)["job_skills"]
     # Both sides reach this join straight from a shuffle, so adaptive execution splits a hot job.
     mentions = dated_postings(run.source("postings")).join(job_skills, "job_id")
@@ -51,7 +51,7 @@ def stream_skill_trends(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     window_days: int = 7,
 ) -> DataFrame:
     """Keep the table `window_counts`: each skill's mentions in windows that start every midnight.
@@ -59,7 +59,7 @@ def stream_skill_trends(
     The counts are running totals rather than watermarked state, so a posting counts however late
     it comes.
     """
-    run = StreamRun(spark, "skill-windows", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "skill-windows", data_dir, output_dir, checkpoint_dir, intake)
     counts = Totals(
         spark, run.output.path("window_counts"), WINDOW_COUNTS, WINDOW_COUNTS.names[:-1]
     )
@@ -93,7 +93,7 @@ def stream_posting_skill_join(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     max_gap_seconds: int = 3600,
     max_disorder: str = MAX_DISORDER,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def stream_posting_skill_join(
 
     Either may come first. Records are held only until the watermark has passed their last chance.
     """
-    run = StreamRun(spark, "posting-skill-pairs", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "posting-skill-pairs", data_dir, output_dir, checkpoint_dir, intake)
     messages = run.source(FEED)
 
     def side(topic: str, column: str) -> DataFrame:

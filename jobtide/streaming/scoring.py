@@ -11,7 +11,7 @@ from jobtide.schemas import FEED
 from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.streaming.repeats import once_per_key
-from jobtide.streaming.runner import CATCH_UP, Pace, StreamRun
+from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.workspace import checkpoint
 
 
@@ -20,14 +20,14 @@ def stream_salary_scoring(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Append each feed posting's own and predicted yearly pay to the table `scores`.
 
     The first run trains a linear `model` on the stored jobs and saves it. Later runs load it, so
     equal postings keep getting equal predictions.
     """
-    run = StreamRun(spark, "salary-scoring", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "salary-scoring", data_dir, output_dir, checkpoint_dir, intake)
     model_dir = run.output.path("model")
     if not storage.is_saved(spark, model_dir):
         _train(Export(spark, data_dir)["postings"]).save(spark, model_dir)

@@ -12,7 +12,7 @@ from jobtide.operators import dgim, sampling
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.schemas import BIGINT, FEED, TEXT, columns
 from jobtide.sources import feed
-from jobtide.streaming.runner import CATCH_UP, Pace, StreamRun
+from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.streaming.tables import StreamTable
 from jobtide.workspace import cached
 
@@ -27,12 +27,12 @@ def stream_reservoir(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     size: int = 1000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Keep the table `sample`: `size` of all jobs seen so far, each with the same chance."""
-    run = StreamRun(spark, "reservoir", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "reservoir", data_dir, output_dir, checkpoint_dir, intake)
     sample = StreamTable(spark, run.output.path("sample"), SAMPLE)
 
     def draw(postings: DataFrame, batch_id: int) -> None:
@@ -48,7 +48,7 @@ def stream_dgim(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     days: int = 30,
 ) -> DataFrame:
     """Each skill's mentions on the feed in the `days` up to the latest one, within 50%.
@@ -56,7 +56,7 @@ def stream_dgim(
     Keeps the table `buckets`, with at most two rows per skill and power of two. Every batch expires
     the old buckets of all skills, so a quiet skill drops out. The feed must come in time order.
     """
-    run = StreamRun(spark, "skill-buckets", data_dir, output_dir, checkpoint_dir, pace)
+    run = StreamRun(spark, "skill-buckets", data_dir, output_dir, checkpoint_dir, intake)
     buckets = StreamTable(spark, run.output.path("buckets"), BUCKETS)
     span = days * DAY_SECONDS * 1_000_000
 

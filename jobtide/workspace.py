@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 12
 MIN_ROWS_PER_TASK = 10_000
@@ -19,6 +22,8 @@ MAX_ROWS_PER_TASK = 2_000_000
 
 Result = TypeVar("Result")
 
+_passing_stages: ContextVar[list[str]] = ContextVar("passing_stages")
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -60,9 +65,24 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _passing_stages.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stage` makes within the block, so a stream doesn't pile them up."""
+    made_here: list[str] = []
+    token = _passing_stages.set(made_here)
+    try:
+        yield
+    finally:
+        _passing_stages.reset(token)
+        for path in made_here:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for a block that reads them several times. Their lineage is kept."""
@@ -86,7 +106,8 @@ def spread(rows: DataFrame, count: int) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in running]
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from jobtide.operators import neighbours
-from jobtide.operators.similarity import with_signatures
+from jobtide.operators.similarity import SkillIndex, with_signatures
 from jobtide.plans import similarity
 from jobtide.plans.preparation_sql import SKILL_SETS_SQL
 from tests.compare import rows, sql_rows
@@ -93,7 +93,7 @@ def test_signatures_follow_the_sets(spark, tiny_dir):
 
 def test_signatures_agree_as_often_as_sets_are_similar(spark):
     sets = frame(spark, [(1, ["a", "b"]), (2, ["b", "c"])], SETS)
-    a, b = rows(with_signatures(sets, length=150))
+    a, b = rows(with_signatures(sets, "skills", length=150))
     assert np.mean(np.equal(a[2:], b[2:])) == pytest.approx(1 / 3, abs=0.12)
 
 
@@ -108,8 +108,11 @@ def test_the_search_comes_close_to_the_exact_answer(spark, request, tables):
 def test_the_search_finds_an_equal_set_and_nothing_unrelated(spark, tmp_path):
     names = [(code, code.title()) for code in ("A", "B", "C")]
     folder = write_tables(tmp_path, skills=names, job_skills=[(1, "C"), (2, "A"), (2, "B")])
-    found = similarity.similar_jobs_search(spark, folder, wanted=["B", "A", "A"], count=2)
+    found = similarity.similar_jobs_search(spark, folder, tmp_path, wanted=["B", "A", "A"], count=2)
     assert rows(found) == [(2, ("A", "B"), 0.0)]
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("vocabulary", "signatures")]
+    assert rows(SkillIndex(*stored).search(["C", "Unheard of"], 2)) == [(1, ("C",), 0.5)]
+    assert rows(SkillIndex(*stored).search(["Unheard of"], 2)) == []
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

@@ -43,6 +43,7 @@ def test_csv_files_give_back_every_value(spark, tmp_path_factory, values):
     by_position = csv_files.read_by_position(spark, f"{path}/plain", table.schema)
     assert rows(by_position.select("a", "b")) == rows(table)
     assert rows(csv_files.read_as_text(spark, f"{path}/headed")) == rows(table)
+    assert sorted(exported(Path(path, "plain"))) == sorted([a or "", b or ""] for a, b in values)
 
 
 @few_examples
@@ -77,6 +78,16 @@ def test_a_record_is_rejected_for_the_first_reason_that_applies(spark):
     assert {(row.topic, row.body): (row.reason, row.column_name) for row in checked} == verdicts
 
 
+def test_kafka_messages_become_feed_records(spark):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    sent = [(key, "1,é".encode(), "skills", 0, 5, made_up.NOON) for key in (b"42", None)]
+    records = feed.from_kafka(frame(spark, sent, schema))
+    assert records.dtypes == [(field.name, field.dataType.simpleString()) for field in FEED_SCHEMA]
+    unnumbered, numbered = rows(records)
+    assert numbered == (42, "skills", made_up.NOON.replace(tzinfo=None), "1,é")
+    assert unnumbered[0] < 0
+
+
 def test_kinds_are_inferred_from_every_record(spark, tmp_path):
     path = tmp_path / "mixed.csv"
     path.write_text(
@@ -84,10 +95,9 @@ def test_kinds_are_inferred_from_every_record(spark, tmp_path):
         "1,9223372036854775808,1.5,2024-01-01,TRUE,,1\n"
         '-2,1, 2 ,2024-01-02T03:04:05Z,false,"",NaN\n'
     )
-    kinds = csv_files.infer_kinds(csv_files.read_as_text(spark, str(path))).orderBy("position")
-    expected = ["integer", "number", "number", "timestamp", "boolean", "text", "text"]
-    assert [row.kind for row in kinds.collect()] == expected
     typed = csv_files.read_inferred(spark, str(path))
+    expected = ["bigint", "double", "double", "timestamp", "boolean", "string", "string"]
+    assert [data_type for _, data_type in typed.dtypes] == expected
     assert rows(typed)[0] == (-2, 1.0, 2.0, datetime(2024, 1, 2, 3, 4, 5), False, "", "NaN")
 
 
@@ -153,5 +163,5 @@ def test_tolerantly_loaded_tables_hold_the_raw_text_of_malformed_records(spark,
 
 
 def exported(folder: Path) -> list[list[str]]:
-    text = "".join(part.read_text() for part in sorted(folder.glob("part-*")))
-    return list(csv.reader(io.StringIO(text)))
+    text = "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+    return list(csv.reader(io.StringIO(text, newline="")))

@@ -26,14 +26,14 @@ from jobtide.streaming import (
     upserts,
     workflow,
 )
-from jobtide.streaming.runner import Pace
+from jobtide.streaming.runner import STREAM_SETTINGS, Intake
 from jobtide.streaming.tables import LatestRows, StreamTable, Totals
 from jobtide.streaming.upserts_sql import FEED_POSTINGS_SQL
 from tests import made_up
 from tests.compare import assert_matches_sql, rows, sql_rows, statement_of
 from tests.made_up import frame, message, posting
 
-ONE_BY_ONE = Pace(files_per_batch=1)
+ONE_BY_ONE = Intake(files_per_batch=1)
 
 
 class Replay:
@@ -55,7 +55,7 @@ class Replay:
         """Deliver some more pieces, and run the job until it has caught up."""
         for _ in range(pieces):
             made_up.deliver(self.source, self.table, self.pieces.pop(0))
-        return job(self.spark, self.source, self.output, pace=ONE_BY_ONE, **options)
+        return job(self.spark, self.source, self.output, intake=ONE_BY_ONE, **options)
 
     def with_restart(self, job, **options):
         """One batch, a stop, and two more batches."""
@@ -129,6 +129,27 @@ def test_every_record_lands_once_in_its_table_or_in_quarantine(spark, odd_dir, t
         assert_matches_sql(ingest.landed_table(spark, replay.output, name).read(), odd_dir, sql)
 
 
+def test_a_batch_leaves_no_staged_tables_behind(spark, odd_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    live_views.stream_salary_dashboard(spark, odd_dir, tmp_path)
+    assert set(shared.iterdir()) == before
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
+    ingest.stream_dedup(spark, odd_dir, tmp_path)
+    assert list(tmp_path.glob("checkpoints/*/state/0/0/1.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
+
+
+def test_csv_files_stream_too_and_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="employee_counts"):
+        upserts.stream_company_headcounts(spark, tmp_path)
+    header = ",".join(SCHEMAS["employee_counts"].names)
+    (tmp_path / "employee_counts.csv").write_text(f"{header}\n7.0,1,,20\n7,2,3,10\n")
+    assert rows(upserts.stream_company_headcounts(spark, tmp_path)) == [(7, 1, None, 20)]
+
+
 def test_a_new_checkpoint_is_refused_for_tables_that_are_under_way(spark, odd_dir, tmp_path):
     upserts.stream_company_headcounts(spark, odd_dir, tmp_path / "out", tmp_path / "first")
     with pytest.raises(ValueError, match="checkpoint"):
