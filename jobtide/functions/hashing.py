@@ -39,10 +39,10 @@ def row_hash(*values: Column | str) -> Column:
 
 
 def fingerprint(name: str, *values: Column | str) -> dict[str, Column]:
-    """Two independent `row_hash` columns, for telling apart the rows that share a key.
+    """`<name>_1` and `<name>_2`: two independent `row_hash` columns that identify the values.
 
-    With 128 bits, a chance collision is out of the question even among trillions of rows, and they
-    cost a fraction of a `digest`.
+    With 128 bits, the chance of any collision among a trillion rows is below 1e-14, at a fraction
+    of the cost of a `digest`.
     """
     return {f"{name}_{half}": row_hash(F.lit(half), *values) for half in (1, 2)}
 

@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.aggregates import total
-from jobtide.operators.copies import COPIES, tally, union_all, without_text
+from jobtide.functions.hashing import fingerprint
+from jobtide.operators.copies import COPIES, tally, union_all
 from jobtide.operators.profiling import aggregate_to_rows
-from jobtide.schemas import TABLES
+from jobtide.schemas import TABLES, TEXT, columns
 from jobtide.sources.csv_files import RAW_RECORD
+from jobtide.sources.inline import inline_table
 
 # (target table, column): the tables whose column of the same name points to it.
 LINKS = {
@@ -48,13 +51,32 @@ def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_cells(rows: DataFrame) -> Column:
     """The aggregate that counts the nulls in all columns of `rows`."""
-    filled = reduce(lambda a, b: a + b, [F.count(name) for name in rows.columns])
+    filled = reduce(add, [F.count(name) for name in rows.columns])
     return F.count("*") * len(rows.columns) - filled
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, exact repeats, rows with a null key, and keys with differing rows."""
-    return union_all(_key_violations(name, rows) for name, rows in tables.items())
+    rows = union_all((_keyed(name, table) for name, table in tables.items()), fill_missing=True)
+    per_key = (
+        tally(rows)
+        .groupBy(*[name for name in rows.columns if not name.startswith("rest")])
+        .agg(F.sum(COPIES).alias("rows"), F.count("*").alias("versions"))
+    )
+    # A row without counts for every table, so that an empty table is reported too.
+    listed = inline_table(
+        per_key.sparkSession, [(name,) for name in tables], columns(table_name=TEXT)
+    )
+    return (
+        union_all([per_key, listed], fill_missing=True)
+        .groupBy("table_name")
+        .agg(
+            total("rows").alias("row_count"),
+            total(F.col("rows") - F.col("versions")).alias("repeated_rows"),
+            total(F.when(F.col("null_key"), F.col("rows"))).alias("null_key_rows"),
+            F.count_if(~F.col("null_key") & (F.col("versions") > 1)).alias("conflicting_keys"),
+        )
+    )
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,21 +86,16 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _key_violations(name: str, rows: DataFrame) -> DataFrame:
-    key = TABLES[name].key
-    per_key = (
-        tally(without_text(rows, keep=key))
-        .groupBy(*key)
-        .agg(F.sum(COPIES).alias("_rows"), F.count("*").alias("_versions"))
-    )
-    null_key = reduce(lambda a, b: a | b, [F.isnull(column) for column in key])
-    return per_key.agg(
-        F.lit(name).alias("table_name"),
-        total("_rows").alias("row_count"),
-        total(F.col("_rows") - F.col("_versions")).alias("repeated_rows"),
-        total(F.when(null_key, F.col("_rows"))).alias("null_key_rows"),
-        F.count_if(~null_key & (F.col("_versions") > 1)).alias("conflicting_keys"),
-    )
+def _keyed(name: str, rows: DataFrame) -> DataFrame:
+    """Each row as its key and a fingerprint of the rest, so that one pass audits all tables.
+
+    Key columns are named by position and type, which lets the tables share them.
+    """
+    key, types = TABLES[name].key, dict(rows.dtypes)
+    shared = {"table_name": F.lit(name), "null_key": reduce(or_, map(F.isnull, key))}
+    shared |= {f"key_{index}_{types[column]}": F.col(column) for index, column in enumerate(key)}
+    shared |= fingerprint("rest", *[column for column in types if column not in key])
+    return rows.withColumns(shared).select(*shared)
 
 
 def _orphans(

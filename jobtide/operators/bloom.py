@@ -119,7 +119,7 @@ def unseen(
     Only the values that pass the filter are looked up in `stored`, which clears false positives.
     """
     suspects = stage(passing_values(arriving, column, words, layout), "bloom-suspects")
-    seen = stored.select(column).join(broadcast_if_small(suspects), column, "semi").distinct()
+    seen = stored.select(column).distinct().join(broadcast_if_small(suspects), column, "semi")
     seen = stage(seen, "bloom-confirmed").withColumn("_seen", F.lit(True))
     return look_up(arriving, seen, column).where(F.isnull("_seen")).select(*arriving.columns)
 

@@ -13,9 +13,9 @@ COPY_NUMBER = "copy_number"
 COPIES_PER_CHUNK = 100_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matching columns by name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matching columns by name, optionally with null for missing ones."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill_missing), frames)
 
 
 def tally(rows: DataFrame, name: str = COPIES) -> DataFrame:

@@ -19,7 +19,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.sizing import fits_broadcast, hot_values
+from jobtide.operators.sizing import Shards, fits_broadcast, hot_values
 from jobtide.schemas import INT, columns
 from jobtide.sources.inline import inline_table
 
@@ -39,6 +39,8 @@ class JoinChain:
         self._rows = rows
         self._key = [key] if isinstance(key, str) else list(key)
         self._like = rows if like is None else like
+        # Keys that are not hot in `like`, but whose rows an earlier join has multiplied.
+        self._multiplied: Shards = {}
 
     def look_up(self, table: DataFrame, how: How = "left") -> Self:
         """Join a table with one or a few rows per key, such as a dimension or an aggregate."""
@@ -48,33 +50,40 @@ class JoinChain:
         """Join a table that may have hot keys too. `like` must hold no key that `table` lacks."""
         return self._join(table, how, table if like is None else like)
 
+    def then_on(self, key: Key) -> "JoinChain":
+        """Go on with joins on other columns of the first table."""
+        following = JoinChain(self.rows(), key, self._like)
+        if self._multiplied:
+            counted = _with_shard_count(self._like, self._key, self._multiplied, "_count")
+            affected = counted.where("_count > 1").groupBy(*following._key).agg(F.max("_count"))
+            heaviest = affected.orderBy(affected[-1].desc()).take(sum(self._multiplied.values()))
+            following._multiplied = {tuple(row[:-1]): row[-1] for row in heaviest}
+        return following
+
     def rows(self) -> DataFrame:
         """The joined rows."""
         return self._rows.drop("_shard")
 
     @cached_property
-    def _shards(self) -> dict[tuple, int]:
+    def _measured(self) -> Shards:
         return hot_values(self._like, self._key)
 
-    def _join(self, table: DataFrame, how: How, measured: DataFrame | None) -> Self:
+    def _join(self, table: DataFrame, how: How, spread_like: DataFrame | None) -> Self:
         key = self._key
         if fits_broadcast(table):
             self._rows = self._rows.join(F.broadcast(table), key, how)
             return self
 
         table, cell = table.dropna(subset=key), key
-        if self._shards:
+        if shards := _widest(self._measured, self._multiplied):
             if "_shard" not in self._rows.columns:
-                self._rows = _dealt(self._rows, key, self._shards, "_shard")
-            table, cell = _copied(table, key, self._shards, "_shard"), [*key, "_shard"]
+                self._rows = _dealt(self._rows, key, shards, "_shard")
+            table, cell = _copied(table, key, shards, "_shard"), [*key, "_shard"]
 
-        parts = {} if measured is None else hot_values(measured.dropna(subset=key), key)
+        parts = {} if spread_like is None else hot_values(spread_like.dropna(subset=key), key)
         if parts:
             self._rows = _join_in_parts(self._rows, table, key, cell, parts, how).drop("_shard")
-            # What was hot in the table is now hot in the rows.
-            self._shards |= {
-                value: max(n, self._shards.get(value, 1)) for value, n in parts.items()
-            }
+            self._multiplied = _widest(self._multiplied, parts)
         else:
             self._rows = self._rows.join(table, cell, how)
         return self
@@ -98,12 +107,16 @@ def same_values(left: Sequence[str], right: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, pairs)
 
 
+def _widest(a: Shards, b: Shards) -> Shards:
+    return {value: max(a.get(value, 1), b.get(value, 1)) for value in a | b}
+
+
 def _join_in_parts(
     rows: DataFrame,
     table: DataFrame,
     key: list[str],
     cell: list[str],
-    parts: dict[tuple, int],
+    parts: Shards,
     how: How,
 ) -> DataFrame:
     """Also cut the table's hot keys, so that every pair of rows meets in one cell of a grid."""
@@ -114,7 +127,7 @@ def _join_in_parts(
     return joined.where("_matched OR _parts = 1").drop("_part", "_parts", "_matched")
 
 
-def _dealt(rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str) -> DataFrame:
+def _dealt(rows: DataFrame, key: list[str], shards: Shards, name: str) -> DataFrame:
     """Give each row one of its key's shards, by the partition that the row is in.
 
     That spreads even exact copies, which a hash of the values would keep together, and a retried
@@ -125,7 +138,7 @@ def _dealt(rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str)
 
 
 def _copied(
-    rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str, count: str = "_count"
+    rows: DataFrame, key: list[str], shards: Shards, name: str, count: str = "_count"
 ) -> DataFrame:
     """Copy each row to all of its key's shards. Their number is kept if `count` names a column."""
     counted = _with_shard_count(rows, key, shards, count)
@@ -134,9 +147,7 @@ def _copied(
     ).drop("_count")
 
 
-def _with_shard_count(
-    rows: DataFrame, key: list[str], shards: dict[tuple, int], name: str
-) -> DataFrame:
+def _with_shard_count(rows: DataFrame, key: list[str], shards: Shards, name: str) -> DataFrame:
     hot_key = {f"_hot_{column}": rows.schema[column].dataType for column in key}
     counts = [(*value, count) for value, count in shards.items()]
     hot = inline_table(rows.sparkSession, counts, columns(**hot_key, **{name: INT}))

@@ -93,21 +93,20 @@ def wide_postings(tables: Tables) -> DataFrame:
     postings = tables["postings"]
     links, names = clean_table(tables, "job_skills"), clean_table(tables, "skills")
     named_links = look_up(links, names, "skill_abr", "inner")
-    with_job = (
+    wide = (
         JoinChain(standardize_postings(postings), "job_id", like=postings)
         .look_up(sorted_lists(named_links, "job_id", "skill_name", "skills"))
         .look_up(sorted_lists(clean_table(tables, "benefits"), "job_id", "type", "benefits"))
         .join(_cleaned_industries(tables), like=tables["job_industries"])
         .join(_cleaned_offers(tables), like=tables["salaries"])
-    )
-    with_company = (
-        JoinChain(with_job.rows(), "company_id", like=postings)
+        .then_on("company_id")
         .look_up(clean_table(tables, "companies").withColumnsRenamed(PROFILE_NAMES))
         .look_up(companies.industry_lists(tables))
         .look_up(companies.speciality_lists(tables))
         .join(_cleaned_snapshots(tables), like=tables["employee_counts"])
+        .rows()
+        .fillna(WIDE_DEFAULTS)
     )
-    wide = with_company.rows().fillna(WIDE_DEFAULTS)
     return wide.withColumns({name: or_empty(name) for name in LIST_COLUMNS}).select(*WIDE_COLUMNS)
 
 
@@ -257,13 +256,14 @@ def _combinations(
     snapshots: DataFrame,
 ) -> DataFrame:
     """Left-join the three kinds of rows that multiply a posting, cleaned or raw."""
-    with_job = (
+    return (
         JoinChain(postings, "job_id", like=tables["postings"])
         .join(industries, like=tables["job_industries"])
         .join(offers, like=tables["salaries"])
+        .then_on("company_id")
+        .join(snapshots, like=tables["employee_counts"])
+        .rows()
     )
-    with_company = JoinChain(with_job.rows(), "company_id", like=tables["postings"])
-    return with_company.join(snapshots, like=tables["employee_counts"]).rows()
 
 
 def _industry_links(tables: Tables) -> DataFrame:

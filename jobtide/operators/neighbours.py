@@ -63,7 +63,8 @@ def nearest_for_all(
     filed = _under_all_subsets(dealt.where(small), exact_size, max_distance).unionByName(
         _under_minhash_prefixes(dealt.where(~small), orders, seed)
     )
-    nearest = _nearest_jobs(_candidate_pairs(filed, needed), sets, needed, max_distance)
+    pairs = _candidate_pairs(checkpoint(filed), needed)
+    nearest = _nearest_jobs(pairs, sets, needed, max_distance)
 
     others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
     return (
@@ -124,8 +125,9 @@ def _candidate_pairs(filed: DataFrame, needed: int) -> DataFrame:
     """Each set that has too few jobs of its own, with the leaders of each of its subsets."""
     leaders = top_rows_per_group(filed.drop("own_jobs"), ["subset"], ["rank", "set_id"], needed)
     leaders = leaders.groupBy("subset").agg(F.collect_list("set_id").alias("leaders"))
+    shared = stage(leaders.where(F.size("leaders") > 1), "subset-leaders")
     seeking = filed.where(F.col("own_jobs") < needed).select("subset", "set_id")
-    pairs = look_up(seeking, leaders, "subset", "inner")
+    pairs = look_up(seeking, shared, "subset", "inner")
     return pairs.select("set_id", F.explode("leaders").alias("partner_id"))
 
 

@@ -11,24 +11,26 @@ from jobtide.operators.joins import look_up
 from jobtide.workspace import stage
 
 
-def group_sizes(rows: DataFrame, quasi_identifiers: Sequence[str], sensitive: str) -> DataFrame:
-    """Per combination of quasi-identifiers: its `row_count`, and the `diversity` of its values."""
-    return rows.groupBy(*quasi_identifiers).agg(
-        F.count("*").alias("row_count"), F.count_distinct(sensitive).alias("diversity")
-    )
-
-
 def audit_groups(
-    rows: DataFrame, quasi_identifiers: Sequence[
-        str
-    ], sensitive: str, min_rows: int, min_values: int
+    rows: DataFrame,
+    quasi_identifiers: Sequence[str],
+    sensitive: str,
+    min_rows: int,
+    min_values: int,
+    *extra: Column,
 ) -> DataFrame:
-    """`group_sizes` with the two independent verdicts `k_anonymous` and `l_diverse`."""
-    return group_sizes(rows, quasi_identifiers, sensitive).withColumns(
-        {
-            "k_anonymous": F.col("row_count") >= min_rows,
-            "l_diverse": F.col("diversity") >= min_values,
-        }
+    """Per combination of quasi-identifiers, the independent verdicts `k_anonymous` and `l_diverse`.
+
+    They rest on its `row_count` and on `diversity`, its number of distinct sensitive values. Any
+    `extra` aggregates come from the same pass.
+    """
+    row_count, diversity = F.count("*"), F.count_distinct(sensitive)
+    return rows.groupBy(*quasi_identifiers).agg(
+        row_count.alias("row_count"),
+        diversity.alias("diversity"),
+        (row_count >= min_rows).alias("k_anonymous"),
+        (diversity >= min_values).alias("l_diverse"),
+        *extra,
     )
 
 
@@ -74,13 +76,13 @@ def suppress_unsafe(
     )
 
 
-def noisy_mean(rows: DataFrame, value: str, epsilon: float, secret: str | None = None) -> DataFrame:
-    """One row: `noisy_mean`, the mean plus Laplace noise of scale `1 / epsilon`.
+def blurred(figure: Column, epsilon: float, secret: str | None = None) -> Column:
+    """A single overall figure plus Laplace noise of scale `1 / epsilon`.
 
-    The scale takes no account of how far one row can move the mean, so this blurs the figure but is
-    not differentially private. `private_means` is.
+    The scale takes no account of how far one row can move the figure, so this is not differentially
+    private. `private_means` is.
     """
-    return rows.agg((F.avg(value) + _noise(F.lit(1.0), epsilon, secret)).alias("noisy_mean"))
+    return figure + _noise(F.lit(1.0), epsilon, secret)
 
 
 def private_means(

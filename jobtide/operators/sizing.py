@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Key frequencies are estimated from enough rows that the least hot key shows up about this often.
 SIGHTINGS_PER_HOT_VALUE = 100
 
+# The number of tasks for each hot key.
+Shards = dict[tuple, int]
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` is computed from; huge where Spark can't tell."""
@@ -36,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_values(rows: DataFrame, key: Sequence[str]) -> dict[tuple, int]:
+def hot_values(rows: DataFrame, key: Sequence[str]) -> Shards:
     """For each key with more than half a task's share of the rows, how many tasks it needs.
 
     There are about twice as many such keys as shuffle partitions at most, whatever the data size.
@@ -44,9 +47,9 @@ def hot_values(rows: DataFrame, key: Sequence[str]) -> dict[tuple, int]:
     values = rows.select(*key)
     slots = 2 * shuffle_partitions(rows.sparkSession)
     count = values.count()
-    looked_at = min(count, slots * SIGHTINGS_PER_HOT_VALUE)
     if count <= slots:
         return {}
+    looked_at = min(count, slots * SIGHTINGS_PER_HOT_VALUE)
     sightings = values.sample(looked_at / count, seed=0).groupBy(*key).agg(
         F.count("*").alias("_seen")
     )

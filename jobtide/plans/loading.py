@@ -10,7 +10,7 @@ from jobtide.sources import csv_files, feed
 from jobtide.sources.export import Export
 from jobtide.sources.inline import inline_table
 from jobtide.sources.outputs import Output
-from jobtide.workspace import concurrently
+from jobtide.workspace import concurrently, stage
 
 KINDS_REPORT = columns(table_name=TEXT, column_name=TEXT, position=INT, kind=TEXT)
 KIND_NAMES = {
@@ -58,7 +58,9 @@ def csv_load_tolerant(
     Writes the eleven tables, in which `raw_record` holds the text of a malformed row. A table
     without records is reported as `missing` and doesn't stop the others.
     """
-    messages = Export(spark, data_dir).feed
+    # Sorted into topics once, so that each table reads only its own records.
+    messages = Export(spark, data_dir).feed.where(F.col("topic").isin(*TABLES))
+    messages = stage(messages.select("body", "topic"), "topics", partition_by="topic")
     output = Output(spark, output_dir, "tolerant-load")
 
     def load(name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checking salary data before it is shared, and releasing it safely."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import or_unknown
@@ -28,17 +28,19 @@ def privacy_audit(
     `l_diverse_groups`, and reports `noisy_mean_salary`.
     """
     output = Output(spark, output_dir, "privacy-audit")
-    rows = checkpoint(_features(spark, data_dir).select(*QUASI_IDENTIFIERS, LABEL))
-    audit = checkpoint(privacy.audit_groups(rows, QUASI_IDENTIFIERS, LABEL, min_rows, min_salaries))
+    rows, pay = _features(spark, data_dir), F.sum(LABEL).alias("_pay")
+    audit = privacy.audit_groups(rows, QUASI_IDENTIFIERS, LABEL, min_rows, min_salaries, pay)
+    audit = checkpoint(audit)
+    mean = F.sum("_pay") / F.sum("row_count")
     anonymous = audit.where("k_anonymous").select(*QUASI_IDENTIFIERS, "row_count")
     diverse = audit.where("l_diverse").select(*QUASI_IDENTIFIERS, "diversity")
     side_by_side(
         spark,
         lambda: output.table("k_anonymous_groups", anonymous),
         lambda: output.table("l_diverse_groups", diverse),
-        lambda: output.report("noisy_mean_salary", _noisy_mean(rows, epsilon)),
+        lambda: output.report("noisy_mean_salary", _noisy_mean(audit, mean, epsilon)),
     )
-    return audit
+    return audit.drop("_pay")
 
 
 def k_anonymous_groups(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
@@ -80,7 +82,7 @@ def anonymized_release(
 
 def noisy_mean_salary(spark: SparkSession, data_dir: str, epsilon: float = 1.0) -> DataFrame:
     """The feature table's mean salary plus Laplace noise. Unclipped, so no formal guarantee."""
-    return _noisy_mean(_features(spark, data_dir), epsilon)
+    return _noisy_mean(_features(spark, data_dir), F.avg(LABEL), epsilon)
 
 
 def private_salary_by_location(
@@ -97,7 +99,6 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.feature_table(Export(spark, data_dir))
 
 
-def _noisy_mean(features: DataFrame, epsilon: float) -> DataFrame:
-    return privacy.noisy_mean(features, LABEL, epsilon).select(
-        F.lit(float(epsilon)).alias("epsilon"), F.col("noisy_mean").alias("noisy_mean_salary")
-    )
+def _noisy_mean(rows: DataFrame, mean: Column, epsilon: float) -> DataFrame:
+    noisy = privacy.blurred(mean, epsilon)
+    return rows.agg(F.lit(float(epsilon)).alias("epsilon"), noisy.alias("noisy_mean_salary"))

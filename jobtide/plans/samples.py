@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import cleaning, merging, sampling
+from jobtide.operators.joins import look_up
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.operators.sizing import broadcast_if_small
 from jobtide.sources.export import Export
 from jobtide.workspace import stage
 
@@ -49,5 +49,4 @@ def reservoir_per_group(
     groups = cleaning.clean_postings(postings, [by])
     drawn = sampling.reservoir_per_group(groups, [by], "job_id", size, seed).select("job_id")
     # Only the drawn jobs' descriptions are scrubbed and shuffled.
-    drawn = broadcast_if_small(stage(drawn, "drawn-jobs"))
-    return cleaning.clean_postings(postings.join(drawn, "job_id", "semi"))
+    return cleaning.clean_postings(look_up(postings, stage(drawn, "drawn-jobs"), "job_id", "inner"))

@@ -54,7 +54,7 @@ def warehouse_load(
         RuntimeError: If a table's loaded and rejected rows don't add up to the rows written.
     """
     export, output = Export(spark, data_dir), Output(spark, output_dir, "warehouse-load")
-    warehouse = _open_warehouse(output, export["postings"], database)
+    warehouse = _open_warehouse(output, "warehouse", export["postings"], database)
 
     def load(name: str) -> Load:
         cleaned, written = clean_table(export, name), Observation()
@@ -74,12 +74,12 @@ def salaries_bulk_append(
 ) -> DataFrame:
     """Append the feed's well-formed salary records to the stored salaries, and return the table.
 
-    The first run stores the export's salaries. Appended rows keep their message's `record_id`, by
-    which a rerun or an overlapping delivery is recognised. Malformed records go to
-    `rejected_salaries`.
+    The first run stores the export's salaries as `appended/salaries`. Appended rows keep their
+    message's `record_id`, by which a rerun or an overlapping delivery is recognised. Malformed
+    records go to `rejected_salaries`.
     """
     export, output = Export(spark, data_dir), Output(spark, output_dir, "salaries-append")
-    warehouse = _open_warehouse(output, export["salaries"], database)
+    warehouse = _open_warehouse(output, "appended", export["salaries"], database)
     schema = with_types(TABLES["salaries"].schema, record_id=BIGINT)
     warehouse.create("salaries", schema)
     if not warehouse.is_filled("salaries"):
@@ -97,9 +97,12 @@ def salaries_bulk_append(
 def colocated_salary_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store postings and salaries bucketed by job, and read each company's pay range off them."""
+    """Store postings and salaries bucketed by job, and read each company's pay range off them.
+
+    Writes `colocated/postings` and `colocated/salaries`, which then join without a shuffle.
+    """
     export, output = Export(spark, data_dir), Output(spark, output_dir, "colocated-join")
-    warehouse = _open_warehouse(output, export["postings"], database)
+    warehouse = _open_warehouse(output, "colocated", export["postings"], database)
 
     def store(name: str) -> DataFrame:
         stored = warehouse.store(name, export[name]).where(F.col("job_id").isNotNull())
@@ -114,6 +117,8 @@ def _cleaned_files(output: Output, name: str) -> str:
     return output.path(f"cleaned/{name}")
 
 
-def _open_warehouse(output: Output, largest: DataFrame, database: str | None) -> Warehouse:
+def _open_warehouse(
+    output: Output, name: str, largest: DataFrame, database: str | None
+) -> Warehouse:
     buckets = bucket_count(input_bytes(largest))
-    return Warehouse(output.spark, output.path("warehouse"), buckets, database)
+    return Warehouse(output.spark, output.path(name), buckets, database)

@@ -11,6 +11,9 @@ log = logging.getLogger(__name__)
 
 REPORT_ROWS_LOGGED = 20
 
+# The folder with a small file for every result that a job has written.
+CLAIMS = "_written"
+
 
 class Output:
     """Named results under one folder. Writing a name again replaces that result and no other.
@@ -20,23 +23,35 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
         self.spark = spark
+        self.job = job
         self.folder = str(folder).rstrip("/") if folder else workspace.new_folder(spark, job)
         log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
-        """Where the result of that name lies."""
-        return f"{self.folder}/{name}"
+        """Where to write the result of that name.
+
+        Raises:
+            FileExistsError: If something lies there that no job wrote, and so must not be replaced.
+        """
+        path, claim = f"{self.folder}/{name}", f"{self.folder}/{CLAIMS}/{name}"
+        if files.exists(self.spark, path) and not files.exists(self.spark, claim):
+            raise FileExistsError(
+                f"{path} was not written by jobtide; choose another output folder"
+            )
+        files.remember(self.spark, claim, self.job)
+        return path
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as Parquet and return the stored copy."""
-        rows.write.options(**files.MARK_COMMITS).parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        path = self.path(name)
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as headerless CSV and return what the files hold."""
-        csv_files.write_csv(rows, self.path(name))
-        stored = csv_files.read_by_position(self.spark, self.path(name), rows.schema)
-        return stored.select(*rows.columns)
+        path = self.path(name)
+        csv_files.write_csv(rows, path)
+        return csv_files.read_by_position(self.spark, path, rows.schema).select(*rows.columns)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a short summary as a table, and show it in the log."""

@@ -3,6 +3,7 @@
 import hashlib
 import math
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ class Warehouse:
             raise ValueError(f"not a database name: {self.database!r}")
         location = _quoted(self.folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        # Tables are replaced and dropped by name, so the database must be this folder's own.
+        found_at = files.absolute(
+            spark, unquote(spark.catalog.getDatabase(self.database).locationUri)
+        )
+        if found_at != self.folder:
+            raise ValueError(f"the database {self.database} already exists at {found_at}")
 
     def create(self, name: str, schema: StructType, drop_first: bool = False) -> None:
         """Create a table if it is absent, distributed and sorted as `TABLES` declares."""

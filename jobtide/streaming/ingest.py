@@ -17,10 +17,10 @@ from jobtide.workspace import cached, concurrently
 QUARANTINE = "quarantine"
 
 
-def landed_table(spark: SparkSession, output_dir: str, name: str) -> StreamTable:
+def landed_table(output: Output, name: str) -> StreamTable:
     """One of the tables that `stream_ingest` fills: a topic's, or the quarantine."""
     schema = feed.REJECT_SCHEMA if name == QUARANTINE else feed.record_schema(name)
-    return StreamTable(spark, f"{output_dir}/{name}", schema)
+    return StreamTable(output.spark, output.path(name), schema)
 
 
 def stream_ingest(
@@ -38,7 +38,7 @@ def stream_ingest(
     run = StreamRun(spark, "ingest", data_dir, output_dir, checkpoint_dir, intake)
     checked = feed.check_records(once_per_key(run.source(FEED), "record_id"))
     run.for_each_batch(checked, partial(_land, run.output))
-    return landed_table(spark, run.output.folder, "postings").read()
+    return landed_table(run.output, "postings").read()
 
 
 def stream_dedup(
@@ -63,7 +63,7 @@ def _land(output: Output, batch: DataFrame, batch_id: int) -> None:
 
     def append(name: str) -> None:
         rows = feed.rejected(batch) if name == QUARANTINE else feed.accepted(batch, name)
-        landed_table(output.spark, output.folder, name).append(rows, batch_id)
+        landed_table(output, name).append(rows, batch_id)
 
     with cached(batch):
         targets = batch.select(F.when(F.isnull("reason"), F.col("topic")).otherwise(QUARANTINE))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from jobtide.functions.dates import DAY_SECONDS
 from jobtide.operators import cleaning
@@ -14,9 +15,17 @@ from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.streaming.repeats import MAX_DISORDER, once_per_delivery
 from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
-from jobtide.streaming.tables import Totals
+from jobtide.streaming.tables import StreamTable, Totals
 from jobtide.workspace import stage
 
+MENTIONS = columns(
+    job_id=BIGINT,
+    company_id=BIGINT,
+    title=TEXT,
+    remote_allowed=BooleanType(),
+    skill_abr=TEXT,
+    listed_seconds=BIGINT,
+)
 WINDOW_COUNTS = columns(
     window_start=TIMESTAMP, window_end=TIMESTAMP, skill_abr=TEXT, mention_count=BIGINT
 )
@@ -39,11 +48,14 @@ def stream_clean_enrich(
 ) -> DataFrame:
     """Clean postings as they arrive, and append a row per skill to the table `mentions`."""
     run = StreamRun(spark, "clean-enrich", data_dir, output_dir, checkpoint_dir, intake)
-    job_skills = Export(spark, data_dir)["job_skills"]
-    # Both sides reach this join straight from a shuffle, so adaptive execution splits a hot job.
-    mentions = dated_postings(run.source("postings")).join(job_skills, "job_id")
-    order = ("job_id", "company_id", "title", "remote_allowed", "skill_abr", "listed_seconds")
-    return run.append_to("mentions", mentions.select(*order))
+    mentions = StreamTable(spark, run.output.path("mentions"), MENTIONS)
+
+    def enrich(postings: DataFrame, batch_id: int) -> None:
+        job_skills = Export(spark, data_dir)["job_skills"]
+        mentions.append(_with_skills(postings, job_skills), batch_id)
+
+    run.for_each_batch(dated_postings(run.source("postings")), enrich)
+    return mentions.read()
 
 
 def stream_skill_trends(
@@ -78,7 +90,7 @@ def window_counts(postings: DataFrame, job_skills: DataFrame, window_days: int)
     """Mentions per sliding window and skill. Days are counted first, and only then fanned out."""
     midnight = F.col("listed_seconds") - F.col("listed_seconds") % DAY_SECONDS
     listings = tally(postings.select("job_id", F.timestamp_seconds(midnight).alias("day")), "_rows")
-    mentions = balanced_join(job_skills, stage(listings, "listings"), "job_id", "inner")
+    mentions = _with_skills(listings, job_skills)
     daily = mentions.groupBy("day", "skill_abr").agg(F.sum("_rows").alias("_mentions"))
     return (
         daily.groupBy(F.window("day", f"{window_days} days", "1 day"), "skill_abr")
@@ -129,3 +141,8 @@ def stream_posting_skill_join(
         "skill_abr",
     )
     return run.append_to("pairs", pairs)
+
+
+def _with_skills(batch: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Join a batch to the standing links. Staged, a small batch spares them their shuffle."""
+    return balanced_join(job_skills, stage(batch, "arrived"), "job_id", "inner")

@@ -58,13 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
     Costs more than `checkpoint`, but later steps can prune columns and know the table's size.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     _passing_stages.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

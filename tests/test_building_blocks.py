@@ -62,6 +62,17 @@ def test_a_third_of_the_rows_on_one_key_is_spread(
     assert largest_partition_share(joins.balanced_join(left, right, "key")) < 0.1
 
 
+def test_rows_that_one_join_multiplies_are_spread_in_the_next(
+    spark, configure, no_broadcast, all_partitions
+):
+    configure("spark.sql.shuffle.partitions", 32)
+    jobs = spark.range(20_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("owner"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    offers, owners = spark.range(20_000, numPartitions=24).select(key), jobs.select("owner")
+    joined = joins.JoinChain(jobs, "key").join(offers).then_on("owner").look_up(owners).rows()
+    assert largest_partition_share(joined) < 0.15
+
+
 def test_keys_may_be_lists(spark, no_broadcast):
     left = keyed(spark, 200, "a", 1).withColumn("key", F.array("key"))
     table = left.groupBy("key").count()

@@ -79,7 +79,8 @@ def test_a_record_is_rejected_for_the_first_reason_that_applies(spark):
 
 
 def test_kafka_messages_become_feed_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    place = "topic string, partition int, offset long"
+    schema = f"key binary, value binary, {place}, timestamp timestamp"
     sent = [(key, "1,é".encode(), "skills", 0, 5, made_up.NOON) for key in (b"42", None)]
     records = feed.from_kafka(frame(spark, sent, schema))
     assert records.dtypes == [(field.name, field.dataType.simpleString()) for field in FEED_SCHEMA]
@@ -153,6 +154,13 @@ def test_exported_reports_list_the_highest_counts_first(spark, odd_dir, tiny_dir
     assert rows(report) == rows(skills.skills_by_title(spark, tiny_dir))
 
 
+def test_a_job_replaces_only_what_a_job_wrote(spark, odd_dir, tmp_path):
+    (tmp_path / "load_errors").write_text("someone's own file")
+    with pytest.raises(FileExistsError, match="load_errors"):
+        loading.load_errors(spark, odd_dir, tmp_path)
+    assert (tmp_path / "load_errors").read_text() == "someone's own file"
+
+
 def test_tolerantly_loaded_tables_hold_the_raw_text_of_malformed_records(spark, tmp_path):
     bodies = ["1,SQL", "x,SQL", "2", "", None]
     messages = [message(index, "job_skills", body) for index, body in enumerate(bodies)]

@@ -125,8 +125,9 @@ def test_every_record_lands_once_in_its_table_or_in_quarantine(spark, odd_dir, t
         topic: f"SELECT DISTINCT * FROM ({records(topic)})"
         for topic in ("postings", "salaries", "benefits")
     }
+    output = Output(spark, replay.output, "test")
     for name, sql in (expected | {"quarantine": LOAD_ERRORS_SQL}).items():
-        assert_matches_sql(ingest.landed_table(spark, replay.output, name).read(), odd_dir, sql)
+        assert_matches_sql(ingest.landed_table(output, name).read(), odd_dir, sql)
 
 
 def test_a_batch_leaves_no_staged_tables_behind(spark, odd_dir, tmp_path):

@@ -69,6 +69,12 @@ def test_a_table_keeps_its_buckets_in_another_catalog(spark, data_dir, tmp_path)
         assert rows(stored) == [(job_id, links.where(wanted).count())]
 
 
+def test_another_folders_database_is_left_alone(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/first", buckets=4, database="taken")
+    with pytest.raises(ValueError, match="already exists"):
+        Warehouse(spark, f"{tmp_path}/second", buckets=4, database="taken")
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, data_dir, tmp_path, no_broadcast):
     export, warehouse = Export(spark, data_dir), Warehouse(spark, str(tmp_path), buckets=4)
     stored = [warehouse.store(name, export[name]) for name in ("postings", "salaries")]
