@@ -39,12 +39,12 @@ def row_hash(*values: Column | str) -> Column:
 
 
 def fingerprint(name: str, *values: Column | str) -> dict[str, Column]:
-    """`<name>_1` and `<name>_2`: two independent `row_hash` columns that identify the values.
+    """`<name>_1` and `<name>_2`: two independent hashes that tell the versions of a key apart.
 
-    With 128 bits, the chance of any collision among a trillion rows is below 1e-14, at a fraction
-    of the cost of a `digest`.
+    With 128 bits a chance collision is negligible even among a trillion versions, at a fraction of
+    the cost of a `digest`.
     """
-    return {f"{name}_{half}": row_hash(F.lit(half), *values) for half in (1, 2)}
+    return {f"{name}_1": row_hash(F.lit(1), *values), f"{name}_2": F.xxhash64(F.lit(2), *values)}
 
 
 def priority(purpose: str, seed: int, *values: Column | str) -> Column:

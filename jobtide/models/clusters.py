@@ -1,7 +1,7 @@
 """Grouping jobs by their skill profile with k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +11,8 @@ from jobtide.operators.ranking import number_rows, top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.workspace import checkpoint, spread
 
-# Every task holds all centres, each with one number per skill name.
-MAX_VOCABULARY = 2**18
+# Every task holds all centres, each with one number per dimension.
+MAX_DIMENSIONS = 2**18
 MAX_ITERATIONS = 100
 MAX_STARTS = 10
 
@@ -29,9 +29,7 @@ def cluster_sets(
     set_count = sets.count()
     if set_count <= clusters:
         return number_rows(sets, ["skills"], "cluster", start=0)
-    encoder = CountVectorizerModel.from_vocabulary(
-        _vocabulary(skills), inputCol="skills", outputCol="features", binary=True
-    )
+    encoder = _vector_encoder(skills)
     # In a fixed order, so that the seed picks the same first centres in every run.
     points = checkpoint(encoder.transform(spread(sets, set_count).sortWithinPartitions("skills")))
     return _fit(points, clusters, seed).transform(points).drop("features")
@@ -68,8 +66,10 @@ def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     return model
 
 
-def _vocabulary(skills: DataFrame) -> list[str]:
-    names = skills.select("skill_name").dropna().distinct().take(MAX_VOCABULARY + 1)
-    if len(names) > MAX_VOCABULARY:
-        raise ValueError(f"cannot cluster over more than {MAX_VOCABULARY} skill names")
-    return sorted(row.skill_name for row in names)
+def _vector_encoder(skills: DataFrame) -> CountVectorizerModel | HashingTF:
+    """Gives each skill name a dimension, unless there are so many that they have to share."""
+    names = skills.select("skill_name").dropna().distinct().take(MAX_DIMENSIONS + 1)
+    settings = {"inputCol": "skills", "outputCol": "features", "binary": True}
+    if len(names) > MAX_DIMENSIONS:
+        return HashingTF(numFeatures=MAX_DIMENSIONS, **settings)
+    return CountVectorizerModel.from_vocabulary(sorted(name for (name,) in names), **settings)

@@ -7,7 +7,7 @@ combine before the shuffle, and probing it is an equi-join on the word.
 import math
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,6 @@ WORD_BITS = 64
 BIT_INDEX_WIDTH = 6
 
 
-class Cell(NamedTuple):
-    """A word of the filter, and the bits of it that a value sets."""
-
-    word: Column
-    mask: Column
-
-
 @dataclass(frozen=True)
 class PortableLayout:
     """Hash `i` sets bit `MD5("<value>_<i>") mod size`, which any other system can reproduce."""
@@ -35,11 +28,24 @@ class PortableLayout:
     size: int = 10_000
     hashes: int = 5
 
-    def cells(self, value: Column) -> list[Cell]:
-        """One cell per hash."""
-        digests = [F.md5(F.concat(value, F.lit(f"_{index}"))) for index in range(self.hashes)]
-        positions = [md5_modulo(hashed, self.size) for hashed in digests]
-        return [Cell(F.shiftright(at, BIT_INDEX_WIDTH), _single_bit(at)) for at in positions]
+    def __post_init__(self) -> None:
+        if self.hashes < 1:
+            raise ValueError("a filter needs at least one hash")
+
+    @property
+    def marks_per_value(self) -> int:
+        """One for each hash."""
+        return self.hashes
+
+    def marks(self, values: DataFrame, column: str) -> DataFrame:
+        """Each value with every `word` of the filter that it touches, and the `mask` there."""
+        hashed = values.withColumn("_index", F.explode(F.lit(list(range(self.hashes)))))
+        position = md5_modulo(F.md5(F.concat_ws("_", column, "_index")), self.size)
+        return hashed.select(column, position.alias("_at")).select(
+            column,
+            F.shiftright("_at", BIT_INDEX_WIDTH).alias("word"),
+            _single_bit(F.col("_at")).alias("mask"),
+        )
 
 
 @dataclass(frozen=True)
@@ -51,17 +57,21 @@ class BlockedLayout:
 
     words: int
     hashes: int = 6
+    marks_per_value: ClassVar[int] = 1
 
     @classmethod
     def for_values(cls, count: int, bits_per_value: int = 16) -> "BlockedLayout":
         """A layout for up to `count` values; the default lets about 0.4% of other values pass."""
         return cls(max(1, math.ceil(count * bits_per_value / WORD_BITS)))
 
-    def cells(self, value: Column) -> list[Cell]:
-        """A single cell."""
-        bits = [_single_bit(F.xxhash64(F.lit(index), value)) for index in range(self.hashes)]
-        word = F.pmod(F.xxhash64(value), self.words)
-        return [Cell(word, reduce(lambda a, b: a.bitwiseOR(b), bits))]
+    def marks(self, values: DataFrame, column: str) -> DataFrame:
+        """Each value with its one `word` of the filter, and the `mask` of its bits."""
+        bits = [_single_bit(F.xxhash64(F.lit(index), column)) for index in range(self.hashes)]
+        return values.select(
+            column,
+            F.pmod(F.xxhash64(column), self.words).alias("word"),
+            reduce(lambda a, b: a.bitwiseOR(b), bits).alias("mask"),
+        )
 
 
 Layout = PortableLayout | BlockedLayout
@@ -69,13 +79,8 @@ Layout = PortableLayout | BlockedLayout
 
 def build(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
     """The filter of a column's non-null values: `word` and `bits`, for each word with a set bit."""
-    cells = [
-        F.struct(
-            word.alias("word"), mask.alias("bits")
-        ) for word, mask in layout.cells(F.col(column))
-    ]
-    marks = rows.where(F.col(column).isNotNull()).select(F.inline(F.array(*cells)))
-    return merge(marks)
+    marks = layout.marks(rows.where(F.isnotnull(column)), column)
+    return merge(marks.select("word", F.col("mask").alias("bits")))
 
 
 def merge(words: DataFrame) -> DataFrame:
@@ -92,16 +97,11 @@ def set_positions(words: DataFrame) -> DataFrame:
 
 def passing_values(rows: DataFrame, column: str, words: DataFrame, layout: Layout) -> DataFrame:
     """The distinct values of a column that the filter may hold. Each is hashed only once."""
-    cells = layout.cells(F.col(column))
-    values = rows.select(column).dropna().distinct()
-    probes = [F.struct(word.alias("word"), mask.alias("_mask")) for word, mask in cells]
-    found = values.select(
-        column, F.inline(F.array(*probes))
-    ).join(broadcast_if_small(words), "word")
-    hits = found.where(F.col("bits").bitwiseAND(F.col("_mask")) == F.col("_mask")).select(column)
-    if len(cells) == 1:
-        return hits
-    return hits.groupBy(column).count().where(F.col("count") == len(cells)).select(column)
+    marks = layout.marks(rows.select(column).dropna().distinct(), column)
+    hits = marks.join(broadcast_if_small(words), "word").where("bits & mask = mask")
+    if layout.marks_per_value > 1:
+        hits = hits.groupBy(column).count().where(F.col("count") == layout.marks_per_value)
+    return hits.select(column)
 
 
 def probe(rows: DataFrame, column: str, words: DataFrame, layout: Layout, flag: str) -> DataFrame:

@@ -24,15 +24,15 @@ from jobtide.functions.hashing import priority
 from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.operators.similarity import jaccard_distance
+from jobtide.operators.similarity import distance_from_sizes, jaccard_distance
 from jobtide.operators.sizing import shuffle_partitions
 from jobtide.workspace import checkpoint, stage
 
 EXACT_SIZE = 10
 MINHASH_ORDERS = 64
 
-# A set's entry under one subset, which is named by the XOR of its members. The lowest ranks lead.
-ENTRY = ("subset", "rank", "set_id", "own_jobs")
+# A set's entry under one subset, the XOR of its `shared` members. The lowest ranks lead.
+ENTRY = ("subset", "shared", "rank", "set_id", "size", "own_jobs")
 
 
 def nearest_for_all(
@@ -59,11 +59,11 @@ def nearest_for_all(
 
     # A set becomes many rows next, so its few bytes say little about the tasks that it needs.
     dealt = sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
-    small = F.size("members") <= exact_size
+    small = F.col("size") <= exact_size
     filed = _under_all_subsets(dealt.where(small), exact_size, max_distance).unionByName(
         _under_minhash_prefixes(dealt.where(~small), orders, seed)
     )
-    pairs = _candidate_pairs(checkpoint(filed), needed)
+    pairs = _worth_measuring(_meetings(checkpoint(filed), needed), count, max_distance, exact_size)
     nearest = _nearest_jobs(pairs, sets, needed, max_distance)
 
     others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
@@ -80,6 +80,7 @@ def _distinct_sets(jobs: DataFrame, needed: int) -> DataFrame:
     lowest = top_rows_per_group(jobs, ["members"], ["job_id"], needed)
     return lowest.groupBy("members").agg(
         F.min("job_id").alias("set_id"),
+        F.size("members").alias("size"),
         F.collect_list("job_id").alias("job_ids"),
         F.count("*").alias("own_jobs"),
     )
@@ -87,16 +88,17 @@ def _distinct_sets(jobs: DataFrame, needed: int) -> DataFrame:
 
 def _under_all_subsets(sets: DataFrame, max_size: int, max_distance: float) -> DataFrame:
     """The entries of small sets, ranked by the size of the set."""
-    size = F.size("members")
+    size, shared = F.col("size"), F.bit_count("_mask")
     masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), size) - 1)
     chosen = [
         F.when(F.bit_get("_mask", F.lit(index)) == 1, F.get("members", index)).otherwise(0)
         for index in range(max_size)
     ]
+    subset = reduce(lambda a, b: a.bitwiseXOR(b), chosen)
     return (
         sets.withColumn("_mask", F.explode(masks))
-        .where(1 - F.bit_count("_mask") / size <= max_distance)
-        .withColumns({"subset": reduce(lambda a, b: a.bitwiseXOR(b), chosen), "rank": size})
+        .where(distance_from_sizes(size, shared, shared) <= max_distance)
+        .withColumns({"subset": subset, "shared": shared, "rank": size})
         .select(*ENTRY)
     )
 
@@ -114,35 +116,59 @@ def _under_minhash_prefixes(sets: DataFrame, orders: int, seed: int) -> DataFram
     prefixes = F.aggregate(in_order, F.array(F.lit(0)).cast("array<bigint>"), extend)
     return (
         sets.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .withColumn("subset", F.explode(F.slice(prefixes, 2, F.size("members"))))
+        .select("*", F.posexplode(prefixes).alias("shared", "subset"))
+        .where(F.col("shared") > 0)
         .withColumn("rank", F.shiftrightunsigned(priority("turn", seed, "subset", "set_id"), 1))
         .select(*ENTRY)
         .distinct()
     )
 
 
-def _candidate_pairs(filed: DataFrame, needed: int) -> DataFrame:
-    """Each set that has too few jobs of its own, with the leaders of each of its subsets."""
-    leaders = top_rows_per_group(filed.drop("own_jobs"), ["subset"], ["rank", "set_id"], needed)
-    leaders = leaders.groupBy("subset").agg(F.collect_list("set_id").alias("leaders"))
-    shared = stage(leaders.where(F.size("leaders") > 1), "subset-leaders")
-    seeking = filed.where(F.col("own_jobs") < needed).select("subset", "set_id")
-    pairs = look_up(seeking, shared, "subset", "inner")
-    return pairs.select("set_id", F.explode("leaders").alias("partner_id"))
+def _meetings(filed: DataFrame, needed: int) -> DataFrame:
+    """Each entry of a set with too few jobs of its own, with each other leader of its subset."""
+    contenders = filed.select("subset", "rank", "set_id", "size")
+    partner = F.struct(F.col("set_id").alias("partner_id"), F.col("size").alias("partner_size"))
+    leaders = (
+        top_rows_per_group(contenders, ["subset"], ["rank", "set_id"], needed)
+        .groupBy("subset")
+        .agg(F.collect_list(partner).alias("leaders"))
+        .where(F.size("leaders") > 1)
+    )
+    seeking = filed.where(F.col("own_jobs") < needed)
+    return (
+        look_up(seeking, stage(leaders, "subset-leaders"), "subset", "inner")
+        .select("set_id", "size", "shared", F.inline("leaders"))
+        .where(F.col("partner_id") != F.col("set_id"))
+    )
+
+
+def _worth_measuring(
+    meetings: DataFrame, count: int, max_distance: float, exact_size: int
+) -> DataFrame:
+    """The distinct pairs of `set_id` and `partner_id` whose members need comparing.
+
+    Small sets meet their nearest partners under all that they share, so sizes alone rank those.
+    """
+    pair = ["set_id", "partner_id"]
+    both_small = F.greatest("size", "partner_size") <= exact_size
+    at_most = distance_from_sizes(F.col("size"), F.col("partner_size"), F.col("shared"))
+    near = meetings.where(both_small & (at_most <= max_distance))
+    bounds = near.groupBy(*pair).agg(F.min(at_most).alias("at_most"))
+    best = top_rows_per_group(bounds, ["set_id"], ["at_most", "partner_id"], count, shards=1)
+    return best.select(*pair).unionByName(meetings.where(~both_small).select(*pair).distinct())
 
 
 def _nearest_jobs(pairs: DataFrame, sets: DataFrame, needed: int, max_distance: float) -> DataFrame:
     """Per set of `members`: the `nearest` jobs in order, its own included."""
     own = sets.select("set_id", F.col("set_id").alias("partner_id"))
     partners = sets.withColumnsRenamed({"set_id": "partner_id", "members": "partner_members"})
-    distance = jaccard_distance(F.col("members"), F.col("partner_members"))
     # A popular leader is a hot key, in a join of two plain shuffles that adaptive execution splits.
     measured = (
         pairs.unionByName(own)
-        .distinct()
         .join(partners, "partner_id")
         .join(sets.select("set_id", "members"), "set_id")
-        .select("set_id", distance.alias("distance"), F.explode("job_ids").alias("similar_job_id"))
+        .withColumn("distance", jaccard_distance(F.col("members"), F.col("partner_members")))
+        .select("set_id", "distance", F.explode("job_ids").alias("similar_job_id"))
     )
     order = ["distance", "similar_job_id"]
     best = top_rows_per_group(measured, ["set_id"], order, needed, shards=1)

@@ -15,10 +15,14 @@ from jobtide.operators.sampling import DEFAULT_SEED
 SIGNATURE_LENGTH = 3
 
 
+def distance_from_sizes(a: Column, b: Column, shared: Column) -> Column:
+    """One minus the shared members over the members of either, given how many each set has."""
+    return 1 - shared / (a + b - shared)
+
+
 def jaccard_distance(a: Column, b: Column) -> Column:
-    """One minus the shared members over the members of either, for arrays without repeats."""
-    shared = F.size(F.array_intersect(a, b))
-    return 1 - shared / (F.size(a) + F.size(b) - shared)
+    """The distance between two arrays without repeats."""
+    return distance_from_sizes(F.size(a), F.size(b), F.size(F.array_intersect(a, b)))
 
 
 def with_signatures(

@@ -18,11 +18,6 @@ from jobtide.workspace import checkpoint, stage
 DEFAULT_WANTED = ("Python", "SQL")
 
 
-def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct skill names, numbered from 0 in order."""
-    return skills.vocabulary(Export(spark, data_dir)["skills"])
-
-
 def skill_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each job's skills as a sparse 0/1 vector. Writes the table `vocabulary` that explains it."""
     export, output = Export(spark, data_dir), Output(spark, output_dir, "skill-vectors")

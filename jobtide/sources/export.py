@@ -87,7 +87,9 @@ def _read_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
     # Fields are read as text and typed here, because Spark's reader refuses ids like `4217.0`.
     as_text = columns(**dict.fromkeys([*schema.names, RAW_RECORD], TEXT))
     reader.schema(as_text).options(**csv_files.READ_OPTIONS)
-    fields = reader.csv(path, header=True, columnNameOfCorruptRecord=RAW_RECORD)
+    fields = reader.csv(
+        path, header=True, enforceSchema=False, columnNameOfCorruptRecord=RAW_RECORD
+    )
     typed = {
         field.name: to_declared_type(F.col(field.name), field.dataType) for field in schema
     }

@@ -44,18 +44,13 @@ def rows(frame: DataFrame) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """Fail unless `frame` is what `sql` gives."""
+    """Fail unless `frame` is what `sql` gives, but for row order and floating-point error."""
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
     assert _plain_schema(actual) == _plain_schema(expected), (actual.schema, expected.schema)
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Fail unless both hold the same rows, but for order and floating-point error."""
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
+    assert len(actual) == len(expected), f"{data_dir}: {len(actual)} rows, not {len(expected)}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         same = got == wanted or all(_close(a, b) for a, b in zip(got, wanted, strict=True))
-        assert same, f"{got} != {wanted}"
+        assert same, f"{data_dir}: {got} != {wanted}"
 
 
 def _plain_type(data_type: pa.DataType) -> pa.DataType:

@@ -3,20 +3,24 @@
 import pytest
 
 from jobtide.cli import jobs
+from jobtide.workspace import concurrently
 from tests.compare import assert_matches_sql, statement_of
 
 EXACT_JOBS = {name: job for name, job in jobs().items() if statement_of(job)}
 
 
 def test_the_statements_are_found():
-    assert len(EXACT_JOBS) >= 68
+    assert len(EXACT_JOBS) >= 67
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    job, folder = EXACT_JOBS[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, statement_of(job))
+def test_job_matches_its_sql(spark, data_dir, odd_dir, empty_dir, name):
+    job = EXACT_JOBS[name]
+
+    def check(folder):
+        assert_matches_sql(job(spark, folder), folder, statement_of(job))
+
+    concurrently(spark, check, [data_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize(

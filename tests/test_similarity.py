@@ -7,11 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from jobtide.models import clusters
 from jobtide.operators import neighbours
 from jobtide.operators.similarity import SkillIndex, with_signatures
 from jobtide.plans import similarity
 from jobtide.plans.preparation_sql import SKILL_SETS_SQL
-from tests.compare import rows, sql_rows
+from jobtide.plans.similarity_sql import SKILL_VOCABULARY_SQL
+from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.made_up import frame, write_tables
 
 SETS = "job_id bigint, skills array<string>"
@@ -79,6 +81,11 @@ def test_neighbours_of_large_sets_are_mostly_found(spark, size):
     assert neighbour_recall(sets, rows(neighbours.nearest_for_all(frame(spark, sets, SETS)))) > 0.95
 
 
+def test_the_vocabulary_is_delivered_with_the_vectors(spark, odd_dir, tmp_path):
+    similarity.skill_vectors(spark, odd_dir, tmp_path)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/vocabulary"), odd_dir, SKILL_VOCABULARY_SQL)
+
+
 def test_signatures_follow_the_sets(spark, tiny_dir):
     signed = rows(similarity.minhash_signatures(spark, tiny_dir))
     assert [row[:2] for row in signed] == sql_rows(tiny_dir, SKILL_SETS_SQL)
@@ -136,6 +143,11 @@ def test_clusters_are_settled_and_tighter_than_the_whole(spark, request, tables,
         assert list(top_skills) == sorted(held, key=lambda name: (-held[name], name))[:5]
 
 
+def test_too_many_names_for_a_dimension_each_are_still_clustered(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_DIMENSIONS", 32)
+    assert {job[2] for job in rows(similarity.skill_clusters(spark, tiny_dir))} == set(range(8))
+
+
 def test_few_sets_each_get_a_cluster(spark, tmp_path):
     links = [(1, "A"), (2, "A"), (3, "B")]
     folder = write_tables(tmp_path, skills=[("A", "a"), ("B", "b")], job_skills=links)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from jobtide.plans import loading, preparation, quality, skills
@@ -140,6 +141,12 @@ def test_other_jobs_fail_on_a_missing_input(spark, damaged_dir):
         preparation.clean_postings(spark, damaged_dir)
 
 
+def test_a_header_with_other_columns_is_an_error(spark, tmp_path):
+    (tmp_path / "skills.csv").write_text("skill_name,skill_abr\nBaking,BAKE\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        Export(spark, tmp_path)["skills"].collect()
+
+
 def test_skill_reports_survive_damaged_inputs(spark, damaged_dir, tmp_path):
     assert skills.skill_reports_export(spark, damaged_dir, tmp_path / "out").count() == 0
     assert exported(tmp_path / "out" / "skill_demand") == [["SQL", "Two\nlines", "3", "1"]]
