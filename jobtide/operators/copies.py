@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import fingerprint
+from jobtide.operators.sizing import shuffle_partitions
 
 COPIES = "copies"
 COPY_NUMBER = "copy_number"
@@ -34,7 +35,7 @@ def untally(tallied: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame
     later_chunks = (
         tallied.where(F.col(COPIES) > chunk_size)
         .withColumn("_start", F.explode(later_starts))
-        .repartition(tallied.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(tallied.sparkSession))
     )
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk_size - 1), last))
     chunks = first_chunks.unionByName(later_chunks)

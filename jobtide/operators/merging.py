@@ -7,6 +7,7 @@ and head-count snapshot, so a job weighs as often as it combines. `one_row_per_j
 All joins on the job come before all joins on the company, so that postings move twice at most.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -125,6 +126,21 @@ def wide_measures(tables: Tables) -> DataFrame:
     return rows.select("job_id", "company_id", *MEASURE_COLUMNS).fillna(0, subset=MEASURE_COLUMNS)
 
 
+def first_wide_measures(tables: Tables, count: int) -> DataFrame:
+    """The first `count` rows of `wide_measures` by `job_id`, nulls last, and then by the measures.
+
+    Every job has a row, so these all belong to the `count` lowest ids, and only those are merged.
+    """
+    postings = tables["postings"]
+    lowest = postings.select("job_id").dropna().distinct().orderBy("job_id").limit(count)
+    jobs, last_id = lowest.agg(F.count("*"), F.max("job_id")).first()
+    if jobs == count:
+        needed = F.col("job_id") <= last_id
+        of_jobs = ("postings", "salaries", "job_industries")
+        tables = ChainMap({name: tables[name].where(needed) for name in of_jobs}, tables)
+    return wide_measures(tables).orderBy(F.asc_nulls_last("job_id"), *MEASURE_COLUMNS).limit(count)
+
+
 def feature_table(tables: Tables) -> DataFrame:
     """The offered median salary and six features, for each combination of the raw tables' rows.
 

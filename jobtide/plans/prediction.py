@@ -33,7 +33,10 @@ SHORT_FEATURE_NAMES = {
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the forest's four categorical features, numbered by frequency."""
+    """The values of the forest's four categorical features, numbered by frequency.
+
+    `encoding.with_category_indices` applies the numbers, giving unseen values the next free one.
+    """
     return encoding.number_categories(_features(spark, data_dir), CATEGORY_FEATURES)
 
 

@@ -1,12 +1,12 @@
 """What the data holds and how far it can be trusted: audits of the raw tables, and profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators import audits, merging, profiling
 from jobtide.operators.merging import MEASURE_COLUMNS
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
+from jobtide.workspace import side_by_side
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,11 @@ def market_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = Output(spark, output_dir, "market-profile")
     profile = output.report("market_profile", _measures_profile(spark, data_dir))
-    output.report("salary_stats", profiling.salary_statistics(profile))
-    output.report("headline_stats", profiling.headline_statistics(profile))
+    side_by_side(
+        spark,
+        lambda: output.report("salary_stats", profiling.salary_statistics(profile)),
+        lambda: output.report("headline_stats", profiling.headline_statistics(profile)),
+    )
     return profile
 
 
@@ -54,8 +57,7 @@ def describe_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_head(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
     """A quick look: the profile of the wide table's first rows in the order of their job ids."""
-    measures = merging.wide_measures(Export(spark, data_dir))
-    head = measures.orderBy(F.asc_nulls_last("job_id"), *MEASURE_COLUMNS).limit(rows)
+    head = merging.first_wide_measures(Export(spark, data_dir), rows)
     return profiling.profile(head, MEASURE_COLUMNS)
 
 

@@ -25,7 +25,7 @@ def cleaned_files_export(
     """Clean all eleven tables and write the CSV files that the warehouse loads.
 
     Writes one headerless folder `cleaned/<table>` each. Returns, per table, the rows read and
-    written and the null values left, counted while the files are written.
+    written and the null values left.
     """
     export, output = Export(spark, data_dir), Output(spark, output_dir, "cleaned-files")
 

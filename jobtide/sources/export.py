@@ -53,11 +53,10 @@ class Export(Mapping[str, DataFrame]):
         """
         return self._read(name, self.spark.read)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, **options: int) -> DataFrame:
         """The rows of a table, or of the feed, as its files arrive."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would pass over a file that is dated a week before the newest one.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **options)
         return self._read(name, reader).drop(RAW_RECORD)
 
     def load_tolerantly(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:

@@ -114,7 +114,7 @@ def stream_posting_skill_join(
     Either may come first. Records are held only until the watermark has passed their last chance.
     """
     run = StreamRun(spark, "posting-skill-pairs", data_dir, output_dir, checkpoint_dir, intake)
-    messages = run.source(FEED)
+    messages = run.source(FEED, needs_order=True)
 
     def side(topic: str, column: str) -> DataFrame:
         records = feed.records_of(messages, topic).where(F.col("job_id").isNotNull())

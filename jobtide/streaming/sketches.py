@@ -4,6 +4,8 @@ Each batch summarises the previous summary together with its own rows, using the
 and publishes the result as the next snapshot. That snapshot is all the state there is.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.streaming.tables import StreamTable
 from jobtide.workspace import cached
 
+log = logging.getLogger(__name__)
+
 SAMPLE = columns(job_id=BIGINT, title=TEXT, company_id=BIGINT)
 
 # `time` is in microseconds since 1970.
@@ -61,11 +65,19 @@ def stream_dgim(
     span = days * DAY_SECONDS * 1_000_000
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(buckets.read(after_batch=batch_id - 1).unionByName(batch)) as events:
-            now = events.agg(F.max("time")).first()[0] or 0
-            buckets.replace(dgim.summarise(events, ["skill_abr"], now, span), batch_id)
+        held = buckets.read(after_batch=batch_id - 1)
+        with cached(batch):
+            reached = held.agg(F.max("time")).scalar()
+            now, early = batch.agg(
+                F.greatest(F.max("time"), reached), F.min("time") < reached
+            ).first()
+            if early:
+                log.warning("batch %d is out of time order; estimates may be off by more", batch_id)
+            summary = dgim.summarise(held.unionByName(batch), ["skill_abr"], now or 0, span)
+            buckets.replace(summary, batch_id)
 
-    links = feed.records_of(run.source(FEED), "job_skills").dropna(subset="skill_abr")
+    messages = run.source(FEED, needs_order=True)
+    links = feed.records_of(messages, "job_skills").dropna(subset="skill_abr")
     mentions = links.withColumns({"time": F.unix_micros("received_at"), "size": F.lit(1)})
     run.for_each_batch(mentions.select(*BUCKETS.names), advance)
     return buckets.read().groupBy("skill_abr").agg(dgim.estimated_count())

@@ -53,10 +53,11 @@ def deliver(folder: str | Path, name: str, rows: list[tuple] | pa.Table) -> None
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    path = table / f"part-{number:03}.parquet"
-    pq.write_table(rows, path)
-    # A stream takes files by their modification time, which must not tie.
-    os.utime(path, (time.time(), time.time() + number))
+    unfinished = table / ".unfinished"
+    pq.write_table(rows, unfinished)
+    # A stream must see only whole files, and takes them by their modification time.
+    os.utime(unfinished, (time.time(), time.time() + number))
+    unfinished.rename(table / f"part-{number:03}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

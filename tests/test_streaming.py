@@ -1,8 +1,11 @@
 """Streams that are fed in pieces, stopped, broken and resumed end as if nothing had happened."""
 
 import math
+import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -151,6 +154,15 @@ def test_csv_files_stream_too_and_a_missing_source_is_an_error(spark, tmp_path):
     assert rows(upserts.stream_company_headcounts(spark, tmp_path)) == [(7, 1, None, 20)]
 
 
+def test_a_late_file_with_an_old_date_is_still_read(spark, tmp_path):
+    for company_id in (1, 2):
+        made_up.deliver(tmp_path, "employee_counts", [(company_id, 5, 5, 10)])
+        for late in tmp_path.glob("employee_counts.parquet/part-001.parquet"):
+            os.utime(late, (1, 1))
+        current = upserts.stream_company_headcounts(spark, tmp_path, tmp_path / "out")
+    assert current.count() == 2
+
+
 def test_a_new_checkpoint_is_refused_for_tables_that_are_under_way(spark, odd_dir, tmp_path):
     upserts.stream_company_headcounts(spark, odd_dir, tmp_path / "out", tmp_path / "first")
     with pytest.raises(ValueError, match="checkpoint"):
@@ -236,6 +248,35 @@ def test_a_quiet_skill_expires(spark, tmp_path):
     assert rows(counts) == [("SQL", 1)]
 
 
+def test_mentions_out_of_order_are_counted_with_a_warning(spark, tmp_path, caplog):
+    for sent in (message(1, "job_skills", "1,SQL", 10), message(2, "job_skills", "1,SQL", 5)):
+        assert "out of time order" not in caplog.text
+        made_up.deliver(tmp_path, FEED, [sent])
+        counts = sketches.stream_dgim(spark, tmp_path, tmp_path / "out")
+    assert rows(counts) == [("SQL", 2)]
+    assert "out of time order" in caplog.text
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    made_up.deliver(tmp_path, "employee_counts", [(1, 5, 5, 10)])
+    with ThreadPoolExecutor(1) as background:
+        intake = Intake(every="100 milliseconds")
+        result = background.submit(
+            upserts.stream_company_headcounts, spark, tmp_path, intake=intake
+        )
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            made_up.deliver(tmp_path, "employee_counts", [(1, 6, 6, 20)])
+            while sum(batch.numInputRows for batch in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(result.result()) == [(1, 6, 6, 20)]
+
+
 def test_scoring_resumes_with_the_saved_model(spark, data_dir, tmp_path, monkeypatch):
     replay = Replay(spark, data_dir, tmp_path, FEED)
     replay.step(scoring.stream_salary_scoring, 1)
