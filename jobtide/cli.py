@@ -73,7 +73,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if not arguments.save:
         result.show(ROWS_SHOWN, truncate=40)
     elif arguments.format == "csv":
-        csv_files.write_csv(result, arguments.save, header=True, mode="errorifexists")
+        csv_files.write_csv(result, arguments.save, header=True)
     else:
         result.write.parquet(arguments.save)
 

@@ -48,18 +48,17 @@ class SalaryForest:
         bounded = F.least(F.greatest("prediction", low), high)
         return scored.select(*rows.columns, bounded.alias("prediction"))
 
-    def save(self, folder: str) -> None:
-        """Write the model, in place of one saved there before."""
+    def save(self, folder: str, mode: str = "error") -> None:
+        """Write the model. Only `mode="overwrite"` replaces one saved there before."""
         encoder = self.encoder
-        encoder.categories.write.parquet(f"{folder}/categories", mode="overwrite")
-        if self.trees is not None:
-            self.trees.write().overwrite().save(f"{folder}/trees")
+        encoder.categories.write.parquet(f"{folder}/categories", mode=mode)
+        storage.save_learner(self.trees, f"{folder}/trees", mode)
         settings = {
             "sizes": encoder.sizes,
             "deviations": encoder.deviations,
             "label_range": self.label_range,
         }
-        storage.save_settings(encoder.categories.sparkSession, folder, settings)
+        storage.save_settings(encoder.categories.sparkSession, folder, settings, mode)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SalaryForest":

@@ -90,16 +90,15 @@ class LinearSalaryModel:
             return jobs.withColumn("prediction", F.lit(self.mean_salary))
         return self.regression.transform(self.inputs.with_features(jobs)).drop("features")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model, in place of one saved there before."""
-        if self.regression is not None:
-            self.regression.write().overwrite().save(f"{folder}/regression")
+    def save(self, spark: SparkSession, folder: str, mode: str = "error") -> None:
+        """Write the model. Only `mode="overwrite"` replaces one saved there before."""
+        storage.save_learner(self.regression, f"{folder}/regression", mode)
         settings = {
             "inputs": asdict(self.inputs),
             "mean_salary": self.mean_salary,
             "fitted": self.regression is not None,
         }
-        storage.save_settings(spark, folder, settings)
+        storage.save_settings(spark, folder, settings, mode)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearSalaryModel":

@@ -1,7 +1,8 @@
-"""Saving the plain settings of a model beside its MLlib parts."""
+"""Saving a model's MLlib part and its plain settings. `mode` is `error` or `overwrite`."""
 
 import json
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from jobtide.schemas import TEXT, columns
@@ -9,10 +10,17 @@ from jobtide.sources import files
 from jobtide.sources.inline import inline_table
 
 
-def save_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+def save_learner(model: MLWritable | None, path: str, mode: str) -> None:
+    """Write the fitted MLlib part of a model, if it has one."""
+    if model is not None:
+        writer = model.write()
+        (writer.overwrite() if mode == "overwrite" else writer).save(path)
+
+
+def save_settings(spark: SparkSession, folder: str, settings: dict, mode: str) -> None:
     """Write `settings` as JSON. Call it last, because it also marks the model as complete."""
     line = inline_table(spark, [(json.dumps(settings),)], columns(value=TEXT))
-    line.write.options(**files.MARK_COMMITS).mode("overwrite").text(f"{folder}/settings")
+    line.write.options(**files.MARK_COMMITS).mode(mode).text(f"{folder}/settings")
 
 
 def load_settings(spark: SparkSession, folder: str) -> dict:

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no paths and can be combined freely."""
+"""Transformations from DataFrames to DataFrames. They take no paths and can be combined freely."""

@@ -69,11 +69,13 @@ def suppress_unsafe(
     audited = audit_groups(records, quasi_identifiers, sensitive, min_rows, min_values)
     safe = audited.where("k_anonymous AND l_diverse").select(*quasi_identifiers, "k_anonymous")
     suppressed = F.isnull("k_anonymous")
-    return look_up(records, stage(safe, "safe-groups"), quasi_identifiers).select(
+    release = look_up(records, stage(safe, "safe-groups"), quasi_identifiers).select(
         *[F.when(~suppressed, F.col(name)).alias(name) for name in quasi_identifiers],
         sensitive,
         suppressed.alias("suppressed"),
     )
+    # Left in the order of their ids, the rows could be matched up with those ids again.
+    return release.sortWithinPartitions(*release.columns)
 
 
 def blurred(figure: Column, epsilon: float, secret: str | None = None) -> Column:
@@ -98,6 +100,7 @@ def private_means(
     Values are clipped to `bounds` and counts are public, so one row moves a mean by at most the
     range over the count (Dwork, McSherry, Nissim and Smith, 2006). Every call without a `secret`
     draws new noise and spends `epsilon` again. Give one only to repeat a release of the same data.
+    The secret is part of the query plan, so share the result but not the plan or the event log.
     """
     low, high = bounds
     if low >= high:

@@ -133,7 +133,7 @@ def salary_linear(
         .select("job_id", "annual_salary", "split", "listed_time", *categories)
     )
     model = LinearSalaryModel.fit(_side(jobs, TRAIN), categories, time="listed_time")
-    model.save(spark, output.path("model"))
+    model.save(spark, output.path("model"), "overwrite")
     predictions = output.table("predictions", model.predict(jobs).drop("listed_time", *categories))
     output.report("metrics", regression_metrics(_side(predictions, TEST), "annual_salary"))
     return predictions
@@ -153,7 +153,7 @@ def _train_and_test_forest(features: DataFrame, output: Output, seed: int) -> Da
     predictions, _ = side_by_side(
         output.spark,
         lambda: output.table("predictions", forest.predict(rows)),
-        lambda: forest.save(output.path("model")),
+        lambda: forest.save(output.path("model"), "overwrite"),
     )
     metrics = output.report("metrics", regression_metrics(_side(predictions, TEST), LABEL)).first()
     return predictions.withColumns(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import audits, skills
 from jobtide.operators.ranking import number_rows, top_rows
-from jobtide.sources.csv_files import RAW_RECORD
+from jobtide.sources.csv_files import RAW_RECORD, read_by_position
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
 from jobtide.workspace import side_by_side
@@ -47,16 +47,15 @@ def skill_reports_export(
     inputs = Export(spark, data_dir).load_tolerantly(["job_skills", "postings", "skills"])
     links, postings, names = (rows.drop(RAW_RECORD) for rows in inputs.values())
     by_title = skills.demand_by_title(links, postings, names)
+    by_title = by_title.orderBy(_by_mentions("title", "skill_name"))
     exported, *_ = side_by_side(
         spark,
-        lambda: output.csv(
-            "skills_by_title", by_title.orderBy(_by_mentions("title", "skill_name"))
-        ),
+        lambda: output.csv("skills_by_title", by_title),
         lambda: output.csv("skill_demand", _ranked_demand(links, names).orderBy("position")),
         lambda: output.report("input_counts", audits.load_report(inputs)),
         lambda: output.report("skill_summary", skills.summary(links, names)),
     )
-    return exported
+    return read_by_position(spark, exported, by_title.schema).select(*by_title.columns)
 
 
 def _ranked_demand(job_skills: DataFrame, names: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Filling the warehouse: cleaned files, bulk loads, later deliveries and co-located joins."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.operators import audits, salaries
 from jobtide.operators.cleaning import clean_table
 from jobtide.operators.copies import union_all
 from jobtide.operators.sizing import hot_values, input_bytes
 from jobtide.schemas import BIGINT, TABLES, TEXT, columns, with_types
-from jobtide.sources import csv_files, feed
+from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.sources.inline import inline_table
 from jobtide.sources.outputs import Output
@@ -19,6 +22,15 @@ EXPORT_REPORT = columns(table_name=TEXT, rows_read=BIGINT, rows_written=BIGINT,
 LOAD_REPORT = columns(table_name=TEXT, row_count=BIGINT, rejected_rows=BIGINT)
 
 
+class CleanedFiles(NamedTuple):
+    """The CSV files of one cleaned table, and what they hold."""
+
+    path: str
+    schema: StructType
+    row_count: int
+    null_cells: int
+
+
 def cleaned_files_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,10 +42,8 @@ def cleaned_files_export(
     export, output = Export(spark, data_dir), Output(spark, output_dir, "cleaned-files")
 
     def write(name: str) -> tuple:
-        cleaned, written = clean_table(export, name), Observation()
-        counts = F.count("*").alias("rows"), audits.null_cells(cleaned).alias("nulls")
-        csv_files.write_csv(cleaned.observe(written, *counts), _cleaned_files(output, name))
-        return name, export[name].count(), written.get["rows"], written.get["nulls"]
+        written = _write_cleaned(export, output, name)
+        return name, export[name].count(), written.row_count, written.null_cells
 
     return inline_table(spark, concurrently(spark, write, TABLES).values(), EXPORT_REPORT)
 
@@ -57,11 +67,9 @@ def warehouse_load(
     warehouse = _open_warehouse(output, "warehouse", export["postings"], database)
 
     def load(name: str) -> Load:
-        cleaned, written = clean_table(export, name), Observation()
-        path = _cleaned_files(output, name)
-        csv_files.write_csv(cleaned.observe(written, F.count("*").alias("rows")), path)
-        warehouse.create(name, cleaned.schema, drop_first)
-        return warehouse.load_csv(name, path, records_sent=written.get["rows"])
+        written = _write_cleaned(export, output, name)
+        warehouse.create(name, written.schema, drop_first)
+        return warehouse.load_csv(name, written.path, records_sent=written.row_count)
 
     loads = concurrently(spark, load, sorted(TABLES))
     output.table("rejected_records", union_all(done.rejected for done in loads.values()))
@@ -113,8 +121,12 @@ def colocated_salary_join(
     return salaries.company_pay_ranges(stored["postings"], stored["salaries"])
 
 
-def _cleaned_files(output: Output, name: str) -> str:
-    return output.path(f"cleaned/{name}")
+def _write_cleaned(export: Export, output: Output, name: str) -> CleanedFiles:
+    """Clean one table and write its files, counting on the way so that they need no second pass."""
+    cleaned, written = clean_table(export, name), Observation()
+    counts = F.count("*").alias("row_count"), audits.null_cells(cleaned).alias("null_cells")
+    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts))
+    return CleanedFiles(path, cleaned.schema, **written.get)
 
 
 def _open_warehouse(

@@ -33,8 +33,8 @@ READ_OPTIONS = DIALECT | {"multiLine": "true", "nullValue": "\0null\0"}
 LINE_ENDING = "\n"
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
-    """Write `rows` as a folder of CSV files, by default in place of an earlier run's."""
+def write_csv(rows: DataFrame, path: str, header: bool = False, mode: str = "error") -> None:
+    """Write `rows` as a folder of CSV files."""
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.csv(path, mode=mode, header=header, lineSep=LINE_ENDING)
 

@@ -47,11 +47,11 @@ class Output:
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store `rows` as headerless CSV and return what the files hold."""
+    def csv(self, name: str, rows: DataFrame) -> str:
+        """Store `rows` as headerless CSV files and return their folder."""
         path = self.path(name)
-        csv_files.write_csv(rows, path)
-        return csv_files.read_by_position(self.spark, path, rows.schema).select(*rows.columns)
+        csv_files.write_csv(rows, path, mode="overwrite")
+        return path
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a short summary as a table, and show it in the log."""

@@ -14,8 +14,8 @@ from jobtide.sources import csv_files, files
 from jobtide.sources.csv_files import RAW_RECORD, SOURCE_FILE
 from jobtide.workspace import checkpoint
 
-BYTES_PER_BUCKET = 2**29
-MIN_BUCKETS = 4
+BYTES_PER_BUCKET = 2**27
+MIN_BUCKETS = 8
 MAX_BUCKETS = 2**16
 
 
@@ -88,9 +88,8 @@ class Warehouse:
         """Add `rows` to a table, or put them in place of its rows. Columns go by position."""
         key = TABLES[name].distributed_by
         if key:
-            # Gathers each bucket into few files, while an oversized one is split over many tasks.
-            bucket = F.pmod(F.hash(key), self.buckets)
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+            # One partition per bucket gives few files; an oversized one is split over tasks.
+            rows = rows.hint("rebalance", self.buckets, key)
         rows.write.insertInto(self._qualified(name), overwrite=replace)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

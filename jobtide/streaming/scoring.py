@@ -30,7 +30,7 @@ def stream_salary_scoring(
     run = StreamRun(spark, "salary-scoring", data_dir, output_dir, checkpoint_dir, intake)
     model_dir = run.output.path("model")
     if not storage.is_saved(spark, model_dir):
-        _train(Export(spark, data_dir)["postings"]).save(spark, model_dir)
+        _train(Export(spark, data_dir)["postings"]).save(spark, model_dir, "overwrite")
     model = LinearSalaryModel.load(spark, model_dir)
 
     records = feed.records_of(run.source(FEED), "postings")

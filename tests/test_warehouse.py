@@ -1,7 +1,10 @@
 """Bucketed tables, bulk loads and reruns."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.operators import salaries
 from jobtide.operators.cleaning import clean_table
@@ -83,5 +86,16 @@ def test_bucketed_tables_join_without_a_shuffle(spark, data_dir, tmp_path, no_br
     assert "Exchange hashpartitioning(company_name" in plan
 
 
+def test_only_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    job_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("job_id")
+    code = F.md5(F.col("id").cast("string")).alias("skill_abr")
+    links = spark.range(48_000, numPartitions=8).select(job_id, code)
+    Warehouse(spark, str(tmp_path), buckets=8).store("job_skills", links)
+    parts = (tmp_path / "job_skills").glob("part-*")
+    *others, hot = sorted(Counter(part.name.split("_")[-1] for part in parts).values())
+    assert others == [1] * 7 and hot > 1
+
+
 def test_buckets_grow_with_the_data():
-    assert [bucket_count(size) for size in (0, 2**32 + 1, 2**60)] == [4, 16, MAX_BUCKETS]
+    assert [bucket_count(size) for size in (0, 2**32 + 1, 2**60)] == [8, 64, MAX_BUCKETS]
