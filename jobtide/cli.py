@@ -97,9 +97,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     described = {"default": default, "help": "default: %(default)s"}
     match default:
         case Intake():
-            command.add_argument(
-                "--files-per-batch", type=int, help="default: all that have arrived"
-            )
+            command.add_argument("--files-per-batch", type=int, help="the most in one micro-batch")
             command.add_argument(
                 "--every", help="keep running at this interval, such as '1 minute'"
             )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.copies import tally
 from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import number_rows
+from jobtide.operators.sizing import sized
 from jobtide.workspace import stage
 
 
@@ -32,7 +33,8 @@ def with_category_indices(
         indices = numbered.where(F.col("column_name") == name).select(
             F.col("category").alias(name), F.col("category_index").alias(f"{name}_indexed")
         )
-        indexed = look_up(indexed, indices, name, like=rows).fillna({f"{name}_indexed": size})
+        indexed = look_up(indexed, sized(indices, "indices"), name, like=rows)
+        indexed = indexed.fillna({f"{name}_indexed": size})
     return indexed.select(*rows.columns, *[f"{name}_indexed" for name in sizes])
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import md5_modulo
 from jobtide.operators.joins import look_up
-from jobtide.operators.sizing import broadcast_if_small
-from jobtide.workspace import stage
+from jobtide.operators.sizing import broadcast_if_small, sized
 
 WORD_BITS = 64
 BIT_INDEX_WIDTH = 6
@@ -106,7 +105,7 @@ def passing_values(rows: DataFrame, column: str, words: DataFrame, layout: Layou
 
 def probe(rows: DataFrame, column: str, words: DataFrame, layout: Layout, flag: str) -> DataFrame:
     """Add `flag`: true for every value in the filter and for a few others, false for null."""
-    passing = stage(passing_values(rows, column, words, layout), "bloom-passing")
+    passing = sized(passing_values(rows, column, words, layout), "bloom-passing")
     flagged = look_up(rows, passing.withColumn(flag, F.lit(True)), column)
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
@@ -118,9 +117,9 @@ def unseen(
 
     Only the values that pass the filter are looked up in `stored`, which clears false positives.
     """
-    suspects = stage(passing_values(arriving, column, words, layout), "bloom-suspects")
+    suspects = sized(passing_values(arriving, column, words, layout), "bloom-suspects")
     seen = stored.select(column).distinct().join(broadcast_if_small(suspects), column, "semi")
-    seen = stage(seen, "bloom-confirmed").withColumn("_seen", F.lit(True))
+    seen = sized(seen, "bloom-confirmed").withColumn("_seen", F.lit(True))
     return look_up(arriving, seen, column).where(F.isnull("_seen")).select(*arriving.columns)
 
 

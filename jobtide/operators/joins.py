@@ -12,7 +12,7 @@ covered, and that is the usual case here. Each join below takes one of three pla
 The choice affects how work is spread, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from typing import Literal, Self
 
@@ -42,6 +42,17 @@ class JoinChain:
         # Keys that are not hot in `like`, but whose rows an earlier join has multiplied.
         self._multiplied: Shards = {}
 
+    def prepare(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a first step that groups rows within their key, such as removing repeats.
+
+        If no key is hot, the step and the joins share one shuffle. Otherwise the step has its own,
+        before which each task combines its rows.
+        """
+        if not fits_broadcast(self._like) and not self._measured:
+            self._rows = self._rows.repartition(*self._key)
+        self._rows = step(self._rows)
+        return self
+
     def look_up(self, table: DataFrame, how: How = "left") -> Self:
         """Join a table with one or a few rows per key, such as a dimension or an aggregate."""
         return self._join(table, how, None)

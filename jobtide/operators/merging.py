@@ -4,7 +4,7 @@
 and head-count snapshot, so a job weighs as often as it combines. `one_row_per_job` and
 `dashboard_extract` reduce every other table first, so each job counts once.
 
-All joins on the job come before all joins on the company, so that postings move twice at most.
+All joins on the job come before all joins on the company, so that they move postings twice.
 """
 
 from collections import ChainMap
@@ -91,11 +91,11 @@ FEATURE_TABLE_COLUMNS = ("job_id", LABEL, *CATEGORY_FEATURES, *COUNT_FEATURES)
 
 def wide_postings(tables: Tables) -> DataFrame:
     """Every standardized posting with all that the other ten tables say about it."""
-    postings = tables["postings"]
     links, names = clean_table(tables, "job_skills"), clean_table(tables, "skills")
     named_links = look_up(links, names, "skill_abr", "inner")
     wide = (
-        JoinChain(standardize_postings(postings), "job_id", like=postings)
+        JoinChain(tables["postings"], "job_id")
+        .prepare(standardize_postings)
         .look_up(sorted_lists(named_links, "job_id", "skill_name", "skills"))
         .look_up(sorted_lists(clean_table(tables, "benefits"), "job_id", "type", "benefits"))
         .join(_cleaned_industries(tables), like=tables["job_industries"])

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.workspace import stage
+
 # Key frequencies are estimated from enough rows that the least hot key shows up about this often.
 SIGHTINGS_PER_HOT_VALUE = 100
 
@@ -23,12 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the inputs of `rows` are within `spark.sql.autoBroadcastJoinThreshold`.
 
     That bounds `rows` itself as long as it filters, reduces or labels its inputs. To learn the size
-    of a small result of large inputs, `stage` it first.
+    of a small result of large inputs, pass it through `sized`.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def sized(rows: DataFrame, label: str) -> DataFrame:
+    """`rows`, staged unless their inputs are small, so that their own size can be checked."""
+    return rows if fits_broadcast(rows) else stage(rows, label)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if it passes `fits_broadcast`."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -26,9 +26,8 @@ def bloom_build(
     spark: SparkSession, data_dir: str, size: int = 10_000, hashes: int = 5
 ) -> DataFrame:
     """The set bits of the filter of known skill codes, in a layout that other systems can probe."""
-    words = bloom.build(
-        Export(spark, data_dir)["skills"], "skill_abr", PortableLayout(size, hashes)
-    )
+    skills = Export(spark, data_dir)["skills"]
+    words = bloom.build(skills, "skill_abr", PortableLayout(size, hashes))
     return bloom.set_positions(words).select(F.col("bit_position").cast("int"))
 
 

@@ -45,9 +45,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     """
     by_place = F.xxhash64("topic", "partition", "offset").bitwiseOR(-(2**63))
     record_id = F.coalesce(F.col("key").cast(TEXT).try_cast(BIGINT), by_place)
-    return messages.select(record_id, "topic", "timestamp", F.col("value").cast(TEXT)).toDF(
-        *FEED_SCHEMA.names
-    )
+    body = F.col("value").cast(TEXT)
+    return messages.select(record_id, "topic", "timestamp", body).toDF(*FEED_SCHEMA.names)
 
 
 def split_record(body: Column) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

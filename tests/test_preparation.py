@@ -7,8 +7,9 @@ import pytest
 
 from jobtide.operators import cleaning, merging
 from jobtide.plans import dashboards, lookups, preparation, quality, trends
+from jobtide.plans.preparation_sql import WIDE_POSTINGS_BUILD_SQL
 from jobtide.sources.export import Export
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.made_up import posting, write_tables
 from tests.plans import plan_of
 
@@ -92,6 +93,16 @@ def test_the_market_profile_reports_its_headlines(spark, odd_dir, tmp_path):
         assert tuple(reported) == pytest.approx(tuple(job(spark, odd_dir).first()))
 
 
+def test_postings_move_only_twice_on_their_way_into_the_wide_table(
+    spark, data_dir, no_broadcast, configure
+):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    wide = merging.wide_postings(Export(spark, data_dir))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(wide, "formatted"))
+    assert sum("skills_desc" in columns for columns in shuffled) == 2
+    assert_matches_sql(wide, data_dir, WIDE_POSTINGS_BUILD_SQL)
+
+
 def test_filters_and_projections_reach_the_scan(spark, data_dir):
     plan = plan_of(lookups.high_salary_jobs(spark, data_dir))
     assert "GreaterThan(max_salary,100000.0)" in plan
