@@ -29,6 +29,9 @@ PRIOR_JOBS = 50
 # Indicator features are well conditioned: later passes gain less than 0.2% of the error.
 MAX_PASSES = 20
 
+# Far above any real pay in any currency. A larger label is learnt as this, so its square is finite.
+MAX_LABEL = 1e15
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -67,6 +70,7 @@ class LinearSalaryModel:
         cls, jobs: DataFrame, categories: Sequence[str], time: str | None = None
     ) -> "LinearSalaryModel":
         """Fit on `jobs`, which is read twice and must have an `annual_salary` in every row."""
+        jobs = jobs.withColumn(LABEL, F.least(LABEL, F.lit(MAX_LABEL)))
         seconds = F.unix_seconds(time) if time else F.lit(0)
         summary = jobs.agg(F.count("*"), F.avg(LABEL), F.stddev_pop(LABEL), F.avg(seconds))
         count, mean, deviation, mean_seconds = (value or 0 for value in summary.first())

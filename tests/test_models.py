@@ -113,6 +113,13 @@ def test_one_salary_is_predicted_for_all(spark, tmp_path):
     assert Counter(job[-1] for job in jobs) == {5.0: 10}
 
 
+def test_an_absurd_salary_leaves_the_predictions_finite(spark, tmp_path):
+    amounts = ["1e308", "5", "7"] * 3
+    paid = [posting(n, med_salary=amount, pay_period="HOURLY") for n, amount in enumerate(amounts)]
+    jobs = rows(prediction.salary_linear(spark, write_tables(tmp_path, postings=paid)))
+    assert len(jobs) == 9 and all(math.isfinite(job[-1]) for job in jobs)
+
+
 @pytest.mark.parametrize("job", [prediction.fairness_audit, prediction.salary_linear])
 def test_no_jobs_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0
