@@ -65,12 +65,16 @@ class BlockedLayout:
 
     def marks(self, values: DataFrame, column: str) -> DataFrame:
         """Each value with its one `word` of the filter, and the `mask` of its bits."""
+        return values.select(column, self.word(column), self.mask(column))
+
+    def word(self, column: str) -> Column:
+        """The number of the word that stands for a value."""
+        return F.pmod(F.xxhash64(column), self.words).alias("word")
+
+    def mask(self, column: str) -> Column:
+        """The bits that a value sets in its word."""
         bits = [_single_bit(F.xxhash64(F.lit(index), column)) for index in range(self.hashes)]
-        return values.select(
-            column,
-            F.pmod(F.xxhash64(column), self.words).alias("word"),
-            reduce(lambda a, b: a.bitwiseOR(b), bits).alias("mask"),
-        )
+        return reduce(lambda a, b: a.bitwiseOR(b), bits).alias("mask")
 
 
 Layout = PortableLayout | BlockedLayout
