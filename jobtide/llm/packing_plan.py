@@ -6,13 +6,22 @@ depend on the capacity of a sequence, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_COMPLEMENT_PIECES = 3
 
+# A gap can often be filled in many ways. These rank the lengths to try first, given their counts and
+# an even share of the gap: the most plentiful, the longest, or the nearest to that share.
+Preference = Callable[[np.ndarray, np.ndarray, float], np.ndarray]
+PREFERENCES: tuple[Preference, ...] = (
+    lambda lengths, counts, share: -counts * lengths,
+    lambda lengths, counts, share: -lengths,
+    lambda lengths, counts, share: np.abs(lengths - share),
+)
+
 
 class Pattern(NamedTuple):
     """So many `sequences` hold pieces of these `lengths`."""
@@ -24,7 +33,8 @@ class Pattern(NamedTuple):
 class _SumIndex:
     """The pieces that are left, indexed by the sums that one, two or three of them make."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, preference: Preference):
+        self._preference = preference
         self.counts = np.zeros(capacity + 1, np.int64)
         # The ways to choose so many pieces with such a sum, among up to three of each length.
         self._ways = np.zeros((MAX_COMPLEMENT_PIECES + 1, capacity + 1), np.int64)
@@ -44,9 +54,16 @@ class _SumIndex:
             for pieces in range(1, MAX_COMPLEMENT_PIECES + 1):
                 self._ways[pieces, length:] -= self._ways[pieces - 1, :-length]
 
-    def longest(self) -> int:
-        """The greatest length that is left, or 0."""
-        return int(np.flatnonzero(self.counts).max(initial=0))
+    def longest(self, gap: int) -> int:
+        """The greatest length that is left and fits `gap`, or 0."""
+        return int(np.flatnonzero(self.counts[: gap + 1]).max(initial=0))
+
+    def take_all(self, lengths: Counter[int]) -> Pattern:
+        """Take out this combination as often as its pieces last."""
+        times = int(min(self.counts[length] // copies for length, copies in lengths.items()))
+        for length, copies in lengths.items():
+            self.add(length, -copies * times)
+        return Pattern(lengths, times)
 
     def take_complement(self, gap: int) -> list[int] | None:
         """Take out the fewest pieces that fill `gap` exactly, if there are such."""
@@ -58,8 +75,8 @@ class _SumIndex:
             return []
         lengths = np.flatnonzero(self.counts[: gap + 1])
         lengths = lengths[self._ways[pieces - 1, gap - lengths] > 0]
-        # Even shares spare the short pieces, which the last gaps will need.
-        for length in lengths[np.argsort(np.abs(lengths * pieces - gap), kind="stable")].tolist():
+        ranks = self._preference(lengths, self.counts[lengths], gap / pieces)
+        for length in lengths[np.argsort(ranks, kind="stable")].tolist():
             self.add(length, -1)
             if self._ways[pieces - 1, gap - length]:
                 return [length, *self._take(gap - length, pieces - 1)]
@@ -70,35 +87,46 @@ class _SumIndex:
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold `counts[length]` pieces of each length from 1 to `capacity`.
 
-    The longest piece that is left opens a sequence, and up to three others that fill the gap exactly
-    close it. That pattern is repeated while its pieces last. Pieces that find no exact complement
-    are placed by best fit, longest first.
+    Two pieces that fill a sequence go together first, which no best plan needs to undo. Then the
+    longest piece that is left opens a sequence, and up to three others that fill the gap exactly
+    close it. Each pattern is repeated while its pieces last. Pieces that find no exact complement
+    are set aside with the longest that fit beside them, and are placed by best fit at the end.
+
+    Of the plans that the `PREFERENCES` lead to, the one with the fewest sequences is returned.
     """
-    index, patterns, residuals = _SumIndex(counts, capacity), [], {}
-    while opener := index.longest():
-        taken, gap, complement = Counter(), capacity, None
-        # A gap too wide for three pieces is first narrowed with more of the longest.
-        while complement is None and 0 < (length := index.longest()) <= gap:
-            copies = min(index.counts[length], max(1, gap // length - MAX_COMPLEMENT_PIECES))
-            index.add(length, -copies)
-            taken[length] += int(copies)
-            gap -= length * int(copies)
-            complement = index.take_complement(gap)
-        taken.update(complement or [])
-        for length, copies in taken.items():
-            index.add(length, copies)
-
-        if complement is None:
-            residuals[opener] = int(index.counts[opener])
-            index.add(opener, -residuals[opener])
+    plans = [_plan(counts, capacity, preference) for preference in PREFERENCES]
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, preference: Preference) -> list[Pattern]:
+    index, residuals = _SumIndex(counts, capacity, preference), Counter()
+    pairs = (Counter([length, capacity - length]) for length in range(1, capacity // 2 + 1))
+    patterns = [pattern for pattern in map(index.take_all, pairs) if pattern.sequences]
+    while index.longest(capacity):
+        lengths, exact = _next_combination(index, capacity)
+        pattern = index.take_all(lengths)
+        if exact:
+            patterns.append(pattern)
         else:
-            sequences = int(min(index.counts[length] // copies for length, copies in taken.items()))
-            patterns.append(Pattern(taken, sequences))
-            for length, copies in taken.items():
-                index.add(length, -copies * sequences)
+            residuals.update({length: n * pattern.sequences for length, n in lengths.items()})
     return patterns + best_fit(residuals, capacity)
 
 
+def _next_combination(index: _SumIndex, capacity: int) -> tuple[Counter[int], bool]:
+    """Add the longest piece that fits until the gap has an exact complement; tell if it had."""
+    taken, gap, complement = Counter(), capacity, None
+    while complement is None and (length := index.longest(gap)):
+        copies = int(min(index.counts[length], max(1, gap // length - MAX_COMPLEMENT_PIECES)))
+        index.add(length, -copies)
+        taken[length] += copies
+        gap -= length * copies
+        complement = index.take_complement(gap)
+    taken.update(complement or [])
+    for length, copies in taken.items():
+        index.add(length, copies)
+    return taken, complement is not None
+
+
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Put each piece, longest first, into the fullest sequence that has room for it.
 
