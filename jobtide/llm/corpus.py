@@ -8,6 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.screening import screened_join
 from jobtide.workspace import passing_stages, stage
 
 # Decisions find their way back to a row by its id and text together, so ids may repeat or be null.
@@ -44,7 +45,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose `ROW_KEY` is not among `keys`."""
     unwanted = settle(keys.select(*ROW_KEY), "unwanted")
-    return keyed_rows(docs).join(unwanted, ROW_KEY, "left_anti").select("document.*")
+    return screened_join(keyed_rows(docs), unwanted, ROW_KEY, "anti").select("document.*")
 
 
 def in_fold(fold: int, folds: int) -> Column:

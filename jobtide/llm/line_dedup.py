@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.batches import Columns, carried, map_texts
 from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_rows, keyed_texts, settle, settled
 from jobtide.llm.ragged import Ragged
+from jobtide.llm.screening import screened_join
 from jobtide.llm.words import NO_WORD, hash_lists, lines_of, window_minima
 
 MIN_LINES = 3
@@ -39,7 +40,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     length are taken whole. A null id comes last. Different texts with one id are ordered by a hash.
     Rows equal in id and text are one occurrence and get equal results. No rows give no rows.
     """
-    rows = keyed_rows(docs).join(_repeated_lines(docs, min_lines), ROW_KEY, "left")
+    rows = screened_join(keyed_rows(docs), _repeated_lines(docs, min_lines), ROW_KEY, "left")
     text, deleted = F.col("document.text"), F.col("deleted_lines")
 
     def remaining(lines: Column) -> Column:

@@ -21,6 +21,7 @@ from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, row_key, se
 from jobtide.llm.linking import SIMILARITY, SKETCH_SCHEMA, sketch_columns, with_leaders
 from jobtide.llm.minhash import Banding, permuted_signatures
 from jobtide.llm.ragged import Ragged
+from jobtide.llm.screening import screened_join
 from jobtide.llm.words import SHINGLE_WORDS, lines_of, ngrams, shingle_sets, window_minima, words_of
 
 MIN_WORDS = 50
@@ -57,7 +58,7 @@ def dedup_passages(
         _repeated_windows(docs, min_words)
     )
     rows = docs.select(*row_key(), F.col("doc_id").cast("long"), "text")
-    marked = rows.join(_by_document(stretches), ROW_KEY, "left").drop(*ROW_KEY)
+    marked = screened_join(rows, _by_document(stretches), ROW_KEY, "left").drop(*ROW_KEY)
     return map_texts(marked, _cut_stretches, RESULT_SCHEMA)
 
 
@@ -111,7 +112,8 @@ def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
 
     schema, texts = f"{ROW_KEY_SCHEMA}, key long, start int", keyed_texts(docs)
     colliding = _in_several_documents(map_texts(texts, sketch_windows, f"{schema}, end int"))
-    windows = map_texts(texts.join(_by_document(colliding), ROW_KEY), hash_windows, schema)
+    marked = screened_join(texts, _by_document(colliding), ROW_KEY)
+    windows = map_texts(marked, hash_windows, schema)
     repeats = _in_several_documents(windows).where("first < doc_order")
     return _merged(repeats.withColumn("end", F.col("start") + min_words))
 
@@ -122,7 +124,7 @@ def _in_several_documents(rows: DataFrame) -> DataFrame:
     holders = rows.groupBy("key").agg(
         F.min("doc_order").alias("first"), F.max("doc_order").alias("last")
     )
-    return rows.join(settle(holders.where("first < last").drop("last"), "shared"), "key")
+    return screened_join(rows, settle(holders.where("first < last"), "shared"), ["key"])
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
