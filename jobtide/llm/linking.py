@@ -24,6 +24,7 @@ from jobtide.llm.components import connected_components
 from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, row_key, settle, settled
 from jobtide.llm.minhash import Banding
 from jobtide.llm.ragged import Ragged
+from jobtide.llm.screening import screened_join
 from jobtide.llm.words import shingle_sets, words_of
 
 SIMILARITY = 0.8
@@ -125,7 +126,7 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     """The nodes that share buckets, with those `buckets` and the number of `meetings` in them."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = settle(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    return entries.join(shared, "bucket").groupBy("node").agg(
+    return screened_join(entries, shared, ["bucket"]).groupBy("node").agg(
         F.sum(F.col("count") - 1).alias("meetings"),
         F.bit_xor("bucket").alias("lot"),
         F.collect_list("bucket").alias("buckets"),
@@ -156,7 +157,7 @@ def _full_sets(nodes: DataFrame, docs: DataFrame, split: Splitter, shingle_words
         return {"node": wanted.field("node"), "shingles": sets.to_arrow()}
 
     wanted = nodes.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("part", "node")).alias("wanted"))
-    texts = keyed_texts(docs).join(settle(wanted, "wanted"), ROW_KEY).select("text", "wanted")
+    texts = screened_join(keyed_texts(docs), settle(wanted, "wanted"), ROW_KEY).drop(*ROW_KEY)
     sets = map_texts(texts, shingle_parts, "node long, shingles array<long>")
     return sets.dropDuplicates(["node"])
 
