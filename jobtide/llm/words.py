@@ -27,7 +27,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. Null is empty."""
-    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def hash_lists(lists: pa.ListArray) -> Ragged:
