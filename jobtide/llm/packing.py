@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from jobtide.llm.batches import Columns, carried, map_texts
 from jobtide.llm.corpus import settle
 from jobtide.llm.packing_plan import Pattern, plan_sequences
-from jobtide.llm.tokens import ID_BYTES, default_tokenizer_path, encoder_of, id_bytes
-from jobtide.llm.words import as_bytes
+from jobtide.llm.tokens import ID_TYPE, default_tokenizer_path, encoder_of
 from jobtide.operators.ranking import PRECEDING, running_total
 from jobtide.sources.inline import inline_table
 
 CAPACITY = 2048
 END_ID = 0
+# Each different word of so much text is looked up once.
+SLICE_BYTES = 8 * 2**20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 # The pieces of one length with ranks from `first_rank` go, `copies` each, to the sequences from
@@ -43,12 +44,12 @@ def cut_pieces(
     """
     content = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     definition = docs.sparkSession.sparkContext.broadcast(content)
-    end, step = id_bytes([end_id]), capacity * ID_BYTES
+    end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def tokenise(batch: pa.RecordBatch) -> Columns:
-        encode, rows, numbers, pieces = encoder_of(definition.value).encode, [], [], []
-        for row, text in enumerate(as_bytes(batch["text"])):
-            ids = encode(text) + end
+        rows, numbers, pieces = [], [], []
+        for row, ids in enumerate(encoder_of(definition.value).encode(batch["text"])):
+            ids += end
             for number, start in enumerate(range(0, len(ids), step)):
                 rows.append(row)
                 numbers.append(number)
@@ -56,11 +57,12 @@ def cut_pieces(
         return carried(batch, ["doc_id"], np.array(rows)) | {
             "piece": numbers,
             "start": np.array(numbers) * capacity,
-            "length": [len(piece) // ID_BYTES for piece in pieces],
+            "length": [len(piece) // ID_TYPE.itemsize for piece in pieces],
             "ids": pieces,
         }
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), tokenise, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_texts(texts, tokenise, PIECE_SCHEMA, SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -2,16 +2,25 @@
 
 import os
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from jobtide.llm.words import as_bytes
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ID_BYTES = 4
+# Token ids are kept as unsigned 32-bit numbers, the least significant byte first.
+ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_WORDS = 2**19
+REMEMBERED_WORDS = 2**20
 LONGEST_REMEMBERED_WORD = 48
+WORDS_PER_CALL = 128
+# A word that texts hardly have, whose id shows where each word of a call ends.
+WORD_END = b" \x01 "
 # A tokenizer that gives white space a meaning encodes this differently from its separate words.
 PROBE = b" One  probe's\twords,\n\n42 of\r\nthem. "
 
@@ -23,44 +32,64 @@ def default_tokenizer_path() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    """Token ids as unsigned 32-bit numbers, the least significant byte first."""
-    return pack(f"<{len(ids)}I", *ids)
-
+class Encoder:
+    """Turns texts into the bytes of their token ids, without special tokens around them.
 
-class Encoder(dict):
-    """Turns UTF-8 text into `id_bytes`, without special tokens around it.
-
-    If the tokenizer drops white space, a text is its words' ids in a row. The encoder then keeps the
-    ids of a bounded number of words, which spares the tokenizer about nine words in ten.
+    If the tokenizer drops white space, a text is its words' ids in a row. The encoder then keeps
+    the ids of a bounded number of words, which spares the tokenizer about nine words in ten.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
+        self.remembered: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.encode = self._by_word if self._by_word(PROBE) == self._whole(PROBE) else self._whole
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                # Frequent words are met early, so the newest entries are the ones to give up.
-                for _ in range(REMEMBERED_WORDS // 4):
-                    self.popitem()
-            self[word] = ids
-        return ids
-
-    def _whole(self, text: bytes) -> bytes:
+        self._word_end = self._ids(WORD_END)
+        self._by_word = b"".join(self._tokenise(PROBE.split())) == self._ids(PROBE).tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Null has none."""
+        if not self._by_word:
+            return [self._ids(text).tobytes() for text in as_bytes(texts)]
+        lists = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = pc.dictionary_encode(lists.flatten())
+        ids = pa.array(self._look_up(as_bytes(words.dictionary)), pa.binary()).take(words.indices)
+        return as_bytes(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b""))
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        if len(self.remembered) >= REMEMBERED_WORDS:
+            # Frequent words are met early, so the newest entries are the ones to give up.
+            while len(self.remembered) > REMEMBERED_WORDS * 3 // 4:
+                self.remembered.popitem()
+        found = list(map(self.remembered.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[start : start + WORDS_PER_CALL]
+            new_words = [words[place] for place in places]
+            for place, word, ids in zip(places, new_words, self._tokenise(new_words), strict=True):
+                found[place] = ids
+                if len(word) <= LONGEST_REMEMBERED_WORD:
+                    self.remembered[word] = ids
+        return found
+
+    def _tokenise(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from one call unless the ends of the words can't be told in it."""
+        ids = self._ids(WORD_END.join([*words, b""]))
+        ends, width = np.flatnonzero(np.isin(ids, self._word_end, kind="sort")), ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return [self._ids(word).tobytes() for word in words]
+        joined, edges = ids.tobytes(), [-width, *(ends * width).tolist()]
+        return [joined[before + width : end] for before, end in pairwise(edges)]
+
+    def _ids(self, text: bytes) -> np.ndarray:
         decoded = text.decode(errors="replace")
-        return id_bytes(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        [encoding] = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> Encoder:
     """This process's encoder for a tokenizer file's content. It keeps its words between tasks."""
+    # Spark gives a task one core, so the tokenizer is not to start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
