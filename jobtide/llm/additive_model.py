@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013).
 
-The log-odds of a row is a sum of table entries: one for the bin of each feature, and one for the bins
-of each of a few pairs of features. The tables can be read, and scoring is a few array lookups.
+The log-odds of a row is a sum of table entries: one for the bin of each feature, and one for the
+bins of each of a few pairs of features. The tables can be read, and scoring is a few array lookups.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,7 +36,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Self:
-        """Boost the single features' tables, and then those of the pairs that explain most of the rest.
+        """Boost the features' tables, then those of the pairs that explain most of the rest.
 
         Without rows, the model gives every row one half.
         """
@@ -69,7 +69,7 @@ class AdditiveModel:
         labels: np.ndarray,
         log_odds: np.ndarray,
     ) -> None:
-        """Go round the terms, adding a small share of one shallow tree to each table and `log_odds`."""
+        """Go round the terms, adding a share of one shallow tree to each table and `log_odds`."""
         cells = {term: self._cells(term, bins) for term in terms}
         for _ in range(cycles):
             for term in terms:
@@ -133,7 +133,7 @@ def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH) ->
 
 
 def _quadrants(slope: np.ndarray, curvature: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain, and the value for each cell, of the best tree with one cut in each of two features."""
+    """The gain and the cells' values of the best tree with one cut in each of two features."""
     slopes, curvatures = (_sides(_sides(amounts, -1), -2) for amounts in (slope, curvature))
     leaves = _leaf(slopes, curvatures)
     gains = (slopes * leaves).sum(axis=(0, 1))

@@ -1,8 +1,8 @@
 """Formatting conversations of text, images, audio and documents for training, in Spark SQL alone.
 
-A turn is written as `<turn ROLE>CONTENT</turn>` and a line feed. An attachment is a placeholder such
-as `<image/>` in the content. In roles and texts `&`, `<` and `>` are written as in XML, so no text
-can pose as a marker or a placeholder, and every text can be restored.
+A turn is written as `<turn ROLE>CONTENT</turn>` and a line feed. An attachment is a placeholder
+such as `<image/>` in the content. In roles and texts `&`, `<` and `>` are written as in XML, so no
+text can pose as a marker or a placeholder, and every text can be restored.
 """
 
 from collections.abc import Callable
@@ -54,11 +54,11 @@ def unescape(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PartVisitor:
-    """Flattens a content part into the `text` that stands for it and, if it is one, an `attachment`.
+    """Flattens a content part into the `text` that stands for it and any `attachment`.
 
     An attachment records its `kind`, its `uri` and the `tokens` that the placeholder expands to. A
-    size that is missing or not positive counts as the least: one patch, audio token or page. Override
-    a method to format that type of part for another model.
+    size that is missing or not positive counts as the least: one patch, audio token or page.
+    Override a method to format that type of part for another model.
     """
 
     patch_pixels: int = 28
@@ -84,7 +84,8 @@ class PartVisitor:
         return self.placeholder("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
-        return self.placeholder("audio", part, _whole(part["seconds"] * self.audio_tokens_per_second))
+        tokens = _whole(part["seconds"] * self.audio_tokens_per_second)
+        return self.placeholder("audio", part, tokens)
 
     def visit_document(self, part: Column) -> Column:
         return self.placeholder("document", part, _whole(part["pages"]) * self.tokens_per_page)
@@ -103,13 +104,14 @@ def format_conversations(
 
     A conversation is one row for each `turns_per_segment` turn numbers, so that an endless one is
     shared among tasks. Its texts in the order of `segment` are the whole conversation. The row has
-    `conv_id`, `segment`, `n_turns`, `text`, `loss_spans` (`start` from 0 and `length`, in UTF-8 bytes,
-    of each text part by the assistant), `attachments` (in the order of their placeholders, each with
-    its `start`) and `attachment_tokens`, which is null only if it overflows.
-
-    Every row is a turn, also a repeated one. Rows that tie in `turn` are ordered by role and content,
-    and those without a number come last. Rows without a `conv_id` form one conversation. A null role,
-    text or list of parts is empty, and no text is cut. Other columns are ignored; no rows give no rows.
+    `conv_id`, `segment`, `n_turns`, `text`, `loss_spans` (`start` from 0 and `length`, in UTF-8
+    bytes, of each text part by the assistant), `attachments` (in the order of their placeholders,
+    each with its `start`) and `attachment_tokens`, which is null only if it overflows.
+
+    Every row is a turn, also a repeated one. Rows that tie in `turn` are ordered by role and
+    content, and those without a number come last. Rows without a `conv_id` form one conversation. A
+    null role, text or list of parts is empty, and no text is cut. Other columns are ignored; no
+    rows give no rows.
     """
     visit = (visitor or PartVisitor()).visit
     trained = F.col("role").eqNullSafe(TRAINED_ROLE)
@@ -128,7 +130,7 @@ def format_conversations(
     )
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     segment = F.call_function("div", turn, F.lit(turns_per_segment))
-    rows = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), pieces.alias("all"))
+    rows = turns.select("conv_id", segment, turn, pieces).toDF(*SEGMENT, "turn", "all")
 
     together = Window.partitionBy(*SEGMENT)
     numbered = rows.withColumn("number", F.row_number().over(together.orderBy("turn", "all")))

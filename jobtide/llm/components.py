@@ -8,11 +8,11 @@ from jobtide.llm.corpus import settle, settled
 
 @settled
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `root`, the least node reachable over `edges` (`node`, `other`), but for the roots.
+    """Each `node` that `edges` (`node`, `other`) link to a lesser one, with the least as `root`.
 
     In each pass every node takes its least neighbour as parent. The edge to the parent jumps to the
-    grandparent, and every other edge moves to the parents of its ends. Paths halve in each pass, and
-    no step gathers a node's neighbours.
+    grandparent, and every other edge moves to the parents of its ends. Paths halve in each pass,
+    and no step gathers a node's neighbours.
     """
     node, other = F.col("node"), F.col("other")
     edges = _pointing_down(edges, node, other, moved=F.lit(True))

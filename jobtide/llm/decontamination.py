@@ -38,9 +38,9 @@ def find_contamination(
     """For each document (`doc_id`, `text`), which words repeat which items (`item_id`, `text`).
 
     A word is a run of digits, letters and non-ASCII signs, with A to Z in lower case. An item's
-    windows are its runs of `window_words` words, or all its words if it has fewer. Returns `doc_id`,
-    `n_words`, `hit_words` (the places, from 0, of the words inside any occurrence of a window) and
-    `item_ids` (as sorted strings).
+    windows are its runs of `window_words` words, or all its words if it has fewer. Returns
+    `doc_id`, `n_words`, `hit_words` (the places, from 0, of the words inside any occurrence of a
+    window) and `item_ids` (as sorted strings).
 
     The windows are broadcast in blocks of about `block_bytes`, and the corpus is scanned once for
     each block. No text is shuffled.
@@ -123,7 +123,8 @@ def _scan(rows: DataFrame, block: Broadcast) -> DataFrame:
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
     def cut_windows(batch: pa.RecordBatch) -> Columns:
         windows, item_ids = [], []
-        for item_id, text in zip(batch["item_id"].to_pylist(), as_bytes(batch["text"]), strict=True):
+        texts = as_bytes(batch["text"])
+        for item_id, text in zip(batch["item_id"].to_pylist(), texts, strict=True):
             if words := _words(text):
                 starts = range(max(1, len(words) - length + 1))
                 windows += [_spell(words[start : start + length]) for start in starts]

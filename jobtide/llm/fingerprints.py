@@ -48,7 +48,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 def as_text(signature: Column | str) -> Column:
     """A fingerprint as one string, with eight hexadecimal digits for each value."""
-    digits = F.transform(signature, lambda value: F.right(F.hex(value.cast("long") + 2**33), F.lit(8)))
+    spelled = F.transform(signature, lambda value: F.hex(value.cast("long").bitwiseAND(2**32 - 1)))
+    digits = F.transform(spelled, lambda value: F.lpad(value, 8, "0"))
     return F.array_join(digits, "")
 
 

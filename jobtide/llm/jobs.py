@@ -38,7 +38,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, threshold: float = 0.85
+) -> DataFrame:
     """For each document, its component of near duplicates and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"), threshold)
 
@@ -66,14 +68,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, with its ids' checksum."""
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. A quarter of the labels is held out to test them."""
+    """Each document's quality score and verdict. A quarter of the labels is held out for tests."""
     docs = read_table(spark, data_dir, "documents")
     score = quality.quality_score("text", quality_model(spark, data_dir))
     scored = docs.select("doc_id", _label_held_out().alias("held_out"), score.alias("score"))

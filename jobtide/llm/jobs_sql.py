@@ -45,7 +45,8 @@ WITH RECURSIVE placed AS (
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, shingle
     FROM (SELECT *, string_agg(word, ' ') OVER (
-              PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+              PARTITION BY doc_id ORDER BY place
+              ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
           FROM placed)
     WHERE place <= greatest(n_words - 4, 1)),
 sizes AS MATERIALIZED (

@@ -36,9 +36,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     with the run around them. Returns for each row `document` (the row as a struct, all its columns
     included, with the shortened `text`), `n_lines`, and `deleted_lines` (their numbers from 0).
 
-    A null text stays null and has no lines. A text that is deleted whole becomes empty. Texts of any
-    length are taken whole. A null id comes last. Different texts with one id are ordered by a hash.
-    Rows equal in id and text are one occurrence and get equal results. No rows give no rows.
+    A null text stays null and has no lines. A text that is deleted whole becomes empty. Texts of
+    any length are taken whole. A null id comes last. Different texts with one id are ordered by a
+    hash. Rows equal in id and text are one occurrence and get equal results. No rows give no rows.
     """
     rows = screened_join(keyed_rows(docs), _repeated_lines(docs, min_lines), ROW_KEY, "left")
     text, deleted = F.col("document.text"), F.col("deleted_lines")
@@ -50,7 +50,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     # As a function's argument the text is split once, and not again for each line.
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    edited = F.col("document").withField("text", F.when(deleted.isNull(), text).otherwise(shortened))
+    new_text = F.when(deleted.isNull(), text).otherwise(shortened)
+    edited = F.col("document").withField("text", new_text)
     return rows.select(
         edited.alias("document"),
         F.coalesce(line_feeds + 1, F.lit(0)).alias("n_lines"),
@@ -71,7 +72,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
         lambda up: (reach - up <= F.size("after")) & ((up > back) | (reach - up > ahead)),
     )
     up = F.col("up")
-    window = F.xxhash64("fingerprint", up, F.slice("before", 1, up), F.slice("after", 1, reach - up))
+    sides = F.slice("before", 1, up), F.slice("after", 1, reach - up)
+    window = F.xxhash64("fingerprint", up, *sides)
     uncovered = matches.withColumn("up", F.explode(starts)).withColumn("window", window)
     rest = _extended_matches(uncovered, "window").select(*matches.columns)
 
@@ -110,7 +112,7 @@ def _fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
 
 @settled
 def _extended_matches(places: DataFrame, key: str) -> DataFrame:
-    """Every place but the first of its `key`, with how far `back` and `ahead` it equals that one."""
+    """Every place but the first of its `key`, with how far `back` and `ahead` it equals that."""
 
     def equal_lines(side: str) -> Column:
         same = F.zip_with(side, f"first.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))

@@ -58,7 +58,8 @@ def document_classes(
     def sketch_documents(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(words_of(batch["text"]), shingle_words)
         described = {"part": np.zeros(len(sets), np.int32), "n_shingles": sets.sizes}
-        return carried(batch, [*ROW_KEY, "doc_id"]) | described | sketch_columns(sets, banding, sign)
+        sketched = sketch_columns(sets, banding, sign)
+        return carried(batch, [*ROW_KEY, "doc_id"]) | described | sketched
 
     def whole(texts: pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)

@@ -3,7 +3,8 @@
 A row for every token would be shuffled at many times the size of the text. Instead the texts are
 grouped into blocks. A block sends each of its different n-grams once, with its own count, to the
 shard of the n-gram's hash. The shard adds the counts up and answers in the order in which it was
-asked, so an answer holds no n-gram. A frequent n-gram costs one entry per block, and none is pruned.
+asked, so an answer holds no n-gram. A frequent n-gram costs one entry per block, and none is
+pruned.
 """
 
 import math

@@ -31,13 +31,16 @@ SLOT_SCHEMA = (
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
 ) -> DataFrame:
-    """Tokenise each row of `docs` (`doc_id`, `text`), append `end_id`, and cut after each `capacity`.
+    """Tokenise each row of `docs` (`doc_id`, `text`), add `end_id`, and cut at each `capacity`.
 
-    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and `ids`
-    (unsigned 32-bit numbers, least significant byte first). The tokenizer file is read here and sent
-    to the executors; by default it is the word BPE vocabulary in `TOKENIZER_DIR`.
+    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and
+    `ids` (unsigned 32-bit numbers, least significant byte first). The tokenizer file is read here
+    and sent to the executors; by default it is the word BPE vocabulary in `TOKENIZER_DIR`.
 
     A null or blank text is `end_id` alone, and no text is too long. Every row gives its own pieces,
     whether its id is null or it is repeated. Other columns are ignored; no rows give no rows.
@@ -68,10 +71,11 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` from 0 and its `offset` there.
 
-    Only the number of pieces of each length is gathered, so the whole corpus is packed as one. Pieces
-    of equal length take their places in the order of `doc_id` and `piece`, and each repeated piece
-    has a place of its own. Other columns are passed on, unless they are named as the two new ones.
-    No rows give no rows. A length that is null or not from 1 to `capacity` raises `ValueError`.
+    Only the number of pieces of each length is gathered, so the whole corpus is packed as one.
+    Pieces of equal length take their places in the order of `doc_id` and `piece`, and each repeated
+    piece has a place of its own. Other columns are passed on, unless they are named as the two new
+    ones. No rows give no rows. A length that is null or not from 1 to `capacity` raises
+    `ValueError`.
     """
     rows = pieces.select("doc_id", "piece", "length", F.struct("*").alias("given"))
     rows = settle(rows.withColumn("row", F.monotonically_increasing_id()), "pieces")
@@ -96,7 +100,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id` of `pack_pieces`: its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """Per `sequence_id` of `pack_pieces`: its `ids`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(pieces).select(
         "sequence_id",

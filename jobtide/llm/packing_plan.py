@@ -13,8 +13,8 @@ import numpy as np
 
 MAX_COMPLEMENT_PIECES = 3
 
-# A gap can often be filled in many ways. These rank the lengths to try first, given their counts and
-# an even share of the gap: the most plentiful, the longest, or the nearest to that share.
+# A gap can often be filled in many ways. These rank the lengths to try first, given their counts
+# and an even share of the gap: the most plentiful, the longest, or the nearest to that share.
 Preference = Callable[[np.ndarray, np.ndarray, float], np.ndarray]
 PREFERENCES: tuple[Preference, ...] = (
     lambda lengths, counts, share: -counts * lengths,

@@ -18,12 +18,12 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn `labels` (`doc_id`, `quality`) from the whole texts of `docs` (`doc_id`, `text`).
 
-    The model is fitted on at most `max_training_rows` labelled rows, drawn by a hash of the id. That
-    also bounds all that is broadcast or gathered.
+    The model is fitted on at most `max_training_rows` labelled rows, drawn by a hash of the id.
+    That also bounds all that is broadcast or gathered.
 
-    Labels without an id or a document, or other than 0 and 1, are left out. Repeated rows count once,
-    and a document with both labels counts for both. A null text is empty. Other columns are ignored.
-    With no usable label, the model scores every text 0.5.
+    Labels without an id or a document, or other than 0 and 1, are left out. Repeated rows count
+    once, and a document with both labels counts for both. A null text is empty. Other columns are
+    ignored. With no usable label, the model scores every text 0.5.
     """
 
     def measure_texts(batch: pa.RecordBatch) -> Columns:
@@ -36,7 +36,8 @@ def fit_quality_model(
     usable = labels.where(doc_id.isNotNull() & F.col("quality").isin(0, 1))
     sample = drawn(usable.select(doc_id, F.col("quality").cast("int")))
     labelled = docs.select(doc_id, "text").join(F.broadcast(sample), "doc_id")
-    measured = map_texts(labelled, measure_texts, "doc_id long, quality int, features array<double>")
+    schema = "doc_id long, quality int, features array<double>"
+    measured = map_texts(labelled, measure_texts, schema)
     rows = drawn(measured).toArrow()
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return AdditiveModel.fit(features, rows["quality"].to_numpy())
@@ -55,6 +56,8 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     return F.arrow_udf(score_texts, "double")(text)
 
 
-def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of `docs`, with all their columns and repeats, whose `text` reaches `min_score`."""
     return docs.where(quality_score("text", model) >= min_score)

@@ -23,8 +23,9 @@ def screened_join(
 ) -> DataFrame:
     """`rows.join(marks, key, how)`, for a stored table of `marks`.
 
-    Where the marks are too large to broadcast, a Bloom filter of their first key column may still be
-    small. Then only the rows that pass it are shuffled. The plan depends on sizes, the result never.
+    Where the marks are too large to broadcast, a Bloom filter of their first key column may still
+    be small. Then only the rows that pass it are shuffled. The plan depends on sizes, the result
+    never.
     """
     if fits_broadcast(marks):
         return rows.join(F.broadcast(marks), key, how)

@@ -1,4 +1,4 @@
-"""Splitting names that are written without spaces, such as `cheappills`, into their likeliest words."""
+"""Splitting names without spaces, such as `cheappills`, into their likeliest words."""
 
 import math
 

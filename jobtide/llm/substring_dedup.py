@@ -1,7 +1,7 @@
 """Removing passages that an earlier document has, by MinHash over paragraphs.
 
-A paragraph is a line. Paragraphs that collide in a band are verified by exact Jaccard similarity and
-clustered into components, and only the first document of a component keeps its paragraphs.
+A paragraph is a line. Paragraphs that collide in a band are verified by exact Jaccard similarity
+and clustered into components, and only the first document of a component keeps its paragraphs.
 
 A passage that was pasted into the middle of a line leaves the lines unlike. For those, every window
 of `min_words` words is also taken as a paragraph, with a signature of a single MinHash value.
@@ -31,7 +31,8 @@ MISS = 2e-3
 
 WORD = re.compile(r"\S+", re.ASCII)
 RESULT_SCHEMA = (
-    "doc_id long, text string, removed_spans array<struct<start: int, end: int>>, removed_words long"
+    "doc_id long, text string,"
+    " removed_spans array<struct<start: int, end: int>>, removed_words long"
 )
 
 
@@ -145,11 +146,12 @@ def _by_document(stretches: DataFrame) -> DataFrame:
 def _cut_stretches(batch: pa.RecordBatch) -> Columns:
     cut = map(_cut, batch["text"].to_pylist(), batch["stretches"].to_pylist())
     texts, spans, words = zip(*cut, strict=True)
-    return {"doc_id": batch["doc_id"], "text": texts, "removed_spans": spans, "removed_words": words}
+    removed = {"removed_spans": spans, "removed_words": words}
+    return {"doc_id": batch["doc_id"], "text": texts} | removed
 
 
 def _cut(text: str | None, stretches: list[dict] | None) -> tuple[str | None, list[tuple], int]:
-    """The text without some sorted stretches of words, each with the white space that follows it."""
+    """The text without some sorted stretches of words, each with the white space after it."""
     if not stretches:
         return text, [], 0
     runs: list[list[int]] = []

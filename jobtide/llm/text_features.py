@@ -30,7 +30,7 @@ MEASURES = [
 ]
 FEATURES = [*BYTE_KINDS, *MEASURES]
 
-_KIND_OF_BYTE = np.array([[code in kind for kind in BYTE_KINDS.values()] for code in range(256)], float)
+_KIND_OF_BYTE = np.array([[code in kind for kind in BYTE_KINDS.values()] for code in range(256)])
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Host and path are split into words, also where the words are run together, and a multinomial naive
 Bayes model weighs them. The model needs no labelled URLs. It takes the URLs whose host has one of a
-few telling words as unwanted and the others as wanted, and so learns which further words go with them.
+few telling words as unwanted and the others as wanted, and so learns which further words go with
+them.
 """
 
 import math
@@ -74,7 +75,8 @@ class NaiveBayes:
     def log_odds(self, words: DataFrame) -> DataFrame:
         """`host`, `path` and `log_odds` for `address_words`. Unknown words weigh nothing."""
         total = F.sum(F.coalesce("weight", F.lit(0.0))) + self.prior
-        return words.join(self.weights, "word", "left").groupBy(*ADDRESS).agg(total.alias("log_odds"))
+        weighed = words.join(self.weights, "word", "left")
+        return weighed.groupBy(*ADDRESS).agg(total.alias("log_odds"))
 
 
 def judge_urls(
@@ -83,15 +85,15 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
 ) -> DataFrame:
-    """Judge each row of `pages` (`page_id`, `url`). Names are split by `lexicon`; see `page_lexicon`.
+    """Judge each row of `pages` (`page_id`, `url`), with a `lexicon` such as `page_lexicon`.
 
     Returns `page_id`, `host`, `path`, `rule` (host and path of the longest one that fits, or null),
     `verdict` (`allow` or `block`) and the model's `log_odds`, which blocks above 0 where no rule
     fits. Of equally long rules, one that blocks wins.
 
     A null URL, or one without `://`, has an empty host and path. A URL without letters has null
-    log-odds and is allowed unless a rule blocks it. URLs of any length are taken whole. Every row is
-    judged, whether its id is null or it is repeated, but the model counts an address once. Other
+    log-odds and is allowed unless a rule blocks it. URLs of any length are taken whole. Every row
+    is judged, whether its id is null or it is repeated, but the model counts an address once. Other
     columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", *host_and_path("url"))
@@ -115,7 +117,8 @@ def host_and_path(url: Column | str) -> list[Column]:
 def page_lexicon(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """A unigram model (`word`, `probability`) for splitting the names in `pages` (`url`, `html`).
 
-    It mixes the words of all pages' text, those that hosts set apart with hyphens, and the unwanted.
+    It mixes the words of all pages' text, those that hosts set apart with hyphens, and the
+    unwanted.
     """
 
     def words(rows: DataFrame, text: Column, source: str) -> DataFrame:
