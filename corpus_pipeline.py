@@ -26,8 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that stood earlier, and drop the documents of which nothing is left.
 
-    `n_chars` follows the shortened text. Documents that lose no line stay as they are, also null and
-    empty ones. A null id comes last, and repeated rows are shortened alike.
+    `n_chars` follows the shortened text. Documents that lose no line stay as they are, also null
+    and empty ones. A null id comes last, and repeated rows are shortened alike.
     """
     document, untouched = F.col("document"), F.size("deleted_lines") == 0
     rows = line_dedup.dedup_lines(docs).where(untouched | document["text"].rlike(r"\S"))
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written to the shared folder and reread."""
+    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
 
     @settled
     def stage_result(docs: DataFrame, stage) -> DataFrame:
