@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.batches import Columns, map_cogroups, map_groups
-from jobtide.llm.corpus import settled
+from jobtide.llm.corpus import settle, settled
 from jobtide.llm.ngram_counts import Block, count_ngrams, token_blocks
 
 ORDER = 3
@@ -155,7 +155,7 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order
     tallies = map_cogroups(blocks, answers, "block", tally_deleted, schema)
     tally = tallies.groupBy("bucket", "ratios").agg(F.sum("tokens").alias("tokens"))
     learned = map_groups(tally, ["bucket"], maximise, "bucket int, weights array<double>")
-    return _weight_table(dict(learned.collect()), order)
+    return _weight_table(dict(settle(learned, "weights").collect()), order)
 
 
 def _weight_table(learned: dict[int, list[float]], order: int) -> np.ndarray:
