@@ -49,9 +49,10 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     """Score each row of `docs` (`doc_id`, `text`), learning from those that are not `held_out`.
 
     The tokens of a text are its words, with A to Z in lower case, and then one end mark. Returns
-    `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens that the training texts have), `train_tokens`
-    and two log10 probabilities of the text: `score` under the model, and `base_score` under an
-    additive unigram model. All unknown words together count as one more word of the vocabulary.
+    `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens that the training texts have),
+    `train_tokens` and two log10 probabilities of the text: `score` under the model, and
+    `base_score` under an additive unigram model. All unknown words together count as one more word
+    of the vocabulary.
 
     A null or blank text is its end mark alone, and texts of any length are scored whole. Every row
     is counted and scored, whether its id is null or it is repeated. A null `held_out` is false.
@@ -76,15 +77,16 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
         block = Block.from_row(row)
         counts = [block.corpus_counts(length, own_answers) for length in orders]
         buckets, estimates = _estimates(counts, block.tokens.starts, totals)
-        mixed = sum(weight[buckets] * part for weight, part in zip(weights.T, estimates, strict=True))
+        mixed = sum(weights[buckets, at] * estimate for at, estimate in enumerate(estimates))
         smoothed_tokens = totals.tokens + BASE_SMOOTHING * (totals.vocabulary + 1)
+        base = (counts[0] + BASE_SMOOTHING) / smoothed_tokens
         return {
             "doc_id": block.doc_id,
             "held_out": ~block.training,
             "n_tokens": block.tokens.sizes,
             "n_known": block.tokens.sums(counts[0] > 0),
             "train_tokens": np.full(len(block.tokens), totals.tokens),
-            "base_score": block.tokens.sums(np.log10((counts[0] + BASE_SMOOTHING) / smoothed_tokens)),
+            "base_score": block.tokens.sums(np.log10(base)),
             "score": block.tokens.sums(np.log10(mixed)),
         }
 
@@ -120,7 +122,9 @@ def _estimates(
     return buckets, estimates
 
 
-def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order: int) -> np.ndarray:
+def _learn_weights(
+    blocks: DataFrame, answers: DataFrame, totals: _Totals, order: int
+) -> np.ndarray:
     """The weights of the estimates, with a row for each bucket.
 
     Only the ratios of a token's estimates matter. They are rounded to powers of two, so the tally
@@ -149,7 +153,8 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order
         bucket, tally = tally["bucket"][0].as_py(), tally.sort_by("ratios")
         octaves = np.stack(np.unravel_index(tally["ratios"].to_numpy(), grid), axis=1)
         usable = 0.5 ** octaves[:, : bucket // OCTAVES + 1]
-        return {"bucket": [bucket], "weights": [mixture_weights(usable, tally["tokens"].to_numpy())]}
+        weights = mixture_weights(usable, tally["tokens"].to_numpy())
+        return {"bucket": [bucket], "weights": [weights]}
 
     schema = "bucket int, ratios long, tokens long"
     tallies = map_cogroups(blocks, answers, "block", tally_deleted, schema)
@@ -159,7 +164,7 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order
 
 
 def _weight_table(learned: dict[int, list[float]], order: int) -> np.ndarray:
-    """A bucket without held-out tokens takes the nearest one of its order, or else equal weights."""
+    """A bucket without held-out tokens takes the nearest of its order, or else equal weights."""
     table = np.zeros(((order + 1) * OCTAVES, order + 1))
     for bucket, row in enumerate(table):
         usable = bucket // OCTAVES + 1
