@@ -11,7 +11,6 @@ from jobtide.functions.parsing import to_double
 from jobtide.functions.text import or_empty, or_unknown
 from jobtide.operators.cleaning import DEFAULTS, clean_table
 from jobtide.operators.copies import greatest_per_key, sorted_lists
-from jobtide.operators.joins import balanced_join
 from jobtide.operators.profiling import aggregate_to_rows
 
 # The latest snapshot wins; of two in one second, the greater counts.
@@ -58,8 +57,7 @@ def companies_with_speciality(
 ) -> DataFrame:
     """`name` and `speciality` for every stored pair of rows whose speciality is exactly this."""
     matching = company_specialities.where(F.col("speciality") == speciality)
-    named = balanced_join(companies.select("company_id", "name"), matching, "company_id", "inner")
-    return named.select("name", "speciality")
+    return companies.join(matching, "company_id").select("name", "speciality")
 
 
 def size_correlations(companies: DataFrame, employee_counts: DataFrame) -> DataFrame:

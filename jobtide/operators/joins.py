@@ -91,8 +91,8 @@ class JoinChain:
                 self._rows = _dealt(self._rows, key, shards, "_shard")
             table, cell = _copied(table, key, shards, "_shard"), [*key, "_shard"]
 
-        parts = {} if spread_like is None else hot_values(spread_like.dropna(subset=key), key)
-        if parts:
+        spread = {} if spread_like is None else hot_values(spread_like, key)
+        if parts := {value: count for value, count in spread.items() if None not in value}:
             self._rows = _join_in_parts(self._rows, table, key, cell, parts, how).drop("_shard")
             self._multiplied = _widest(self._multiplied, parts)
         else:
@@ -139,13 +139,14 @@ def _join_in_parts(
 
 
 def _dealt(rows: DataFrame, key: list[str], shards: Shards, name: str) -> DataFrame:
-    """Give each row one of its key's shards, by the partition that the row is in.
+    """Give each row one of its key's shards, by its values and the partition that it is in.
 
-    That spreads even exact copies, which a hash of the values would keep together, and a retried
-    task deals its rows in the same way again.
+    The values spread a key that arrives in one partition, and the partition spreads exact copies.
+    A retried task deals its rows in the same way again.
     """
     counted = _with_shard_count(rows, key, shards, "_count")
-    return counted.withColumn(name, F.spark_partition_id() % F.col("_count")).drop("_count")
+    turn = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    return counted.withColumn(name, F.pmod(turn, F.col("_count")).cast("int")).drop("_count")
 
 
 def _copied(

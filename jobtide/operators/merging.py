@@ -26,7 +26,8 @@ from jobtide.operators.cleaning import (
     standardize_postings,
 )
 from jobtide.operators.copies import distinct_rows, least_per_key, sorted_lists, sorted_sets
-from jobtide.operators.joins import JoinChain, look_up
+from jobtide.operators.joins import JoinChain, look_up, same_values
+from jobtide.operators.sizing import broadcast_if_small
 from jobtide.schemas import TABLES, UNKNOWN
 
 Tables = Mapping[str, DataFrame]
@@ -127,7 +128,7 @@ def wide_measures(tables: Tables) -> DataFrame:
 
 
 def first_wide_measures(tables: Tables, count: int) -> DataFrame:
-    """The first `count` rows of `wide_measures` by `job_id`, nulls last, and then by the measures.
+    """`first_rows` of `wide_measures`.
 
     Every job has a row, so these all belong to the `count` lowest ids, and only those are merged.
     """
@@ -138,7 +139,12 @@ def first_wide_measures(tables: Tables, count: int) -> DataFrame:
         needed = F.col("job_id") <= last_id
         of_jobs = ("postings", "salaries", "job_industries")
         tables = ChainMap({name: tables[name].where(needed) for name in of_jobs}, tables)
-    return wide_measures(tables).orderBy(F.asc_nulls_last("job_id"), *MEASURE_COLUMNS).limit(count)
+    return first_rows(wide_measures(tables), count)
+
+
+def first_rows(measures: DataFrame, count: int) -> DataFrame:
+    """The wide table's first `count` rows by `job_id`, nulls last, and then by the measures."""
+    return measures.orderBy(F.asc_nulls_last("job_id"), *MEASURE_COLUMNS).limit(count)
 
 
 def feature_table(tables: Tables) -> DataFrame:
@@ -160,17 +166,15 @@ def feature_table(tables: Tables) -> DataFrame:
 
 
 def narrowed(tables: Tables, ids: DataFrame) -> dict[str, DataFrame]:
-    """The tables, cut down to what concerns a few pairs of `job_id` and `company_id`.
+    """The tables, cut down to what concerns some pairs of `job_id` and `company_id`.
 
-    The ids become filters on the scans, so `ids` must be small. A null id selects the null rows.
+    A null id selects the null rows.
     """
-    pairs = ids.select("job_id", "company_id").collect()
     kept = dict(tables)
     for name, table in TABLES.items():
         if key := table.distributed_by:
-            values = {pair[key] for pair in pairs}
-            wanted = F.col(key).isin(values - {None}) | (F.isnull(key) & (None in values))
-            kept[name] = kept[name].where(wanted)
+            wanted = broadcast_if_small(ids.select(F.col(key).alias("_wanted")))
+            kept[name] = kept[name].join(wanted, same_values([key], ["_wanted"]), "semi")
     return kept
 
 

@@ -15,7 +15,7 @@ from jobtide.functions.dates import DAY_SECONDS, epoch_seconds, utc_month
 from jobtide.functions.pay import annual_salary
 from jobtide.functions.text import or_unknown
 from jobtide.operators.copies import tally
-from jobtide.operators.joins import balanced_join, look_up
+from jobtide.operators.joins import look_up
 from jobtide.operators.merging import first_offers
 from jobtide.operators.ranking import exact_spread
 from jobtide.workspace import checkpoint, stage
@@ -32,7 +32,7 @@ def offers_above(salaries: DataFrame, threshold: float) -> DataFrame:
 def offers_of_company(postings: DataFrame, salaries: DataFrame, company_name: str) -> DataFrame:
     """The amounts of each stored pair of a posting with exactly this company name and an offer."""
     own = postings.where(F.col("company_name") == company_name).select("job_id", "company_name")
-    offers = balanced_join(salaries, own, "job_id", "inner")
+    offers = salaries.join(own, "job_id")
     return offers.select("company_name", "max_salary", "med_salary", "min_salary")
 
 

@@ -2,18 +2,24 @@
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.workspace import stage
 
 # Key frequencies are estimated from enough rows that the least hot key shows up about this often.
 SIGHTINGS_PER_HOT_VALUE = 100
+# The sample is sized for stored rows of up to so many bytes. Only if it falls short are rows
+# counted.
+LARGE_ROW_BYTES = 1024
 
 # The number of tasks for each hot key.
 Shards = dict[tuple, int]
 
+_measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Shards]] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` is computed from; huge where Spark can't tell."""
@@ -50,18 +56,38 @@ def hot_values(rows: DataFrame, key: Sequence[str]) -> Shards:
     """For each key with more than half a task's share of the rows, how many tasks it needs.
 
     There are about twice as many such keys as shuffle partitions at most, whatever the data size.
+    One pass measures the key together with all id columns, and `rows` keeps the figures.
     """
-    values = rows.select(*key)
+    known = _measured.setdefault(rows, {})
+    if tuple(key) not in known:
+        ids = [(name,) for name in rows.columns if name.endswith("_id")]
+        known |= _measure(rows, sorted({tuple(key), *ids} - known.keys()))
+    return known[tuple(key)]
+
+
+def _measure(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], Shards]:
     slots = 2 * shuffle_partitions(rows.sparkSession)
-    count = values.count()
-    if count <= slots:
-        return {}
-    looked_at = min(count, slots * SIGHTINGS_PER_HOT_VALUE)
-    sightings = values.sample(looked_at / count, seed=0).groupBy(*key).agg(
-        F.count("*").alias("_seen")
-    )
-    hot = sightings.where(F.col("_seen") > looked_at / slots).collect()
-    return {_hashable(row[:-1]): math.ceil(row[-1] * slots / looked_at) for row in hot}
+    wanted = slots * SIGHTINGS_PER_HOT_VALUE
+    # Each sampled row is seen once for each key, and once more, as number -1, for the total.
+    which = F.explode(F.sequence(F.lit(-1), F.lit(len(keys) - 1)))
+    values = [F.when(F.col("_which") == at, F.struct(*key)) for at, key in enumerate(keys)]
+
+    def most_seen(row_count: float) -> list[Row]:
+        sample = rows.select(*{name for key in keys for name in key})
+        sample = sample.sample(wanted / max(wanted, row_count), seed=0).withColumn("_which", which)
+        counted = sample.groupBy("_which", *values).agg(F.count("*").alias("_seen"))
+        return counted.orderBy(F.desc("_seen"), "_which").take(1 + slots * len(keys))
+
+    least_rows = input_bytes(rows) / LARGE_ROW_BYTES
+    sightings = most_seen(least_rows)
+    if least_rows > wanted and (not sightings or sightings[0]["_seen"] < wanted / 2):
+        sightings = most_seen(rows.count())
+
+    shards, looked_at = {key: {} for key in keys}, sightings[0]["_seen"] if sightings else 0
+    for at, *found, seen in sightings[1:]:
+        if slots < looked_at < seen * slots:
+            shards[keys[at]][_hashable(found[at])] = math.ceil(seen * slots / looked_at)
+    return shards
 
 
 def _hashable(values: Sequence) -> tuple:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide import workspace
 from jobtide.operators import copies, joins, ranking, sizing
+from jobtide.plans import lookups, preparation
 from jobtide.sources.export import Export
 from tests.compare import rows
 from tests.made_up import frame
@@ -73,6 +74,35 @@ def test_rows_that_one_join_multiplies_are_spread_in_the_next(
     assert largest_partition_share(joined) < 0.15
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(
+    spark, configure, no_broadcast, all_partitions
+):
+    configure("spark.sql.shuffle.partitions", 32)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    hot = spark.range(30_000, numPartitions=1).withColumn("key", key)
+    joined = joins.balanced_join(hot, spark.range(30_000).toDF("key"), "key")
+    assert largest_partition_share(joined) < 0.1
+
+
+def test_hot_keys_are_found_also_where_the_size_of_the_input_misleads(spark):
+    few_of_many = spark.range(10_000_000).where("id < 900").select((F.col("id") % 3).alias("key"))
+    assert sizing.hot_values(few_of_many, ["key"]) == {(0,): 6, (1,): 6, (2,): 6}
+
+
+def test_each_table_is_measured_once_and_none_for_a_lookup(
+    spark, tiny_dir, no_broadcast, monkeypatch
+):
+    measured, measure = [], sizing._measure
+    monkeypatch.setattr(
+        sizing, "_measure", lambda table, keys: measured.append(table) or measure(table, keys)
+    )
+    lookups.company_salaries(spark, tiny_dir)
+    lookups.companies_by_speciality(spark, tiny_dir)
+    assert not measured
+    preparation.feature_table(spark, tiny_dir)
+    assert len(measured) == len({tuple(table.columns) for table in measured}) == 4
+
+
 def test_keys_may_be_lists(spark, no_broadcast):
     left = keyed(spark, 200, "a", 1).withColumn("key", F.array("key"))
     table = left.groupBy("key").count()
