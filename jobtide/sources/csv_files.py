@@ -4,12 +4,15 @@ A file with multi-line records cannot be split, so it is read by one task. Large
 delivered as a folder of files, which is also how they are written here.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.functions.parsing import date_to_timestamp, may_be_number, to_double
 from jobtide.schemas import TEXT, with_types
+from jobtide.sources import files
 
 RAW_RECORD = "raw_record"
 SOURCE_FILE = "source_file"
@@ -32,6 +35,10 @@ READ_OPTIONS = DIALECT | {"multiLine": "true", "nullValue": "\0null\0"}
 # inside a value, so the ending is stated.
 LINE_ENDING = "\n"
 
+# A plain-text header and its line ending. The start of a compressed file does not match.
+HEADER = re.compile(rb"[^\x00-\x1f]+(\r?\n)")
+MAX_HEADER_BYTES = 2**16
+
 
 def write_csv(rows: DataFrame, path: str, header: bool = False, mode: str = "error") -> None:
     """Write `rows` as a folder of CSV files."""
@@ -39,9 +46,19 @@ def write_csv(rows: DataFrame, path: str, header: bool = False, mode: str = "err
     writer.csv(path, mode=mode, header=header, lineSep=LINE_ENDING)
 
 
+def header_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """The options for reading CSV files that all have the same header and line ending.
+
+    Left to find the ending itself, Spark would also turn CRLF inside a quoted value into LF.
+    """
+    header = HEADER.match(files.first_bytes(spark, path, MAX_HEADER_BYTES))
+    ending = {"lineSep": header[1].decode()} if header else {}
+    return READ_OPTIONS | ending | {"header": "true", "enforceSchema": "false"}
+
+
 def read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, with every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(path, header=True)
+    return spark.read.options(**header_options(spark, path)).csv(path)
 
 
 def read_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -21,7 +21,8 @@ Reader = DataFrameReader | DataStreamReader
 class Export(Mapping[str, DataFrame]):
     """The eleven tables under `folder`, by name, each read with its declared schema.
 
-    A table is the file or folder `<name>.parquet` or, failing that, `<name>.csv`.
+    A table is the file or folder `<name>.parquet` or, failing that, `<name>.csv`. A job that reads
+    a malformed CSV row fails, unless it has asked for the table `with_raw_records`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,7 +39,7 @@ class Export(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         # A table's files are listed once, so that all steps of a job see the same rows.
         if name not in self._opened:
-            self._opened[name] = self.with_raw_records(name).drop(RAW_RECORD)
+            self._opened[name] = _well_formed(self.with_raw_records(name), name)
         return self._opened[name]
 
     @property
@@ -57,7 +58,7 @@ class Export(Mapping[str, DataFrame]):
         """The rows of a table, or of the feed, as its files arrive."""
         # By default Spark would pass over a file that is dated a week before the newest one.
         reader = self.spark.readStream.options(maxFileAge="36500d", **options)
-        return self._read(name, reader).drop(RAW_RECORD)
+        return _well_formed(self._read(name, reader), name)
 
     def load_tolerantly(self, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         """`with_raw_records` for each name. A missing input is an empty table, not an error."""
@@ -78,17 +79,20 @@ class Export(Mapping[str, DataFrame]):
             table = reader.schema(schema).parquet(f"{pattern}.parquet")
             return table.withColumn(RAW_RECORD, F.lit(None).cast(TEXT))
         if files.exists(self.spark, f"{stem}.csv"):
+            reader.options(**csv_files.header_options(self.spark, f"{stem}.csv"))
             return _read_csv(reader, f"{pattern}.csv", schema)
         raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
 
 
+def _well_formed(rows: DataFrame, name: str) -> DataFrame:
+    complaint = F.concat(F.lit(f"malformed row in {name}: "), RAW_RECORD)
+    return rows.where(F.assert_true(F.isnull(RAW_RECORD), complaint).isNull()).drop(RAW_RECORD)
+
+
 def _read_csv(reader: Reader, path: str, schema: StructType) -> DataFrame:
     # Fields are read as text and typed here, because Spark's reader refuses ids like `4217.0`.
     as_text = columns(**dict.fromkeys([*schema.names, RAW_RECORD], TEXT))
-    reader.schema(as_text).options(**csv_files.READ_OPTIONS)
-    fields = reader.csv(
-        path, header=True, enforceSchema=False, columnNameOfCorruptRecord=RAW_RECORD
-    )
+    fields = reader.schema(as_text).csv(path, columnNameOfCorruptRecord=RAW_RECORD)
     typed = {
         field.name: to_declared_type(F.col(field.name), field.dataType) for field in schema
     }

@@ -42,6 +42,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of the file at `path`, or of the first data file in that folder that has any."""
+    file_system, location = locate(spark, path)
+    if file_system.isFile(location):
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readNBytes(count))
+    names = sorted(name for name in children(spark, path) if not name.startswith(("_", ".")))
+    return next(filter(None, (first_bytes(spark, f"{path}/{name}", count) for name in names)), b"")
+
+
 def remember(spark: SparkSession, path: str, value: str) -> str:
     """The short text in the file at `path`, which is made from `value` if it doesn't exist yet."""
     file_system, location = locate(spark, path)

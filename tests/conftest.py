@@ -52,14 +52,20 @@ def no_broadcast(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

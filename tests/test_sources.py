@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from jobtide.plans import loading, preparation, quality, skills
+from jobtide.plans import loading, lookups, preparation, quality, skills
 from jobtide.plans.preparation_sql import WIDE_POSTINGS_BUILD_SQL
 from jobtide.schemas import FEED_SCHEMA, TABLES
 from jobtide.sources import csv_files, feed
@@ -141,6 +142,22 @@ def test_other_jobs_fail_on_a_missing_input(spark, damaged_dir):
         preparation.clean_postings(spark, damaged_dir)
 
 
+def test_other_jobs_fail_on_a_row_with_shifted_fields(spark, tmp_path):
+    # Damaged on purpose: a stray comma moves the job's id to where its salary belongs.
+    header = ",".join(TABLES["salaries"].schema.names)
+    (tmp_path / "salaries.csv").write_text(f"{header}\n1,,3900000123,5,,,YEARLY,USD,BASE_SALARY\n")
+    with pytest.raises(SparkRuntimeException, match="malformed row in salaries: 1,,3900000123"):
+        lookups.high_salary_jobs(spark, tmp_path).collect()
+
+
+def test_a_file_with_crlf_endings_keeps_those_inside_its_values(spark, tmp_path):
+    content = b'skill_abr,skill_name\r\nA,"x\r\ny"\r\n"B\n",z\r\nC,\r\n'
+    (tmp_path / "skills.csv").write_bytes(content)
+    expected = [("A", "x\r\ny"), ("B\n", "z"), ("C", None)]
+    assert rows(csv_files.read_as_text(spark, f"{tmp_path}/skills.csv")) == expected
+    assert rows(Export(spark, tmp_path)["skills"]) == expected
+
+
 def test_a_header_with_other_columns_is_an_error(spark, tmp_path):
     (tmp_path / "skills.csv").write_text("skill_name,skill_abr\nBaking,BAKE\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
