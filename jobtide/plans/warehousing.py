@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.operators import audits, salaries
+from jobtide.operators import audits, companies, salaries
 from jobtide.operators.cleaning import clean_table
 from jobtide.operators.copies import union_all
 from jobtide.operators.sizing import hot_values, input_bytes
-from jobtide.schemas import BIGINT, TABLES, TEXT, columns, with_types
-from jobtide.sources import feed
+from jobtide.schemas import BIGINT, DOUBLE, TABLES, TEXT, columns, with_types
+from jobtide.sources import feed, files
+from jobtide.sources.buckets import MIN_BUCKETS, bucket_count
 from jobtide.sources.export import Export
 from jobtide.sources.inline import inline_table
 from jobtide.sources.outputs import Output
-from jobtide.sources.warehouse import Load, Warehouse, bucket_count
+from jobtide.sources.warehouse import Load, Warehouse
 from jobtide.workspace import concurrently
 
 EXPORT_REPORT = columns(table_name=TEXT, rows_read=BIGINT, rows_written=BIGINT, null_cells=BIGINT)
 LOAD_REPORT = columns(table_name=TEXT, row_count=BIGINT, rejected_rows=BIGINT)
+ANSWERS = columns(
+    lookup=TEXT,
+    job_id=BIGINT,
+    company_name=TEXT,
+    speciality=TEXT,
+    max_salary=DOUBLE,
+    med_salary=DOUBLE,
+    min_salary=DOUBLE,
+)
 
 
 class CleanedFiles(NamedTuple):
@@ -77,6 +87,44 @@ def warehouse_load(
     return inline_table(spark, counts, LOAD_REPORT)
 
 
+def warehouse_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    threshold: float = 100_000.0,
+    speciality: str = "Artificial Intelligence",
+    company_name: str = "Quorvane Staffing",
+) -> DataFrame:
+    """High salaries, the companies with a speciality, and one employer's pay, from the warehouse.
+
+    `lookup` tells the three answers apart. `output_dir` is that of `warehouse_load`, which is run
+    first unless it has completed there; then the export is not read.
+    """
+    output = Output(spark, output_dir, "warehouse-load")
+    # A load writes this table last.
+    if not files.is_committed(spark, output.path("rejected_records")):
+        warehouse_load(spark, data_dir, output.folder, database)
+    warehouse = Warehouse(spark, output.path("warehouse"), MIN_BUCKETS, database)
+
+    def table(name: str) -> DataFrame:
+        no_rows = {name: inline_table(spark, [], TABLES[name].schema)}
+        warehouse.create(name, clean_table(no_rows, name).schema)
+        return warehouse.read(name)
+
+    offers = table("salaries")
+    named = companies.companies_with_speciality(
+        table("companies"), table("company_specialities"), speciality
+    )
+    answers = {
+        "high_salary_jobs": salaries.offers_above(offers, threshold),
+        "companies_by_speciality": named.withColumnRenamed("name", "company_name"),
+        "company_salaries": salaries.offers_of_company(table("postings"), offers, company_name),
+    }
+    labelled = (rows.withColumn("lookup", F.lit(name)) for name, rows in answers.items())
+    return union_all(labelled, fill_missing=True).to(ANSWERS)
+
+
 def salaries_bulk_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -54,3 +54,21 @@ SELECT company_name, count(*) AS pair_count, count(DISTINCT job_id) AS job_count
     min(s.min_salary) AS lowest_min_salary, max(s.max_salary) AS highest_max_salary
 FROM postings JOIN salaries s USING (job_id) GROUP BY company_name
 """
+
+WAREHOUSE_LOOKUPS_SQL = f"""
+WITH offers AS ({_CLEANED["salaries"]})
+SELECT lookup, job_id, company_name, speciality, max_salary::DOUBLE AS max_salary,
+    med_salary::DOUBLE AS med_salary, min_salary::DOUBLE AS min_salary
+FROM (
+    SELECT 'high_salary_jobs' AS lookup, job_id, max_salary FROM offers WHERE max_salary > 100000
+    UNION ALL BY NAME
+    SELECT 'companies_by_speciality' AS lookup, coalesce(name, 'Unknown') AS company_name,
+        speciality
+    FROM ({_CLEANED["companies"]}) JOIN ({_CLEANED["company_specialities"]}) USING (company_id)
+    WHERE speciality = 'Artificial Intelligence'
+    UNION ALL BY NAME
+    SELECT 'company_salaries' AS lookup, company_name, offers.max_salary, offers.med_salary,
+        offers.min_salary
+    FROM ({_CLEANED["postings"]}) JOIN offers USING (job_id)
+    WHERE company_name = 'Quorvane Staffing')
+"""

@@ -44,7 +44,7 @@ class Output:
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as Parquet and return the stored copy."""
         path = self.path(name)
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.options(**files.MARK_COMMITS).parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def csv(self, name: str, rows: DataFrame) -> str:

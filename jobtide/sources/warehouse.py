@@ -1,7 +1,6 @@
 """Typed catalog tables, bucketed so that joins on a job or a company need no shuffle."""
 
 import hashlib
-import math
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,19 +10,10 @@ from pyspark.sql.types import StructType
 
 from jobtide.schemas import TABLES
 from jobtide.sources import csv_files, files
+from jobtide.sources.buckets import quoted
 from jobtide.sources.csv_files import RAW_RECORD, SOURCE_FILE
 from jobtide.workspace import checkpoint
 
-BYTES_PER_BUCKET = 2**27
-MIN_BUCKETS = 8
-MAX_BUCKETS = 2**16
-
-
-def bucket_count(table_bytes: int) -> int:
-    """A number of buckets that suits the largest table. A power of two, so that counts combine."""
-    needed = max(MIN_BUCKETS, math.ceil(table_bytes / BYTES_PER_BUCKET))
-    return min(MAX_BUCKETS, 1 << (needed - 1).bit_length())
-
 
 class Load(NamedTuple):
     """What came of a bulk load. `rejected` has `table_name`, `source_file` and `raw_record`."""
@@ -49,7 +39,7 @@ class Warehouse:
         self.database = database or f"jobtide_{folder_digest[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a database name: {self.database!r}")
-        location = _quoted(self.folder)
+        location = quoted(self.folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         # Tables are replaced and dropped by name, so the database must be this folder's own.
         found_at = files.absolute(
@@ -69,7 +59,7 @@ class Warehouse:
         options = ", ".join(f"'{key}' = '{value}'" for key, value in files.MARK_COMMITS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet OPTIONS ({options}) {layout} LOCATION {_quoted(self._location(name))}"
+            f"USING parquet OPTIONS ({options}) {layout} LOCATION {quoted(self._location(name))}"
         )
 
     def read(self, name: str) -> DataFrame:
@@ -126,8 +116,3 @@ class Warehouse:
 
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}"
-
-
-def _quoted(text: str) -> str:
-    """`text` as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

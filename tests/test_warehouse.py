@@ -11,8 +11,9 @@ from jobtide.operators.cleaning import clean_table
 from jobtide.plans import warehousing
 from jobtide.plans.warehousing_sql import SALARIES_BULK_APPEND_SQL, WAREHOUSE_LOAD_SQL
 from jobtide.schemas import TABLES
+from jobtide.sources.buckets import MAX_BUCKETS, bucket_count
 from jobtide.sources.export import Export
-from jobtide.sources.warehouse import MAX_BUCKETS, Warehouse, bucket_count
+from jobtide.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_matches_sql, rows
 from tests.made_up import message
@@ -99,3 +100,11 @@ def test_only_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path, configur
 
 def test_buckets_grow_with_the_data():
     assert [bucket_count(size) for size in (0, 2**32 + 1, 2**60)] == [8, 64, MAX_BUCKETS]
+
+
+def test_lookups_need_neither_the_export_nor_the_catalog_of_the_load(spark, odd_dir, tmp_path):
+    first = warehousing.warehouse_lookups(spark, odd_dir, tmp_path, database="loaded")
+    later = warehousing.warehouse_lookups(spark, "no such export", tmp_path, database="reopened")
+    assert rows(first) == rows(later) != []
+    nothing = {"threshold": 1e12, "speciality": "?", "company_name": "?"}
+    assert not rows(warehousing.warehouse_lookups(spark, odd_dir, tmp_path, **nothing))
