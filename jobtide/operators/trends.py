@@ -12,24 +12,33 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.dates import DAY_SECONDS, epoch_seconds
 from jobtide.operators import dgim
-from jobtide.operators.cleaning import clean_postings
+from jobtide.operators.cleaning import drop_incomplete, type_postings
 from jobtide.operators.joins import look_up
 from jobtide.operators.profiling import aggregate_to_rows
 
 LOOK_BACK_DAYS = (7, 30, 90)
 
 
-def skill_mentions(postings: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """Each skill link of a cleaned, dated job, with the job's listing time as `listed_seconds`."""
-    jobs = clean_postings(postings, ["listed_time"])
-    dated = jobs.select("job_id", F.unix_seconds("listed_time").alias("listed_seconds")).dropna()
-    return look_up(job_skills, dated, "job_id", "inner")
+def skill_mentions(postings: DataFrame, job_skills: DataFrame, since: int = 0) -> DataFrame:
+    """Each skill link of a cleaned job listed from `since` on, with that time as `listed_seconds`.
+
+    A job's time is that of its latest version, so earlier versions are left out before any shuffle.
+    """
+    versions = type_postings(drop_incomplete(postings).select("job_id", "listed_time"))
+    dated = versions.select("job_id", F.unix_seconds("listed_time").alias("listed_seconds"))
+    recent = dated.where(F.col("listed_seconds") >= since)
+    latest = recent.groupBy("job_id").agg(F.max("listed_seconds").alias("listed_seconds"))
+    return look_up(job_skills, latest, "job_id", "inner")
+
+
+def start_of(days: int, as_of: datetime) -> int:
+    """The first second of a look-back."""
+    return epoch_seconds(as_of) - days * DAY_SECONDS
 
 
 def within(days: int, as_of: datetime) -> Column:
     """Whether a mention lies in the look-back."""
-    end = epoch_seconds(as_of)
-    return F.col("listed_seconds").between(end - days * DAY_SECONDS, end)
+    return F.col("listed_seconds").between(start_of(days, as_of), epoch_seconds(as_of))
 
 
 def count_column(days: int) -> str:
@@ -90,20 +99,23 @@ def emerging(counts: DataFrame, short_days: int, long_days: int) -> DataFrame:
     ).dropna()
 
 
-def estimated_total(mentions: DataFrame, as_of: datetime, days: int) -> DataFrame:
-    """One row: `window_days` and the `estimated_count` of all skills' mentions in that window."""
-    buckets = dgim.summarise(_as_events(mentions), [], epoch_seconds(as_of), days * DAY_SECONDS)
-    return buckets.agg(F.lit(days).alias("window_days"), dgim.estimated_count())
+def mention_buckets(
+    mentions: DataFrame, as_of: datetime, days: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """A small summary per group, which answers any window of up to `days` that ends at `as_of`."""
+    events = mentions.withColumns({"time": F.col("listed_seconds"), "size": F.lit(1)})
+    return dgim.summarise(events, by, epoch_seconds(as_of), days * DAY_SECONDS)
+
+
+def estimated_total(buckets: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """From ungrouped `mention_buckets`, one row: `window_days` and the `estimated_count` in it."""
+    live = buckets.where(F.col("time") > start_of(days, as_of))
+    return live.agg(F.lit(days).alias("window_days"), dgim.estimated_count())
 
 
 def estimated_counts(
-    mentions: DataFrame, as_of: datetime, look_backs: Sequence[int] = LOOK_BACK_DAYS
+    buckets: DataFrame, as_of: datetime, look_backs: Sequence[int] = LOOK_BACK_DAYS
 ) -> DataFrame:
-    """Per skill and `window_days`, an estimate. One summary per skill answers all windows."""
-    now, spans = epoch_seconds(as_of), {days: days * DAY_SECONDS for days in look_backs}
-    buckets = dgim.summarise(_as_events(mentions), ["skill_abr"], now, max(spans.values()))
-    return dgim.estimate_windows(buckets, ["skill_abr"], now, spans, "window_days")
-
-
-def _as_events(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumns({"time": F.col("listed_seconds"), "size": F.lit(1)})
+    """From `mention_buckets` by `skill_abr`, an estimate per skill and `window_days`."""
+    spans = {days: days * DAY_SECONDS for days in look_backs}
+    return dgim.estimate_windows(buckets, ["skill_abr"], epoch_seconds(as_of), spans, "window_days")

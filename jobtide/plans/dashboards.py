@@ -12,46 +12,46 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import DEFAULT_AS_OF
 from jobtide.functions.text import or_unknown
 from jobtide.operators import companies, hiring, merging, salaries
-from jobtide.operators.cleaning import clean_postings, jobs_with_pay
+from jobtide.sources.curated import Curated
 from jobtide.sources.export import Export
 
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least, median and greatest pay in each industry and location."""
-    jobs = _paid_jobs_by_industry(Export(spark, data_dir), ["location"])
+    jobs = _paid_jobs_by_industry(Curated(spark, data_dir), ["location"])
     located = jobs.withColumn("location", or_unknown("location"))
     return salaries.ranges(located, ["industry_name", "location"])
 
 
 def salary_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated quartiles of pay for each job title."""
-    jobs = jobs_with_pay(Export(spark, data_dir)["postings"], ["title"])
+    jobs = Curated(spark, data_dir).jobs_with_pay(["title"])
     return salaries.quartiles(jobs, ["title"])
 
 
 def salary_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean pay per month by industry, by role and by location."""
-    export = Export(spark, data_dir)
-    jobs = jobs_with_pay(export["postings"], ["listed_time", "title", "location"])
+    tables = Curated(spark, data_dir)
+    jobs = tables.jobs_with_pay(["listed_time", "title", "location"])
     dimensions = {
         "industry": F.col("industry_names"),
         "role": F.array("title"),
         "location": F.array(or_unknown("location")),
     }
-    return salaries.monthly_means(merging.with_industry_names(jobs, export), dimensions)
+    return salaries.monthly_means(merging.with_industry_names(jobs, tables.export), dimensions)
 
 
 def salary_trend_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_ahead: int = 90
 ) -> DataFrame:
     """Each industry's linear trend of pay over listing time, projected `days_ahead`."""
-    jobs = _paid_jobs_by_industry(Export(spark, data_dir), ["listed_time"])
+    jobs = _paid_jobs_by_industry(Curated(spark, data_dir), ["listed_time"])
     return salaries.trend_lines(jobs, ["industry_name"], as_of, days_ahead)
 
 
 def max_salary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the maximum pay in each location, for the heat map."""
-    jobs = jobs_with_pay(Export(spark, data_dir)["postings"], ["location"])
+    jobs = Curated(spark, data_dir).jobs_with_pay(["location"])
     return salaries.mean_maximum_by_location(jobs)
 
 
@@ -63,7 +63,7 @@ def skill_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_hiring_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's jobs per month, and the change on the month before."""
-    jobs = clean_postings(Export(spark, data_dir)["postings"], ["company_id", "listed_time"])
+    jobs = Curated(spark, data_dir).jobs(["company_id", "listed_time"])
     monthly = hiring.with_previous_count(
         hiring.monthly_counts(jobs, ["company_id"]), ["company_id"]
     )
@@ -72,10 +72,10 @@ def company_hiring_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's jobs and hiring companies per month, and its growth on the month before."""
-    export = Export(spark, data_dir)
-    jobs = clean_postings(export["postings"], ["company_id", "listed_time"])
+    tables = Curated(spark, data_dir)
+    jobs = merging.by_industry(tables.jobs(["company_id", "listed_time"]), tables.export)
     employers = F.count_distinct("company_id").alias("company_count")
-    monthly = hiring.monthly_counts(merging.by_industry(jobs, export), ["industry_name"], employers)
+    monthly = hiring.monthly_counts(jobs, ["industry_name"], employers)
     growth = F.try_divide(F.col("job_count") - F.col("previous_count"), "previous_count")
     return hiring.with_previous_count(monthly, ["industry_name"]).withColumn("growth_rate", growth)
 
@@ -83,9 +83,7 @@ def industry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_job_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's remote, full-time, contract and other jobs."""
     keep = ["company_id", "work_type", "remote_allowed"]
-    return hiring.job_types(
-        clean_postings(Export(spark, data_dir)["postings"], keep), ["company_id"]
-    )
+    return hiring.job_types(Curated(spark, data_dir).jobs(keep), ["company_id"])
 
 
 def company_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +95,8 @@ def company_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of remote jobs in each month."""
     keep = ["listed_time", "remote_allowed"]
-    return hiring.remote_shares(clean_postings(Export(spark, data_dir)["postings"], keep))
+    return hiring.remote_shares(Curated(spark, data_dir).jobs(keep))
 
 
-def _paid_jobs_by_industry(export: Export, keep: Sequence[str]) -> DataFrame:
-    return merging.by_industry(jobs_with_pay(export["postings"], keep), export)
+def _paid_jobs_by_industry(tables: Curated, keep: Sequence[str]) -> DataFrame:
+    return merging.by_industry(tables.jobs_with_pay(keep), tables.export)

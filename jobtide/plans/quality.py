@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import audits, merging, profiling
 from jobtide.operators.merging import MEASURE_COLUMNS
+from jobtide.sources.curated import WIDE, Curated
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
 from jobtide.workspace import side_by_side
@@ -52,14 +53,18 @@ def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every text and number column of the wide table holds, and how much is missing."""
-    return profiling.describe(merging.wide_postings(Export(spark, data_dir)))
+    return profiling.describe(Curated(spark, data_dir).wide())
 
 
 def profile_head(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
     """A quick look: the profile of the wide table's first rows in the order of their job ids."""
-    head = merging.first_wide_measures(Export(spark, data_dir), rows)
+    tables = Curated(spark, data_dir)
+    if tables.has(WIDE):
+        head = merging.first_rows(tables.wide_measures(), rows)
+    else:
+        head = merging.first_wide_measures(tables.export, rows)
     return profiling.profile(head, MEASURE_COLUMNS)
 
 
 def _measures_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.profile(merging.wide_measures(Export(spark, data_dir)), MEASURE_COLUMNS)
+    return profiling.profile(Curated(spark, data_dir).wide_measures(), MEASURE_COLUMNS)

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import DEFAULT_AS_OF
 from jobtide.operators import trends
 from jobtide.operators.ranking import number_rows, top_rows
-from jobtide.sources.export import Export
+from jobtide.sources.curated import Curated
 from jobtide.sources.outputs import Output
 from jobtide.workspace import checkpoint, side_by_side
 
+LONGEST_LOOK_BACK = max(trends.LOOK_BACK_DAYS)
+
 
 def skill_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that all trends read: each skill link, dated by its job's latest listing."""
-    export = Export(spark, data_dir)
-    return trends.skill_mentions(export["postings"], export["job_skills"])
+    return Curated(spark, data_dir).mentions()
 
 
 def trending_skills(
     spark: SparkSession, data_dir: str, days: int = 30, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Skill codes, listed or not, ranked by their mentions in the last `days`."""
-    counts = trends.recent_counts(skill_mentions(spark, data_dir), as_of, [days])
+    counts = trends.recent_counts(_recent(spark, data_dir, days, as_of), as_of, [days])
     return number_rows(trends.trending(counts, days), _highest_first("mention_count"))
 
 
@@ -31,7 +32,7 @@ def skill_trend_windows(
     spark: SparkSession, data_dir: str, skill: str = "PYTHON", as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """One skill code's mentions in the last 7, 30 and 90 days."""
-    return trends.counts_of_skill(skill_mentions(spark, data_dir), skill, as_of)
+    return trends.counts_of_skill(_recent(spark, data_dir, LONGEST_LOOK_BACK, as_of), skill, as_of)
 
 
 def emerging_skills(
@@ -44,22 +45,41 @@ def emerging_skills(
     """How far each skill's last `short_days` outgrow the rest of its last `long_days`."""
     if not 0 < short_days < long_days:
         raise ValueError("short_days must be positive and less than long_days")
-    counts = trends.recent_counts(skill_mentions(spark, data_dir), as_of, [short_days, long_days])
+    mentions = _recent(spark, data_dir, long_days, as_of)
+    counts = trends.recent_counts(mentions, as_of, [short_days, long_days])
     return trends.emerging(counts, short_days, long_days)
 
 
 def dgim_mention_count(
-    spark: SparkSession, data_dir: str, days: int = 30, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = 30,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """All skill mentions of the last `days`, estimated within 50% from a few dozen buckets."""
-    return trends.estimated_total(skill_mentions(spark, data_dir), as_of, days)
+    """All skill mentions of the last `days`, estimated within 50% from a few dozen buckets.
+
+    Writes the table `buckets`, from which `trends.estimated_total` also answers shorter windows.
+    """
+    buckets = trends.mention_buckets(_recent(spark, data_dir, days, as_of), as_of, days)
+    stored = Output(spark, output_dir, "mention-buckets").table("buckets", buckets)
+    return trends.estimated_total(stored, as_of, days)
 
 
 def dgim_skill_counts(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Each skill's mentions of the last 7, 30 and 90 days, estimated from one small summary."""
-    return trends.estimated_counts(skill_mentions(spark, data_dir), as_of)
+    """Each skill's mentions of the last 7, 30 and 90 days, estimated from one small summary.
+
+    Writes the table `skill_buckets`, from which `trends.estimated_counts` answers other windows.
+    """
+    mentions = _recent(spark, data_dir, LONGEST_LOOK_BACK, as_of)
+    buckets = trends.mention_buckets(mentions, as_of, LONGEST_LOOK_BACK, ["skill_abr"])
+    stored = Output(spark, output_dir, "mention-buckets").table("skill_buckets", buckets)
+    return trends.estimated_counts(stored, as_of)
 
 
 def skill_trend_report(
@@ -76,21 +96,26 @@ def skill_trend_report(
     """
     output = Output(spark, output_dir, "skill-trends")
     week, month, quarter = trends.LOOK_BACK_DAYS
-    recent = skill_mentions(spark, data_dir).where(trends.within(quarter, as_of))
+    recent = _recent(spark, data_dir, quarter, as_of).where(trends.within(quarter, as_of))
     recent = checkpoint(recent.drop("job_id"))
     counts = trends.recent_counts(recent, as_of).select("*", trends.growth_ratio(week, quarter))
     counts = output.table("skill_trends", counts)
 
     trending = top_rows(trends.trending(counts, month), _highest_first("mention_count"), top)
     emerging = top_rows(trends.emerging(counts, week, quarter), _highest_first("growth_ratio"), top)
+    estimate = trends.estimated_total(trends.mention_buckets(recent, as_of, month), as_of, month)
     side_by_side(
         spark,
         lambda: output.report("top_trending", trending),
         lambda: output.report("top_emerging", emerging),
-        lambda: output.report("estimated_mentions", trends.estimated_total(recent, as_of, month)),
+        lambda: output.report("estimated_mentions", estimate),
     )
     return counts
 
 
+def _recent(spark: SparkSession, data_dir: str, days: int, as_of: datetime) -> DataFrame:
+    return Curated(spark, data_dir).mentions(since=trends.start_of(days, as_of))
+
+
 def _highest_first(measure: str) -> list[Column]:
     return [F.desc(measure), F.asc_nulls_last("skill_abr")]
