@@ -58,9 +58,9 @@ def uniform(purpose: str, seed: int, *values: Column | str) -> Column:
     return bits / float(2**FRACTION_BITS)
 
 
-def laplace(scale: Column, secret: str, *values: Column | str) -> Column:
+def laplace(scale: Column, secret: Column, *values: Column | str) -> Column:
     """Laplace noise with mean 0 that cannot be predicted, or subtracted, without `secret`."""
-    hashed = F.sha2(encode(F.lit(secret), *values), 256)
+    hashed = F.sha2(encode(secret, *values), 256)
     bits = F.conv(F.substring(hashed, 1, FRACTION_BITS // 4), 16, 10).cast("bigint")
     centred = (bits + 0.5) / float(2**FRACTION_BITS) - 0.5
     return -scale * F.signum(centred) * F.log1p(-2 * F.abs(centred))

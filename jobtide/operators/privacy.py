@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import laplace
 from jobtide.operators.joins import look_up
+from jobtide.schemas import TEXT, columns
+from jobtide.sources.inline import inline_table
 from jobtide.workspace import stage
 
 
@@ -57,9 +59,11 @@ def diverse_groups(
 
 
 def suppress_unsafe(
-    rows: DataFrame, quasi_identifiers: Sequence[
-        str
-    ], sensitive: str, min_rows: int, min_values: int
+    rows: DataFrame,
+    quasi_identifiers: Sequence[str],
+    sensitive: str,
+    min_rows: int,
+    min_values: int,
 ) -> DataFrame:
     """Every row's sensitive value, with its quasi-identifiers only if its group passes both tests.
 
@@ -78,13 +82,13 @@ def suppress_unsafe(
     return release.sortWithinPartitions(*release.columns)
 
 
-def blurred(figure: Column, epsilon: float, secret: str | None = None) -> Column:
-    """A single overall figure plus Laplace noise of scale `1 / epsilon`.
+def blurred(row: DataFrame, figure: str, epsilon: float, secret: str | None = None) -> DataFrame:
+    """A single row, its `figure` plus Laplace noise of scale `1 / epsilon`.
 
     The scale takes no account of how far one row can move the figure, so this is not differentially
     private. `private_means` is.
     """
-    return figure + _noise(F.lit(1.0), epsilon, secret)
+    return _released(row, figure, F.lit(1 / _positive(epsilon)), secret)
 
 
 def private_means(
@@ -100,28 +104,33 @@ def private_means(
     Values are clipped to `bounds` and counts are public, so one row moves a mean by at most the
     range over the count (Dwork, McSherry, Nissim and Smith, 2006). Every call without a `secret`
     draws new noise and spends `epsilon` again. Give one only to repeat a release of the same data.
-    The secret is part of the query plan, so share the result but not the plan or the event log.
     """
     low, high = bounds
     if low >= high:
         raise ValueError("the lower bound must lie below the upper bound")
     clipped = F.least(F.greatest(F.col(value), F.lit(low)), F.lit(high))
-    sensitivity = (high - low) / F.count("*")
-    return (
-        rows.dropna(subset=value)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("count"),
-            (sensitivity / epsilon).alias("noise_scale"),
-            (F.avg(clipped) + _noise(sensitivity, epsilon, secret, by)).alias("noisy_mean"),
-        )
+    means = rows.dropna(subset=value).groupBy(*by).agg(
+        F.count("*").alias("count"),
+        ((high - low) / F.count("*") / _positive(epsilon)).alias("noise_scale"),
+        F.avg(clipped).alias("noisy_mean"),
     )
+    return _released(means, "noisy_mean", F.col("noise_scale"), secret, by)
+
+
+def _released(
+    rows: DataFrame, figure: str, scale: Column, secret: str | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """A stored copy of the rows, with one draw of noise per group added to `figure`.
+
+    The draws are fixed by the secret, so that a retried task can't reveal a second. The secret
+    comes in as a table's row, which no plan or event log shows.
+    """
+    key = inline_table(rows.sparkSession, [(secret or secrets.token_hex(32),)], columns(key=TEXT))
+    noisy = F.col(figure) + laplace(scale, key.scalar(), *by)
+    return stage(rows.withColumn(figure, noisy), "release")
 
 
-def _noise(
-    sensitivity: Column, epsilon: float, secret: str | None, by: Sequence[str] = ()
-) -> Column:
-    """One draw per group, fixed by the secret so that a retried task can't reveal a second."""
+def _positive(epsilon: float) -> float:
     if epsilon <= 0:
         raise ValueError("epsilon must be positive")
-    return laplace(sensitivity / epsilon, secret or secrets.token_hex(32), *by)
+    return epsilon

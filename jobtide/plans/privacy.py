@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import or_unknown
-from jobtide.operators import cleaning, merging, privacy
+from jobtide.operators import merging, privacy
 from jobtide.operators.merging import LABEL
+from jobtide.sources.curated import Curated
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
 from jobtide.workspace import checkpoint, side_by_side
@@ -89,16 +90,16 @@ def private_salary_by_location(
     spark: SparkSession, data_dir: str, epsilon: float = 1.0, max_salary: float = 300_000.0
 ) -> DataFrame:
     """Each location's mean yearly pay, with noise that hides any one job's salary."""
-    jobs = cleaning.jobs_with_pay(Export(spark, data_dir)["postings"], ["location"])
+    jobs = Curated(spark, data_dir).jobs_with_pay(["location"])
     jobs = jobs.select(or_unknown("location"), "annual_salary")
     means = privacy.private_means(jobs, ["location"], "annual_salary", (0.0, max_salary), epsilon)
     return means.withColumnsRenamed({"count": "job_count", "noisy_mean": "noisy_mean_salary"})
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merging.feature_table(Export(spark, data_dir))
+    return Curated(spark, data_dir).features()
 
 
 def _noisy_mean(rows: DataFrame, mean: Column, epsilon: float) -> DataFrame:
-    noisy = privacy.blurred(mean, epsilon)
-    return rows.agg(F.lit(float(epsilon)).alias("epsilon"), noisy.alias("noisy_mean_salary"))
+    exact = rows.agg(F.lit(float(epsilon)).alias("epsilon"), mean.alias("noisy_mean_salary"))
+    return privacy.blurred(exact, "noisy_mean_salary", epsilon)

@@ -12,8 +12,10 @@ from jobtide.plans.privacy_sql import (
     L_DIVERSE_GROUPS_SQL,
     PRIVACY_AUDIT_SQL,
 )
+from jobtide.workspace import stage
 from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.made_up import frame
+from tests.plans import plan_of
 
 
 def test_the_audit_lists_the_passing_groups(spark, odd_dir, tmp_path):
@@ -73,3 +75,16 @@ def test_an_outlier_is_clipped_and_a_secret_repeats_a_release(spark):
     assert release()[0][1:] == (2, 5e-5, pytest.approx(50, abs=0.01))
     with pytest.raises(ValueError, match="epsilon"):
         private_means(pay, ["place"], "pay", (0, 100), epsilon=0)
+
+
+def test_no_plan_shows_the_secret(spark, monkeypatch):
+    plans, secret = [], "made up for the test"
+
+    def stage_and_keep_plan(noisy, label):
+        plans.append(plan_of(noisy, "extended") + plan_of(noisy, "formatted"))
+        return stage(noisy, label)
+
+    monkeypatch.setattr("jobtide.operators.privacy.stage", stage_and_keep_plan)
+    pay = frame(spark, [("a", 5.0)], "place string, pay double")
+    plans.append(plan_of(private_means(pay, ["place"], "pay", (0, 100), 1.0, secret), "extended"))
+    assert len(plans) == 2 and not any(secret in plan for plan in plans)
