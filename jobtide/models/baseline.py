@@ -23,11 +23,11 @@ def metrics(rows: DataFrame, group: Sequence[str], label: str) -> DataFrame:
         F.min(label).alias("low"),
         F.max(label).alias("high"),
     )
-    within = _over_rows(F.col("variance"))
-    between = F.greatest(
-        _over_rows(F.col("mean") ** 2) - _over_rows(F.col("mean")) ** 2, F.lit(0.0)
-    )
-    return groups.agg(
+    groups = stage(groups, "baseline-groups")
+    # The overall mean is taken off before squaring, or large, close labels would cancel out.
+    overall = groups.agg(_over_rows(F.col("mean"))).scalar()
+    within, between = _over_rows(F.col("variance")), _over_rows(F.col("offset") ** 2)
+    return groups.withColumn("offset", F.col("mean") - overall).agg(
         total("row_count").alias("row_count"),
         F.sqrt(within).alias("rmse"),
         F.when(F.min("low") < F.max("high"), F.try_divide(between, within + between)).alias("r2"),

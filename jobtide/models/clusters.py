@@ -1,38 +1,49 @@
 """Grouping jobs by their skill profile with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.models.encoding import sparse_vector
 from jobtide.operators.copies import tally
 from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import number_rows, top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.workspace import checkpoint, spread
+from jobtide.operators.skills import vocabulary
+from jobtide.workspace import checkpoint, spread, stage
 
-# Every task holds all centres, each with one number per dimension.
-MAX_DIMENSIONS = 2**18
-MAX_ITERATIONS = 100
-MAX_STARTS = 10
+log = logging.getLogger(__name__)
 
 
 def cluster_sets(
-    job_sets: DataFrame, skills: DataFrame, clusters: int, seed: int = DEFAULT_SEED
+    job_sets: DataFrame,
+    skills: DataFrame,
+    clusters: int,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = 300,
+    max_starts: int = 10,
 ) -> DataFrame:
     """Each distinct set of `skills`, with its `job_count` and `cluster`.
 
-    Sets are 0/1 vectors. Each is clustered once, weighted by its jobs, which gives the centres that
-    clustering every job would give.
+    Sets are 0/1 vectors with a dimension for every skill name. Each is clustered once, weighted by
+    its jobs, which gives the centres that clustering every job would give. A warning tells if the
+    centres still move after `max_iterations`.
+
+    Raises:
+        RuntimeError: If a cluster is left empty in each of `max_starts` attempts.
     """
     sets = checkpoint(tally(job_sets.select("skills"), "job_count"))
     set_count = sets.count()
     if set_count <= clusters:
         return number_rows(sets, ["skills"], "cluster", start=0)
-    encoder = _vector_encoder(skills)
     # In a fixed order, so that the seed picks the same first centres in every run.
-    points = checkpoint(encoder.transform(spread(sets, set_count).sortWithinPartitions("skills")))
-    return _fit(points, clusters, seed).transform(points).drop("features")
+    points = spread(_with_vectors(sets, skills), set_count)
+    points = checkpoint(points.sortWithinPartitions("skills"))
+    learner = KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=1e-3)
+    learner.setWeightCol("job_count").setPredictionCol("cluster")
+    return _fit(learner, points, max_starts).transform(points).drop("features")
 
 
 def describe_clusters(clustered_sets: DataFrame, top: int = 5) -> DataFrame:
@@ -54,22 +65,22 @@ def label_jobs(job_sets: DataFrame, clustered_sets: DataFrame, described: DataFr
     return look_up(job_sets, labels, "skills").select("job_id", "skills", "cluster", "top_skills")
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _fit(learner: KMeans, points: DataFrame, max_starts: int) -> KMeansModel:
     """Run k-means. Among few points it may leave a cluster empty, and is then started anew."""
-    learner = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3)
-    learner.setWeightCol("job_count").setPredictionCol("cluster")
-    for start in range(1, MAX_STARTS + 1):
+    for _ in range(max_starts):
         model = learner.fit(points)
         if all(model.summary.clusterSizes):
-            break
-        learner.setInitMode("random").setSeed(seed + start)
-    return model
-
-
-def _vector_encoder(skills: DataFrame) -> CountVectorizerModel | HashingTF:
-    """Gives each skill name a dimension, unless there are so many that they have to share."""
-    names = skills.select("skill_name").dropna().distinct().take(MAX_DIMENSIONS + 1)
-    settings = {"inputCol": "skills", "outputCol": "features", "binary": True}
-    if len(names) > MAX_DIMENSIONS:
-        return HashingTF(numFeatures=MAX_DIMENSIONS, **settings)
-    return CountVectorizerModel.from_vocabulary(sorted(name for (name,) in names), **settings)
+            if model.summary.numIter >= learner.getMaxIter():
+                log.warning("k-means has not converged after %d iterations", model.summary.numIter)
+            return model
+        learner.setInitMode("random").setSeed(learner.getSeed() + 1)
+    raise RuntimeError(f"k-means left a cluster empty in each of {max_starts} starts")
+
+
+def _with_vectors(sets: DataFrame, skills: DataFrame) -> DataFrame:
+    """Add `features`. The vocabulary stays a table, whatever its size."""
+    numbered = stage(vocabulary(skills), "vocabulary")
+    members = look_up(sets.withColumn("skill_name", F.explode("skills")), numbered, "skill_name")
+    indices = F.sort_array(F.collect_list("skill_index"))
+    vector = sparse_vector(numbered.count(), indices, F.array_repeat(F.lit(1.0), F.size("skills")))
+    return members.groupBy(*sets.columns).agg(vector.alias("features"))

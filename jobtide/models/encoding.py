@@ -4,9 +4,11 @@ Categories are free text, so their number grows with the data. They are therefor
 table and applied by a join, where MLlib's `StringIndexer` would gather them all in one process.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,20 @@ from jobtide.operators.copies import tally
 from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import number_rows
 from jobtide.operators.sizing import sized
+from jobtide.schemas import columns
 from jobtide.workspace import stage
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector with `values` at the ascending `indices`.
+
+    SQL has no constructor for vectors, but reads them from the JSON form in which they are stored.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), columns(vector=VectorUDT()))["vector"]
+
+
 def number_categories(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per `column_name` and `category`: `row_count`, and `category_index` from 0 by frequency."""
     counts = tally(rows.unpivot([], list(names), "column_name", "category"), "row_count")
@@ -56,14 +69,20 @@ class FeatureEncoder:
     def fit(
         cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
     ) -> "FeatureEncoder":
-        """Learn the encoding in two passes over `rows`."""
+        """Learn the encoding in two passes over `rows`, without a join.
+
+        The deviation of a category's index follows from how many rows each index has.
+        """
         categories = stage(number_categories(rows, categorical), "categories")
-        counted = dict(categories.groupBy("column_name").count().collect())
-        sizes = {name: counted.get(name, 0) for name in categorical}
-        spreads = [F.stddev_samp(f"{name}_indexed").alias(name) for name in categorical]
-        spreads += [F.stddev_samp(name).alias(name) for name in numeric]
-        deviations = with_category_indices(rows, categories, sizes).agg(*spreads).fillna(0.0)
-        return cls(categories, sizes, deviations.first().asDict())
+        weight, index = F.col("row_count").cast("decimal(38, 0)"), F.col("category_index")
+        sums = F.count("*"), F.sum(weight), F.sum(weight * index), F.sum(weight * index * index)
+        sizes, deviations = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0.0)
+        for name, size, *moments in categories.groupBy("column_name").agg(*sums).collect():
+            count, total, squares = map(int, moments)
+            sizes[name] = size
+            deviations[name] = math.sqrt((count * squares - total**2) / max(1, count * (count - 1)))
+        spreads = rows.agg(*[F.stddev_samp(name).alias(name) for name in numeric]).fillna(0.0)
+        return cls(categories, sizes, deviations | spreads.first().asDict())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_scaled`: the index or number over its deviation. Nothing is centred."""

@@ -11,7 +11,7 @@ from jobtide.models import storage
 from jobtide.models.encoding import FeatureEncoder
 from jobtide.operators.merging import CATEGORY_FEATURES, COUNT_FEATURES, LABEL
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.workspace import checkpoint, spread
+from jobtide.workspace import checkpoint, side_by_side, spread
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,11 @@ class SalaryForest:
         cls, rows: DataFrame, seed: int = DEFAULT_SEED, trees: int = 100, depth: int = 5
     ) -> "SalaryForest":
         """Fit the category numbers, the scales and the trees, all on `rows` alone."""
-        encoder = FeatureEncoder.fit(rows, CATEGORY_FEATURES, COUNT_FEATURES)
-        count, low, high = rows.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+        encoder, (count, low, high) = side_by_side(
+            rows.sparkSession,
+            lambda: FeatureEncoder.fit(rows, CATEGORY_FEATURES, COUNT_FEATURES),
+            rows.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first,
+        )
         if count == 0:
             return cls(encoder, None, (low, high))
         # MLlib draws each tree's rows by their position. Fixing the positions makes a run

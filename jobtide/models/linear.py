@@ -1,13 +1,16 @@
 """Ridge regression of yearly pay on a job's categories and, optionally, its listing time.
 
-Categories are hashed into a fixed number of indicator columns. The model therefore has the same
-size for any amount of data, scores unseen categories, and needs no join, so it works on streams.
+Every category that training sees has an indicator column of its own, by an index table. An unseen
+category adds nothing to a prediction.
 """
 
+import logging
+import sys
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,91 +18,127 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import DAY_SECONDS
 from jobtide.functions.hashing import encode
 from jobtide.models import storage
-from jobtide.workspace import checkpoint, spread
+from jobtide.models.encoding import number_categories, sparse_vector, with_category_indices
+from jobtide.workspace import checkpoint, spread, stage
+
+log = logging.getLogger(__name__)
 
 LABEL = "annual_salary"
 POSTING_CATEGORIES = ("location", "work_type", "formatted_experience_level", "remote_allowed")
-INDICATOR_COLUMNS = 2**16
 YEAR_SECONDS = 365.25 * DAY_SECONDS
 
 # The penalty weighs as much as this many jobs of average pay in every category. It keeps a rare
 # category from learning one mistyped salary, and fades as a category's jobs grow in number.
 PRIOR_JOBS = 50
 
-# Indicator features are well conditioned: later passes gain less than 0.2% of the error.
-MAX_PASSES = 20
-
-# Far above any real pay in any currency. A larger label is learnt as this, so its square is finite.
-MAX_LABEL = 1e15
-
 
 @dataclass(frozen=True)
 class Inputs:
     """What the model reads.
 
     Attributes:
+        categories: The result of `number_categories`, for the columns in `sizes`.
         time: A timestamp column, if any. It enters as years from `mean_seconds`; missing, as 0.
     """
 
-    categories: list[str]
+    categories: DataFrame
+    sizes: dict[str, int]
     time: str | None
     mean_seconds: float
 
+    @classmethod
+    def fit(cls, rows: DataFrame, names: Sequence[str], time: str | None, seconds: float) -> Self:
+        """Number the categories of `rows`. Null is a category of its own."""
+        spelled = rows.select(*[encode(name).alias(f"_{name}") for name in names])
+        categories = stage(number_categories(spelled, spelled.columns), "categories")
+        counted = dict(categories.groupBy("column_name").count().collect())
+        return cls(categories, {name: counted.get(f"_{name}", 0) for name in names}, time, seconds)
+
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the `features` vector. Null is a category of its own."""
-        inputs = {f"_{name}": encode(name) for name in self.categories}
-        if self.time:
-            years = (F.unix_seconds(self.time) - self.mean_seconds) / YEAR_SECONDS
-            inputs["_years"] = F.coalesce(years, F.lit(0.0))
-        hasher = FeatureHasher(
-            inputCols=list(inputs), outputCol="features", numFeatures=INDICATOR_COLUMNS
-        )
-        return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+        """Add the `features` vector: each column's categories and an unseen one, then the time."""
+        sizes = {f"_{name}": size for name, size in self.sizes.items()}
+        spelled = rows.withColumns({f"_{name}": encode(name) for name in self.sizes})
+        *offsets, last = accumulate((size + 1 for size in sizes.values()), initial=0)
+        ones = [F.col(f"{name}_indexed") + at for name, at in zip(sizes, offsets, strict=True)]
+        seconds = F.unix_seconds(self.time) if self.time else F.lit(None)
+        years = F.coalesce((seconds - self.mean_seconds) / YEAR_SECONDS, F.lit(0.0))
+        values = F.array(*[F.lit(1.0)] * len(ones), years)
+        features = sparse_vector(last + 1, F.array(*ones, F.lit(last)), values)
+        indexed = with_category_indices(spelled, self.categories, sizes)
+        return indexed.select(*rows.columns, features.alias("features"))
 
 
 @dataclass(frozen=True)
 class LinearSalaryModel:
-    """A fitted regression. Without two different salaries to learn, it predicts `mean_salary`."""
+    """A fitted regression. Without two different salaries to learn, it predicts `mean_salary`.
+
+    The regression counts pay in multiples of `unit`, the largest label, so no square overflows.
+    """
 
     inputs: Inputs
     mean_salary: float
+    unit: float
     regression: LinearRegressionModel | None
 
     @classmethod
     def fit(
-        cls, jobs: DataFrame, categories: Sequence[str], time: str | None = None
+        cls,
+        jobs: DataFrame,
+        categories: Sequence[str],
+        time: str | None = None,
+        tolerance: float = 1e-5,
+        max_passes: int = 1000,
     ) -> "LinearSalaryModel":
-        """Fit on `jobs`, which is read twice and must have an `annual_salary` in every row."""
-        jobs = jobs.withColumn(LABEL, F.least(LABEL, F.lit(MAX_LABEL)))
+        """Fit on `jobs`, which is read several times and has an `annual_salary` in every row.
+
+        The fit ends when the error changes by less than the share `tolerance`. A warning tells if
+        `max_passes` ended it first, and how many jobs could not be used because their pay is
+        infinite.
+        """
+        finite = F.abs(LABEL) <= sys.float_info.max
+        infinite, unit = jobs.agg(F.count_if(~finite), F.max(F.when(finite, F.abs(LABEL)))).first()
+        if infinite:
+            log.warning("%d jobs have no finite pay and are not trained on", infinite)
+        unit = unit or 1.0
+        jobs = jobs.where(finite).withColumn(LABEL, F.col(LABEL) / unit)
         seconds = F.unix_seconds(time) if time else F.lit(0)
         summary = jobs.agg(F.count("*"), F.avg(LABEL), F.stddev_pop(LABEL), F.avg(seconds))
         count, mean, deviation, mean_seconds = (value or 0 for value in summary.first())
-        inputs = Inputs(list(categories), time, mean_seconds)
+        inputs = Inputs.fit(jobs, categories, time, mean_seconds)
         if not deviation:
-            return cls(inputs, float(mean), None)
+            return cls(inputs, mean * unit, unit, None)
         examples = checkpoint(spread(inputs.with_features(jobs).select(LABEL, "features"), count))
         # MLlib divides the penalty by the label's deviation and the squared errors by the count.
-        learner = LinearRegression(
+        regression = LinearRegression(
             labelCol=LABEL,
             regParam=PRIOR_JOBS * deviation / count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=MAX_PASSES,
-        )
-        return cls(inputs, mean, learner.fit(examples))
+            tol=tolerance,
+            maxIter=max_passes,
+        ).fit(examples)
+        if regression.summary.totalIterations >= max_passes:
+            log.warning("the linear model has not converged after %d passes", max_passes)
+        return cls(inputs, mean * unit, unit, regression)
 
     def predict(self, jobs: DataFrame) -> DataFrame:
-        """Add a finite `prediction` to a table or a stream."""
+        """Add a finite `prediction`."""
         if self.regression is None:
             return jobs.withColumn("prediction", F.lit(self.mean_salary))
-        return self.regression.transform(self.inputs.with_features(jobs)).drop("features")
+        scored = self.regression.transform(self.inputs.with_features(jobs)).drop("features")
+        largest = F.lit(sys.float_info.max)
+        pay = F.greatest(F.least(F.col("prediction") * self.unit, largest), -largest)
+        return scored.withColumn("prediction", pay)
 
     def save(self, spark: SparkSession, folder: str, mode: str = "error") -> None:
         """Write the model. Only `mode="overwrite"` replaces one saved there before."""
+        inputs = self.inputs
+        inputs.categories.write.parquet(f"{folder}/categories", mode=mode)
         storage.save_learner(self.regression, f"{folder}/regression", mode)
         settings = {
-            "inputs": asdict(self.inputs),
+            "inputs": {name: getattr(inputs, name) for name in ("sizes", "time", "mean_seconds")},
             "mean_salary": self.mean_salary,
+            "unit": self.unit,
             "fitted": self.regression is not None,
         }
         storage.save_settings(spark, folder, settings, mode)
@@ -108,5 +147,6 @@ class LinearSalaryModel:
     def load(cls, spark: SparkSession, folder: str) -> "LinearSalaryModel":
         """Read a saved model."""
         settings = storage.load_settings(spark, folder)
+        inputs = Inputs(spark.read.parquet(f"{folder}/categories"), **settings["inputs"])
         fitted = LinearRegressionModel.load(f"{folder}/regression") if settings["fitted"] else None
-        return cls(Inputs(**settings["inputs"]), settings["mean_salary"], fitted)
+        return cls(inputs, settings["mean_salary"], settings["unit"], fitted)

@@ -1,20 +1,23 @@
 """Predicting pay, and auditing the predictions for differences between locations."""
 
 import logging
+from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.models import baseline, encoding
+from jobtide.models import baseline, encoding, storage
 from jobtide.models.forest import SalaryForest
 from jobtide.models.linear import POSTING_CATEGORIES, LinearSalaryModel
 from jobtide.models.metrics import regression_metrics
 from jobtide.operators import cleaning, fairness, merging, sampling
 from jobtide.operators.merging import CATEGORY_FEATURES, COUNT_FEATURES, LABEL
 from jobtide.operators.sampling import DEFAULT_SEED, TEST, TRAIN
+from jobtide.sources import feed
+from jobtide.sources.curated import Curated
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
-from jobtide.workspace import checkpoint, side_by_side
+from jobtide.workspace import checkpoint, concurrently, side_by_side, stage
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +95,20 @@ def salary_forest_sampled(
     return _train_and_test_forest(sample, Output(spark, output_dir, "sampled-forest"), seed)
 
 
+def salary_forest_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict the pay of the jobs that are new on the feed, with the forest saved in `model_dir`.
+
+    That may be the `model` of `salary_forest`. If there is none, a forest is first trained on all
+    stored jobs and saved there. Nothing is fitted on the feed.
+    """
+    model_dir = model_dir or Output(spark, None, "forest-scoring").path("model")
+    if not storage.is_saved(spark, model_dir):
+        SalaryForest.fit(checkpoint(_features(spark, data_dir)), seed).save(model_dir)
+    return SalaryForest.load(spark, model_dir).predict(_new_job_features(Export(spark, data_dir)))
+
+
 def fairness_audit(
     spark: SparkSession,
     data_dir: str,
@@ -140,7 +157,25 @@ def salary_linear(
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merging.feature_table(Export(spark, data_dir))
+    return Curated(spark, data_dir).features()
+
+
+def _new_job_features(export: Export) -> DataFrame:
+    """The feature table of the feed's jobs that the export does not have."""
+    stored_ids = stage(export["postings"].select("job_id").distinct(), "stored-jobs")
+
+    def delivered(topic: str) -> DataFrame:
+        records = feed.records_of(export.feed, topic).dropna(subset="job_id")
+        # Equal postings count once anyway, so only the other topics need to lose their
+        # redeliveries.
+        if topic == "postings":
+            kept = records.join(stored_ids, "job_id", "anti")
+        else:
+            kept = records.distinct()
+        return stage(kept.drop(*feed.ENVELOPE), topic)
+
+    topics = concurrently(export.spark, delivered, ["postings", "salaries", "job_industries"])
+    return stage(merging.feature_table(ChainMap(topics, export)), "new-features")
 
 
 def _side(rows: DataFrame, split: str) -> DataFrame:

@@ -15,7 +15,7 @@ from jobtide.operators.merging import FEATURE_TABLE_COLUMNS, LABEL
 from jobtide.plans import prediction, samples
 from jobtide.plans.preparation_sql import FEATURE_TABLE_SQL, NORMALIZE_SALARY_SQL
 from tests.compare import rows, sql_rows
-from tests.made_up import frame, posting, write_tables
+from tests.made_up import frame, message, posting, write_tables
 
 
 def rmse(labels, predictions):
@@ -78,6 +78,40 @@ def test_the_audit_compares_the_sampled_forests_held_out_rows(spark, data_dir, t
     assert audit.disparate_impact.unique() == pytest.approx([ratio])
 
 
+def test_the_sampled_forest_reports_its_error_on_held_out_rows(spark, data_dir):
+    test = prediction.salary_forest_sampled(spark, data_dir).where("split = 'test'").toPandas()
+    error = rmse(test[LABEL], test.prediction)
+    assert test.rmse.unique() == pytest.approx([error])
+    assert test.r2.unique() == pytest.approx([1 - error**2 / test[LABEL].var(ddof=0)])
+
+
+def test_new_jobs_are_scored_by_the_saved_forest(spark, tmp_path, monkeypatch):
+    def offer(job_id, pay):
+        return job_id, job_id, None, pay, None, None, None, None
+
+    places = {"Town": 10.0, "City": 90.0}
+    stored = list(enumerate([*places] * 20))
+    sent = [
+        message(1, "postings", posting(100, location="City")),
+        message(2, "salaries", offer(100, 7.0)),
+        message(3, "salaries", offer(100, 7.0)),
+        message(4, "postings", posting(101, location="Town")),
+        message(5, "postings", posting(0)),
+        message(6, "postings", posting(None)),
+    ]
+    folder = write_tables(
+        tmp_path / "export",
+        postings=[posting(job_id, location=place) for job_id, place in stored],
+        salaries=[offer(job_id, places[place]) for job_id, place in stored],
+        feed_records=sent * 2,
+    )
+    scored = rows(prediction.salary_forest_scoring(spark, folder, f"{tmp_path}/model"))
+    assert [row[:3] for row in scored] == [(100, 7, "City"), (100, 7, "City"), (101, 0, "Town")]
+    assert 90 >= scored[0][-1] == scored[1][-1] > 50 > scored[2][-1] >= 10
+    monkeypatch.setattr(SalaryForest, "fit", None)
+    assert rows(prediction.salary_forest_scoring(spark, folder, f"{tmp_path}/model")) == scored
+
+
 def test_an_absent_location_is_reported(spark, odd_dir, caplog):
     audit = prediction.fairness_audit(spark, odd_dir, unprivileged="Nowhere")
     assert {row[-1] for row in rows(audit)} == {None}
@@ -105,6 +139,21 @@ def test_the_linear_model_recovers_planted_effects(spark, tmp_path):
     assert predicted == pytest.approx(pay | {"unseen": 50_000.0}, rel=0.05)
 
 
+def test_huge_pay_is_learnt_as_it_is_and_infinite_pay_is_reported(spark, caplog):
+    paid = [("town", 1e200), ("city", 3e200)] * 3000 + [("town", math.inf)]
+    jobs = frame(spark, paid, "place string, annual_salary double")
+    predicted = LinearSalaryModel.fit(jobs, ["place"]).predict(jobs.select("place").distinct())
+    assert dict(rows(predicted)) == pytest.approx(dict(paid[:2]), rel=0.05)
+    assert "1 jobs have no finite pay" in caplog.text and "not converged" not in caplog.text
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    paid = [(f"place {number % 7}", float(number**2)) for number in range(200)]
+    jobs = frame(spark, paid, "place string, annual_salary double")
+    LinearSalaryModel.fit(jobs, ["place"], max_passes=1)
+    assert "not converged" in caplog.text
+
+
 def test_one_salary_is_predicted_for_all(spark, tmp_path):
     paid = [posting(job_id, med_salary="5", pay_period="YEARLY") for job_id in range(9)]
     jobs = rows(
