@@ -1,48 +1,136 @@
-"""The nearest jobs of every job, with work that grows in proportion to the number of jobs.
+"""The nearest jobs of many jobs at once, with work that grows in proportion to the number of jobs.
 
 Skills come from a small vocabulary, so any hash bucket of popular skills holds a large share of all
 jobs, and pairing the members of a bucket is out of the question. Instead:
 
-1. Jobs with equal skills are one set, which its few lowest job ids stand for.
-2. Each set is filed under every subset that it could share with a near enough set.
+1. Jobs with equal skills are one set.
+2. Each set is filed under every prefix of its members in each of many MinHash orders, so that
+   longer prefixes split a crowded bucket (Bawa, Condie and Ganesan, "LSH Forest", 2005).
 3. Of the sets filed under a subset, the smallest are the nearest to anything that shares just that
-   subset with them. So `count + 1` leaders per subset are all the partners needed, and nothing is
-   lost: a set that is not a leader is no nearer than `count` others that are.
+   subset with them. So a few leaders per subset are all the partners that are measured.
 
-This is exact between sets of up to `exact_size` skills. A larger set has too many subsets, and is
-filed under every prefix of its members in each of several MinHash orders, so that a crowded bucket
-is split further by the longer prefixes (Bawa, Condie and Ganesan, "LSH Forest", 2005). That part
-of the search is approximate. The distances that are returned are always exact.
+The rule is the same for sets of every size. A neighbour can be missed only if no order files both
+sets under all that they share. Equal sets always meet, and the distances that are returned are
+exact.
 """
 
-from functools import reduce
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.hashing import priority
 from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.operators.similarity import distance_from_sizes, jaccard_distance
-from jobtide.operators.sizing import shuffle_partitions
-from jobtide.workspace import checkpoint, stage
+from jobtide.operators.similarity import jaccard_distance
+from jobtide.operators.sizing import broadcast_if_small, shuffle_partitions
+from jobtide.sources import files
+from jobtide.sources.outputs import Output
+from jobtide.workspace import stage
 
-EXACT_SIZE = 10
 MINHASH_ORDERS = 64
+# For each neighbour that is asked for. The spare ones make up for subsets that no order reaches.
+LEADERS_PER_NEIGHBOUR = 2
 
-# A set's entry under one subset, the XOR of its `shared` members. The lowest ranks lead.
-ENTRY = ("subset", "shared", "rank", "set_id", "size", "own_jobs")
+# In the order in which they are written.
+INDEX_TABLES = ("jobs", "sets", "entries")
 
 
-def nearest_for_all(
-    job_sets: DataFrame,
-    count: int = 5,
-    max_distance: float = 0.5,
-    seed: int = DEFAULT_SEED,
-    exact_size: int = EXACT_SIZE,
-    orders: int = MINHASH_ORDERS,
-) -> DataFrame:
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Jobs, filed by their skills.
+
+    Attributes:
+        jobs: One row per `job_id`, with its non-empty, sorted, distinct `skills`.
+        sets: Each different set of `skills`, with its lowest job id as `set_id`.
+        entries: The `set_id` and `size` of a set for each `subset` that it is filed under.
+    """
+
+    jobs: DataFrame
+    sets: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def build(cls, job_sets: DataFrame, output: Output | None = None) -> Self:
+        """Index the jobs, and store the tables in `output` if that is given."""
+
+        def kept(name: str, rows: DataFrame) -> DataFrame:
+            return output.table(name, rows) if output else stage(rows, name)
+
+        jobs = kept("jobs", job_sets.select("job_id", "skills"))
+        sets = kept("sets", jobs.groupBy("skills").agg(F.min("job_id").alias("set_id")))
+        return cls(jobs, sets, kept("entries", _entries(sets)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open a stored index."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in INDEX_TABLES))
+
+    @staticmethod
+    def is_stored(spark: SparkSession, folder: str) -> bool:
+        """Whether `folder` holds a complete index."""
+        return files.is_committed(spark, f"{folder}/{INDEX_TABLES[-1]}")
+
+    def search(self, seekers: Self, count: int, max_distance: float = 1.0) -> DataFrame:
+        """For each job of `seekers`, up to `count` other jobs that share a skill, nearest first.
+
+        Returns `job_id`, `position`, and the `similar_job_id` with its `skills` and `distance`.
+        """
+        # One more than `count`, because a job may find itself among the nearest to its own set.
+        needed = count + 1
+        nearest = self._nearest_jobs(self._partners(seekers, needed, max_distance), needed)
+        others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
+        return (
+            look_up(seekers.jobs, stage(nearest, "nearest-jobs"), "skills", "inner")
+            .select("job_id", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
+            .withColumn("position", F.col("index") + 1)
+            .select("job_id", "position", "found.similar_job_id", "found.skills", "found.distance")
+        )
+
+    def _partners(self, seekers: Self, needed: int, max_distance: float) -> DataFrame:
+        """For each seeking set of `skills`, the nearest `partner_skills` with their `distance`."""
+        contenders = self.entries
+        if seekers is not self:
+            visited = broadcast_if_small(seekers.entries.select("subset").distinct())
+            contenders = look_up(contenders, visited, "subset", "inner")
+        # Sets of one size take turns, so that the subsets of a set bring it different partners.
+        order = ["size", priority("turn", DEFAULT_SEED, "subset", "set_id")]
+        leaders = (
+            top_rows_per_group(contenders, ["subset"], order, LEADERS_PER_NEIGHBOUR * needed)
+            .groupBy("subset")
+            .agg(F.collect_list("set_id").alias("leaders"))
+        )
+        pairs = (
+            look_up(seekers.entries, stage(leaders, "subset-leaders"), "subset", "inner")
+            .groupBy("set_id")
+            .agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("partners"))
+            .join(seekers.sets, "set_id")
+            .select("set_id", "skills", F.explode("partners").alias("partner_id"))
+        )
+        partners = self.sets.selectExpr("set_id AS partner_id", "skills AS partner_skills")
+        # A popular leader is a hot key, in a join of two plain shuffles that adaptive execution
+        # splits.
+        measured = pairs.join(partners, "partner_id").withColumn(
+            "distance", jaccard_distance(F.col("skills"), F.col("partner_skills"))
+        )
+        nearest_first = ["distance", "partner_id"]
+        best = top_rows_per_group(measured, ["set_id"], nearest_first, needed, shards=1)
+        return best.where(F.col("distance") <= max_distance)
+
+    def _nearest_jobs(self, partners: DataFrame, needed: int) -> DataFrame:
+        """Per seeking set of `skills`: the `nearest` jobs in order."""
+        lowest = top_rows_per_group(self.jobs, ["skills"], ["job_id"], needed).select(
+            F.col("job_id").alias("similar_job_id"), F.col("skills").alias("partner_skills")
+        )
+        found = F.struct("distance", "similar_job_id", F.col("partner_skills").alias("skills"))
+        in_order = F.slice(F.sort_array(F.collect_list(found)), 1, needed)
+        joined = partners.join(stage(lowest, "lowest-jobs"), "partner_skills")
+        return joined.groupBy("skills").agg(in_order.alias("nearest"))
+
+
+def nearest_for_all(job_sets: DataFrame, count: int = 5, max_distance: float = 0.5) -> DataFrame:
     """`job_id`, `position`, `similar_job_id` and `distance` of each job's nearest other jobs.
 
     Args:
@@ -51,131 +139,27 @@ def nearest_for_all(
     """
     if not 0 <= max_distance < 1:
         raise ValueError("max_distance must be at least 0 and below 1")
-    # One more than `count`, because a job may find itself among the nearest to its own set.
-    needed = count + 1
-    members = F.transform("skills", lambda name: F.xxhash64(name))
-    jobs = checkpoint(job_sets.select("job_id", members.alias("members")))
-    sets = stage(_distinct_sets(jobs, needed), "distinct-sets")
-
-    # A set becomes many rows next, so its few bytes say little about the tasks that it needs.
-    dealt = sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
-    small = F.col("size") <= exact_size
-    filed = _under_all_subsets(dealt.where(small), exact_size, max_distance).unionByName(
-        _under_minhash_prefixes(dealt.where(~small), orders, seed)
-    )
-    pairs = _worth_measuring(_meetings(checkpoint(filed), needed), count, max_distance, exact_size)
-    nearest = _nearest_jobs(pairs, sets, needed, max_distance)
-
-    others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
-    return (
-        look_up(jobs, stage(nearest, "nearest-jobs"), "members", "inner")
-        .select("job_id", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
-        .withColumn("position", F.col("index") + 1)
-        .select("job_id", "position", "found.similar_job_id", "found.distance")
-    )
-
-
-def _distinct_sets(jobs: DataFrame, needed: int) -> DataFrame:
-    """Per distinct set of `members`: its lowest `job_ids`, and the first of them as `set_id`."""
-    lowest = top_rows_per_group(jobs, ["members"], ["job_id"], needed)
-    return lowest.groupBy("members").agg(
-        F.min("job_id").alias("set_id"),
-        F.size("members").alias("size"),
-        F.collect_list("job_id").alias("job_ids"),
-        F.count("*").alias("own_jobs"),
-    )
-
+    index = NeighbourIndex.build(job_sets)
+    return index.search(index, count, max_distance).drop("skills")
 
-def _under_all_subsets(sets: DataFrame, max_size: int, max_distance: float) -> DataFrame:
-    """The entries of small sets, ranked by the size of the set."""
-    size, shared = F.col("size"), F.bit_count("_mask")
-    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), size) - 1)
-    chosen = [
-        F.when(F.bit_get("_mask", F.lit(index)) == 1, F.get("members", index)).otherwise(0)
-        for index in range(max_size)
-    ]
-    subset = reduce(lambda a, b: a.bitwiseXOR(b), chosen)
-    return (
-        sets.withColumn("_mask", F.explode(masks))
-        .where(distance_from_sizes(size, shared, shared) <= max_distance)
-        .withColumns({"subset": subset, "shared": shared, "rank": size})
-        .select(*ENTRY)
-    )
 
-
-def _under_minhash_prefixes(sets: DataFrame, orders: int, seed: int) -> DataFrame:
-    """The entries of large sets, which rank after the small ones and take turns as leaders."""
+def _entries(sets: DataFrame) -> DataFrame:
+    """Each set under each of its prefixes. A subset is named by the XOR of its members' hashes."""
 
     def numbered(member: Column) -> Column:
-        return F.struct(priority("order", seed, "_order", member), member.alias("member"))
+        return F.struct(priority("order", DEFAULT_SEED, "_order", member), member.alias("member"))
 
     def extend(prefixes: Column, entry: Column) -> Column:
         return F.array_append(prefixes, F.element_at(prefixes, -1).bitwiseXOR(entry["member"]))
 
     in_order = F.sort_array(F.transform("members", numbered))
     prefixes = F.aggregate(in_order, F.array(F.lit(0)).cast("array<bigint>"), extend)
+    members = F.transform("skills", lambda name: F.xxhash64(name))
+    # A set becomes many rows next, so its few bytes say little about the tasks that it needs.
     return (
-        sets.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .select("*", F.posexplode(prefixes).alias("shared", "subset"))
-        .where(F.col("shared") > 0)
-        .withColumn("rank", F.shiftrightunsigned(priority("turn", seed, "subset", "set_id"), 1))
-        .select(*ENTRY)
+        sets.select("set_id", F.size("skills").alias("size"), members.alias("members"))
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_ORDERS))))
+        .select("set_id", "size", F.explode(F.slice(prefixes, 2, F.col("size"))).alias("subset"))
         .distinct()
     )
-
-
-def _meetings(filed: DataFrame, needed: int) -> DataFrame:
-    """Each entry of a set with too few jobs of its own, with each other leader of its subset."""
-    contenders = filed.select("subset", "rank", "set_id", "size")
-    partner = F.struct(F.col("set_id").alias("partner_id"), F.col("size").alias("partner_size"))
-    leaders = (
-        top_rows_per_group(contenders, ["subset"], ["rank", "set_id"], needed)
-        .groupBy("subset")
-        .agg(F.collect_list(partner).alias("leaders"))
-        .where(F.size("leaders") > 1)
-    )
-    seeking = filed.where(F.col("own_jobs") < needed)
-    return (
-        look_up(seeking, stage(leaders, "subset-leaders"), "subset", "inner")
-        .select("set_id", "size", "shared", F.inline("leaders"))
-        .where(F.col("partner_id") != F.col("set_id"))
-    )
-
-
-def _worth_measuring(
-    meetings: DataFrame, count: int, max_distance: float, exact_size: int
-) -> DataFrame:
-    """The distinct pairs of `set_id` and `partner_id` whose members need comparing.
-
-    Small sets meet their nearest partners under all that they share, so sizes alone rank those.
-    """
-    pair = ["set_id", "partner_id"]
-    both_small = F.greatest("size", "partner_size") <= exact_size
-    at_most = distance_from_sizes(F.col("size"), F.col("partner_size"), F.col("shared"))
-    near = meetings.where(both_small & (at_most <= max_distance))
-    bounds = near.groupBy(*pair).agg(F.min(at_most).alias("at_most"))
-    best = top_rows_per_group(bounds, ["set_id"], ["at_most", "partner_id"], count, shards=1)
-    return best.select(*pair).unionByName(meetings.where(~both_small).select(*pair).distinct())
-
-
-def _nearest_jobs(pairs: DataFrame, sets: DataFrame, needed: int, max_distance: float) -> DataFrame:
-    """Per set of `members`: the `nearest` jobs in order, its own included."""
-    own = sets.select("set_id", F.col("set_id").alias("partner_id"))
-    partners = sets.withColumnsRenamed({"set_id": "partner_id", "members": "partner_members"})
-    # A popular leader is a hot key, in a join of two plain shuffles that adaptive execution splits.
-    measured = (
-        pairs.unionByName(own)
-        .join(partners, "partner_id")
-        .join(sets.select("set_id", "members"), "set_id")
-        .withColumn("distance", jaccard_distance(F.col("members"), F.col("partner_members")))
-        .select("set_id", "distance", F.explode("job_ids").alias("similar_job_id"))
-    )
-    order = ["distance", "similar_job_id"]
-    best = top_rows_per_group(measured, ["set_id"], order, needed, shards=1)
-    return (
-        best.where(F.col("distance") <= max_distance)
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
-        .join(sets, "set_id")
-        .select("members", "nearest")
-    )

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.models import clusters
 from jobtide.operators import neighbours, similarity, skills
+from jobtide.operators.neighbours import NeighbourIndex
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.operators.similarity import SkillIndex
+from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
 from jobtide.workspace import checkpoint, stage
@@ -64,6 +66,29 @@ def similar_jobs_for_all(
     return neighbours.nearest_for_all(_skill_sets(spark, data_dir), count, max_distance)
 
 
+def similar_jobs_stored_index(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, count: int = 5
+) -> DataFrame:
+    """For every job whose skills the feed delivers, about the `count` nearest stored jobs.
+
+    The first run indexes the export's jobs in `index_dir`, together with the `vocabulary` that
+    names their codes. Later runs read only the feed and the index.
+    """
+    export, output = Export(spark, data_dir), Output(spark, index_dir, "skill-index")
+    if not NeighbourIndex.is_stored(spark, output.folder):
+        names = output.table("vocabulary", export["skills"].dropna().distinct())
+        NeighbourIndex.build(skills.skill_sets(export["job_skills"], names), output)
+    links = feed.records_of(export.feed, "job_skills").dropna(subset="job_id")
+    wanted = skills.skill_sets(links, spark.read.parquet(f"{output.folder}/vocabulary"))
+    return search_stored_index(output.folder, wanted, count)
+
+
+def search_stored_index(index_dir: str, job_sets: DataFrame, count: int = 5) -> DataFrame:
+    """About the `count` nearest indexed jobs for each row of `job_sets` (`job_id`, `skills`)."""
+    index = NeighbourIndex.load(job_sets.sparkSession, index_dir)
+    return index.search(NeighbourIndex.build(job_sets), count)
+
+
 def skill_clusters(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ from jobtide.operators.similarity import SkillIndex, with_signatures
 from jobtide.plans import similarity
 from jobtide.plans.preparation_sql import SKILL_SETS_SQL
 from jobtide.plans.similarity_sql import SKILL_VOCABULARY_SQL
+from jobtide.sources.feed_sql import records
 from tests.compare import assert_matches_sql, rows, sql_rows
 from tests.made_up import frame, write_tables
 
@@ -69,7 +70,7 @@ def test_nearly_every_true_neighbour_is_found(spark, request, tables):
 
 
 @pytest.mark.parametrize("count, max_distance", [(5, 0.5), (2, 0.8), (3, 0.0)])
-def test_neighbours_of_small_sets_are_exact(spark, count, max_distance):
+def test_every_neighbour_of_small_sets_is_found(spark, count, max_distance):
     sets = varied_sets(400, size=7, seed=1) + [(1000 + copy, ["hot"]) for copy in range(200)]
     found = rows(neighbours.nearest_for_all(frame(spark, sets, SETS), count, max_distance))
     assert neighbour_recall(sets, found, count, max_distance) == 1
@@ -81,6 +82,31 @@ def test_neighbours_of_large_sets_are_mostly_found(spark, size):
     assert neighbour_recall(sets, rows(neighbours.nearest_for_all(frame(spark, sets, SETS)))) > 0.95
 
 
+def test_a_stored_index_finds_the_neighbours_of_new_jobs(spark, data_dir, tmp_path):
+    found = rows(similarity.similar_jobs_stored_index(spark, data_dir, tmp_path / "index"))
+    stored = dict(sql_rows(data_dir, SKILL_SETS_SQL))
+    links = f"FROM ({records('job_skills')}) WHERE job_id NOT NULL"
+    sent = f"WITH job_skills AS ({links}) FROM ({SKILL_SETS_SQL})"
+    sought = dict(sql_rows(data_dir, sent))
+    vectors, ids = vectors_of([*stored.values(), *sought.values()]), np.array(list(stored))
+    indexed, true = vectors[: len(stored)], {}
+    for job_id, vector in zip(sought, vectors[len(stored) :], strict=True):
+        shared = indexed @ vector
+        distances = 1 - shared / (indexed.sum(axis=1) + vector.sum() - shared)
+        nearest = np.sort(distances[(ids != job_id) & (shared > 0)])[:5]
+        true |= {(job_id, position): distance for position, distance in enumerate(nearest, start=1)}
+
+    for job_id, _, other, skills, distance in found:
+        assert other != job_id and skills == stored[other]
+        assert distance == 1 - len({*skills} & {*sought[job_id]}) / len({*skills, *sought[job_id]})
+    right = {row[:2] for row in found if row[-1] == true[row[:2]]}
+    assert len(right) > 0.99 * len(true)
+    assert right >= {place for place, distance in true.items() if distance == 0}
+
+    (tmp_path / "feed_records.parquet").symlink_to(f"{data_dir}/feed_records.parquet")
+    assert rows(similarity.similar_jobs_stored_index(spark, tmp_path, tmp_path / "index")) == found
+
+
 def test_the_vocabulary_is_delivered_with_the_vectors(spark, odd_dir, tmp_path):
     similarity.skill_vectors(spark, odd_dir, tmp_path)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/vocabulary"), odd_dir, SKILL_VOCABULARY_SQL)
@@ -143,9 +169,13 @@ def test_clusters_are_settled_and_tighter_than_the_whole(spark, request, tables,
         assert list(top_skills) == sorted(held, key=lambda name: (-held[name], name))[:5]
 
 
-def test_too_many_names_for_a_dimension_each_are_still_clustered(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_DIMENSIONS", 32)
-    assert {job[2] for job in rows(similarity.skill_clusters(spark, tiny_dir))} == set(range(8))
+def test_every_name_has_a_dimension_and_an_unfinished_fit_says_so(spark, caplog):
+    sets = frame(spark, varied_sets(200, size=7, seed=3), SETS)
+    names = spark.range(300_000).selectExpr("'skill ' || id AS skill_name")
+    for skills, vector in clusters._with_vectors(sets.select("skills").distinct(), names).collect():
+        assert (vector.size, vector.numNonzeros()) == (300_000, len(skills))
+    clusters.cluster_sets(sets, names.limit(100), 8, max_iterations=1)
+    assert "not converged" in caplog.text
 
 
 def test_few_sets_each_get_a_cluster(spark, tmp_path):
