@@ -36,8 +36,7 @@ def stream_ingest(
     with its raw body and the reason. Nothing is dropped for being late.
     """
     run = StreamRun(spark, "ingest", data_dir, output_dir, checkpoint_dir, intake)
-    checked = feed.check_records(once_per_key(run.source(FEED), "record_id"))
-    run.for_each_batch(checked, partial(_land, run.output))
+    once_per_key(run, run.source(FEED), "record_id", partial(_land, run.output))
     return landed_table(run.output, "postings").read()
 
 
@@ -53,18 +52,20 @@ def stream_dedup(
     The stream remembers a 32-byte digest of every message, so a copy is dropped at any distance.
     """
     run = StreamRun(spark, "dedup", data_dir, output_dir, checkpoint_dir, intake)
-    messages = run.source(FEED).where(F.col("body").isNotNull())
-    new = once_per_key(messages.withColumn("_digest", digest("topic", "body")), "_digest")
-    return run.append_to("messages", new.select("topic", "body", "record_id", "received_at"))
+    sent = run.source(FEED).dropna(subset="body").select("topic", "body", *feed.ENVELOPE)
+    messages = StreamTable(spark, run.output.path("messages"), sent.schema)
+    once_per_key(run, sent.withColumn("digest", digest("topic", "body")), "digest", messages.append)
+    return messages.read()
 
 
 def _land(output: Output, batch: DataFrame, batch_id: int) -> None:
-    """Append a batch of checked records to those of the twelve tables that it has rows for."""
+    """Append a batch of records to those of the twelve tables that it has rows for."""
+    checked = feed.check_records(batch)
 
     def append(name: str) -> None:
-        rows = feed.rejected(batch) if name == QUARANTINE else feed.accepted(batch, name)
+        rows = feed.rejected(checked) if name == QUARANTINE else feed.accepted(checked, name)
         landed_table(output, name).append(rows, batch_id)
 
-    with cached(batch):
-        targets = batch.select(F.when(F.isnull("reason"), F.col("topic")).otherwise(QUARANTINE))
+    with cached(checked):
+        targets = checked.select(F.when(F.isnull("reason"), F.col("topic")).otherwise(QUARANTINE))
         concurrently(output.spark, append, [name for (name,) in targets.distinct().collect()])

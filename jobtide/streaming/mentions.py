@@ -1,6 +1,7 @@
 """Skill mentions as postings arrive: emitting them, counting them, and pairing them on the feed."""
 
-from datetime import timedelta
+import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,17 @@ from pyspark.sql.types import BooleanType
 
 from jobtide.functions.dates import DAY_SECONDS
 from jobtide.operators import cleaning
-from jobtide.operators.copies import tally
+from jobtide.operators.copies import COPIES, tally, untally
 from jobtide.operators.joins import balanced_join
+from jobtide.operators.sizing import fits_broadcast, input_bytes
 from jobtide.schemas import BIGINT, FEED, TEXT, TIMESTAMP, columns
-from jobtide.sources import feed
+from jobtide.sources import feed, files
+from jobtide.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from jobtide.sources.export import Export
-from jobtide.streaming.repeats import MAX_DISORDER, once_per_delivery
+from jobtide.streaming.repeats import once_per_key
 from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
-from jobtide.streaming.tables import StreamTable, Totals
-from jobtide.workspace import stage
+from jobtide.streaming.tables import DailyLog, StreamTable, Totals
+from jobtide.workspace import side_by_side, stage
 
 MENTIONS = columns(
     job_id=BIGINT,
@@ -29,6 +32,9 @@ MENTIONS = columns(
 WINDOW_COUNTS = columns(
     window_start=TIMESTAMP, window_end=TIMESTAMP, skill_abr=TEXT, mention_count=BIGINT
 )
+PAIRS = columns(
+    posting_record_id=BIGINT, skill_record_id=BIGINT, job_id=BIGINT, title=TEXT, skill_abr=TEXT
+)
 
 
 def dated_postings(postings: DataFrame) -> DataFrame:
@@ -39,6 +45,22 @@ def dated_postings(postings: DataFrame) -> DataFrame:
     return typed.withColumn("listed_seconds", seconds).drop("listed_time").dropna()
 
 
+def standing_links(run: StreamRun) -> DataFrame:
+    """`job_skills`, with each row's `links`, in a form that a batch joins without shuffling it.
+
+    A table too large to broadcast is copied into buckets, anew only when its files have changed.
+    """
+    job_skills = Export(run.spark, run.data_dir)["job_skills"]
+    if fits_broadcast(job_skills):
+        return F.broadcast(job_skills.withColumn("links", F.lit(1)))
+    size, tallied = input_bytes(job_skills), tally(job_skills, "links")
+    version = hashlib.sha256(repr([size, *sorted(job_skills.inputFiles())]).encode()).hexdigest()
+    folder = f"{run.output.path('job_skills')}/{version}"
+    if not files.is_committed(run.spark, folder):
+        write_bucketed(tallied, folder, ["job_id"], bucket_count(size))
+    return read_bucketed(run.spark, folder, tallied.schema, ["job_id"], bucket_count(size))
+
+
 def stream_clean_enrich(
     spark: SparkSession,
     data_dir: str,
@@ -51,8 +73,9 @@ def stream_clean_enrich(
     mentions = StreamTable(spark, run.output.path("mentions"), MENTIONS)
 
     def enrich(postings: DataFrame, batch_id: int) -> None:
-        job_skills = Export(spark, data_dir)["job_skills"]
-        mentions.append(_with_skills(postings, job_skills), batch_id)
+        pairs = tally(postings).join(standing_links(run), "job_id")
+        counted = stage(pairs.withColumn(COPIES, F.col(COPIES) * F.col("links")), "mentions")
+        mentions.append(untally(counted), batch_id)
 
     run.for_each_batch(dated_postings(run.source("postings")), enrich)
     return mentions.read()
@@ -77,8 +100,7 @@ def stream_skill_trends(
     )
 
     def add(postings: DataFrame, batch_id: int) -> None:
-        job_skills = Export(spark, data_dir)["job_skills"]
-        counts.merge(window_counts(postings, job_skills, window_days), batch_id)
+        counts.merge(window_counts(postings, standing_links(run), window_days), batch_id)
 
     run.for_each_batch(
         dated_postings(run.source("postings")).select("job_id", "listed_seconds"), add
@@ -86,12 +108,12 @@ def stream_skill_trends(
     return counts.read()
 
 
-def window_counts(postings: DataFrame, job_skills: DataFrame, window_days: int) -> DataFrame:
+def window_counts(postings: DataFrame, links: DataFrame, window_days: int) -> DataFrame:
     """Mentions per sliding window and skill. Days are counted first, and only then fanned out."""
     midnight = F.col("listed_seconds") - F.col("listed_seconds") % DAY_SECONDS
     listings = tally(postings.select("job_id", F.timestamp_seconds(midnight).alias("day")), "_rows")
-    mentions = _with_skills(listings, job_skills)
-    daily = mentions.groupBy("day", "skill_abr").agg(F.sum("_rows").alias("_mentions"))
+    mentions = F.sum(F.col("_rows") * F.col("links")).alias("_mentions")
+    daily = listings.join(links, "job_id").groupBy("day", "skill_abr").agg(mentions)
     return (
         daily.groupBy(F.window("day", f"{window_days} days", "1 day"), "skill_abr")
         .agg(F.sum("_mentions").alias("mention_count"))
@@ -107,42 +129,59 @@ def stream_posting_skill_join(
     checkpoint_dir: str | None = None,
     intake: Intake = CATCH_UP,
     max_gap_seconds: int = 3600,
-    max_disorder: str = MAX_DISORDER,
 ) -> DataFrame:
     """Append to the table `pairs` a job's posting and skill records that arrive close in time.
 
-    Either may come first. Records are held only until the watermark has passed their last chance.
+    Either may come first, in any batch. Records are kept in the table `records`, of which a batch
+    opens only the days around its own.
     """
     run = StreamRun(spark, "posting-skill-pairs", data_dir, output_dir, checkpoint_dir, intake)
-    messages = run.source(FEED, needs_order=True)
+    messages = run.source(FEED)
 
     def side(topic: str, column: str) -> DataFrame:
-        records = feed.records_of(messages, topic).where(F.col("job_id").isNotNull())
-        records = once_per_delivery(records.select(*feed.ENVELOPE, "job_id", column), max_disorder)
-        return records.withColumn("slot", F.floor(F.unix_seconds("received_at") / max_gap_seconds))
-
-    # With the time slot in the join key, a busy job is spread over tasks, and each of its records
-    # is compared only with those of the neighbouring slots.
+        records = feed.records_of(messages, topic).dropna(subset="job_id")
+        day = F.floor(F.unix_seconds("received_at") / DAY_SECONDS).alias("day")
+        return records.select(*feed.ENVELOPE, F.lit(topic).alias("topic"), "job_id", column, day)
+
+    arriving = side("postings", "title").unionByName(side("job_skills", "skill_abr"), True)
+    stored = DailyLog(spark, run.output.path("records"), arriving.schema)
+    pairs = StreamTable(spark, run.output.path("pairs"), PAIRS)
+    reach = math.ceil(max_gap_seconds / DAY_SECONDS)
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        new = stage(batch, "arrived")
+        own_days = new.select("day").distinct().collect()
+        days = {day + shift for (day,) in own_days for shift in range(-reach, reach + 1)}
+        old = stage(stored.read(batch_id - 1).where(F.col("day").isin(days)), "nearby")
+        of_new_postings = _close_pairs(new, new.unionByName(old), max_gap_seconds)
+        found = of_new_postings.unionByName(_close_pairs(old, new, max_gap_seconds))
+        side_by_side(
+            spark, lambda: pairs.append(found, batch_id), lambda: stored.append(new, batch_id)
+        )
+
+    once_per_key(run, arriving, "record_id", pair_up)
+    return pairs.read()
+
+
+def _close_pairs(
+    with_postings: DataFrame, with_skills: DataFrame, max_gap_seconds: int
+) -> DataFrame:
+    """The posting records of one table, each with its job's nearby skill records of another."""
+    max_gap = max_gap_seconds * 1_000_000
+
+    def side(records: DataFrame, topic: str, role: str, column: str) -> DataFrame:
+        return records.where(F.col("topic") == topic).select(
+            "job_id",
+            column,
+            F.col("record_id").alias(f"{role}_record_id"),
+            F.unix_micros("received_at").alias(f"{role}_time"),
+            F.floor(F.unix_seconds("received_at") / max_gap_seconds).alias("slot"),
+        )
+
+    # With the time slot in the join key, a record is compared only with those of the neighbouring
+    # slots. A job's burst within one slot is a hot key, which the join cuts up.
     nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    postings = side("postings", "title").withColumn("slot", nearby).alias("posting")
-    links = side("job_skills", "skill_abr").alias("skill")
-    posted_at, gap = F.col("posting.received_at"), F.lit(timedelta(seconds=max_gap_seconds))
-    matching = [
-        F.col("posting.job_id") == F.col("skill.job_id"),
-        F.col("posting.slot") == F.col("skill.slot"),
-        F.col("skill.received_at") >= posted_at - gap,
-        F.col("skill.received_at") <= posted_at + gap,
-    ]
-    pairs = postings.join(links, matching).select(
-        F.col("posting.record_id").alias("posting_record_id"),
-        F.col("skill.record_id").alias("skill_record_id"),
-        "posting.job_id",
-        "title",
-        "skill_abr",
-    )
-    return run.append_to("pairs", pairs)
-
-
-def _with_skills(batch: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """Join a batch to the standing links. Staged, a small batch spares them their shuffle."""
-    return balanced_join(job_skills, stage(batch, "arrived"), "job_id", "inner")
+    postings = side(with_postings, "postings", "posting", "title").withColumn("slot", nearby)
+    links = side(with_skills, "job_skills", "skill", "skill_abr")
+    joined = balanced_join(links, postings, ["job_id", "slot"], "inner")
+    return joined.where(F.abs(F.col("posting_time") - F.col("skill_time")) <= max_gap)

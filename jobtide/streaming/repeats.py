@@ -1,38 +1,26 @@
-"""Dropping repeated messages from a stream."""
+"""Dropping repeated messages from a stream. Keys are kept for good, so no repeat comes too late."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# How far the broker's own timestamps may run backwards in jobs that read the feed in their order.
-MAX_DISORDER = "1 day"
+from jobtide.streaming.runner import StreamRun
+from jobtide.streaming.tables import LatestRows
+from jobtide.workspace import cached, side_by_side
 
 
-def once_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key. Keys are remembered for good, so no repeat comes too late."""
-    return _thinned(stream, key).dropDuplicates([key])
+def once_per_key(
+    run: StreamRun, stream: DataFrame, key: str, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Run the stream through `apply`, which sees one row of each key, in any order of arrival.
 
-
-def once_per_delivery(feed: DataFrame, max_disorder: str = MAX_DISORDER) -> DataFrame:
-    """Each `record_id` once, for a feed that comes in `received_at` order.
-
-    A redelivery repeats the first delivery's time, so ids are forgotten as the watermark passes.
-    """
-    timed = _thinned(feed, "record_id").withWatermark("received_at", max_disorder)
-    return timed.dropDuplicates(["record_id", "received_at"])
-
-
-def _thinned(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key within each Arrow batch, before anything is shuffled.
-
-    On a stream `dropDuplicates` has no such step, and sends every copy of a message to one task.
+    Each task drops its own repeats before the batch is shuffled to the buckets of the table `seen`.
     """
+    seen = LatestRows(run.spark, run.output.path("seen"), stream.select(key).schema, [key])
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.dropDuplicates([key]).join(seen.versions(batch_id - 1), key, "anti")
+        with cached(unseen) as new:
+            side_by_side(run.spark, lambda: apply(new, batch_id), lambda: seen.merge(new, batch_id))
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+    run.for_each_batch(stream, screen)

@@ -7,13 +7,16 @@ from jobtide.functions.pay import PAY_COLUMNS, annual_salary
 from jobtide.models import storage
 from jobtide.models.linear import POSTING_CATEGORIES, LinearSalaryModel
 from jobtide.operators import cleaning
-from jobtide.schemas import FEED
+from jobtide.schemas import BIGINT, DOUBLE, FEED, columns
 from jobtide.sources import feed
 from jobtide.sources.export import Export
 from jobtide.streaming.repeats import once_per_key
 from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
+from jobtide.streaming.tables import StreamTable
 from jobtide.workspace import checkpoint
 
+SCORES = columns(record_id=BIGINT, job_id=BIGINT, annual_salary=DOUBLE, prediction=DOUBLE)
+
 
 def stream_salary_scoring(
     spark: SparkSession,
@@ -37,8 +40,13 @@ def stream_salary_scoring(
     typed = cleaning.type_postings(
         records.select("record_id", "job_id", *POSTING_CATEGORIES, *PAY_COLUMNS)
     )
-    scores = model.predict(typed).select("record_id", "job_id", annual_salary(), "prediction")
-    return run.append_to("scores", once_per_key(scores, "record_id"))
+    scores = StreamTable(spark, run.output.path("scores"), SCORES)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scores.append(model.predict(batch).select("*", annual_salary()), batch_id)
+
+    once_per_key(run, typed, "record_id", score)
+    return scores.read()
 
 
 def _train(postings: DataFrame) -> LinearSalaryModel:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import DAY_SECONDS
 from jobtide.operators import dgim, sampling
 from jobtide.operators.sampling import DEFAULT_SEED
-from jobtide.schemas import BIGINT, FEED, TEXT, columns
+from jobtide.schemas import BIGINT, FEED, INT, TEXT, columns
 from jobtide.sources import feed
 from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun
 from jobtide.streaming.tables import StreamTable
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 SAMPLE = columns(job_id=BIGINT, title=TEXT, company_id=BIGINT)
 
-# `time` is in microseconds since 1970.
-BUCKETS = columns(skill_abr=TEXT, time=BIGINT, size=BIGINT)
+# `time` is in microseconds since 1970. A `lane` summarises batches that follow each other in time.
+BUCKETS = columns(skill_abr=TEXT, lane=INT, time=BIGINT, size=BIGINT)
 
 
 def stream_reservoir(
@@ -58,7 +58,8 @@ def stream_dgim(
     """Each skill's mentions on the feed in the `days` up to the latest one, within 50%.
 
     Keeps the table `buckets`, with at most two rows per skill and power of two. Every batch expires
-    the old buckets of all skills, so a quiet skill drops out. The feed must come in time order.
+    the old buckets of all skills, so a quiet skill drops out. A batch that reaches back in time is
+    summarised apart until it expires, so the bound on the error holds in any order of arrival.
     """
     run = StreamRun(spark, "skill-buckets", data_dir, output_dir, checkpoint_dir, intake)
     buckets = StreamTable(spark, run.output.path("buckets"), BUCKETS)
@@ -66,18 +67,21 @@ def stream_dgim(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         held = buckets.read(after_batch=batch_id - 1)
+        reached = dict(held.groupBy("lane").agg(F.max("time")).collect())
         with cached(batch):
-            reached = held.agg(F.max("time")).scalar()
-            now, early = batch.agg(
-                F.greatest(F.max("time"), reached), F.min("time") < reached
-            ).first()
-            if early:
-                log.warning("batch %d is out of time order; estimates may be off by more", batch_id)
-            summary = dgim.summarise(held.unionByName(batch), ["skill_abr"], now or 0, span)
-            buckets.replace(summary, batch_id)
-
-    messages = run.source(FEED, needs_order=True)
-    links = feed.records_of(messages, "job_skills").dropna(subset="skill_abr")
+            first, last = batch.agg(F.min("time"), F.max("time")).first()
+            if first is None:
+                return
+            behind = [lane for lane, time in sorted(reached.items()) if time <= first]
+            if reached and not behind:
+                log.warning("batch %d is out of time order and gets buckets of its own", batch_id)
+            lane = max(behind, key=reached.get, default=max(reached, default=-1) + 1)
+            events = held.unionByName(batch.withColumn("lane", F.lit(lane)))
+            now = max([last, *reached.values()])
+            buckets.replace(dgim.summarise(events, ["skill_abr", "lane"], now, span), batch_id)
+
+    links = feed.records_of(run.source(FEED), "job_skills").dropna(subset="skill_abr")
     mentions = links.withColumns({"time": F.unix_micros("received_at"), "size": F.lit(1)})
-    run.for_each_batch(mentions.select(*BUCKETS.names), advance)
-    return buckets.read().groupBy("skill_abr").agg(dgim.estimated_count())
+    run.for_each_batch(mentions.select("skill_abr", "time", "size"), advance)
+    by_lane = buckets.read().groupBy("skill_abr", "lane").agg(dgim.estimated_count())
+    return by_lane.groupBy("skill_abr").agg(F.sum("estimated_count").alias("estimated_count"))

@@ -53,7 +53,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, with its partitions and without its lineage."""
+    """Compute `rows` once into the shared folder, with its partitions and without its lineage.
+
+    Within `passing_stages` the rows are staged instead, so that they are removed with the rest.
+    """
+    if _passing_stages.get(None) is not None:
+        return stage(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

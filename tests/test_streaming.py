@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobtide.functions.parsing_sql import ANNUAL_SALARY
+from jobtide.operators import bloom
 from jobtide.plans.loading_sql import LOAD_ERRORS_SQL
 from jobtide.plans.preparation_sql import NORMALIZE_SALARY_SQL
 from jobtide.schemas import BIGINT, FEED, SCHEMAS, TEXT, columns
@@ -23,35 +24,39 @@ from jobtide.streaming import (
     ingest,
     live_views,
     mentions,
+    new_jobs,
     scoring,
     sketches,
     tables,
     upserts,
     workflow,
 )
-from jobtide.streaming.runner import STREAM_SETTINGS, Intake
+from jobtide.streaming.runner import CATCH_UP, Intake, StreamRun, kafka_options
 from jobtide.streaming.tables import LatestRows, StreamTable, Totals
 from jobtide.streaming.upserts_sql import FEED_POSTINGS_SQL
+from jobtide.workspace import shared_folder
 from tests import made_up
 from tests.compare import assert_matches_sql, rows, sql_rows, statement_of
 from tests.made_up import frame, message, posting
+from tests.plans import plan_of
 
 ONE_BY_ONE = Intake(files_per_batch=1)
 
 
 class Replay:
-    """A copy of an export in which one table arrives in three pieces."""
+    """A copy of an export in which one table arrives in pieces."""
 
-    def __init__(self, spark, export, folder, table, in_time_order=False):
+    def __init__(self, spark, export, folder, table, in_time_order=False, pieces=3, shuffled=True):
         self.spark, self.table = spark, table
         self.source, self.output = folder / "source", folder / "output"
         self.source.mkdir(parents=True)
         for name in SCHEMAS.keys() - {table}:
             (self.source / f"{name}.parquet").symlink_to(Path(export, f"{name}.parquet"))
         whole = pq.read_table(Path(export, f"{table}.parquet"))
-        whole = whole.take(random.Random(5).sample(range(len(whole)), len(whole)))
+        if shuffled:
+            whole = whole.take(random.Random(5).sample(range(len(whole)), len(whole)))
         whole = whole.sort_by("received_at") if in_time_order else whole
-        size = math.ceil(len(whole) / 3)
+        size = math.ceil(len(whole) / pieces)
         self.pieces = [whole.slice(start, size) for start in range(0, len(whole), size)]
 
     def step(self, job, pieces, **options):
@@ -61,9 +66,9 @@ class Replay:
         return job(self.spark, self.source, self.output, intake=ONE_BY_ONE, **options)
 
     def with_restart(self, job, **options):
-        """One batch, a stop, and two more batches."""
+        """One batch, a stop, and the other batches."""
         self.step(job, 1, **options)
-        return self.step(job, 2, **options)
+        return self.step(job, len(self.pieces), **options)
 
 
 @pytest.fixture
@@ -74,24 +79,38 @@ def large_tables(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job, table, in_time_order",
+    "job, table",
     [
-        (upserts.stream_postings_upsert, FEED, False),
-        (upserts.stream_company_headcounts, "employee_counts", False),
-        (mentions.stream_clean_enrich, "postings", False),
-        (mentions.stream_skill_trends, "postings", False),
-        (mentions.stream_posting_skill_join, FEED, True),
-        (live_views.stream_daily_listings, FEED, True),
-        (live_views.stream_salary_dashboard, FEED, False),
-        (workflow.feed_to_dashboard, FEED, False),
+        (upserts.stream_postings_upsert, FEED),
+        (upserts.stream_company_headcounts, "employee_counts"),
+        (mentions.stream_clean_enrich, "postings"),
+        (mentions.stream_skill_trends, "postings"),
+        (mentions.stream_posting_skill_join, FEED),
+        (live_views.stream_daily_listings, FEED),
+        (live_views.stream_salary_dashboard, FEED),
+        (workflow.feed_to_dashboard, FEED),
     ],
 )
-def test_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path, job, table, in_time_order):
-    result = Replay(spark, odd_dir, tmp_path, table, in_time_order).with_restart(job)
+def test_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path, job, table):
+    result = Replay(spark, odd_dir, tmp_path, table).with_restart(job)
     assert result.count() > 0
     assert_matches_sql(result, odd_dir, statement_of(job))
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+@pytest.mark.parametrize(
+    "job", [live_views.stream_daily_listings, mentions.stream_posting_skill_join]
+)
+def test_no_record_is_lost_for_being_out_of_order(spark, data_dir, tmp_path, job, shuffled):
+    replay = Replay(spark, data_dir, tmp_path, FEED, pieces=4, shuffled=shuffled)
+    result = replay.with_restart(job)
+    assert_matches_sql(result, data_dir, statement_of(job))
+    if job is live_views.stream_daily_listings:
+        dated = f"SELECT DISTINCT record_id FROM ({FEED_POSTINGS_SQL}) WHERE listed_time NOT NULL"
+        set_aside = spark.read.parquet(f"{replay.output}/set_aside").count()
+        assert sum(row[2] for row in rows(result)) + set_aside == len(sql_rows(data_dir, dated))
+
+
 @pytest.mark.parametrize(
     "job, failing_table",
     [
@@ -133,17 +152,56 @@ def test_every_record_lands_once_in_its_table_or_in_quarantine(spark, odd_dir, t
         assert_matches_sql(ingest.landed_table(output, name).read(), odd_dir, sql)
 
 
-def test_a_batch_leaves_no_staged_tables_behind(spark, odd_dir, tmp_path):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    live_views.stream_salary_dashboard(spark, odd_dir, tmp_path)
-    assert set(shared.iterdir()) == before
+@pytest.mark.parametrize("job", [live_views.stream_salary_dashboard, sketches.stream_dgim])
+def test_a_batch_leaves_no_staged_tables_or_checkpoints_behind(spark, odd_dir, tmp_path, job):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    job(spark, odd_dir, tmp_path)
+    assert set(shared.glob("*/*")) == before
+    assert not spark.catalog.listTables("default")
+
 
+def test_only_the_batch_is_shuffled_to_meet_a_stored_table(
+    spark, tmp_path, no_broadcast, large_tables
+):
+    batch = frame(spark, [(1, 6), (2, 1)], "job_id bigint, version bigint")
+    latest = LatestRows(spark, str(tmp_path), batch.schema, ["job_id"], ["version"])
+    latest.start_with(batch)
+    latest.merge(batch, 0)
+    assert "Exchange" not in plan_of(latest.read())
+    for joined in (latest.read().join(batch, "job_id"), batch.join(latest.versions(), "job_id")):
+        assert plan_of(joined).count("Exchange") == 1
+
+
+def test_large_standing_links_are_not_shuffled_and_follow_their_files(
+    spark, tmp_path, no_broadcast
+):
+    run = StreamRun(spark, "test", tmp_path, tmp_path / "out", None, CATCH_UP)
+    for deliveries in (1, 2):
+        made_up.deliver(tmp_path, "job_skills", [(1, "SQL")])
+        joined = frame(spark, [(1,)], "job_id bigint").join(mentions.standing_links(run), "job_id")
+        assert plan_of(joined).count("Exchange") == 1
+        assert rows(joined) == [(1, "SQL", deliveries)]
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
-    ingest.stream_dedup(spark, odd_dir, tmp_path)
-    assert list(tmp_path.glob("checkpoints/*/state/0/0/1.changelog"))
-    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
+
+def test_batches_from_kafka_are_bounded(spark):
+    assert kafka_options(spark, "made-up:9092")["maxOffsetsPerTrigger"] == "800000"
+
+
+def test_only_new_jobs_pass_while_the_filter_grows_and_across_restarts(spark, tmp_path):
+    made_up.deliver(tmp_path, "postings", [posting(0), posting(1, title=None), posting(None)])
+    for number, job_ids in enumerate([[1, 2, 2, None], range(500), range(490, 505)]):
+        titled = [posting(job_id, title=f"delivery {number}") for job_id in job_ids]
+        sent = [message(1000 * number + at, "postings", row) for at, row in enumerate(titled)]
+        made_up.deliver(tmp_path, FEED, [*sent, message(-1, "postings", "600,cut short")])
+        passed = new_jobs.stream_bloom_dedup(spark, tmp_path, tmp_path / "out")
+    expected = [(job_id, f"delivery {(job_id > 2) + (job_id >= 500)}") for job_id in range(2, 505)]
+    assert rows(passed.select("job_id", "title")) == expected
+
+    seen = new_jobs.SeenJobs(Output(spark, tmp_path / "out", "test"))
+    asked = spark.range(5000).toDF("job_id")
+    known = rows(bloom.passing_values(asked, "job_id", seen.words.read(), seen.layout()))
+    assert known[:505] == [(job_id,) for job_id in range(505)] and len(known) < 560
 
 
 def test_csv_files_stream_too_and_a_missing_source_is_an_error(spark, tmp_path):
@@ -210,6 +268,19 @@ def test_a_job_that_moves_takes_even_an_absurd_salary_along(spark, tmp_path):
     assert rows(view) == [("New", 2, 1, 5.0), ("Old", 1, 1, 0.1)]
 
 
+@pytest.mark.parametrize("job", [live_views.stream_salary_dashboard, workflow.feed_to_dashboard])
+def test_infinite_pay_that_is_corrected_leaves_no_trace(spark, tmp_path, job):
+    def version(record_id, job_id, pay, period):
+        row = posting(job_id, med_salary=pay, pay_period=period)
+        return message(record_id, "postings", row, minutes=record_id)
+
+    first = [version(1, 1, "50000", "YEARLY"), version(2, 2, "1e308", "HOURLY")]
+    made_up.write_tables(tmp_path, job_skills=[(1, "SQL"), (2, "SQL")], feed_records=first)
+    assert job(spark, tmp_path, tmp_path / "out").first().mean_salary == math.inf
+    made_up.deliver(tmp_path, FEED, [version(3, 2, "70000", "YEARLY")])
+    assert job(spark, tmp_path, tmp_path / "out").first().mean_salary == 60_000
+
+
 def test_the_sample_is_uniform_and_the_same_under_any_batching(spark, data_dir, tmp_path):
     sample = rows(
         Replay(spark, data_dir, tmp_path, "postings").with_restart(sketches.stream_reservoir)
@@ -224,16 +295,20 @@ def test_the_sample_is_uniform_and_the_same_under_any_batching(spark, data_dir,
     assert 420 <= len(drawn & set(ids[: len(ids) // 2])) <= 580
 
 
+def recent_mentions(folder):
+    recent = f"""
+        SELECT skill_abr FROM ({records("job_skills")}) WHERE skill_abr IS NOT NULL
+        QUALIFY received_at > max(received_at) OVER () - INTERVAL 30 DAY
+    """
+    return Counter(code for (code,) in sql_rows(folder, recent))
+
+
 @pytest.mark.parametrize("export", ["data_dir", "odd_dir"])
 def test_live_skill_counts_are_within_half_from_few_buckets(spark, request, tmp_path, export):
     folder = request.getfixturevalue(export)
     replay = Replay(spark, folder, tmp_path, FEED, in_time_order=True)
     estimates = dict(rows(replay.with_restart(sketches.stream_dgim)))
-    recent = f"""
-        SELECT skill_abr FROM ({records("job_skills")}) WHERE skill_abr IS NOT NULL
-        QUALIFY received_at > max(received_at) OVER () - INTERVAL 30 DAY
-    """
-    exact = Counter(code for (code,) in sql_rows(folder, recent))
+    exact = recent_mentions(folder)
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[code] - count) <= count / 2 for code, count in exact.items())
     state = StreamTable(spark, f"{replay.output}/buckets", sketches.BUCKETS).read()
@@ -241,6 +316,14 @@ def test_live_skill_counts_are_within_half_from_few_buckets(spark, request, tmp_
         assert buckets <= 2 * (math.log2(exact[code]) + 1)
 
 
+def test_live_skill_counts_are_within_half_in_any_order(spark, data_dir, tmp_path):
+    replay = Replay(spark, data_dir, tmp_path, FEED)
+    estimates = dict(rows(replay.with_restart(sketches.stream_dgim)))
+    exact = recent_mentions(data_dir)
+    assert estimates.keys() == exact.keys()
+    assert all(abs(estimates[code] - count) <= count / 2 for code, count in exact.items())
+
+
 def test_a_quiet_skill_expires(spark, tmp_path):
     for sent in (message(1, "job_skills", "1,FAX"), message(2, "job_skills", "1,SQL", 30 * 1440)):
         made_up.deliver(tmp_path, FEED, [sent])
@@ -305,7 +388,7 @@ def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path, monkeypat
         added = frame(spark, [(None, 1), (f"batch {batch_id}", 1)], "key string, count bigint")
         totals.merge(added, batch_id)
     folders = ["batch=1", "batch=2", "batch=4", "snapshot=0", "snapshot=3"]
-    assert sorted(path.name for path in tmp_path.iterdir()) == folders
+    assert sorted(path.name for path in tmp_path.glob("*=*")) == folders
     assert rows(totals.read()) == [(None, 5), *[(f"batch {n}", 1) for n in range(5)]]
     assert rows(totals.read(after_batch=1)) == [(None, 2), ("batch 0", 1), ("batch 1", 1)]
 
