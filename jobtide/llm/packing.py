@@ -19,7 +19,7 @@ from jobtide.sources.inline import inline_table
 CAPACITY = 2048
 END_ID = 0
 # Each different word of so much text is looked up once.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 # The pieces of one length with ranks from `first_rank` go, `copies` each, to the sequences from

@@ -19,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
 LONGEST_REMEMBERED_WORD = 48
 WORDS_PER_CALL = 128
+WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 # A word that texts hardly have, whose id shows where each word of a call ends.
 WORD_END = b" \x01 "
 # A tokenizer that gives white space a meaning encodes this differently from its separate words.
@@ -36,11 +37,11 @@ class Encoder:
     """Turns texts into the bytes of their token ids, without special tokens around them.
 
     If the tokenizer drops white space, a text is its words' ids in a row. The encoder then keeps
-    the ids of a bounded number of words, which spares the tokenizer about nine words in ten.
+    the ids of the words that it met last, which spares the tokenizer about nine words in ten.
     """
 
     def __init__(self, definition: str):
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = WORD_IDS.empty_table()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -53,24 +54,21 @@ class Encoder:
             return [self._ids(text).tobytes() for text in as_bytes(texts)]
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         words = pc.dictionary_encode(lists.flatten())
-        ids = pa.array(self._look_up(as_bytes(words.dictionary)), pa.binary()).take(words.indices)
+        ids = self._look_up(words.dictionary.cast(pa.binary())).take(words.indices)
         return as_bytes(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b""))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self.remembered) >= REMEMBERED_WORDS:
-            # Frequent words are met early, so the newest entries are the ones to give up.
-            while len(self.remembered) > REMEMBERED_WORDS * 3 // 4:
-                self.remembered.popitem()
-        found = list(map(self.remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._tokenise(new_words), strict=True):
-                found[place] = ids
-                if len(word) <= LONGEST_REMEMBERED_WORD:
-                    self.remembered[word] = ids
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some different words, which then are the last to be forgotten."""
+        recurring = pc.is_in(self.remembered["word"], words)
+        known = self.remembered.filter(recurring)
+        new, ids = as_bytes(words.filter(pc.invert(pc.is_in(words, known["word"])))), []
+        for start in range(0, len(new), WORDS_PER_CALL):
+            ids += self._tokenise(new[start : start + WORDS_PER_CALL])
+        met = pa.concat_tables([known, pa.table([new, ids], schema=WORD_IDS)]).combine_chunks()
+        short = met.filter(pc.less_equal(pc.binary_length(met["word"]), LONGEST_REMEMBERED_WORD))
+        older = self.remembered.filter(pc.invert(recurring))
+        self.remembered = pa.concat_tables([short, older])[:REMEMBERED_WORDS]
+        return met["ids"].take(pc.index_in(words, met["word"])).combine_chunks()
 
     def _tokenise(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, from one call unless the ends of the words can't be told in it."""
