@@ -11,8 +11,8 @@ from jobtide.operators import bloom
 from jobtide.operators.bloom import BlockedLayout
 from jobtide.operators.sizing import fits_broadcast
 
-# 64 MB, which is room for 33 million keys.
-MAX_FILTER_WORDS = 2**23
+# 16 MB, which is room for 8 million keys.
+MAX_FILTER_WORDS = 2**21
 
 
 def screened_join(

@@ -5,15 +5,15 @@ and clustered into components, and only the first document of a component keeps
 
 A passage that was pasted into the middle of a line leaves the lines unlike. For those, every window
 of `min_words` words is also taken as a paragraph, with a signature of a single MinHash value.
-Neighbouring windows mostly share that value, so they are joined as one row, and only the windows
-that collide are verified one by one, as equal.
+Neighbouring windows mostly share that value, and are joined as one stretch. Colliding stretches are
+verified as equal wholes, and window by window only where they differ.
 """
 
 import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.batches import Columns, carried, map_texts
@@ -22,7 +22,15 @@ from jobtide.llm.linking import SIMILARITY, SKETCH_SCHEMA, sketch_columns, with_
 from jobtide.llm.minhash import Banding, permuted_signatures
 from jobtide.llm.ragged import Ragged
 from jobtide.llm.screening import screened_join
-from jobtide.llm.words import SHINGLE_WORDS, lines_of, ngrams, shingle_sets, window_minima, words_of
+from jobtide.llm.words import (
+    SHINGLE_WORDS,
+    lines_of,
+    mix,
+    ngrams,
+    shingle_sets,
+    window_minima,
+    words_of,
+)
 
 MIN_WORDS = 50
 PERMUTATIONS = 64
@@ -30,6 +38,7 @@ PERMUTATIONS = 64
 MISS = 2e-3
 
 WORD = re.compile(r"\S+", re.ASCII)
+STRETCH_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int, content long"
 RESULT_SCHEMA = (
     "doc_id long, text string,"
     " removed_spans array<struct<start: int, end: int>>, removed_words long"
@@ -89,43 +98,69 @@ def _repeated_paragraphs(
 @settled
 def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """`ROW_KEY`, and the `start` and `end` in words of each stretch of repeated windows."""
+    texts = keyed_texts(docs)
+    varied = (F.min("content") < F.max("content")).alias("varied")
+    colliding = _in_several_documents(_window_stretches(texts, min_words), "signature", varied)
+    stretches = _in_several_documents(colliding.drop("first"), "content", how="left")
+    repeated = F.coalesce(F.col("first") < F.col("doc_order"), F.lit(False))
+
+    # Of equal stretches, the first one stands for all when windows are compared.
+    unclear = _by_document(stretches.where(~repeated & F.col("varied")))
+    windows = _windows(screened_join(texts, unclear, ROW_KEY), min_words)
+    windows = _in_several_documents(windows, "content")
+    found = stretches.select(*windows.columns).union(windows).where(repeated)
+    return _merged(found.withColumn("end", F.col("end") + min_words - 1))
+
+
+def _window_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each run of windows, from `start` up to `end`, with one `signature`, and its `content`."""
     shingle_words = (min_words + 1) // 2
+    last_shingle = min_words - shingle_words
 
     def sketch_windows(batch: pa.RecordBatch) -> Columns:
         shingles = ngrams(words_of(batch["text"]), shingle_words)
-        minima = window_minima(shingles, min_words - shingle_words + 1)
-        signatures = minima.holding(shingles.values[minima.values])
-        firsts = np.flatnonzero(signatures.changes())
-        start = signatures.positions[firsts]
-        return carried(batch, ROW_KEY, signatures.rows[firsts]) | {
-            "key": signatures.values[firsts].astype(np.int64),
+        minima = window_minima(shingles, last_shingle + 1)
+        firsts = np.flatnonzero(minima.changes())
+        rows, start = minima.rows[firsts], minima.positions[firsts]
+        end = start + np.diff(firsts, append=len(minima.values))
+        # The outer shingles of the first and the last window cover all words of the stretch.
+        content = (end - start).astype(np.uint64)
+        for place in (start, start + last_shingle, end - 1, end - 1 + last_shingle):
+            content = mix(content) + shingles.values[shingles.offsets[rows] + place]
+        return carried(batch, ROW_KEY, rows) | {
             "start": start,
-            "end": start + np.diff(firsts, append=len(signatures.values)),
+            "end": end,
+            "content": content.astype(np.int64),
+            "signature": shingles.values[minima.values[firsts]].astype(np.int64),
         }
 
+    return map_texts(texts, sketch_windows, f"{STRETCH_SCHEMA}, signature long")
+
+
+def _windows(marked: DataFrame, min_words: int) -> DataFrame:
+    """Every window in the `stretches` of some texts, as a stretch of its own."""
+
     def hash_windows(batch: pa.RecordBatch) -> Columns:
         windows, stretches = ngrams(words_of(batch["text"]), min_words), batch["stretches"]
         start, end = (stretches.flatten().field(name).to_numpy() for name in ("start", "end"))
         starts = Ragged.of_ranges(start, end - start)
         rows = np.repeat(np.arange(len(batch)), stretches.value_lengths())[starts.rows]
-        keys = windows.values[windows.offsets[rows] + starts.values].astype(np.int64)
-        return carried(batch, ROW_KEY, rows) | {"key": keys, "start": starts.values}
+        content = windows.values[windows.offsets[rows] + starts.values].astype(np.int64)
+        placed = {"start": starts.values, "end": starts.values + 1, "content": content}
+        return carried(batch, ROW_KEY, rows) | placed
 
-    schema, texts = f"{ROW_KEY_SCHEMA}, key long, start int", keyed_texts(docs)
-    colliding = _in_several_documents(map_texts(texts, sketch_windows, f"{schema}, end int"))
-    marked = screened_join(texts, _by_document(colliding), ROW_KEY)
-    windows = map_texts(marked, hash_windows, schema)
-    repeats = _in_several_documents(windows).where("first < doc_order")
-    return _merged(repeats.withColumn("end", F.col("start") + min_words))
+    return map_texts(marked, hash_windows, STRETCH_SCHEMA)
 
 
-def _in_several_documents(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` another document has too, with the `first` document that has it."""
+@settled
+def _in_several_documents(
+    rows: DataFrame, key: str, *extra: Column, how: str = "inner"
+) -> DataFrame:
+    """Join each `key` that several documents have with the `first` one, and `extra` aggregates."""
     rows = settle(rows, "keys")
-    holders = rows.groupBy("key").agg(
-        F.min("doc_order").alias("first"), F.max("doc_order").alias("last")
-    )
-    return screened_join(rows, settle(holders.where("first < last"), "shared"), ["key"])
+    ends = F.min("doc_order").alias("first"), F.max("doc_order").alias("last")
+    shared = rows.groupBy(key).agg(*ends, *extra).where("first < last").drop("last")
+    return rows.join(settle(shared, "shared"), key, how)
 
 
 def _merged(stretches: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 from itertools import groupby
 
+import pytest
+
 from jobtide.llm.substring_dedup import dedup_passages
 from tests.compare import rows
 from tests.llm.made_up import documents, edited, first_of_each_class, prose, words_of
@@ -32,7 +34,8 @@ def brute_force(texts: list[str], min_words: int) -> list[list[str]]:
     return kept
 
 
-def test_the_remaining_words_are_those_of_brute_force(spark, no_broadcast):
+@pytest.mark.parametrize("min_words", [19, 20])
+def test_the_remaining_words_are_those_of_brute_force(spark, no_broadcast, min_words):
     draw = random.Random(1)
     shared = [prose(length, length) for length in (2, 7, 12, 19, 20, 21, 35, 90, 120)]
 
@@ -42,8 +45,8 @@ def test_the_remaining_words_are_those_of_brute_force(spark, no_broadcast):
         return draw.choice(choices) + draw.choice([" ", "\n", "\n\n"])
 
     texts = ["".join(part(1000 + 10 * doc + at) for at in range(5)) for doc in range(80)]
-    found = rows(dedup_passages(documents(spark, enumerate(texts)), min_words=20))
-    assert [words_of(text) for _, text, _, _ in found] == brute_force(texts, 20)
+    found = rows(dedup_passages(documents(spark, enumerate(texts)), min_words))
+    assert [words_of(text) for _, text, _, _ in found] == brute_force(texts, min_words)
 
 
 def test_a_pasted_passage_goes_to_the_word_and_a_shorter_one_stays(spark):
