@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Texts reach Python in batches, and numpy works on slices of these that fit a processor's cache.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 
 Columns = Mapping[str, object]
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library also where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers small batches, unless the session says otherwise, and the library's path.
+
+    With the path, workers on this machine can import the library also where it is not installed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
@@ -85,6 +93,6 @@ def carried(batch: pa.RecordBatch, names: Iterable[str], rows: np.ndarray | None
 
 
 def _table_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
-    expose_library(spark)
+    prepare_workers(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.Table.from_pydict(dict(columns), fields)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import expose_library, slices
+from jobtide.llm.batches import prepare_workers, slices
 from jobtide.llm.corpus import LAST_IN_ORDER
 from jobtide.llm.linking import SIMILARITY, document_classes
 from jobtide.llm.minhash import Banding, permuted_signatures
@@ -33,7 +33,7 @@ def fingerprint(
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * permutations
         return pa.ListArray.from_arrays(offsets, signatures.view(np.int32).ravel())
 
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(sign_texts, "array<int>")(text)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.additive_model import AdditiveModel
-from jobtide.llm.batches import Columns, carried, expose_library, map_texts, slices
+from jobtide.llm.batches import Columns, carried, map_texts, prepare_workers, slices
 from jobtide.llm.text_features import FEATURES, text_features
 
 MAX_TRAINING_ROWS = 50_000
@@ -52,7 +52,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
             scores[part] = model.predict(text_features(texts[part]))
         return pa.array(scores)
 
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(score_texts, "double")(text)
 
 
