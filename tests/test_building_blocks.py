@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobtide import workspace
-from jobtide.operators import copies, joins, ranking, sizing
+from jobtide.operators import copies, joins, ranking, screening, sizing
 from jobtide.plans import lookups, preparation
 from jobtide.sources.export import Export
 from tests.compare import rows
@@ -103,6 +103,15 @@ def test_each_table_is_measured_once_and_none_for_a_lookup(
     assert len(measured) == len({tuple(table.columns) for table in measured}) == 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+@pytest.mark.parametrize("max_words", [0, screening.MAX_FILTER_WORDS])
+def test_a_screened_join_equals_a_plain_join(spark, no_broadcast, monkeypatch, how, max_words):
+    monkeypatch.setattr(screening, "MAX_FILTER_WORDS", max_words)
+    left, marks = keyed(spark, 200, "a", None), keyed(spark, 12, "b", None)
+    screened = screening.screened_join(left, marks, ["key"], how)
+    assert rows(screened) == rows(left.join(marks, "key", how))
+
+
 def test_keys_may_be_lists(spark, no_broadcast):
     left = keyed(spark, 200, "a", 1).withColumn("key", F.array("key"))
     table = left.groupBy("key").count()
