@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.screening import screened_join
+from jobtide.operators.screening import screened_join
 from jobtide.workspace import passing_stages, stage
 
 # Decisions find their way back to a row by its id and text together, so ids may repeat or be null.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from jobtide.llm.batches import Columns, carried, map_texts
 from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_rows, keyed_texts, settle, settled
 from jobtide.llm.ragged import Ragged
-from jobtide.llm.screening import screened_join
 from jobtide.llm.words import NO_WORD, hash_lists, lines_of, window_minima
+from jobtide.operators.screening import screened_join
 
 MIN_LINES = 3
 

@@ -24,8 +24,8 @@ from jobtide.llm.components import connected_components
 from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, row_key, settle, settled
 from jobtide.llm.minhash import Banding
 from jobtide.llm.ragged import Ragged
-from jobtide.llm.screening import screened_join
 from jobtide.llm.words import shingle_sets, words_of
+from jobtide.operators.screening import screened_join
 
 SIMILARITY = 0.8
 

@@ -21,7 +21,6 @@ from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, row_key, se
 from jobtide.llm.linking import SIMILARITY, SKETCH_SCHEMA, sketch_columns, with_leaders
 from jobtide.llm.minhash import Banding, permuted_signatures
 from jobtide.llm.ragged import Ragged
-from jobtide.llm.screening import screened_join
 from jobtide.llm.words import (
     SHINGLE_WORDS,
     lines_of,
@@ -31,6 +30,7 @@ from jobtide.llm.words import (
     window_minima,
     words_of,
 )
+from jobtide.operators.screening import screened_join
 
 MIN_WORDS = 50
 PERMUTATIONS = 64
