@@ -20,7 +20,10 @@ from jobtide.functions.pay import (
 )
 from jobtide.functions.text import scrub, underscores_to_spaces
 from jobtide.operators.copies import distinct_rows, greatest_per_key
+from jobtide.operators.screening import screened_join
+from jobtide.operators.sizing import fits_broadcast
 from jobtide.schemas import TABLES, UNKNOWN
+from jobtide.workspace import stage
 
 POSTING_COLUMNS = TABLES["postings"].schema.names
 
@@ -83,12 +86,32 @@ def clean_postings(postings: DataFrame, keep: Sequence[str] = POSTING_COLUMNS) -
     """One typed, complete row per job, with `job_id` and the columns in `keep`.
 
     Versions that agree up to the last kept column of `VERSION_ORDER` give the same result, so the
-    columns after it are neither parsed nor shuffled.
+    columns after it are neither parsed nor shuffled. Of a large table, the other tie-breaking
+    columns are shuffled only for the jobs whose latest versions disagree in a kept one.
     """
     keep = [name for name in dict.fromkeys(keep) if name != "job_id"]
     deciding = VERSION_ORDER[: 1 + max(map(VERSION_ORDER.index, keep), default=0)]
     versions = type_postings(drop_incomplete(postings).select("job_id", *deciding))
-    return greatest_per_key(versions, ["job_id"], deciding).select("job_id", *keep)
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, ["job_id"], deciding).select("job_id", *keep)
+
+    if set(deciding) == {"listed_time", *keep} or fits_broadcast(postings):
+        return greatest(versions)
+    latest = stage(_latest_values(versions, keep), "latest-values")
+    tied = stage(latest.where("_tied").select("job_id"), "tied-jobs")
+    untied = latest.where("NOT _tied").drop("_tied")
+    return untied.union(greatest(screened_join(versions, tied, ["job_id"])))
+
+
+def _latest_values(versions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per job, the kept columns of a latest version, and whether another one differs: `_tied`."""
+    time, values = F.coalesce(F.unix_micros("listed_time"), F.lit(-1)), F.struct(*keep).alias("of")
+    ends = versions.groupBy("job_id").agg(
+        F.max(F.struct(time, values))["of"].alias("high"),
+        F.min(F.struct(-time, values))["of"].alias("low"),
+    )
+    return ends.select("job_id", "high.*", (F.col("high") != F.col("low")).alias("_tied"))
 
 
 def with_annual_pay(rows: DataFrame) -> DataFrame:

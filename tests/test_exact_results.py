@@ -10,7 +10,7 @@ EXACT_JOBS = {name: job for name, job in jobs().items() if statement_of(job)}
 
 
 def test_the_statements_are_found():
-    assert len(EXACT_JOBS) >= 67
+    assert len(EXACT_JOBS) >= 70
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -29,12 +29,16 @@ def test_job_matches_its_sql(spark, data_dir, odd_dir, empty_dir, name):
         "wide_postings_build",
         "feature_table",
         "dashboard_extract",
+        "company_job_types",
+        "normalize_salary",
         "company_salaries",
         "skills_by_title",
         "skill_mentions",
         "bloom_dedup",
         "anonymized_release",
+        "stream_clean_enrich",
         "stream_skill_trends",
+        "stream_posting_skill_join",
         "feed_to_dashboard",
     ],
 )

@@ -116,3 +116,15 @@ def test_descriptions_are_not_shuffled_for_results_that_lack_them(spark, data_di
     configure("spark.sql.debug.maxToStringFields", 1000)
     aggregates = re.findall(r"(?:Hash|Sort)Aggregate.*", plan_of(job(spark, data_dir)))
     assert aggregates and not any("description" in step for step in aggregates)
+
+
+def test_an_unkept_column_still_breaks_ties_in_a_large_table(spark, tmp_path, no_broadcast):
+    versions = [
+        posting(1, listed_time="2024-01-02", title="B", work_type="loses as text"),
+        posting(1, listed_time="2024-01-02", title="A", work_type="wins as text"),
+        posting(2, listed_time="2024-01-02", title="A", work_type=None),
+        posting(2, listed_time=None, title="B", work_type="undated"),
+    ]
+    postings = Export(spark, write_tables(tmp_path, postings=versions))["postings"]
+    jobs = cleaning.clean_postings(postings, ["work_type"])
+    assert rows(jobs) == [(1, "loses as text"), (2, None)]
