@@ -18,9 +18,10 @@ _DATED_TABLES = {
 CURATED_STORE_BUILD_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, month, count(*) AS row_count,
-        count(DISTINCT job_id) AS job_count, sum(nulls)::BIGINT AS null_cells
+        count(DISTINCT job_id) AS job_count,
+        sum(len(cells) - list_count(cells))::BIGINT AS null_cells
     FROM (SELECT job_id, date_trunc('month', {time})::DATE AS month,
-              list_sum(list_value(UNPACK((COLUMNS(*) IS NULL)::INT))) AS nulls
+              list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS cells
           FROM ({table}))
     GROUP BY month
     """
