@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 2**19
 SHINGLES_PER_PRODUCT = 2**13
+# Two blocks of one star, which one task compares.
+CELL = ["hub", "low", "high"]
 
 SKETCH_SCHEMA = f"{ROW_KEY_SCHEMA}, part int, set_key binary, buckets array<long>"
 
@@ -187,7 +189,8 @@ def _links_between_spokes(spokes: DataFrame, sets: DataFrame, threshold: Fractio
         roots = nodes[_local_roots(len(nodes), left[ones], right[others])]
         return {"node": nodes[nodes != roots], "other": roots[nodes != roots]}
 
-    return map_groups(cells, ["hub", "low", "high"], link_blocks, "node long, other long")
+    # Cells differ in size, and ranges share them out more evenly than a hash does.
+    return map_groups(cells.repartitionByRange(*CELL), CELL, link_blocks, "node long, other long")
 
 
 def _in_open_stars(spokes: DataFrame) -> DataFrame:
