@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.llm.batches import BATCH_BYTES, Columns, carried, map_texts
+from jobtide.llm.batches import Columns, carried, map_texts
 from jobtide.llm.corpus import settle
 from jobtide.llm.packing_plan import Pattern, plan_sequences
 from jobtide.llm.tokens import ID_TYPE, default_tokenizer_path, encoder_of
@@ -18,6 +18,8 @@ from jobtide.sources.inline import inline_table
 
 CAPACITY = 2048
 END_ID = 0
+# Each different word of so much text is looked up once.
+SLICE_BYTES = 2 * 2**20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 # The pieces of one length with ranks from `first_rank` go, `copies` each, to the sequences from
@@ -63,7 +65,7 @@ def cut_pieces(
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_texts(texts, tokenise, PIECE_SCHEMA, BATCH_BYTES)
+    return map_texts(texts, tokenise, PIECE_SCHEMA, SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -37,7 +37,7 @@ class Encoder:
     """Turns texts into the bytes of their token ids, without special tokens around them.
 
     If the tokenizer drops white space, a text is its words' ids in a row. The encoder then keeps
-    the ids of the words that it met last, which spares the tokenizer about nine words in ten.
+    the ids of a bounded number of words, which spares the tokenizer about nine words in ten.
     """
 
     def __init__(self, definition: str):
@@ -58,16 +58,18 @@ class Encoder:
         return as_bytes(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b""))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of some different words, which then are the last to be forgotten."""
-        recurring = pc.is_in(self.remembered["word"], words)
-        known = self.remembered.filter(recurring)
+        """The ids of some different words."""
+        if len(self.remembered) >= REMEMBERED_WORDS:
+            # Frequent words are met early, so the newest entries are the ones to give up.
+            self.remembered = self.remembered[: REMEMBERED_WORDS * 3 // 4]
+        known = self.remembered.filter(pc.is_in(self.remembered["word"], words))
         new, ids = as_bytes(words.filter(pc.invert(pc.is_in(words, known["word"])))), []
         for start in range(0, len(new), WORDS_PER_CALL):
             ids += self._tokenise(new[start : start + WORDS_PER_CALL])
-        met = pa.concat_tables([known, pa.table([new, ids], schema=WORD_IDS)]).combine_chunks()
-        short = met.filter(pc.less_equal(pc.binary_length(met["word"]), LONGEST_REMEMBERED_WORD))
-        older = self.remembered.filter(pc.invert(recurring))
-        self.remembered = pa.concat_tables([short, older])[:REMEMBERED_WORDS]
+        learned = pa.table([new, ids], schema=WORD_IDS)
+        short = pc.less_equal(pc.binary_length(learned["word"]), LONGEST_REMEMBERED_WORD)
+        self.remembered = pa.concat_tables([self.remembered, learned.filter(short)])
+        met = pa.concat_tables([known, learned])
         return met["ids"].take(pc.index_in(words, met["word"])).combine_chunks()
 
     def _tokenise(self, words: list[bytes]) -> list[bytes]:
