@@ -69,7 +69,7 @@ class AdditiveModel:
         labels: np.ndarray,
         log_odds: np.ndarray,
     ) -> None:
-        """Go round the terms, adding a share of one shallow tree to each table and `log_odds`."""
+        """Cycle through the terms, adding part of a shallow tree to each table and `log_odds`."""
         cells = {term: self._cells(term, bins) for term in terms}
         for _ in range(cycles):
             for term in terms:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.batches import prepare_workers, slices
-from jobtide.llm.corpus import LAST_IN_ORDER
 from jobtide.llm.linking import SIMILARITY, document_classes
 from jobtide.llm.minhash import Banding, permuted_signatures
 from jobtide.llm.words import SHINGLE_WORDS, shingle_sets, words_of
@@ -66,6 +65,4 @@ def matching_documents(
     """
     banding = Banding.tuned(threshold, MISS, PERMUTATIONS)
     classes = document_classes(docs, threshold, shingle_words, banding, permuted_signatures)
-    first_id = F.col("leader.doc_order")
-    class_id = F.when(first_id < LAST_IN_ORDER, first_id).otherwise(F.col("doc_id"))
-    return classes.select("doc_id", class_id.alias("class_id"))
+    return classes.select("doc_id", F.col("leader_id").alias("class_id"))

@@ -21,7 +21,15 @@ from xxhash import xxh3_128_digest
 
 from jobtide.llm.batches import Columns, carried, map_groups, map_texts
 from jobtide.llm.components import connected_components
-from jobtide.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts, row_key, settle, settled
+from jobtide.llm.corpus import (
+    LAST_IN_ORDER,
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    keyed_texts,
+    row_key,
+    settle,
+    settled,
+)
 from jobtide.llm.minhash import Banding
 from jobtide.llm.ragged import Ragged
 from jobtide.llm.words import shingle_sets, words_of
@@ -55,7 +63,7 @@ def sketch_columns(sets: Ragged, banding: Banding, sign: Signer) -> dict:
 def document_classes(
     docs: DataFrame, threshold: float, shingle_words: int, banding: Banding, sign: Signer
 ) -> DataFrame:
-    """`ROW_KEY`, `doc_id`, `n_shingles` and `leader` for each row, comparing whole texts."""
+    """`ROW_KEY`, `doc_id`, `n_shingles`, `leader` and `leader_id` per row, from whole texts."""
 
     def sketch_documents(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(words_of(batch["text"]), shingle_words)
@@ -69,7 +77,9 @@ def document_classes(
     rows = docs.select(*row_key(), F.col("doc_id").cast("long"), "text")
     sketches = map_texts(rows, sketch_documents, f"{SKETCH_SCHEMA}, doc_id long, n_shingles long")
     classes = with_leaders(sketches, docs, whole, threshold, shingle_words)
-    return classes.select(*ROW_KEY, "doc_id", "n_shingles", "leader")
+    first = F.col("leader.doc_order")
+    leader_id = F.when(first < LAST_IN_ORDER, first).otherwise(F.col("doc_id")).alias("leader_id")
+    return classes.select(*ROW_KEY, "doc_id", "n_shingles", "leader", leader_id)
 
 
 def with_leaders(

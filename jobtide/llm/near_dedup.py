@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.corpus import LAST_IN_ORDER, ROW_KEY, keyed_rows, settle, without_rows
+from jobtide.llm.corpus import ROW_KEY, keyed_rows, settle, without_rows
 from jobtide.llm.linking import SIMILARITY, document_classes
 from jobtide.llm.minhash import Banding, one_permutation_signatures
 from jobtide.llm.words import SHINGLE_WORDS
@@ -26,13 +26,11 @@ def near_duplicates(
     ranks last, so `component_id` is null only where no member has an id. Other columns are ignored,
     and an empty table gives no rows.
     """
-    first_id = F.col("leader.doc_order")
-    component_id = F.when(first_id < LAST_IN_ORDER, first_id).otherwise(F.col("doc_id"))
     return _classes(docs, threshold, shingle_words).select(
         "doc_id",
         "n_shingles",
-        component_id.alias("component_id"),
-        (F.col("doc_order") == first_id).alias("kept"),
+        F.col("leader_id").alias("component_id"),
+        (F.col("doc_order") == F.col("leader.doc_order")).alias("kept"),
     )
 
 
