@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,23 +29,37 @@ SESSION_SETTINGS = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that turn a session and a data folder into a DataFrame."""
+    found = {}
+    for name, job in inspect.getmembers(module, inspect.isfunction):
+        if job.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(job)
+            leading = list(signature.parameters)[: len(LEADING_PARAMETERS)]
+            if leading == LEADING_PARAMETERS and signature.return_annotation is DataFrame:
+                found[name] = job
+    return found
+
+
 def jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` that takes a session and a data folder."""
+    """The jobs of all modules in `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                leading = list(inspect.signature(job).parameters)[: len(LEADING_PARAMETERS)]
-                if leading == LEADING_PARAMETERS and not name.startswith("_"):
-                    found[name] = job
+            found |= jobs_of(import_module(module.name))
     return found
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="jobtide", description="Job-market analytics on Spark.")
+    """The parser of all job-market subcommands."""
+    return parser_of(jobs(), "jobtide", "Job-market analytics on Spark.")
+
+
+def parser_of(offered: Mapping[str, Job], program: str, purpose: str) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job that is `offered`."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -52,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="folder with the input tables")
         for parameter in _options(job):
             _add_option(command, parameter)
@@ -62,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that was asked for, and save its result or show the first rows."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     values = {
         parameter.name: Intake(arguments.files_per_batch, arguments.every, arguments.brokers)
         if isinstance(parameter.default, Intake)
@@ -79,8 +95,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run it in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    """Parse the command line and run it."""
+    run_alone(build_parser().parse_args(argv))
+
+
+def run_alone(arguments: argparse.Namespace) -> None:
+    """Run a parsed command line in a session of its own."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobtide").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"jobtide {arguments.job}").config(map=SESSION_SETTINGS)
