@@ -1,14 +1,17 @@
 """Reading a corpus, telling its rows apart, and keeping the tables between an operator's steps."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.screening import screened_join
+from jobtide.sources import files
 from jobtide.workspace import passing_stages, stage
 
 # Decisions find their way back to a row by its id and text together, so ids may repeat or be null.
@@ -65,13 +68,8 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     within the session's limit. Otherwise both sides come straight from a shuffle, which lets
     adaptive execution split the partitions of hot keys.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return stage(rows, label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -84,3 +82,31 @@ def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return caller.run(settle, step(rows, *arguments, **options), step.__name__.strip("_"))
 
     return run
+
+
+def computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that a finished attempt wrote below `folder`, computed now if there is none.
+
+    Each attempt has a folder of its own, so what a failed one left is neither read nor removed.
+    """
+    for attempt in count(1):
+        path = f"{folder}/attempt-{attempt}"
+        if files.is_committed(spark, path):
+            break
+        if not files.exists(spark, path):
+            with passing_stages(spark):
+                rows = compute()
+                with _freeing_shuffles(spark):
+                    rows.write.options(**files.MARK_COMMITS).parquet(path)
+            break
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
