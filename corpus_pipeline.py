@@ -5,12 +5,15 @@ corpus's other tables. All but the last return the columns that they were given,
 named. An empty table passes through every stage, and no stage cuts a text short for its length.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm import decontamination, line_dedup, near_dedup, packing, quality
-from jobtide.llm.corpus import read_table, settled
+from jobtide.llm.corpus import computed_once, read_table
 from jobtide.llm.jobs import quality_model
+from jobtide.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,14 +71,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-
-    @settled
-    def stage_result(docs: DataFrame, stage) -> DataFrame:
-        return stage(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Filter, deduplicate, decontaminate and pack `documents`, and return the packed pieces.
 
+    Each stage's result is written as Parquet below `<output_dir>/<stage>` and reread, by default in
+    a new part of the shared folder. Run again with the same `output_dir`, the pipeline goes on
+    after the last stage that was finished, so other input needs another folder.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage_result(docs, stage)
+    for name, stage in STAGES:
+        docs = computed_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
