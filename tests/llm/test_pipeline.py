@@ -77,5 +77,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert ids(corpus_pipeline.run(spark, folder).where("piece = 0")) == ids(docs)
 
 
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(1, "one"), (2, "two"), (3, "three")], [])
+    output, called = tmp_path / "output", []
+
+    def without(doc_id):
+        def apply(spark, docs, sf_dir):
+            called.append(doc_id)
+            if called == [1, 2]:
+                raise ConnectionError("the cluster is gone")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(1)), ("second", without(2))])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, str(output))
+    # Made up: what a write that was cut off leaves behind.
+    leftover = output / "second" / "attempt-1" / "part-0.parquet"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(b"PAR1")
+
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, folder, str(output)).select("doc_id")) == [(3,)]
+    assert called == [1, 2, 2]
+    assert leftover.exists()
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert not rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])))
