@@ -15,6 +15,7 @@ from jobtide.llm.line_dedup import dedup_lines
 from jobtide.llm.near_dedup import near_duplicates
 from jobtide.llm.substring_dedup import dedup_passages
 from jobtide.llm.url_filter import Rule
+from jobtide.workspace import new_folder
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -76,10 +77,21 @@ def packed_pieces(
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. A quarter of the labels is held out for tests."""
+def quality_training(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the quality model, save it in `model_dir`, and show how much each of its terms weighs."""
+    model = quality_model(spark, data_dir)
+    quality.save_model(spark, model, model_dir or new_folder(spark, "quality-model"))
+    return quality.model_terms(spark, model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each document's quality score and verdict. A quarter of the labels is held out for tests.
+
+    With the `model_dir` of `quality_training`, nothing is fitted and the corpus needs no labels.
+    """
     docs = read_table(spark, data_dir, "documents")
-    score = quality.quality_score("text", quality_model(spark, data_dir))
+    model = quality.load_model(spark, model_dir) if model_dir else quality_model(spark, data_dir)
+    score = quality.quality_score("text", model)
     scored = docs.select("doc_id", _label_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.MIN_SCORE).cast("int"))
 

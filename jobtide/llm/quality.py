@@ -4,14 +4,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.llm.additive_model import AdditiveModel
 from jobtide.llm.batches import Columns, carried, map_texts, prepare_workers, slices
 from jobtide.llm.text_features import FEATURES, text_features
+from jobtide.models.storage import load_settings, save_settings
+from jobtide.sources.inline import inline_table
 
 MAX_TRAINING_ROWS = 50_000
 MIN_SCORE = 0.7
 
+TERM_SCHEMA = "term string, least_log_odds double, greatest_log_odds double"
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
@@ -61,3 +66,34 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns and repeats, whose `text` reaches `min_score`."""
     return docs.where(quality_score("text", model) >= min_score)
+
+
+def model_terms(spark: SparkSession, model: AdditiveModel) -> DataFrame:
+    """For each feature or pair of features, the least and the most that it adds to the log-odds."""
+    terms = [
+        (" with ".join(FEATURES[at] for at in term), table.min(), table.max())
+        for term, table in model.tables.items()
+    ]
+    return inline_table(spark, terms, StructType.fromDDL(TERM_SCHEMA))
+
+
+def save_model(spark: SparkSession, model: AdditiveModel, folder: str) -> None:
+    """Write the model's tables as JSON. A folder that already holds a model is an error."""
+    settings = {
+        "features": FEATURES,
+        "edges": [edges.tolist() for edges in model.edges],
+        "intercept": model.intercept,
+        "tables": [(term, table.tolist()) for term, table in model.tables.items()],
+        "training_rows": model.training_rows,
+    }
+    save_settings(spark, folder, settings, "error")
+
+
+def load_model(spark: SparkSession, folder: str) -> AdditiveModel:
+    """What `save_model` wrote. A model of other features than `FEATURES` raises `ValueError`."""
+    saved = load_settings(spark, folder)
+    if saved["features"] != FEATURES:
+        raise ValueError(f"the model in {folder} was fitted on other features: {saved['features']}")
+    edges = [np.array(edges) for edges in saved["edges"]]
+    tables = {tuple(term): np.array(table) for term, table in saved["tables"]}
+    return AdditiveModel(edges, saved["intercept"], tables, saved["training_rows"])

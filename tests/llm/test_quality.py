@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from jobtide.llm import quality
@@ -76,6 +77,20 @@ def test_odd_rows_and_the_bound_on_training(spark):
     assert 0 <= null_score == empty_score <= 1
 
 
+def test_a_saved_model_scores_alike_and_is_never_replaced(spark, tmp_path, monkeypatch):
+    features = np.random.default_rng(0).normal(size=(300, len(FEATURES)))
+    model = AdditiveModel.fit(features, (features[:, 0] * features[:, 1] > 0).astype(int))
+    quality.save_model(spark, model, str(tmp_path))
+    loaded = quality.load_model(spark, str(tmp_path))
+    assert loaded.training_rows == 300
+    assert (loaded.predict(-features) == model.predict(-features)).all()
+    with pytest.raises(AnalysisException, match="already exists"):
+        quality.save_model(spark, model, str(tmp_path))
+    monkeypatch.setattr(quality, "FEATURES", FEATURES[::-1])
+    with pytest.raises(ValueError, match="other features"):
+        quality.load_model(spark, str(tmp_path))
+
+
 def test_empty_tables(spark):
     model = quality.fit_quality_model(documents(spark, []), labels_table(spark, []))
     scored = documents(spark, [(1, "text")]).select(quality.quality_score("text", model))
