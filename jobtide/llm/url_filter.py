@@ -1,9 +1,9 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by the words in host and path.
 
 Host and path are split into words, also where the words are run together, and a multinomial naive
-Bayes model weighs them. The model needs no labelled URLs. It takes the URLs whose host has one of a
-few telling words as unwanted and the others as wanted, and so learns which further words go with
-them.
+Bayes model weighs them. The model learns from labelled URLs. Without any, it takes the URLs whose
+host has one of a few telling words as unwanted and the others as wanted, and so learns which
+further words go with them.
 """
 
 import math
@@ -84,6 +84,7 @@ def judge_urls(
     lexicon: DataFrame,
     rules: Sequence[Rule] = (),
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Judge each row of `pages` (`page_id`, `url`), with a `lexicon` such as `page_lexicon`.
 
@@ -91,13 +92,21 @@ def judge_urls(
     `verdict` (`allow` or `block`) and the model's `log_odds`, which blocks above 0 where no rule
     fits. Of equally long rules, one that blocks wins.
 
+    If `labelled` (`url`, `unwanted`) is given, the model learns from it in place of
+    `unwanted_words`. Its URLs need not be among the pages. Rows with a null are left out, and an
+    address with both labels counts for both.
+
     A null URL, or one without `://`, has an empty host and path. A URL without letters has null
     log-odds and is allowed unless a rule blocks it. URLs of any length are taken whole. Every row
     is judged, whether its id is null or it is repeated, but the model counts an address once. Other
     columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", *host_and_path("url"))
-    scores = _scores(located.select(*ADDRESS).distinct(), lexicon, unwanted_words)
+    addresses = located.select(*ADDRESS)
+    if labelled is None:
+        scores = _scores_by_words(addresses, lexicon, unwanted_words)
+    else:
+        scores = _scores_by_labels(addresses, lexicon, labelled)
     by_model = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return located.join(scores, ADDRESS, "left").withColumn("fit", _fitting_rule(rules)).select(
         "page_id",
@@ -149,8 +158,19 @@ def address_words(addresses: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 @settled
-def _scores(addresses: DataFrame, lexicon: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
-    words = address_words(settle(addresses, "addresses"), lexicon)
+def _scores_by_labels(addresses: DataFrame, lexicon: DataFrame, labelled: DataFrame) -> DataFrame:
+    usable = labelled.select("url", F.col("unwanted").cast("boolean")).dropna()
+    labels = usable.select(*host_and_path("url"), "unwanted").distinct()
+    addresses = addresses.union(labels.select(*ADDRESS))
+    words = address_words(settle(addresses.distinct(), "addresses"), lexicon)
+    return NaiveBayes.fit(words, labels).log_odds(words)
+
+
+@settled
+def _scores_by_words(
+    addresses: DataFrame, lexicon: DataFrame, unwanted_words: Sequence[str]
+) -> DataFrame:
+    words = address_words(settle(addresses.distinct(), "addresses"), lexicon)
     telling = F.col("word").isin(list(unwanted_words)) & F.col("host").contains(F.col("word"))
     labels = words.groupBy(*ADDRESS).agg(F.max(telling).alias("unwanted"))
     return NaiveBayes.fit(words, labels).log_odds(words)

@@ -1,7 +1,7 @@
 """URL rules, name segmentation and the word model. All addresses are made up."""
 
 import math
-from itertools import product
+from itertools import permutations, product
 
 import pytest
 from hypothesis import given
@@ -74,6 +74,27 @@ def test_the_model_learns_the_words_that_go_with_telling_ones(spark):
     assert verdicts == ["allow", "block", *probes.values(), *["allow"] * 60, *["block"] * 20]
 
 
+def test_labelled_urls_teach_the_verdicts_of_held_out_hosts(spark):
+    themes = {True: ["fake", "watch", "outlet", "shop"], False: ["city", "museum", "art", "shop"]}
+    urls = [
+        (f"https://{''.join(words)}.example.net/", unwanted)
+        for unwanted, theme in themes.items()
+        for words in permutations(theme, 3)
+    ]
+    held_out, taught = urls[::3], [url for at, url in enumerate(urls) if at % 3]
+    odd = [taught[0], (taught[0][0], False), (None, True), (held_out[0][0], None)]
+    labelled = with_clashing_columns(table(spark, taught + odd, "url string, unwanted boolean"))
+    known = [(word, 0.1) for word in {*themes[True], *themes[False]}]
+    lexicon = table(spark, known, "word string, probability double")
+    pages = table(spark, enumerate(url for url, _ in held_out), "page_id long, url string")
+
+    def verdicts(examples):
+        return [row[4] for row in rows(url_filter.judge_urls(pages, lexicon, labelled=examples))]
+
+    assert verdicts(labelled) == ["block" if unwanted else "allow" for _, unwanted in held_out]
+    assert set(verdicts(labelled.limit(0))) == {"allow"}
+
+
 def test_naive_bayes_by_hand(spark):
     said = [("a", "", "spin"), ("a", "", "spin"), ("b", "", "spin"), ("b", "", "news")]
     words = table(spark, [*said, ("c", "", "news")], "host string, path string, word string")
