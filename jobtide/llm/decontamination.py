@@ -79,19 +79,22 @@ class _WindowBlock:
         joined, starts = b"".join(spelled), [0, *accumulate(map(len, spelled))]
         spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
         spaces_before = np.searchsorted(spaces, starts)
-        hit_words, item_ids = defaultdict(set), defaultdict(set)
+        hit_words, windows = defaultdict(set), defaultdict(set)
         for search in self.searches:
             for position, window in search.find(joined):
                 row = bisect_right(starts, position) - 1
                 first = spaces.searchsorted(position) - spaces_before[row]
                 hit_words[row].update(range(first, first + window.count(b" ") - 1))
-                item_ids[row].update(self.items[window])
+                windows[row].add(window)
         return {
             "n_words": np.diff(spaces_before) - 1,
             "hit_words": [list(hit_words[row]) for row in range(len(texts))],
-            "item_ids": [list(item_ids[row] - {None}) for row in range(len(texts))],
+            "item_ids": [self._item_ids(windows[row]) for row in range(len(texts))],
         }
 
+    def _item_ids(self, windows: set[bytes]) -> list[str]:
+        return list({item_id for window in windows for item_id in self.items[window]} - {None})
+
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
     windows = settle(_windows(benchmark, window_words).distinct(), "windows")

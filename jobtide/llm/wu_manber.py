@@ -1,6 +1,8 @@
 """The multi-pattern search of Wu and Manber (1994), with many cursors moving at once."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,10 +22,12 @@ class WuManber:
 
     The search looks at the last block of a window as long as the shortest pattern. The shift table
     tells how far the window can move before that block could be part of any pattern's head. Where
-    it cannot move, the hashes of the last and first block pick the patterns to compare.
+    it cannot move, the hashes of the last and first block pick the patterns to compare. Those of
+    one length are kept sorted, so a bucket of many that begin alike takes only a few comparisons.
     """
 
     def __init__(self, patterns: Sequence[bytes]):
+        patterns = sorted(patterns)
         self._head = min(MAX_HEAD_BYTES, *map(len, patterns))
         self._block = min(MAX_BLOCK_BYTES, (self._head + 1) // 2)
         self._last = self._head - self._block
@@ -36,9 +40,12 @@ class WuManber:
         for offset in range(self._last + 1):
             self._shifts[self._hash(heads[starts + offset], self._slot_bits)] = self._last - offset
 
-        buckets = self._bucket(heads, starts)
-        order = np.argsort(buckets)
-        self._buckets, self._patterns = buckets[order], [patterns[index] for index in order]
+        keys = np.stack([np.fromiter(map(len, patterns), np.uint64), self._bucket(heads, starts)])
+        order = np.lexsort(keys)
+        # A run is the patterns of one bucket and length.
+        runs = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
+        self._buckets, self._run_bounds = keys[1, order[runs]], np.append(runs, len(patterns))
+        self._patterns = [patterns[index] for index in order]
 
     def find(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The position and pattern of each occurrence, overlapping ones included, in any order."""
@@ -47,9 +54,10 @@ class WuManber:
         buckets = self._bucket(blocks, stops)
         first, end = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
         for position, low, high in np.stack([stops, first, end], axis=1)[first < end].tolist():
-            for pattern in self._patterns[low:high]:
-                if text.startswith(pattern, position):
-                    yield position, pattern
+            for start, stop in pairwise(self._run_bounds[low : high + 1].tolist()):
+                there = text[position : position + len(self._patterns[start])]
+                if there == self._patterns[bisect_left(self._patterns, there, start, stop - 1)]:
+                    yield position, there
 
     def _stops(self, blocks: np.ndarray, positions: int) -> np.ndarray:
         """The positions that the shift table does not rule out."""

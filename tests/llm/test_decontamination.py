@@ -69,6 +69,22 @@ def test_the_search_finds_every_occurrence(patterns, start):
     assert sorted(found) == sorted(expected)
 
 
+def test_patterns_that_begin_alike_are_not_compared_one_by_one():
+    class Watched(bytes):
+        comparisons = 0
+
+        def __lt__(self, other):
+            Watched.comparisons += 1
+            return super().__lt__(other)
+
+    opening = b"which of the following is true of "
+    search = WuManber([b"one shorter item", *(Watched(opening + b"%d" % n) for n in range(9999))])
+    Watched.comparisons = 0
+    found = search.find(b"so " + opening + b"4711?")
+    assert sorted(found) == [(3, opening + number) for number in (b"4", b"47", b"471", b"4711")]
+    assert 0 < Watched.comparisons < 50
+
+
 @pytest.mark.parametrize("block_bytes", [400, 2**20])
 def test_hits_are_those_of_brute_force_in_any_number_of_blocks(spark, block_bytes):
     docs = documents(spark, [*DOCS, DOCS[0]])
