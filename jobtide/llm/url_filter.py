@@ -55,14 +55,14 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, words: DataFrame, labels: DataFrame) -> Self:
-        """Learn from `address_words` and `labels` (`host`, `path`, `unwanted`).
+        """Learn from `address_words` and `labels` (`address`, `unwanted`).
 
         Every word is counted once more, and the classes share that count by their sizes. An equal
         share would make every rare word speak for the smaller class.
         """
         classes = F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")
         labels = settle(labels, "labels")
-        counts = settle(words.join(labels, ADDRESS).groupBy("word").agg(*classes), "counts")
+        counts = settle(words.join(labels, "address").groupBy("word").agg(*classes), "counts")
         bad_urls, good_urls = labels.agg(*classes).first()
         bad, good = counts.agg(F.sum("bad"), F.sum("good")).first()
         weight = F.lit(0.0)
@@ -73,10 +73,10 @@ class NaiveBayes:
         return cls(prior, counts.select("word", weight.alias("weight")))
 
     def log_odds(self, words: DataFrame) -> DataFrame:
-        """`host`, `path` and `log_odds` for `address_words`. Unknown words weigh nothing."""
+        """`address` and `log_odds` for `address_words`. Unknown words weigh nothing."""
         total = F.sum(F.coalesce("weight", F.lit(0.0))) + self.prior
         weighed = words.join(self.weights, "word", "left")
-        return weighed.groupBy(*ADDRESS).agg(total.alias("log_odds"))
+        return weighed.groupBy("address").agg(total.alias("log_odds"))
 
 
 def judge_urls(
@@ -108,7 +108,8 @@ def judge_urls(
     else:
         scores = _scores_by_labels(addresses, lexicon, labelled)
     by_model = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
-    return located.join(scores, ADDRESS, "left").withColumn("fit", _fitting_rule(rules)).select(
+    scored = located.select("*", address_key()).join(scores, "address", "left")
+    return scored.withColumn("fit", _fitting_rule(rules)).select(
         "page_id",
         *ADDRESS,
         "fit.rule",
@@ -123,6 +124,11 @@ def host_and_path(url: Column | str) -> list[Column]:
     return [ascii_lower(host).alias("host"), path.alias("path")]
 
 
+def address_key() -> Column:
+    """`address`: 16 bytes that stand for `host` and `path`, so that no word carries a whole URL."""
+    return F.unhex(F.substring(F.sha2(F.concat(*ADDRESS), 256), 1, 32)).alias("address")
+
+
 def page_lexicon(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """A unigram model (`word`, `probability`) for splitting the names in `pages` (`url`, `html`).
 
@@ -151,17 +157,20 @@ def page_lexicon(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORD
 
 @settled
 def address_words(addresses: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """`host`, `path` and `word` for every word in the host and path of each address."""
-    names = addresses.withColumn("name", F.explode(_names(F.concat(*ADDRESS))))
-    segmented = settle(segment_names(names, lexicon), "names")
-    return names.join(segmented, "name").select(*ADDRESS, F.explode("words").alias("word"))
+    """The `address_key`, `in_host` and `word` for every word in each `host` and `path`."""
+    parts = addresses.select(address_key(), F.posexplode(F.array(*ADDRESS)).alias("place", "part"))
+    in_host = (F.col("place") == ADDRESS.index("host")).alias("in_host")
+    names = parts.select("address", in_host, F.explode(_names(F.col("part"))).alias("name"))
+    segmented = names.join(settle(segment_names(names, lexicon), "names"), "name")
+    return segmented.select("address", "in_host", F.explode("words").alias("word"))
 
 
 @settled
 def _scores_by_labels(addresses: DataFrame, lexicon: DataFrame, labelled: DataFrame) -> DataFrame:
     usable = labelled.select("url", F.col("unwanted").cast("boolean")).dropna()
-    labels = usable.select(*host_and_path("url"), "unwanted").distinct()
-    addresses = addresses.union(labels.select(*ADDRESS))
+    examples = usable.select(*host_and_path("url"), "unwanted")
+    labels = examples.select(address_key(), "unwanted").distinct()
+    addresses = addresses.union(examples.select(*ADDRESS))
     words = address_words(settle(addresses.distinct(), "addresses"), lexicon)
     return NaiveBayes.fit(words, labels).log_odds(words)
 
@@ -171,8 +180,8 @@ def _scores_by_words(
     addresses: DataFrame, lexicon: DataFrame, unwanted_words: Sequence[str]
 ) -> DataFrame:
     words = address_words(settle(addresses.distinct(), "addresses"), lexicon)
-    telling = F.col("word").isin(list(unwanted_words)) & F.col("host").contains(F.col("word"))
-    labels = words.groupBy(*ADDRESS).agg(F.max(telling).alias("unwanted"))
+    telling = F.col("word").isin(list(unwanted_words)) & F.col("in_host")
+    labels = words.groupBy("address").agg(F.max(telling).alias("unwanted"))
     return NaiveBayes.fit(words, labels).log_odds(words)
 
 

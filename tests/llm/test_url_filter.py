@@ -95,14 +95,20 @@ def test_labelled_urls_teach_the_verdicts_of_held_out_hosts(spark):
     assert set(verdicts(labelled.limit(0))) == {"allow"}
 
 
+def test_only_a_whole_word_of_the_host_is_telling_however_long_the_url(spark):
+    urls = [f"https://downloads.example.net/ads/{at}" for at in range(5)]
+    urls.append("https://example.net" + "/garden/news" * 100_000)
+    assert rows(judged(spark, enumerate(urls)).select("verdict")) == [("allow",)] * 6
+
+
 def test_naive_bayes_by_hand(spark):
-    said = [("a", "", "spin"), ("a", "", "spin"), ("b", "", "spin"), ("b", "", "news")]
-    words = table(spark, [*said, ("c", "", "news")], "host string, path string, word string")
-    classes = [("a", "", True), ("b", "", False), ("c", "", False)]
-    labels = table(spark, classes, "host string, path string, unwanted boolean")
+    said = [("a", "spin"), ("a", "spin"), ("b", "spin"), ("b", "news"), ("c", "news")]
+    words = table(spark, said, "address string, word string")
+    classes = [("a", True), ("b", False), ("c", False)]
+    labels = table(spark, classes, "address string, unwanted boolean")
     spin, news = (1 + 1 / 5) / (1 / 3 + 1 / 5), (1 / 5) / (2 / 3 + 1 / 5)
     model = url_filter.NaiveBayes.fit(words, labels)
-    odds = [math.exp(row[2]) for row in rows(model.log_odds(words))]
+    odds = [math.exp(row[1]) for row in rows(model.log_odds(words))]
     assert odds == pytest.approx([2 / 3 * spin * spin, 2 / 3 * spin * news, 2 / 3 * news])
 
 
