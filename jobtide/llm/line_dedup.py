@@ -1,8 +1,9 @@
 """Deleting runs of lines that stood earlier in the corpus, found by winnowing over line hashes.
 
-Of every window of `min_lines` lines, the line with the least hash is a fingerprint (Schleimer,
-Wilkerson and Aiken, 2003). Equal windows select the same line, so every repeated run is sure to
-share a fingerprint with its original, although only some lines are shuffled.
+A window is a run of `min_lines` lines, or a shorter one with `min_words` words. Of every window,
+the line with the least hash is a fingerprint (Schleimer, Wilkerson and Aiken, 2003), so a line with
+enough words is its own. Equal windows select the same line, so every repeated run that holds a
+window is sure to share a fingerprint with its original.
 """
 
 import numpy as np
@@ -18,18 +19,25 @@ from jobtide.llm.words import NO_WORD, hash_lists, lines_of, window_minima
 from jobtide.operators.screening import screened_join
 
 MIN_LINES = 3
+# Fewer words, such as a heading or a greeting, are often equal by chance.
+MIN_WORDS = 5
 
 PLACE = [*ROW_KEY, "line"]
 # `before` and `after` hold the hashes of the neighbouring lines, nearest first. `lines` holds the
-# numbers of all these lines in the text, in order.
+# numbers of all these lines in the text, in order. `windows` holds those that selected the line.
 FINGERPRINT_SCHEMA = (
     f"{ROW_KEY_SCHEMA}, line int, fingerprint long,"
-    " before array<long>, after array<long>, lines array<int>"
+    " before array<long>, after array<long>, lines array<int>,"
+    " windows array<struct<up: int, down: int>>"
 )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete every line that lies in a run of `min_lines` or more that has occurred before.
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete every run of lines that stood earlier and has `min_lines` lines or `min_words` words.
+
+    A single line is a run too. Words are parted by ASCII white space.
 
     Earlier means in a document with a lesser `doc_id`, or further up in the same one. Lines are
     compared without the white space around them. Blank lines neither count nor break a run, and go
@@ -40,7 +48,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     any length are taken whole. A null id comes last. Different texts with one id are ordered by a
     hash. Rows equal in id and text are one occurrence and get equal results. No rows give no rows.
     """
-    rows = screened_join(keyed_rows(docs), _repeated_lines(docs, min_lines), ROW_KEY, "left")
+    repeated = _repeated_lines(docs, min_lines, min_words)
+    rows = screened_join(keyed_rows(docs), repeated, ROW_KEY, "left")
     text, deleted = F.col("document.text"), F.col("deleted_lines")
 
     def remaining(lines: Column) -> Column:
@@ -60,39 +69,38 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
 
 @settled
-def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """`ROW_KEY` and `deleted_lines` of the documents that lose any."""
-    back, ahead, reach = F.col("back"), F.col("ahead"), min_lines - 1
-    matches = _extended_matches(_fingerprints(docs, min_lines), "fingerprint")
+    back, ahead = F.col("back"), F.col("ahead")
+    matches = _extended_matches(_fingerprints(docs, min_lines, min_words), "fingerprint")
+
+    def covered(window: Column) -> Column:
+        return (window["up"] <= back) & (window["down"] <= ahead)
 
     # A common line's first place need not have the neighbours that a later place repeats. So each
-    # window around a fingerprint that the match did not cover is matched with its own first place.
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("before")),
-        lambda up: (reach - up <= F.size("after")) & ((up > back) | (reach - up > ahead)),
-    )
-    up = F.col("up")
-    sides = F.slice("before", 1, up), F.slice("after", 1, reach - up)
-    window = F.xxhash64("fingerprint", up, *sides)
-    uncovered = matches.withColumn("up", F.explode(starts)).withColumn("window", window)
-    rest = _extended_matches(uncovered, "window").select(*matches.columns)
+    # window of a fingerprint that the match did not cover is matched with its own first place.
+    uncovered = matches.select("*", F.inline(F.filter("windows", lambda window: ~covered(window))))
+    sides = F.slice("before", 1, F.col("up")), F.slice("after", 1, F.col("down"))
+    keyed = uncovered.withColumn("window", F.xxhash64("fingerprint", "up", *sides))
+    rest = _extended_matches(keyed.drop("windows", "up", "down"), "window").drop("window")
 
     lines, middle = F.col("lines"), F.size("before")
     run = F.sequence(lines[middle - back], lines[middle + ahead])
-    repeats = matches.union(rest).where(back + ahead >= reach)
+    repeats = matches.where(F.exists("windows", covered)).drop("windows").unionByName(rest)
     deleted = repeats.select(*ROW_KEY, F.explode(run).alias("line")).groupBy(*ROW_KEY)
     return deleted.agg(F.sort_array(F.collect_set("line")).alias("deleted_lines"))
 
 
-def _fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     def winnow_lines(batch: pa.RecordBatch) -> Columns:
         lines = lines_of(batch["text"])
         trimmed = pa.ListArray.from_arrays(lines.offsets, pc.ascii_trim_whitespace(lines.values))
         all_lines = hash_lists(trimmed)
         filled = all_lines.values != NO_WORD
         hashes, numbers = all_lines.where(filled), all_lines.positions[filled]
+        words = pc.ascii_split_whitespace(trimmed.values).value_lengths().to_numpy()[filled]
 
-        chosen = np.unique(window_minima(hashes, min_lines).values)
+        chosen, windows = _winnow(hashes, words, min_lines, min_words)
         rows = hashes.rows[chosen]
         above = np.minimum(chosen - hashes.offsets[rows], min_lines - 1)
         below = np.minimum(hashes.offsets[rows + 1] - 1 - chosen, min_lines - 1)
@@ -105,11 +113,30 @@ def _fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
             "before": before.holding(hashes.values[-before.values]).to_arrow(),
             "after": after.holding(hashes.values[after.values]).to_arrow(),
             "lines": around.holding(numbers[around.values]).to_arrow(),
+            "windows": windows,
         }
 
     return map_texts(keyed_texts(docs), winnow_lines, FINGERPRINT_SCHEMA)
 
 
+def _winnow(
+    hashes: Ragged, words: np.ndarray, min_lines: int, min_words: int
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Where the selected lines lie, and how far `up` and `down` from each its windows reach."""
+    words_before, found = np.concatenate([[0], np.cumsum(words)]), []
+    for width in range(1, min_lines + 1):
+        minima = window_minima(hashes, width)
+        least, start = minima.values, hashes.offsets[minima.rows] + minima.positions
+        end = start + width
+        is_window = (width == min_lines) | (words_before[end] - words_before[start] >= min_words)
+        found.append(np.stack([least, least - start, end - 1 - least])[:, is_window])
+    windows = np.concatenate(found, axis=1)
+    least, up, down = windows[:, np.argsort(windows[0], kind="stable")]
+    chosen, firsts = np.unique(least, return_index=True)
+    reaches = pa.StructArray.from_arrays([up, down], ["up", "down"])
+    return chosen, pa.ListArray.from_arrays(np.append(firsts, len(least)).astype(np.int32), reaches)
+
+
 @settled
 def _extended_matches(places: DataFrame, key: str) -> DataFrame:
     """Every place but the first of its `key`, with how far `back` and `ahead` it equals that."""

@@ -1,39 +1,70 @@
 """Repeated runs of lines, against a pass that remembers every window."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from jobtide.llm.line_dedup import dedup_lines
 from tests.compare import rows
-from tests.llm.made_up import documents
+from tests.llm.made_up import documents, prose
 
 
-def brute_force(texts: list[str], min_lines: int) -> list[str]:
+def brute_force(texts: list[str], min_lines: int, min_words: int) -> list[str]:
     seen, kept = set(), []
     for text in texts:
         lines, deleted = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers = filled[start:end]
             window = tuple(lines[number].strip() for number in numbers)
-            if window in seen:
+            enough = len(window) >= min_lines or len(" ".join(window).split()) >= min_words
+            if enough and window in seen:
                 deleted.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
         kept.append("\n".join(line for number, line in enumerate(lines) if number not in deleted))
     return kept
 
 
+@pytest.mark.parametrize("min_words", [5, 1000])
 @pytest.mark.parametrize(("min_lines", "variety"), [(1, 400), (3, 9), (5, 4)])
-def test_the_remaining_lines_are_those_of_brute_force(spark, no_broadcast, min_lines, variety):
+def test_the_remaining_lines_are_those_of_brute_force(
+    spark, no_broadcast, min_lines, variety, min_words
+):
     draw = random.Random(min_lines)
     lines = ["", " line 0\r", *(f"line {number}" for number in range(variety))]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(25))) for _ in range(80)]
-    found = dedup_lines(documents(spark, enumerate(texts)), min_lines)
-    expected = list(enumerate(brute_force(texts, min_lines)))
+    found = dedup_lines(documents(spark, enumerate(texts)), min_lines, min_words)
+    expected = list(enumerate(brute_force(texts, min_lines, min_words)))
     assert rows(found.select("document.doc_id", "document.text")) == expected
 
 
+def test_lines_of_mixed_lengths_remain_as_by_brute_force(spark, no_broadcast):
+    draw = random.Random(0)
+    lines = ["", *(prose(at, length) for at, length in enumerate([1, 1, 2, 3, 4, 5, 9] * 3))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randrange(12))) for _ in range(150)]
+    found = dedup_lines(documents(spark, enumerate(texts)))
+    expected = list(enumerate(brute_force(texts, 3, 5)))
+    assert rows(found.select("document.doc_id", "document.text")) == expected
+
+
+def test_one_or_two_repeated_lines_go_if_they_have_five_words(spark):
+    five, four, echo = prose("five", 5), prose("four", 4).replace(" ", " \t"), prose("echo", 60)
+    cases = [
+        (1, five, five),
+        (2, f" {five}\r", ""),
+        (3, f"above\n{five}\nbelow", "above\nbelow"),
+        (4, f"{echo}\nbetween\n{echo}", f"{echo}\nbetween"),
+        (5, four, four),
+        (6, f"{four}\nmore", f"{four}\nmore"),
+        (7, f"own\n{four}\n\nmore", "own"),
+        (8, "a b\nc d", "a b\nc d"),
+        (9, "a b\nc d", "a b\nc d"),
+    ]
+    found = dedup_lines(documents(spark, [case[:2] for case in cases]))
+    assert rows(found.select("document.doc_id", "document.text")) == [case[::2] for case in cases]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
     cases = [
