@@ -47,7 +47,7 @@ def near_duplicate_components(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that an earlier one has, and where those were."""
+    """Each document without the passages that stood earlier, and where those were."""
     return dedup_passages(read_table(spark, data_dir, "documents"))
 
 

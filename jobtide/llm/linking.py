@@ -10,7 +10,7 @@
 So every similar pair that shares a bucket ends in one class, and every link is exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -83,12 +83,17 @@ def document_classes(
 
 
 def with_leaders(
-    sketches: DataFrame, docs: DataFrame, split: Splitter, threshold: float, shingle_words: int
+    sketches: DataFrame,
+    docs: DataFrame,
+    split: Splitter,
+    threshold: float,
+    shingle_words: int,
+    order: Sequence[str] = ROW_KEY,
 ) -> DataFrame:
-    """Add `leader`, the least `ROW_KEY` in the class of each sketched part of `docs`.
+    """Add `leader`, the least `order` in the class of each sketched part of `docs`.
 
     Parts are linked if the Jaccard similarity of their shingle sets reaches `threshold`. A part
-    with an empty set is linked with nothing.
+    with an empty set is linked with nothing. `order` is `ROW_KEY`, with or without `part` after it.
     """
     sketches = settle(sketches, "sketches")
     nodes = (
@@ -101,9 +106,9 @@ def with_leaders(
     links = _links(nodes, docs, split, Fraction(threshold).limit_denominator(), shingle_words)
 
     rooted = nodes.join(connected_components(links), "node", "left")
-    rooted = rooted.select("set_key", *ROW_KEY, "n", F.coalesce("root", "node").alias("root"))
+    rooted = rooted.select("set_key", *order, "n", F.coalesce("root", "node").alias("root"))
     rooted = settle(rooted, "rooted")
-    own = F.struct(*ROW_KEY)
+    own = F.struct(*order)
     leaders = rooted.groupBy("root").agg(F.min(own).alias("leader"), F.sum("n").alias("members"))
     led = rooted.join(settle(leaders.where("members > 1"), "leaders"), "root")
     joined = sketches.join(led.select("set_key", "leader"), "set_key", "left")

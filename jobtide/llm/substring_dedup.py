@@ -1,7 +1,7 @@
-"""Removing passages that an earlier document has, by MinHash over paragraphs.
+"""Removing passages that stood earlier in the corpus, by MinHash over paragraphs.
 
 A paragraph is a line. Paragraphs that collide in a band are verified by exact Jaccard similarity
-and clustered into components, and only the first document of a component keeps its paragraphs.
+and clustered into components, and only the first paragraph of a component is no repeat.
 
 A passage that was pasted into the middle of a line leaves the lines unlike. For those, every window
 of `min_words` words is also taken as a paragraph, with a signature of a single MinHash value.
@@ -38,6 +38,7 @@ PERMUTATIONS = 64
 MISS = 2e-3
 
 WORD = re.compile(r"\S+", re.ASCII)
+PLACE = [*ROW_KEY, "start"]
 STRETCH_SCHEMA = f"{ROW_KEY_SCHEMA}, start int, end int, content long"
 RESULT_SCHEMA = (
     "doc_id long, text string,"
@@ -51,18 +52,20 @@ def dedup_passages(
     threshold: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """Cut from each row of `docs` (`doc_id`, `text`) the passages that repeat an earlier document.
+    """Cut from each row of `docs` (`doc_id`, `text`) the passages that stood earlier.
 
-    Such a passage has at least `min_words` words. It is a run of paragraphs that are each in a
-    component, at the similarity `threshold`, with one of a lesser `doc_id`, or else a run of words
-    that such a document has too. White space and the case of A to Z make no difference.
+    Earlier means in a document with a lesser `doc_id`, or further up in the same one. Such a
+    passage has at least `min_words` words. It is a run of paragraphs that are each in a component,
+    at the similarity `threshold`, with an earlier one, or else a run of words that also begins at
+    an earlier place. The two may overlap, so a phrase that is said over and over is left once.
+    White space and the case of A to Z make no difference.
 
     Returns `doc_id`, the remaining `text`, `removed_spans` (in code points of the original text,
     from 0, the end excluded) and `removed_words`.
 
-    Null and empty texts stay as they are, and texts of any length are taken whole. Rows that share
-    an id, repeated ones included, give a row each and take nothing from one another. A null id
-    comes last. Other columns are ignored, and an empty table gives no rows.
+    Null and empty texts stay as they are, and texts of any length are taken whole. A null id comes
+    last. Different texts with one id are ordered by a hash. Rows equal in id and text are one
+    occurrence and get equal results. Other columns are ignored, and an empty table gives no rows.
     """
     stretches = _repeated_paragraphs(docs, min_words, threshold, shingle_words).unionByName(
         _repeated_windows(docs, min_words)
@@ -90,8 +93,9 @@ def _repeated_paragraphs(
 
     schema = f"{SKETCH_SCHEMA}, start int, end int"
     sketches = map_texts(keyed_texts(docs), sketch_paragraphs, schema).dropna(subset="set_key")
-    paragraphs = with_leaders(sketches, docs, lines_of, threshold, shingle_words)
-    runs = _merged(paragraphs.where("leader.doc_order < doc_order"))
+    order = [*ROW_KEY, "part"]
+    paragraphs = with_leaders(sketches, docs, lines_of, threshold, shingle_words, order)
+    runs = _merged(paragraphs.where(F.col("leader") < F.struct(*order)))
     return runs.where(F.col("end") - F.col("start") >= min_words)
 
 
@@ -100,14 +104,15 @@ def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """`ROW_KEY`, and the `start` and `end` in words of each stretch of repeated windows."""
     texts = keyed_texts(docs)
     varied = (F.min("content") < F.max("content")).alias("varied")
-    colliding = _in_several_documents(_window_stretches(texts, min_words), "signature", varied)
-    stretches = _in_several_documents(colliding.drop("first"), "content", how="left")
-    repeated = F.coalesce(F.col("first") < F.col("doc_order"), F.lit(False))
+    first = F.min(F.struct(*PLACE)).alias("first")
+    colliding = _recurring(_window_stretches(texts, min_words), "signature", varied)
+    stretches = _recurring(colliding, "content", first, how="left")
+    repeated = F.coalesce(F.col("first") < F.struct(*PLACE), F.lit(False))
 
     # Of equal stretches, the first one stands for all when windows are compared.
     unclear = _by_document(stretches.where(~repeated & F.col("varied")))
     windows = _windows(screened_join(texts, unclear, ROW_KEY), min_words)
-    windows = _in_several_documents(windows, "content")
+    windows = _recurring(windows, "content", first)
     found = stretches.select(*windows.columns).union(windows).where(repeated)
     return _merged(found.withColumn("end", F.col("end") + min_words - 1))
 
@@ -153,13 +158,10 @@ def _windows(marked: DataFrame, min_words: int) -> DataFrame:
 
 
 @settled
-def _in_several_documents(
-    rows: DataFrame, key: str, *extra: Column, how: str = "inner"
-) -> DataFrame:
-    """Join each `key` that several documents have with the `first` one, and `extra` aggregates."""
+def _recurring(rows: DataFrame, key: str, summary: Column, how: str = "inner") -> DataFrame:
+    """Join each `key` that several rows have with the aggregate `summary` of those rows."""
     rows = settle(rows, "keys")
-    ends = F.min("doc_order").alias("first"), F.max("doc_order").alias("last")
-    shared = rows.groupBy(key).agg(*ends, *extra).where("first < last").drop("last")
+    shared = rows.groupBy(key).agg(summary, F.count("*").alias("n")).where("n > 1").drop("n")
     return rows.join(settle(shared, "shared"), key, how)
 
 

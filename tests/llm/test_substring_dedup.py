@@ -17,8 +17,8 @@ def brute_force(texts: list[str], min_words: int) -> list[list[str]]:
     paragraphs = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     firsts = first_of_each_class([line for _, line in paragraphs], "0.8")
     repeated = [[] for _ in texts]
-    for (doc, line), first in zip(paragraphs, firsts, strict=True):
-        repeated[doc] += [paragraphs[first][0] < doc] * len(words_of(line))
+    for at, ((doc, line), first) in enumerate(zip(paragraphs, firsts, strict=True)):
+        repeated[doc] += [first < at] * len(words_of(line))
 
     kept, seen = [], set()
     for text, flags in zip(texts, repeated, strict=True):
@@ -29,7 +29,7 @@ def brute_force(texts: list[str], min_words: int) -> list[list[str]]:
         for at, window in enumerate(windows):
             if window in seen:
                 gone[at : at + min_words] = [True] * min_words
-        seen.update(windows)
+            seen.add(window)
         kept.append([word for word, flag in zip(words, gone, strict=True) if not flag])
     return kept
 
@@ -69,6 +69,26 @@ def test_an_edited_paragraph_goes_although_no_long_run_of_it_is_equal(spark):
     assert found == [docs[0], (2, "Own start\nOwn end")]
 
 
+def test_a_text_keeps_only_the_first_of_its_own_copies(spark):
+    words, phrase, short = prose("paragraph", 80).split(), prose("phrase", 7), prose("short", 49)
+    paragraph, changed = " ".join(words), " ".join([*words[:40], "changed", *words[41:]])
+    cases = [
+        (1, f"start {PASSAGE} middle {PASSAGE} end", f"start {PASSAGE} middle end"),
+        (2, f"{paragraph}\nBetween\n{changed}\nOwn end", f"{paragraph}\nBetween\nOwn end"),
+        (3, f"{phrase} " * 40, f"{phrase} "),
+        (3, f"{phrase} " * 40, f"{phrase} "),
+        (4, f"{short}\nand\n{short}", f"{short}\nand\n{short}"),
+    ]
+    found = dedup_passages(documents(spark, [case[:2] for case in cases]))
+    assert rows(found.select("doc_id", "text")) == [case[::2] for case in cases]
+
+
+def test_one_of_the_texts_that_share_an_id_keeps_a_passage(spark):
+    docs = [(doc_id, f"{own} {prose(doc_id, 50)}") for doc_id in (1, None) for own in ("a", "b")]
+    found = dedup_passages(documents(spark, docs))
+    assert rows(found.where("removed_words = 0").select("doc_id")) == [(None,), (1,)]
+
+
 def test_odd_rows(spark):
     long = prose("long", 100_000)
     docs = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (None, PASSAGE), (4, long), (5, long)]
