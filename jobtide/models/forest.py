@@ -13,6 +13,10 @@ from jobtide.operators.merging import CATEGORY_FEATURES, COUNT_FEATURES, LABEL
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.workspace import checkpoint, side_by_side, spread
 
+# MLlib caches every example with its weight in each tree, and reads all that at each level.
+BYTES_PER_EXAMPLE = 128
+BYTES_PER_TREE_WEIGHT = 4
+
 
 @dataclass(frozen=True)
 class SalaryForest:
@@ -36,7 +40,8 @@ class SalaryForest:
             return cls(encoder, None, (low, high))
         # MLlib draws each tree's rows by their position. Fixing the positions makes a run
         # repeatable, and lets a lost executor's share be read back instead of recomputed.
-        examples = spread(encoder.transform(rows).select(LABEL, *encoder.scaled_columns), count)
+        examples = encoder.transform(rows).select(LABEL, *encoder.scaled_columns)
+        examples = spread(examples, count, BYTES_PER_EXAMPLE + trees * BYTES_PER_TREE_WEIGHT)
         examples = checkpoint(examples.sortWithinPartitions(*examples.columns))
         learner = RandomForestRegressor(labelCol=LABEL, numTrees=trees, maxDepth=depth, seed=seed)
         return cls(encoder, learner.fit(_assembled(examples, encoder)), (low, high))
