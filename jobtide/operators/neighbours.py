@@ -25,7 +25,12 @@ from jobtide.operators.joins import look_up
 from jobtide.operators.ranking import top_rows_per_group
 from jobtide.operators.sampling import DEFAULT_SEED
 from jobtide.operators.similarity import jaccard_distance
-from jobtide.operators.sizing import broadcast_if_small, shuffle_partitions
+from jobtide.operators.sizing import (
+    broadcast_if_small,
+    fits_broadcast,
+    shuffle_partitions,
+    tasks_for,
+)
 from jobtide.sources import files
 from jobtide.sources.outputs import Output
 from jobtide.workspace import stage
@@ -33,6 +38,8 @@ from jobtide.workspace import stage
 MINHASH_ORDERS = 64
 # For each neighbour that is asked for. The spare ones make up for subsets that no order reaches.
 LEADERS_PER_NEIGHBOUR = 2
+# A pair is ranked as two ids and a distance, so this many take about 250 MB to sort.
+PAIRS_PER_TASK = 4_000_000
 
 # In the order in which they are written.
 INDEX_TABLES = ("jobs", "sets", "entries")
@@ -81,6 +88,7 @@ class NeighbourIndex:
         # One more than `count`, because a job may find itself among the nearest to its own set.
         needed = count + 1
         nearest = self._nearest_jobs(self._partners(seekers, needed, max_distance), needed)
+        nearest = nearest.join(seekers.sets, "set_id").select("skills", "nearest")
         others = F.filter("nearest", lambda found: found["similar_job_id"] != F.col("job_id"))
         return (
             look_up(seekers.jobs, stage(nearest, "nearest-jobs"), "skills", "inner")
@@ -90,7 +98,7 @@ class NeighbourIndex:
         )
 
     def _partners(self, seekers: Self, needed: int, max_distance: float) -> DataFrame:
-        """For each seeking set of `skills`, the nearest `partner_skills` with their `distance`."""
+        """For each seeking `set_id`, the nearest sets as `partner_id`, with their `distance`."""
         contenders = self.entries
         if seekers is not self:
             visited = broadcast_if_small(seekers.entries.select("subset").distinct())
@@ -111,23 +119,29 @@ class NeighbourIndex:
         )
         partners = self.sets.selectExpr("set_id AS partner_id", "skills AS partner_skills")
         # A popular leader is a hot key, in a join of two plain shuffles that adaptive execution
-        # splits.
-        measured = pairs.join(partners, "partner_id").withColumn(
-            "distance", jaccard_distance(F.col("skills"), F.col("partner_skills"))
+        # splits. Only the sets are held in memory: the far more numerous pairs stream past them.
+        held = partners.hint("broadcast" if fits_broadcast(partners) else "shuffle_hash")
+        distance = jaccard_distance(F.col("skills"), F.col("partner_skills"))
+        near = (
+            pairs.join(held, "partner_id")
+            .select("set_id", "partner_id", distance.alias("distance"))
+            .where(F.col("distance") <= max_distance)
         )
-        nearest_first = ["distance", "partner_id"]
-        best = top_rows_per_group(measured, ["set_id"], nearest_first, needed, shards=1)
-        return best.where(F.col("distance") <= max_distance)
+        most_pairs = seekers.entries.count() * LEADERS_PER_NEIGHBOUR * needed
+        near = near.repartition(tasks_for(near.sparkSession, most_pairs, PAIRS_PER_TASK), "set_id")
+        return top_rows_per_group(near, ["set_id"], ["distance", "partner_id"], needed, shards=1)
 
     def _nearest_jobs(self, partners: DataFrame, needed: int) -> DataFrame:
-        """Per seeking set of `skills`: the `nearest` jobs in order."""
-        lowest = top_rows_per_group(self.jobs, ["skills"], ["job_id"], needed).select(
-            F.col("job_id").alias("similar_job_id"), F.col("skills").alias("partner_skills")
+        """Per seeking `set_id`: the `nearest` jobs in order."""
+        lowest = (
+            top_rows_per_group(self.jobs, ["skills"], ["job_id"], needed)
+            .join(self.sets, "skills")
+            .selectExpr("set_id AS partner_id", "job_id AS similar_job_id", "skills")
         )
-        found = F.struct("distance", "similar_job_id", F.col("partner_skills").alias("skills"))
+        found = F.struct("distance", "similar_job_id", "skills")
         in_order = F.slice(F.sort_array(F.collect_list(found)), 1, needed)
-        joined = partners.join(stage(lowest, "lowest-jobs"), "partner_skills")
-        return joined.groupBy("skills").agg(in_order.alias("nearest"))
+        joined = partners.join(stage(lowest, "lowest-jobs"), "partner_id")
+        return joined.groupBy("set_id").agg(in_order.alias("nearest"))
 
 
 def nearest_for_all(job_sets: DataFrame, count: int = 5, max_distance: float = 0.5) -> DataFrame:

@@ -1,11 +1,15 @@
 """What keeps single tasks small, and the bytes that are moved few, as the tables grow."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from jobtide.models.forest import SalaryForest
-from jobtide.operators import merging
+from jobtide.operators import merging, neighbours
+from tests import made_up
+from tests.compare import rows
 
 
 def partition_sizes(frame):
@@ -28,3 +32,22 @@ def test_a_forest_of_more_trees_is_trained_in_smaller_shares(spark, training_sha
     SalaryForest.fit(spark.range(20_000).withColumns(numbers | categories), trees=10_000)
     assert sum(training_shares) == 20_000
     assert max(training_shares) * 10_000 * 4 <= 2**26
+
+
+def test_only_near_pairs_are_ranked_as_ids_and_in_bounded_shares(spark, monkeypatch):
+    sets = [(job_id, list(skills)) for job_id, skills in enumerate(combinations("ABCDEFGHIJ", 3))]
+    jobs = made_up.frame(spark, sets, "job_id bigint, skills array<string>")
+    ranked, rank = {}, neighbours.top_rows_per_group
+
+    def watched(candidates, by, *others, **options):
+        ranked[by[0]] = candidates
+        return rank(candidates, by, *others, **options)
+
+    monkeypatch.setattr(neighbours, "top_rows_per_group", watched)
+    monkeypatch.setattr(neighbours, "PAIRS_PER_TASK", 300, raising=False)
+    found = neighbours.nearest_for_all(jobs)
+    assert rows(found.groupBy("distance").count()) == [(0.5, 5 * len(sets))]
+    pairs = ranked["set_id"]
+    assert pairs.columns == ["set_id", "partner_id", "distance"]
+    assert pairs.agg(F.max("distance")).first()[0] == 0.5
+    assert max(partition_sizes(pairs)) <= 300
