@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from jobtide import workspace
 from jobtide.models.forest import SalaryForest
 from jobtide.operators import merging, neighbours
+from jobtide.plans import prediction
 from tests import made_up
 from tests.compare import rows
 
@@ -51,3 +53,12 @@ def test_only_near_pairs_are_ranked_as_ids_and_in_bounded_shares(spark, monkeypa
     assert pairs.columns == ["set_id", "partner_id", "distance"]
     assert pairs.agg(F.max("distance")).first()[0] == 0.5
     assert max(partition_sizes(pairs)) <= 300
+
+
+def test_all_training_rows_reach_the_forest_in_bounded_shares(
+    spark, tiny_dir, training_shares, monkeypatch
+):
+    monkeypatch.setattr(workspace, "MAX_BYTES_PER_TASK", 2**16, raising=False)
+    predicted = prediction.salary_forest(spark, tiny_dir)
+    assert sum(training_shares) == predicted.where("split = 'train'").count()
+    assert max(training_shares) * 100 * 4 <= 2**16
