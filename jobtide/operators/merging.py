@@ -4,11 +4,13 @@
 and head-count snapshot, so a job weighs as often as it combines. `one_row_per_job` and
 `dashboard_extract` reduce every other table first, so each job counts once.
 
-All joins on the job come before all joins on the company, so that they move postings twice.
+All joins on the job come before all joins on the company, so that they move postings twice at
+most. `wide_postings`, whose rows hold the long texts, usually moves them only once.
 """
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from jobtide.operators.cleaning import (
     standardize_postings,
 )
 from jobtide.operators.copies import distinct_rows, least_per_key, sorted_lists, sorted_sets
-from jobtide.operators.joins import JoinChain, look_up, same_values
-from jobtide.operators.sizing import broadcast_if_small
+from jobtide.operators.joins import JoinChain, gathered, look_up, same_values, tasks_like
+from jobtide.operators.sizing import broadcast_if_small, fits_broadcast, hot_values
 from jobtide.schemas import TABLES, UNKNOWN
 
 Tables = Mapping[str, DataFrame]
@@ -92,23 +94,8 @@ FEATURE_TABLE_COLUMNS = ("job_id", LABEL, *CATEGORY_FEATURES, *COUNT_FEATURES)
 
 def wide_postings(tables: Tables) -> DataFrame:
     """Every standardized posting with all that the other ten tables say about it."""
-    links, names = clean_table(tables, "job_skills"), clean_table(tables, "skills")
-    named_links = look_up(links, names, "skill_abr", "inner")
-    wide = (
-        JoinChain(tables["postings"], "job_id")
-        .prepare(standardize_postings)
-        .look_up(sorted_lists(named_links, "job_id", "skill_name", "skills"))
-        .look_up(sorted_lists(clean_table(tables, "benefits"), "job_id", "type", "benefits"))
-        .join(_cleaned_industries(tables), like=tables["job_industries"])
-        .join(_cleaned_offers(tables), like=tables["salaries"])
-        .then_on("company_id")
-        .look_up(clean_table(tables, "companies").withColumnsRenamed(PROFILE_NAMES))
-        .look_up(companies.industry_lists(tables))
-        .look_up(companies.speciality_lists(tables))
-        .join(_cleaned_snapshots(tables), like=tables["employee_counts"])
-        .rows()
-        .fillna(WIDE_DEFAULTS)
-    )
+    merge = _merged_by_company if _suits_merging_by_company(tables) else _merged_by_job_first
+    wide = merge(tables, _JobFacts.of(tables)).fillna(WIDE_DEFAULTS)
     return wide.withColumns({name: or_empty(name) for name in LIST_COLUMNS}).select(*WIDE_COLUMNS)
 
 
@@ -268,6 +255,91 @@ def dashboard_extract(tables: Tables) -> DataFrame:
     )
 
 
+class _JobFacts(NamedTuple):
+    """What the wide table says about a job: two lists, and the two kinds of rows that multiply."""
+
+    skills: DataFrame
+    benefits: DataFrame
+    industries: DataFrame
+    offers: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables) -> Self:
+        """Clean the four tables, each in the same shuffle that groups or joins it by job."""
+        of_jobs = ("job_skills", "benefits", "job_industries", "salaries")
+        tasks = tasks_like(tables["postings"])
+        by_job = {name: gathered(tables[name], ["job_id"], tasks) for name in of_jobs}
+        tables = ChainMap(by_job, tables)
+        links, names = clean_table(tables, "job_skills"), clean_table(tables, "skills")
+        named_links = look_up(links, names, "skill_abr", "inner")
+        return cls(
+            sorted_lists(named_links, "job_id", "skill_name", "skills"),
+            sorted_lists(clean_table(tables, "benefits"), "job_id", "type", "benefits"),
+            _cleaned_industries(tables),
+            _cleaned_offers(tables),
+        )
+
+
+def _suits_merging_by_company(tables: Tables) -> bool:
+    """Whether postings have to move to their companies, and each job is small enough to follow."""
+    of_companies = [name for name, table in TABLES.items() if table.distributed_by == "company_id"]
+    if all(fits_broadcast(tables[name]) for name in of_companies):
+        return False
+    multiplying = (hot_values(tables[name], ["job_id"]) for name in ("job_industries", "salaries"))
+    if any(job_id is not None for hot in multiplying for (job_id,) in hot):
+        return False
+    return not hot_values(tables["postings"], ["job_id", "company_id"])
+
+
+def _merged_by_company(tables: Tables, facts: _JobFacts) -> DataFrame:
+    """Gather a job's facts on its two ids alone, and send them to where its postings go."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        values = F.collect_list(F.struct(*rows.drop("job_id").columns))
+        return rows.dropna(subset="job_id").groupBy("job_id").agg(values.alias(name))
+
+    ids = tables["postings"].select("job_id", "company_id").dropna(subset="job_id")
+    per_job = (
+        JoinChain(ids, "job_id")
+        .prepare(lambda rows: rows.distinct())
+        .look_up(facts.skills)
+        .look_up(facts.benefits)
+        .look_up(packed(facts.industries, "_industries"))
+        .look_up(packed(facts.offers, "_offers"))
+        .rows()
+    )
+    postings = JoinChain(tables["postings"], "company_id")
+    merged = _with_company_facts(postings.prepare_with(_standardized, per_job, "job_id"), tables)
+    return merged.select("*", F.inline_outer("_industries")).select("*", F.inline_outer("_offers"))
+
+
+def _merged_by_job_first(tables: Tables, facts: _JobFacts) -> DataFrame:
+    """Join on the job and then on the company, which can spread a single job over many tasks."""
+    postings = (
+        JoinChain(tables["postings"], "job_id")
+        .prepare(_standardized)
+        .look_up(facts.skills)
+        .look_up(facts.benefits)
+        .join(facts.industries, like=tables["job_industries"])
+        .join(facts.offers, like=tables["salaries"])
+    )
+    return _with_company_facts(postings.then_on("company_id"), tables)
+
+
+def _standardized(postings: DataFrame) -> DataFrame:
+    return standardize_postings(postings, postings.columns)
+
+
+def _with_company_facts(postings: JoinChain, tables: Tables) -> DataFrame:
+    return (
+        postings.look_up(clean_table(tables, "companies").withColumnsRenamed(PROFILE_NAMES))
+        .look_up(companies.industry_lists(tables))
+        .look_up(companies.speciality_lists(tables))
+        .join(_cleaned_snapshots(tables), like=tables["employee_counts"])
+        .rows()
+    )
+
+
 def _combinations(
     tables: Tables,
     postings: DataFrame,

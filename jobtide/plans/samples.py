@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.operators import cleaning, merging, sampling
 from jobtide.operators.joins import look_up
 from jobtide.operators.sampling import DEFAULT_SEED
+from jobtide.operators.sizing import sized
 from jobtide.sources.export import Export
 from jobtide.workspace import stage
 
@@ -49,4 +50,5 @@ def reservoir_per_group(
     groups = cleaning.clean_postings(postings, [by])
     drawn = sampling.reservoir_per_group(groups, [by], "job_id", size, seed).select("job_id")
     # Only the drawn jobs' descriptions are scrubbed and shuffled.
-    return cleaning.clean_postings(look_up(postings, stage(drawn, "drawn-jobs"), "job_id", "inner"))
+    versions = look_up(postings, stage(drawn, "drawn-jobs"), "job_id", "inner")
+    return cleaning.clean_postings(sized(versions, "drawn-versions"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from jobtide import workspace
 from jobtide.models.forest import SalaryForest
-from jobtide.operators import merging, neighbours
-from jobtide.plans import prediction
+from jobtide.operators import cleaning, merging, neighbours
+from jobtide.plans import curation, prediction
+from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
+from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
+from jobtide.sources.export import Export
 from tests import made_up
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 
 
 def partition_sizes(frame):
@@ -62,3 +65,26 @@ def test_all_training_rows_reach_the_forest_in_bounded_shares(
     predicted = prediction.salary_forest(spark, tiny_dir)
     assert sum(training_shares) == predicted.where("split = 'train'").count()
     assert max(training_shares) * 100 * 4 <= 2**16
+
+
+def test_only_jobs_with_several_versions_are_shuffled_for_cleaning(
+    spark, data_dir, no_broadcast, monkeypatch
+):
+    merged, greatest = [], cleaning.greatest_per_key
+
+    def watched(versions, *others):
+        merged.append(versions.count())
+        return greatest(versions, *others)
+
+    monkeypatch.setattr(cleaning, "greatest_per_key", watched)
+    postings = Export(spark, data_dir)["postings"]
+    assert_matches_sql(cleaning.clean_postings(postings), data_dir, CLEAN_POSTINGS_SQL)
+    assert 0 < sum(merged) < postings.count() / 5
+
+
+def test_the_store_is_the_same_when_nothing_can_be_broadcast(
+    spark, odd_dir, empty_dir, no_broadcast
+):
+    for folder in (odd_dir, empty_dir):
+        inventory = curation.curated_store_build(spark, folder)
+        assert_matches_sql(inventory, folder, CURATED_STORE_BUILD_SQL)

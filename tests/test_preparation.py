@@ -99,7 +99,7 @@ def test_postings_move_only_twice_on_their_way_into_the_wide_table(
     configure("spark.sql.debug.maxToStringFields", 1000)
     wide = merging.wide_postings(Export(spark, data_dir))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(wide, "formatted"))
-    assert sum("skills_desc" in columns for columns in shuffled) == 2
+    assert sum("skills_desc" in columns for columns in shuffled) == 1
     assert_matches_sql(wide, data_dir, WIDE_POSTINGS_BUILD_SQL)
 
 
