@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from jobtide.functions.aggregates import total
 from jobtide.functions.hashing import fingerprint
 from jobtide.operators.copies import COPIES, tally, union_all
+from jobtide.operators.joins import split_off_hot
 from jobtide.operators.profiling import aggregate_to_rows
+from jobtide.operators.sizing import fits_broadcast, tasks_for
 from jobtide.schemas import TABLES, TEXT, columns
 from jobtide.sources.csv_files import RAW_RECORD
 from jobtide.sources.inline import inline_table
 
+# A task that counts versions holds each of its rows in hash tables, at some hundred bytes a row.
+AUDITED_ROWS_PER_TASK = 250_000
+
 # (target table, column): the tables whose column of the same name points to it.
 LINKS = {
     ("postings", "job_id"): ("salaries", "job_skills", "job_industries", "benefits"),
@@ -58,11 +63,7 @@ def null_cells(rows: DataFrame) -> Column:
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, exact repeats, rows with a null key, and keys with differing rows."""
     rows = union_all((_keyed(name, table) for name, table in tables.items()), fill_missing=True)
-    per_key = (
-        tally(rows)
-        .groupBy(*[name for name in rows.columns if not name.startswith("rest")])
-        .agg(F.sum(COPIES).alias("rows"), F.count("*").alias("versions"))
-    )
+    per_key = _count_versions(rows, [name for name in rows.columns if not name.startswith("rest")])
     # A row without counts for every table, so that an empty table is reported too.
     listed = inline_table(
         per_key.sparkSession, [(name,) for name in tables], columns(table_name=TEXT)
@@ -86,6 +87,24 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _count_versions(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's `rows` and different `versions`.
+
+    Nearly all keys are unique, so combining rows before the shuffle would only fill memory. They
+    are shuffled once, to as many tasks as they need. Only hot keys are combined on the way.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        counts = F.sum(COPIES).alias("rows"), F.count("*").alias("versions")
+        return tally(part).groupBy(*key).agg(*counts)
+
+    if fits_broadcast(rows):
+        return counted(rows)
+    usual, hot = split_off_hot(rows, key)
+    tasks = tasks_for(rows.sparkSession, rows.count(), AUDITED_ROWS_PER_TASK)
+    return counted(usual.repartition(tasks, *key)).unionByName(counted(hot))
+
+
 def _keyed(name: str, rows: DataFrame) -> DataFrame:
     """Each row as its key and a fingerprint of the rest, so that one pass audits all tables.
 

@@ -1,5 +1,6 @@
 """What keeps single tasks small, and the bytes that are moved few, as the tables grow."""
 
+import re
 from itertools import combinations
 
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from jobtide import workspace
 from jobtide.models.forest import SalaryForest
-from jobtide.operators import cleaning, merging, neighbours
-from jobtide.plans import curation, prediction
+from jobtide.operators import audits, cleaning, merging, neighbours
+from jobtide.plans import curation, prediction, quality
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
+from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
 from jobtide.sources.export import Export
 from tests import made_up
 from tests.compare import assert_matches_sql, rows
+from tests.plans import plan_of
 
 
 def partition_sizes(frame):
@@ -88,3 +91,16 @@ def test_the_store_is_the_same_when_nothing_can_be_broadcast(
     for folder in (odd_dir, empty_dir):
         inventory = curation.curated_store_build(spark, folder)
         assert_matches_sql(inventory, folder, CURATED_STORE_BUILD_SQL)
+
+
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_the_key_audit_takes_more_tasks_for_more_rows(
+    spark, odd_dir, no_broadcast, configure, monkeypatch, partitions
+):
+    configure("spark.sql.shuffle.partitions", partitions)
+    monkeypatch.setattr(audits, "AUDITED_ROWS_PER_TASK", 50, raising=False)
+    audit = quality.table_key_audit(spark, odd_dir)
+    tasks = re.findall(r"hashpartitioning\(.*key_0.*, (\d+)\)", plan_of(audit))
+    row_count = sum(table.count() for table in Export(spark, odd_dir).values())
+    assert max(map(int, tasks)) >= row_count / 50
+    assert_matches_sql(audit, odd_dir, TABLE_KEY_AUDIT_SQL)
