@@ -14,6 +14,7 @@ from jobtide.plans import curation, prediction, quality
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
 from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
+from jobtide.sources import csv_files
 from jobtide.sources.export import Export
 from tests import made_up
 from tests.compare import assert_matches_sql, rows
@@ -104,3 +105,20 @@ def test_the_key_audit_takes_more_tasks_for_more_rows(
     row_count = sum(table.count() for table in Export(spark, odd_dir).values())
     assert max(map(int, tasks)) >= row_count / 50
     assert_matches_sql(audit, odd_dir, TABLE_KEY_AUDIT_SQL)
+
+
+@pytest.fixture(scope="module")
+def wide_csv(spark, tmp_path_factory):
+    """80,000 records of 30 texts from one task. Only the last has a `code` that is no number."""
+    code = F.when(F.col("id") < 79_999, F.col("id").cast("string")).otherwise('two\n"lines"')
+    others = [F.lit("").alias(f"text_{index}") for index in range(29)]
+    folder = f"{tmp_path_factory.mktemp('wide')}/records.csv"
+    records = spark.range(80_000, numPartitions=1).select("id", code.alias("code"), *others)
+    csv_files.write_csv(records, folder, header=True)
+    return folder
+
+
+def test_types_are_inferred_from_all_files_of_a_wide_table(spark, wide_csv):
+    typed = csv_files.read_inferred(spark, wide_csv)
+    assert len(typed.inputFiles()) == 3
+    assert typed.dtypes[:2] == [("id", "bigint"), ("code", "string")]
