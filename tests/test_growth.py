@@ -122,3 +122,10 @@ def test_types_are_inferred_from_all_files_of_a_wide_table(spark, wide_csv):
     typed = csv_files.read_inferred(spark, wide_csv)
     assert len(typed.inputFiles()) == 3
     assert typed.dtypes[:2] == [("id", "bigint"), ("code", "string")]
+
+
+def test_wide_records_from_one_task_are_read_whole_by_several(spark, wide_csv):
+    fields = csv_files.read_as_text(spark, wide_csv)
+    sizes = partition_sizes(fields)
+    assert sum(sizes) == 80_000 and max(sizes) < 40_000
+    assert rows(fields.where("id = '79999'").select("code")) == [('two\n"lines"',)]
