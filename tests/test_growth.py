@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from jobtide import workspace
 from jobtide.models.forest import SalaryForest
 from jobtide.operators import audits, cleaning, merging, neighbours
+from jobtide.operators.sizing import input_bytes
 from jobtide.plans import curation, prediction, quality
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
 from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
 from jobtide.sources import csv_files
 from jobtide.sources.export import Export
+from jobtide.streaming import tables, upserts
+from jobtide.streaming.upserts_sql import STREAM_POSTINGS_UPSERT_SQL
 from tests import made_up
 from tests.compare import assert_matches_sql, rows
 from tests.plans import plan_of
@@ -129,3 +132,15 @@ def test_wide_records_from_one_task_are_read_whole_by_several(spark, wide_csv):
     sizes = partition_sizes(fields)
     assert sum(sizes) == 80_000 and max(sizes) < 40_000
     assert rows(fields.where("id = '79999'").select("code")) == [('two\n"lines"',)]
+
+
+def test_stored_postings_get_more_buckets_than_shuffle_partitions_if_large(
+    spark, tiny_dir, tmp_path, no_broadcast, monkeypatch
+):
+    size = input_bytes(Export(spark, tiny_dir)["postings"])
+    monkeypatch.setattr(tables, "BYTES_PER_SORTED_BUCKET", size // 12, raising=False)
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    stored = upserts.stream_postings_upsert(spark, tiny_dir, tmp_path)
+    assert len(list(tmp_path.glob("postings/snapshot=-1/part-*"))) >= 12
+    assert "Exchange" not in plan_of(stored)
+    assert_matches_sql(stored, tiny_dir, STREAM_POSTINGS_UPSERT_SQL)
