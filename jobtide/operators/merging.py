@@ -327,7 +327,7 @@ def _merged_by_job_first(tables: Tables, facts: _JobFacts) -> DataFrame:
 
 
 def _standardized(postings: DataFrame) -> DataFrame:
-    return standardize_postings(postings, postings.columns)
+    return standardize_postings(postings, postings.columns, shuffled=True)
 
 
 def _with_company_facts(postings: JoinChain, tables: Tables) -> DataFrame:

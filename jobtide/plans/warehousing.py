@@ -64,11 +64,13 @@ def warehouse_load(
     output_dir: str | None = None,
     database: str | None = None,
     drop_first: bool = False,
+    plain_files: bool = False,
 ) -> DataFrame:
     """Create the eleven warehouse tables, bulk-load the cleaned files and verify the row counts.
 
     Writes `cleaned/<table>`, `warehouse/<table>` and the table `rejected_records`. A load replaces
-    a table's rows, so the job can simply be run again after a stop.
+    a table's rows, so the job can simply be run again after a stop. The CSV files are gzipped
+    unless `plain_files` is set; with multi-line records, a plain file could not be split either.
 
     Raises:
         RuntimeError: If a table's loaded and rejected rows don't add up to the rows written.
@@ -77,7 +79,7 @@ def warehouse_load(
     warehouse = _open_warehouse(output, "warehouse", export["postings"], database)
 
     def load(name: str) -> Load:
-        written = _write_cleaned(export, output, name)
+        written = _write_cleaned(export, output, name, gzip=not plain_files)
         warehouse.create(name, written.schema, drop_first)
         return warehouse.load_csv(name, written.path, records_sent=written.row_count)
 
@@ -169,11 +171,11 @@ def colocated_salary_join(
     return salaries.company_pay_ranges(stored["postings"], stored["salaries"])
 
 
-def _write_cleaned(export: Export, output: Output, name: str) -> CleanedFiles:
+def _write_cleaned(export: Export, output: Output, name: str, gzip: bool = False) -> CleanedFiles:
     """Clean one table and write its files, counting on the way so that they need no second pass."""
     cleaned, written = clean_table(export, name), Observation()
     counts = F.count("*").alias("row_count"), audits.null_cells(cleaned).alias("null_cells")
-    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts))
+    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts), gzip)
     return CleanedFiles(path, cleaned.schema, **written.get)
 
 

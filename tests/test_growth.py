@@ -1,5 +1,6 @@
 """What keeps single tasks small, and the bytes that are moved few, as the tables grow."""
 
+import gzip
 import re
 from itertools import combinations
 
@@ -11,10 +12,11 @@ from jobtide import workspace
 from jobtide.models.forest import SalaryForest
 from jobtide.operators import audits, cleaning, merging, neighbours
 from jobtide.operators.sizing import input_bytes
-from jobtide.plans import curation, prediction, quality
+from jobtide.plans import curation, prediction, quality, warehousing
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
 from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
+from jobtide.plans.warehousing_sql import WAREHOUSE_LOAD_SQL
 from jobtide.sources import csv_files
 from jobtide.sources.export import Export
 from jobtide.streaming import tables, upserts
@@ -144,3 +146,18 @@ def test_stored_postings_get_more_buckets_than_shuffle_partitions_if_large(
     assert len(list(tmp_path.glob("postings/snapshot=-1/part-*"))) >= 12
     assert "Exchange" not in plan_of(stored)
     assert_matches_sql(stored, tiny_dir, STREAM_POSTINGS_UPSERT_SQL)
+
+
+def test_the_warehouse_is_loaded_from_the_exported_records_gzipped(
+    spark, odd_dir, tmp_path, configure
+):
+    warehousing.cleaned_files_export(spark, odd_dir, tmp_path / "plain")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = warehousing.warehouse_load(spark, odd_dir, tmp_path / "packed")
+    assert_matches_sql(report, odd_dir, WAREHOUSE_LOAD_SQL)
+    plain, packed = (
+        b"".join(part.read_bytes() for part in tmp_path.glob(f"{name}/cleaned/*/part-*"))
+        for name in ("plain", "packed")
+    )
+    assert len(packed) < len(plain) / 2
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
