@@ -16,7 +16,7 @@ from jobtide.plans import curation, prediction, quality, warehousing
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
 from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
-from jobtide.plans.warehousing_sql import WAREHOUSE_LOAD_SQL
+from jobtide.plans.warehousing_sql import WAREHOUSE_LOAD_SQL, WAREHOUSE_LOOKUPS_SQL
 from jobtide.sources import csv_files
 from jobtide.sources.export import Export
 from jobtide.streaming import tables, upserts
@@ -161,3 +161,20 @@ def test_the_warehouse_is_loaded_from_the_exported_records_gzipped(
     )
     assert len(packed) < len(plain) / 2
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+
+
+def test_loading_for_lookups_compares_only_the_postings_of_repeated_jobs(
+    spark, data_dir, no_broadcast, monkeypatch
+):
+    postings = Export(spark, data_dir)["postings"]
+    compared, distinct = [], type(postings).distinct
+
+    def watched(table):
+        if "skills_desc" in table.columns:
+            compared.append(table.count())
+        return distinct(table)
+
+    monkeypatch.setattr(type(postings), "distinct", watched)
+    answers = warehousing.warehouse_lookups(spark, data_dir)
+    assert_matches_sql(answers, data_dir, WAREHOUSE_LOOKUPS_SQL)
+    assert 0 < sum(compared) < postings.count() / 5
