@@ -14,7 +14,7 @@ from jobtide.operators import audits, cleaning, merging, neighbours
 from jobtide.operators.sizing import input_bytes
 from jobtide.plans import curation, prediction, quality, warehousing
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
-from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL
+from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL, WIDE_POSTINGS_BUILD_SQL
 from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
 from jobtide.plans.warehousing_sql import WAREHOUSE_LOAD_SQL, WAREHOUSE_LOOKUPS_SQL
 from jobtide.sources import csv_files
@@ -178,3 +178,36 @@ def test_loading_for_lookups_compares_only_the_postings_of_repeated_jobs(
     answers = warehousing.warehouse_lookups(spark, data_dir)
     assert_matches_sql(answers, data_dir, WAREHOUSE_LOOKUPS_SQL)
     assert 0 < sum(compared) < postings.count() / 5
+
+
+def text_shuffles(frame):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(frame, "formatted"))
+    return sum("skills_desc" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(("offers_of_one_job", "moves"), [(2, 1), (100, 3)])
+def test_texts_move_once_into_the_wide_table_unless_a_job_needs_several_tasks(
+    spark, tmp_path, no_broadcast, configure, offers_of_one_job, moves
+):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    ids = [(job_id, 1 if job_id % 2 else job_id) for job_id in range(100)]
+    ids += [(1, 1), (1, 2), (1, None), (None, 1), (None, 1), (None, 2), (None, None)]
+    versions = [made_up.posting(3, max_salary=amount) for amount in ("0", "n/a")]
+    offers = [(None, 1.0), (3, 2.5), (3, 2.6), *[(1, 9.0)] * offers_of_one_job]
+    folder = made_up.write_tables(
+        tmp_path,
+        postings=[made_up.posting(job, company_id=company) for job, company in ids] + versions,
+        salaries=[(at, job, pay, *[None] * 5) for at, (job, pay) in enumerate(offers)] * 2,
+        job_skills=[(1, "A"), (1, "A"), (1, "B"), (2, "unlisted")],
+        skills=[("A", "Baking"), ("B", None)],
+        benefits=[(1, 0, "Bread"), (4, 1, None)],
+        job_industries=[(1, 8), (1, 9), (2, None)],
+        industries=[(9, "Food")],
+        companies=[(company, "Bakery", *[None] * 8) for company in (1, 1, 2)],
+        company_industries=[(1, "Food")],
+        company_specialities=[(2, "Rolls"), (2, None)],
+        employee_counts=[(1, 10, 1, 100), (1, None, 2, 200)],
+    )
+    wide = merging.wide_postings(Export(spark, folder))
+    assert text_shuffles(wide) == moves
+    assert_matches_sql(wide, folder, WIDE_POSTINGS_BUILD_SQL)
