@@ -15,7 +15,7 @@ from jobtide.operators.sizing import input_bytes
 from jobtide.plans import curation, prediction, quality, warehousing
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL, WIDE_POSTINGS_BUILD_SQL
-from jobtide.plans.quality_sql import TABLE_KEY_AUDIT_SQL
+from jobtide.plans.quality_sql import DESCRIBE_WIDE_COLUMNS_SQL, TABLE_KEY_AUDIT_SQL
 from jobtide.plans.warehousing_sql import WAREHOUSE_LOAD_SQL, WAREHOUSE_LOOKUPS_SQL
 from jobtide.sources import csv_files
 from jobtide.sources.export import Export
@@ -211,3 +211,10 @@ def test_texts_move_once_into_the_wide_table_unless_a_job_needs_several_tasks(
     wide = merging.wide_postings(Export(spark, folder))
     assert text_shuffles(wide) == moves
     assert_matches_sql(wide, folder, WIDE_POSTINGS_BUILD_SQL)
+
+
+def test_texts_move_once_to_be_described(spark, data_dir, no_broadcast, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    described = quality.describe_wide_columns(spark, data_dir)
+    assert text_shuffles(described) == 1
+    assert_matches_sql(described, data_dir, DESCRIBE_WIDE_COLUMNS_SQL)
