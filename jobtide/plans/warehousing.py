@@ -175,7 +175,7 @@ def _write_cleaned(export: Export, output: Output, name: str, gzip: bool = False
     """Clean one table and write its files, counting on the way so that they need no second pass."""
     cleaned, written = clean_table(export, name), Observation()
     counts = F.count("*").alias("row_count"), audits.null_cells(cleaned).alias("null_cells")
-    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts), gzip)
+    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts), gzip, like=export[name])
     return CleanedFiles(path, cleaned.schema, **written.get)
 
 

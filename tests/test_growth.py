@@ -218,3 +218,24 @@ def test_texts_move_once_to_be_described(spark, data_dir, no_broadcast, configur
     described = quality.describe_wide_columns(spark, data_dir)
     assert text_shuffles(described) == 1
     assert_matches_sql(described, data_dir, DESCRIBE_WIDE_COLUMNS_SQL)
+
+
+def test_long_texts_are_exported_in_files_of_fewer_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 2**18)
+    # Made up for the test.
+    text = 'Bakes "Brötchen",\nthen sells them. ' * 500
+    postings = [made_up.posting(job_id, description=text) for job_id in range(100)]
+    folder = made_up.write_tables(tmp_path / "in", postings=postings)
+    report = warehousing.cleaned_files_export(spark, folder, tmp_path / "out")
+    assert report.where("table_name = 'postings'").first().rows_written == 100
+    sizes = [part.stat().st_size for part in tmp_path.glob("out/cleaned/postings/part-*")]
+    assert max(sizes) < 1.25 * 2**18
+
+
+def test_long_texts_that_lie_together_are_read_whole_from_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 2**16)
+    text = F.repeat(F.lit("two\nlines"), F.when(F.col("id") < 100, 500).otherwise(1))
+    records = spark.range(800, numPartitions=8).select(F.col("id").cast("string"), text.alias("of"))
+    csv_files.write_csv(records, f"{tmp_path}/records.csv", header=True, like=records)
+    assert max(part.stat().st_size for part in tmp_path.glob("records.csv/part-*")) < 1.25 * 2**16
+    assert rows(csv_files.read_as_text(spark, f"{tmp_path}/records.csv")) == rows(records)
