@@ -23,9 +23,6 @@ JOBS, MENTIONS, WIDE, FEATURES = (
 )
 STORED_MENTIONS = columns(job_id=BIGINT, skill_abr=TEXT, listed_seconds=BIGINT, month=DateType())
 
-# A store is mostly prose, which Zstandard packs much tighter than Parquet's usual Snappy.
-COMPRESSION = "zstd"
-
 # How each table of a store comes from the export. The dashboards also read the last two.
 RECIPES = {
     JOBS: lambda export: cleaning.clean_postings(export["postings"]),
@@ -53,7 +50,7 @@ def write_store(
             rows = rows.withColumn("month", month_of("listed_seconds")).hint("rebalance", "month")
             partitions = ["month"]
         writer = rows.write.options(**files.MARK_COMMITS, partitionOverwriteMode="static")
-        writer.parquet(output.path(name), "overwrite", partitions, compression=COMPRESSION)
+        writer.parquet(output.path(name), "overwrite", partitions, files.PROSE_COMPRESSION)
 
     concurrently(export.spark, write, names)
     return Curated(export.spark, output.folder)

@@ -56,7 +56,8 @@ class Warehouse:
             layout = f"CLUSTERED BY ({table.distributed_by}) {order} INTO {self.buckets} BUCKETS"
         if drop_first:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in files.MARK_COMMITS.items())
+        settings = files.MARK_COMMITS | {"compression": files.PROSE_COMPRESSION}
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in settings.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({schema.toNullable().toDDL()}) "
             f"USING parquet OPTIONS ({options}) {layout} LOCATION {quoted(self._location(name))}"

@@ -4,6 +4,7 @@ import gzip
 import re
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -239,3 +240,14 @@ def test_long_texts_that_lie_together_are_read_whole_from_small_files(spark, tmp
     csv_files.write_csv(records, f"{tmp_path}/records.csv", header=True, like=records)
     assert max(part.stat().st_size for part in tmp_path.glob("records.csv/part-*")) < 1.25 * 2**16
     assert rows(csv_files.read_as_text(spark, f"{tmp_path}/records.csv")) == rows(records)
+
+
+def codecs(parts):
+    footers = [pq.read_metadata(part) for part in parts]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_lookups_are_answered_from_tightly_packed_tables(spark, odd_dir, tmp_path):
+    answers = warehousing.warehouse_lookups(spark, odd_dir, tmp_path)
+    assert_matches_sql(answers, odd_dir, WAREHOUSE_LOOKUPS_SQL)
+    assert codecs(tmp_path.glob("warehouse/*/part-*")) == {"ZSTD"}
