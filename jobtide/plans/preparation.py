@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import cleaning, companies, merging
 from jobtide.sources.export import Export
+from jobtide.sources.files import PROSE_COMPRESSION
 from jobtide.sources.outputs import Output
 
 
@@ -33,7 +34,8 @@ def wide_postings_build(
     industry and a head-count snapshot.
     """
     wide = merging.wide_postings(Export(spark, data_dir))
-    return Output(spark, output_dir, "wide-postings").table("wide_postings", wide)
+    output = Output(spark, output_dir, "wide-postings")
+    return output.table("wide_postings", wide, PROSE_COMPRESSION)
 
 
 def wide_postings_per_job(spark: SparkSession, data_dir: str) -> DataFrame:

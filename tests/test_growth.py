@@ -13,7 +13,7 @@ from jobtide import workspace
 from jobtide.models.forest import SalaryForest
 from jobtide.operators import audits, cleaning, merging, neighbours
 from jobtide.operators.sizing import input_bytes
-from jobtide.plans import curation, prediction, quality, warehousing
+from jobtide.plans import curation, prediction, preparation, quality, warehousing
 from jobtide.plans.curation_sql import CURATED_STORE_BUILD_SQL
 from jobtide.plans.preparation_sql import CLEAN_POSTINGS_SQL, WIDE_POSTINGS_BUILD_SQL
 from jobtide.plans.quality_sql import DESCRIBE_WIDE_COLUMNS_SQL, TABLE_KEY_AUDIT_SQL
@@ -251,3 +251,9 @@ def test_lookups_are_answered_from_tightly_packed_tables(spark, odd_dir, tmp_pat
     answers = warehousing.warehouse_lookups(spark, odd_dir, tmp_path)
     assert_matches_sql(answers, odd_dir, WAREHOUSE_LOOKUPS_SQL)
     assert codecs(tmp_path.glob("warehouse/*/part-*")) == {"ZSTD"}
+
+
+def test_the_wide_table_is_stored_tightly_packed(spark, odd_dir, tmp_path, no_broadcast):
+    wide = preparation.wide_postings_build(spark, odd_dir, tmp_path)
+    assert_matches_sql(wide, odd_dir, WIDE_POSTINGS_BUILD_SQL)
+    assert codecs(tmp_path.glob("wide_postings/part-*")) == {"ZSTD"}
