@@ -326,8 +326,8 @@ def _merged_by_job_first(tables: Tables, facts: _JobFacts) -> DataFrame:
     return _with_company_facts(postings.then_on("company_id"), tables)
 
 
-def _standardized(postings: DataFrame) -> DataFrame:
-    return standardize_postings(postings, postings.columns, shuffled=True)
+def _standardized(postings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    return standardize_postings(postings, postings.columns, shuffled=True, carried=carried)
 
 
 def _with_company_facts(postings: JoinChain, tables: Tables) -> DataFrame:

@@ -257,3 +257,21 @@ def test_the_wide_table_is_stored_tightly_packed(spark, odd_dir, tmp_path, no_br
     wide = preparation.wide_postings_build(spark, odd_dir, tmp_path)
     assert_matches_sql(wide, odd_dir, WIDE_POSTINGS_BUILD_SQL)
     assert codecs(tmp_path.glob("wide_postings/part-*")) == {"ZSTD"}
+
+
+def test_lists_that_are_not_described_are_not_moved(spark, tmp_path, no_broadcast, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    folder = made_up.write_tables(
+        tmp_path,
+        postings=[made_up.posting(job_id, company_id=job_id) for job_id in [1, None, *range(100)]],
+        salaries=[(1, 1, 9.5, *[None] * 5), (2, 1, 20.0, *[None] * 5)],
+        job_skills=[(1, "A"), (2, "A")],
+        skills=[("A", "Baking")],
+        benefits=[(1, 0, "Bread")],
+        employee_counts=[(1, 10, 1, 100), (1, None, 2, 200)],
+    )
+    described = quality.describe_wide_columns(spark, folder)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(described, "formatted"))
+    assert text_shuffles(described) == 1
+    assert not re.search(r"\b(skill_abr|skills|inferred|benefits)#", "".join(shuffled))
+    assert_matches_sql(described, folder, DESCRIBE_WIDE_COLUMNS_SQL)
