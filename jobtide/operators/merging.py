@@ -299,8 +299,10 @@ def _merged_by_company(tables: Tables, facts: _JobFacts) -> DataFrame:
         return rows.dropna(subset="job_id").groupBy("job_id").agg(values.alias(name))
 
     ids = tables["postings"].select("job_id", "company_id").dropna(subset="job_id")
+    # The ids need a scan of their own only if the postings have a hot job, which may be null.
+    like = ids if hot_values(tables["postings"], ["job_id"]) else tables["postings"]
     per_job = (
-        JoinChain(ids, "job_id")
+        JoinChain(ids, "job_id", like)
         .prepare(lambda rows: rows.distinct())
         .look_up(facts.skills)
         .look_up(facts.benefits)

@@ -19,16 +19,21 @@ from jobtide.operators.profiling import aggregate_to_rows
 LOOK_BACK_DAYS = (7, 30, 90)
 
 
-def skill_mentions(postings: DataFrame, job_skills: DataFrame, since: int = 0) -> DataFrame:
+def skill_mentions(
+    postings: DataFrame, job_skills: DataFrame, since: int = 0, cleaned: bool = False
+) -> DataFrame:
     """Each skill link of a cleaned job listed from `since` on, with that time as `listed_seconds`.
 
     A job's time is that of its latest version, so earlier versions are left out before any shuffle.
+    Postings that come `cleaned` by `clean_postings` are that version already.
     """
-    versions = type_postings(drop_incomplete(postings).select("job_id", "listed_time"))
-    dated = versions.select("job_id", F.unix_seconds("listed_time").alias("listed_seconds"))
+    if not cleaned:
+        postings = type_postings(drop_incomplete(postings).select("job_id", "listed_time"))
+    dated = postings.select("job_id", F.unix_seconds("listed_time").alias("listed_seconds"))
     recent = dated.where(F.col("listed_seconds") >= since)
-    latest = recent.groupBy("job_id").agg(F.max("listed_seconds").alias("listed_seconds"))
-    return look_up(job_skills, latest, "job_id", "inner")
+    if not cleaned:
+        recent = recent.groupBy("job_id").agg(F.max("listed_seconds").alias("listed_seconds"))
+    return look_up(job_skills, recent, "job_id", "inner")
 
 
 def start_of(days: int, as_of: datetime) -> int:

@@ -1,6 +1,6 @@
 """The cleaned and merged tables that most jobs start from, stored once or derived on the spot."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from jobtide.schemas import BIGINT, TEXT, columns
 from jobtide.sources import files
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
-from jobtide.workspace import concurrently
+from jobtide.workspace import concurrently, side_by_side
 
 JOBS, MENTIONS, WIDE, FEATURES = (
     "clean_postings",
@@ -43,17 +43,38 @@ def write_store(
     export: Export, output: Output, names: Collection[str] = tuple(RECIPES)
 ) -> "Curated":
     """Store the named tables in place of any earlier ones, the mentions partitioned by month."""
-
+    store = Curated(export.spark, output.folder)
+    if JOBS in names and MENTIONS in names:
+        # The mentions take their times from the stored jobs, so those are written first.
+        others = [name for name in names if name not in (JOBS, MENTIONS)]
+        tables, _ = side_by_side(
+            export.spark,
+            lambda: _plan_tables(export, others),
+            lambda: _write_tables(output, _plan_tables(export, [JOBS])),
+        )
+        jobs = store.jobs(["listed_time"])
+        tables[MENTIONS] = trends.skill_mentions(jobs, export["job_skills"], cleaned=True)
+    else:
+        tables = _plan_tables(export, names)
+    _write_tables(output, tables)
+    return store
+
+
+def _plan_tables(export: Export, names: Collection[str]) -> dict[str, DataFrame]:
+    """Planning scans the inputs for hot keys. Done in turn, it reuses what is already measured."""
+    return {name: RECIPES[name](export) for name in names}
+
+
+def _write_tables(output: Output, tables: Mapping[str, DataFrame]) -> None:
     def write(name: str) -> None:
-        rows, partitions = RECIPES[name](export), []
+        rows, partitions = tables[name], []
         if name == MENTIONS:
             rows = rows.withColumn("month", month_of("listed_seconds")).hint("rebalance", "month")
             partitions = ["month"]
         writer = rows.write.options(**files.MARK_COMMITS, partitionOverwriteMode="static")
         writer.parquet(output.path(name), "overwrite", partitions, files.PROSE_COMPRESSION)
 
-    concurrently(export.spark, write, names)
-    return Curated(export.spark, output.folder)
+    concurrently(output.spark, write, tables)
 
 
 class Curated:

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from jobtide.operators import sizing
 from jobtide.plans import curation, dashboards, prediction, privacy, quality, trends
+from jobtide.sources import curated
+from jobtide.sources.export import Export
+from jobtide.sources.outputs import Output
 from jobtide.workspace import concurrently
 from tests.compare import assert_matches_sql, rows, statement_of
 from tests.made_up import posting, write_tables
@@ -60,3 +64,36 @@ def test_a_rerun_leaves_no_stale_month(spark, tmp_path, configure):
         export = write_tables(tmp_path / day, postings=jobs, job_skills=[(1, "SQL")])
         curation.curated_store_build(spark, export, tmp_path / "store")
     assert rows(trends.skill_mentions(spark, tmp_path / "store")) == [(1, "SQL", 1706745600)]
+
+
+def test_a_build_scans_each_table_once_for_hot_keys(spark, tiny_dir, no_broadcast, monkeypatch):
+    measured, measure = [], sizing._measure
+    monkeypatch.setattr(
+        sizing, "_measure", lambda table, keys: measured.append(table) or measure(table, keys)
+    )
+    inventory = curation.curated_store_build(spark, tiny_dir)
+    for name in ("postings", "salaries", "employee_counts"):
+        assert sum(f"/{name}.parquet" in table.inputFiles()[0] for table in measured) == 1
+    assert_matches_sql(inventory, tiny_dir, statement_of(curation.curated_store_build))
+
+
+@pytest.mark.parametrize("with_jobs", [True, False])
+def test_mentions_are_dated_from_the_jobs_that_are_stored_with_them(
+    spark, tmp_path, no_broadcast, monkeypatch, with_jobs
+):
+    postings = [posting(1, listed_time=time) for time in ("1000", "2999", "2999", "soon", None)]
+    postings += [posting(1, listed_time="9000", description=None), posting(2, listed_time="soon")]
+    postings += [posting(3, listed_time="0", description=""), posting(None, listed_time="5000")]
+    links = [(1, "SQL"), (1, "SQL"), (1, None), (2, "SQL"), (3, ""), (4, "SQL"), (None, "SQL")]
+    export = Export(spark, write_tables(tmp_path / "in", postings=postings, job_skills=links))
+    read, derive = [], curated.trends.skill_mentions
+
+    def watched(dated, *others, **options):
+        read.extend(dated.inputFiles())
+        return derive(dated, *others, **options)
+
+    monkeypatch.setattr(curated.trends, "skill_mentions", watched)
+    names = [curated.JOBS, curated.MENTIONS] if with_jobs else [curated.MENTIONS]
+    store = curated.write_store(export, Output(spark, tmp_path / "store", "store"), names)
+    assert rows(store.mentions()) == [(1, None, 2), (1, "SQL", 2), (1, "SQL", 2), (3, "", 0)]
+    assert {f"/store/{curated.JOBS}/" in path for path in read} == {with_jobs}
