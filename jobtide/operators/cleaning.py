describe_wide_columns: keep the postings' texts out of the shuffle

Symptom: Describing the wide table shuffled 331 MB for 0.08 GB of input, to return 46 rows.
Evidence: One exchange wrote 275 MB of that. It moved every posting's whole texts to its company, although only their least and greatest values are shown and the joins cannot change those.
Fix: The same merge now carries only nulls, numerals and a 128-bit fingerprint of the texts that it passes on unchanged. Their extremes come from one more scan of the postings, and only one row per column is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1151 -> 1142 s, shuffle 3.33 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 341 -> 341 MB; at 6 GB of input CPU 4639 -> 4152 s, shuffle 19.46 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 9.62 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 889 -> 380 MB; with hot keys, at 1 GB of input CPU 1040 -> 1241 s, shuffle 3.33 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.59 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 341 -> 341 MB.

@@ -63,6 +63,16 @@ DEFAULTS = {
     "employee_counts": {"employee_count": 0, "follower_count": 0},
 }
 
+# The columns that `standardize_postings` fills, types or recodes.
+STANDARDIZED_TIMES = ("listed_time", "expiry", "closed_time")
+STANDARDIZED_COLUMNS = (
+    *DEFAULTS["postings"],
+    *AMOUNT_COLUMNS,
+    *STANDARDIZED_TIMES,
+    "pay_period",
+    "work_type",
+)
+
 
 def first_missing_column() -> Column:
     """The name of the first required column that a posting lacks; null if it is complete."""
@@ -148,7 +158,7 @@ def standardize_postings(
     """
     typed = postings.fillna(DEFAULTS["postings"] | dict.fromkeys(AMOUNT_COLUMNS, "0")).withColumns(
         {name: to_int(F.col(name)) for name in AMOUNT_COLUMNS}
-        | {name: to_timestamp(F.col(name)) for name in ("listed_time", "expiry", "closed_time")}
+        | {name: to_timestamp(F.col(name)) for name in STANDARDIZED_TIMES}
         | {"pay_period": recode_pay_period(F.col("pay_period"))}
     )
     finishing = {name: F.coalesce(name, F.lit(0)) for name in AMOUNT_COLUMNS}

@@ -22,6 +22,7 @@ from jobtide.functions.text import or_empty, or_unknown
 from jobtide.operators import companies, skills
 from jobtide.operators.cleaning import (
     POSTING_COLUMNS,
+    STANDARDIZED_COLUMNS,
     clean_postings,
     clean_table,
     jobs_with_pay,
@@ -29,8 +30,9 @@ from jobtide.operators.cleaning import (
 )
 from jobtide.operators.copies import distinct_rows, least_per_key, sorted_lists, sorted_sets
 from jobtide.operators.joins import JoinChain, gathered, look_up, same_values, tasks_like
+from jobtide.operators.profiling import abridge
 from jobtide.operators.sizing import broadcast_if_small, fits_broadcast, hot_values
-from jobtide.schemas import TABLES, UNKNOWN
+from jobtide.schemas import TABLES, TEXT, UNKNOWN
 
 Tables = Mapping[str, DataFrame]
 
@@ -75,6 +77,13 @@ WIDE_COLUMNS = (
     "time_recorded",
 )
 
+# The texts of a posting that reach the wide table as they were delivered.
+VERBATIM_COLUMNS = tuple(
+    field.name
+    for field in TABLES["postings"].schema
+    if field.dataType == TEXT and field.name not in (*STANDARDIZED_COLUMNS, *WIDE_DEFAULTS)
+)
+
 # The wide table's measures of pay and company size.
 MEASURE_COLUMNS = (
     "min_salary",
@@ -92,8 +101,14 @@ COUNT_FEATURES = tuple(COUNT_NAMES.values())
 FEATURE_TABLE_COLUMNS = ("job_id", LABEL, *CATEGORY_FEATURES, *COUNT_FEATURES)
 
 
-def wide_postings(tables: Tables) -> DataFrame:
-    """Every standardized posting with all that the other ten tables say about it."""
+def wide_postings(tables: Tables, abridged: bool = False) -> DataFrame:
+    """Every standardized posting with all that the other ten tables say about it.
+
+    With `abridged` the rows are the same, but `VERBATIM_COLUMNS` pass through `abridge` before
+    anything is shuffled.
+    """
+    if abridged:
+        tables = ChainMap({"postings": abridge(tables["postings"], VERBATIM_COLUMNS)}, tables)
     merge = _merged_by_company if _suits_merging_by_company(tables) else _merged_by_job_first
     wide = merge(tables, _JobFacts.of(tables)).fillna(WIDE_DEFAULTS)
     return wide.withColumns({name: or_empty(name) for name in LIST_COLUMNS}).select(*WIDE_COLUMNS)

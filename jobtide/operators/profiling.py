@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from jobtide.functions.aggregates import total
-from jobtide.functions.parsing import may_be_number, to_double
+from jobtide.functions.hashing import fingerprint
+from jobtide.functions.parsing import NUMBER_TEXT, may_be_number, to_double
 from jobtide.functions.pay import AMOUNT_COLUMNS
 
 
@@ -16,39 +17,69 @@ def aggregate_to_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def profile(rows: DataFrame, names: Sequence[str], extremes_as: str = "bigint") -> DataFrame:
+def abridge(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Empty the named texts, but for nulls and numerals. A profile then lacks only their extremes.
+
+    An added fingerprint still tells apart the rows that differ only in these texts.
+    """
+
+    def emptied(text: Column) -> Column:
+        is_numeral = may_be_number(text) & text.rlike(NUMBER_TEXT)
+        return F.when(text.isNull() | is_numeral, text).otherwise("")
+
+    marked = rows.withColumns(fingerprint("_unabridged", *names))
+    return marked.withColumns({name: emptied(F.col(name)) for name in names})
+
+
+def profile(
+    rows: DataFrame, names: Sequence[str], extremes_as: str = "bigint", abridged: Sequence[str] = ()
+) -> DataFrame:
     """One row per named column: `value_count`, `mean`, sample `stddev`, `min_value`, `max_value`.
 
     The mean and deviation of a text column are over those of its values that are numerals.
+    The extremes of the columns that are named as `abridged` are left null.
     """
-    text = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    whole = [name for name in names if name not in abridged]
+    text = [name for name in whole if isinstance(rows.schema[name].dataType, StringType)]
     if text:
         # One expression for all columns keeps the generated code small enough to be compiled.
         parsed = F.transform(
             F.array(*text), lambda value: F.when(may_be_number(value), to_double(value))
         )
         rows = rows.withColumn("_numbers", parsed)
-    numbers = [F.get("_numbers", text.index(name)) if name in text else name for name in names]
+    numbers = {name: F.get("_numbers", index) for index, name in enumerate(text)}
+    if abridged:
+        numbers |= {name: f"_number_{name}" for name in abridged}
+        rows = rows.withColumns(
+            {numbers[name]: F.when(F.col(name) != "", to_double(F.col(name))) for name in abridged}
+        )
     statistics = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.avg(number).alias("mean"),
-            F.stddev_samp(number).alias("stddev"),
-            F.min(name).cast(extremes_as).alias("min_value"),
-            F.max(name).cast(extremes_as).alias("max_value"),
+            F.avg(numbers.get(name, name)).alias("mean"),
+            F.stddev_samp(numbers.get(name, name)).alias("stddev"),
+            (F.lit(None) if name in abridged else F.min(name)).cast(extremes_as).alias("min_value"),
+            (F.lit(None) if name in abridged else F.max(name)).cast(extremes_as).alias("max_value"),
         )
-        for name, number in zip(names, numbers, strict=True)
+        for name in names
     ]
     return aggregate_to_rows(rows, statistics)
 
 
-def describe(rows: DataFrame) -> DataFrame:
-    """`profile` of every text and number column, with the extremes as text."""
+def describe(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """`profile` of every text and number column, with the extremes as text.
+
+    Args:
+        texts: For the columns of `rows` that have passed through `abridge`, the values that they
+            had before, each at least once. The extremes of these columns take a pass over it.
+    """
     names = [
         field.name for field in rows.schema if isinstance(field.dataType, StringType | NumericType)
     ]
-    return profile(rows, names, extremes_as="string")
+    if texts is None:
+        return profile(rows, names, extremes_as="string")
+    return _with_extremes(profile(rows, names, "string", abridged=texts.columns), texts)
 
 
 def text_volume(fields: DataFrame, measured: Sequence[str]) -> DataFrame:
@@ -90,5 +121,19 @@ def headline_statistics(profiled: DataFrame) -> DataFrame:
     )
 
 
+def _with_extremes(profiled: DataFrame, texts: DataFrame) -> DataFrame:
+    extremes = [
+        F.struct(
+            F.lit(name).alias("column_name"), F.min(name).alias("_min"), F.max(name).alias("_max")
+        )
+        for name in texts.columns
+    ]
+    # One row per column, whatever the size of the table.
+    joined = profiled.join(F.broadcast(aggregate_to_rows(texts, extremes)), "column_name", "left")
+    return joined.withColumns(
+        {"min_value": F.coalesce("min_value", "_min"), "max_value": F.coalesce("max_value", "_max")}
+    ).select(*profiled.columns)
+
+
 def _cell(column_name: str, statistic: str) -> Column:
     return F.max(F.when(F.col("column_name") == column_name, F.col(statistic)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import audits, merging, profiling
-from jobtide.operators.merging import MEASURE_COLUMNS
+from jobtide.operators.merging import MEASURE_COLUMNS, VERBATIM_COLUMNS
 from jobtide.sources.curated import WIDE, Curated
 from jobtide.sources.export import Export
 from jobtide.sources.outputs import Output
@@ -53,7 +53,12 @@ def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_wide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every text and number column of the wide table holds, and how much is missing."""
-    return profiling.describe(Curated(spark, data_dir).wide())
+    tables = Curated(spark, data_dir)
+    if tables.has(WIDE):
+        return profiling.describe(tables.wide())
+    # Every posting has a wide row, so the extremes of its texts can be found where they lie.
+    texts = tables.export["postings"].select(*VERBATIM_COLUMNS)
+    return profiling.describe(tables.wide(abridged=True), texts)
 
 
 def profile_head(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:

@@ -105,9 +105,9 @@ class Curated:
         recent = (F.col("month") >= month_of(F.lit(since))) & (F.col("listed_seconds") >= since)
         return stored.where(recent).drop("month")
 
-    def wide(self) -> DataFrame:
-        """`merging.wide_postings`."""
-        return self._read(WIDE) if self.has(WIDE) else merging.wide_postings(self.export)
+    def wide(self, abridged: bool = False) -> DataFrame:
+        """`merging.wide_postings`. A stored table needs no shuffle, and is never `abridged`."""
+        return self._read(WIDE) if self.has(WIDE) else merging.wide_postings(self.export, abridged)
 
     def wide_measures(self) -> DataFrame:
         """`merging.wide_measures`."""

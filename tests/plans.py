@@ -14,6 +14,18 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run `frame` and add up the rows' bytes in its shuffles. Adaptive execution must be off."""
+    frame.collect()
+    steps, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+    return total
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     counts = frame.groupBy(F.spark_partition_id()).count().collect()

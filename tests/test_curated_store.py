@@ -23,6 +23,7 @@ READERS = {
         dashboards.salary_trends,
         dashboards.industry_growth,
         dashboards.company_job_types,
+        quality.describe_wide_columns,
         quality.market_profile,
         quality.profile_head,
         prediction.scaled_features,

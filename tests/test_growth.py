@@ -2,7 +2,7 @@
 
 import gzip
 import re
-from itertools import combinations
+from itertools import combinations, cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +24,7 @@ from jobtide.streaming import tables, upserts
 from jobtide.streaming.upserts_sql import STREAM_POSTINGS_UPSERT_SQL
 from tests import made_up
 from tests.compare import assert_matches_sql, rows
-from tests.plans import plan_of
+from tests.plans import plan_of, shuffled_bytes
 
 
 def partition_sizes(frame):
@@ -275,3 +275,43 @@ def test_lists_that_are_not_described_are_not_moved(spark, tmp_path, no_broadcas
     assert text_shuffles(described) == 1
     assert not re.search(r"\b(skill_abr|skills|inferred|benefits)#", "".join(shuffled))
     assert_matches_sql(described, folder, DESCRIBE_WIDE_COLUMNS_SQL)
+
+
+def test_long_texts_are_described_without_being_shuffled(spark, tmp_path, no_broadcast, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    # Made up for the test.
+    text = "Bakes bread, then sells it. " * 500
+    postings = [
+        made_up.posting(job_id, company_id=job_id, description=f"{text}{job_id}")
+        for job_id in range(100)
+    ]
+    folder = made_up.write_tables(tmp_path, postings=postings)
+    described = quality.describe_wide_columns(spark, folder)
+    assert 0 < shuffled_bytes(described) < len(postings) * len(text) / 5
+    assert_matches_sql(described, folder, DESCRIBE_WIDE_COLUMNS_SQL)
+
+
+@pytest.mark.parametrize("offers_of_one_job", [2, 100])
+def test_odd_texts_are_described_as_often_as_they_stand_in_the_wide_table(
+    spark, tmp_path, no_broadcast, offers_of_one_job
+):
+    # Made up for the test: versions of a job that differ in a single text, each delivered twice.
+    texts = [None, "", " ", "7", " 7.0 ", "1.2E5", "1e999", "NaN", "7 loaves", "Bakes", "🌱"]
+    ids = [(1, 1), (2, None), (None, 1), (None, None), (3, 2), (4, 1), (5, 99)]
+    versions = [
+        made_up.posting(job_id, company_id=company_id, **{name: text})
+        for (job_id, company_id), name in zip(cycle(ids), merging.VERBATIM_COLUMNS)
+        for text in texts
+    ]
+    others = [made_up.posting(job_id, company_id=job_id, title="3") for job_id in range(10, 1500)]
+    offers = [None, 3, 3, 3, *[1] * offers_of_one_job]
+    folder = made_up.write_tables(
+        tmp_path,
+        postings=versions * 2 + others,
+        salaries=[(at, job_id, 9.5 * at, *[None] * 5) for at, job_id in enumerate(offers)],
+        job_industries=[(1, 8), (1, 9), (1, 9), (2, None)],
+        companies=[(company_id, "Bakery", *[None] * 8) for company_id in (1, 1, 2)],
+        employee_counts=[(1, 10, 1, 100), (1, None, 2, 200)],
+    )
+    described = quality.describe_wide_columns(spark, folder)
+    assert_matches_sql(described, folder, DESCRIBE_WIDE_COLUMNS_SQL)
