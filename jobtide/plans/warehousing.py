@@ -31,6 +31,9 @@ ANSWERS = columns(
     min_salary=DOUBLE,
 )
 
+# The tables with descriptions. The others hold ids, amounts, codes and short labels.
+PROSE_TABLES = ("postings", "companies")
+
 
 class CleanedFiles(NamedTuple):
     """The CSV files of one cleaned table, and what they hold."""
@@ -175,7 +178,13 @@ def _write_cleaned(export: Export, output: Output, name: str, gzip: bool = False
     """Clean one table and write its files, counting on the way so that they need no second pass."""
     cleaned, written = clean_table(export, name), Observation()
     counts = F.count("*").alias("row_count"), audits.null_cells(cleaned).alias("null_cells")
-    path = output.csv(f"cleaned/{name}", cleaned.observe(written, *counts), gzip, like=export[name])
+    path = output.csv(
+        f"cleaned/{name}",
+        cleaned.observe(written, *counts),
+        gzip,
+        like=export[name],
+        usually_short=name not in PROSE_TABLES,
+    )
     return CleanedFiles(path, cleaned.schema, **written.get)
 
 

@@ -101,10 +101,10 @@ class Warehouse:
         loaded = self.read(name).count()
 
         # The files are only parsed again if there is something to find.
-        rejected = records.where(F.isnotnull(RAW_RECORD))
-        rejected = rejected.limit(0) if loaded == records_sent else checkpoint(rejected)
+        rejected, complete = records.where(F.isnotnull(RAW_RECORD)), loaded == records_sent
+        rejected = rejected.limit(0) if complete else checkpoint(rejected)
         listed = rejected.select(F.lit(name).alias("table_name"), SOURCE_FILE, RAW_RECORD)
-        load = Load(loaded, rejected.count(), listed)
+        load = Load(loaded, 0 if complete else rejected.count(), listed)
         if load.row_count + load.rejected_rows != records_sent:
             raise RuntimeError(
                 f"{name}: of {records_sent} records, {load.row_count} were loaded and "

@@ -11,6 +11,7 @@ from jobtide.operators.cleaning import clean_table
 from jobtide.plans import warehousing
 from jobtide.plans.warehousing_sql import SALARIES_BULK_APPEND_SQL, WAREHOUSE_LOAD_SQL
 from jobtide.schemas import TABLES
+from jobtide.sources import csv_files
 from jobtide.sources.buckets import MAX_BUCKETS, bucket_count
 from jobtide.sources.export import Export
 from jobtide.sources.warehouse import Warehouse
@@ -108,3 +109,27 @@ def test_lookups_need_neither_the_export_nor_the_catalog_of_the_load(spark, odd_
     assert rows(first) == rows(later) != []
     nothing = {"threshold": 1e12, "speciality": "?", "company_name": "?"}
     assert not rows(warehousing.warehouse_lookups(spark, odd_dir, tmp_path, **nothing))
+
+
+def test_a_load_measures_only_the_tables_with_prose(spark, odd_dir, empty_dir, monkeypatch):
+    measured, measure = [], csv_files._measured_width
+    monkeypatch.setattr(
+        csv_files, "_measured_width", lambda table: measured.append(table) or measure(table)
+    )
+    for folder in (odd_dir, empty_dir):
+        measured.clear()
+        assert_matches_sql(warehousing.warehouse_load(spark, folder), folder, WAREHOUSE_LOAD_SQL)
+        assert ["description" in table.columns for table in measured] == [True, True]
+
+
+def test_unusually_long_labels_are_loaded_once_from_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 2**16)
+    # Made up for the test.
+    labels = [(company_id, 'Rolls,\n"fresh" ' * 300) for company_id in range(100)]
+    labels += [(1, None), (1, ""), (None, "Rolls")]
+    folder = made_up.write_tables(tmp_path / "in", company_industries=labels * 2)
+    report = warehousing.warehouse_load(spark, folder, tmp_path / "out", "labels", plain_files=True)
+    assert_matches_sql(report, folder, WAREHOUSE_LOAD_SQL)
+    assert Counter(rows(spark.table("labels.company_industries"))) == Counter(labels)
+    parts = tmp_path.glob("out/cleaned/company_industries/part-*")
+    assert max(part.stat().st_size for part in parts) < 1.25 * 2**16
